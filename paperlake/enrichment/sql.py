@@ -39,13 +39,12 @@ def hashed(rows: str, text: str) -> str:
         SELECT text_id, CAST('0x' || digest[:8] AS BIGINT) % 768 AS slot,
             CAST(sum(if(digest[9] < '8', 1, -1)) AS DOUBLE) AS weight
         FROM (SELECT text_id, md5(unnest(pieces)) AS digest FROM texts) GROUP BY ALL
-    ), dense AS (
-        SELECT text_id, list(coalesce(weight, 0) ORDER BY slot) AS embedding
-        FROM (SELECT text_id, unnest(range(768)) AS slot FROM texts) LEFT JOIN weights USING (text_id, slot)
-        GROUP BY text_id
+    ), sparse AS (
+        SELECT text_id, list(slot) AS slots, list(weight) AS weights FROM weights GROUP BY text_id
     )
-    SELECT texts.* EXCLUDE (text_id, pieces), CAST(len(pieces) AS INTEGER) AS token_count, embedding
-    FROM texts JOIN dense USING (text_id)"""
+    SELECT texts.* EXCLUDE (text_id, pieces), CAST(len(pieces) AS INTEGER) AS token_count,
+        [coalesce(weights[list_position(slots, slot)], 0) FOR slot IN range(768)] AS embedding
+    FROM texts LEFT JOIN sparse USING (text_id)"""
 
 
 def _nearest_terms(papers: str, terms: str) -> str:

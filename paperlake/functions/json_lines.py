@@ -1,55 +1,49 @@
 """Parsing one JSON object per line, more strictly than Spark's reader does."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from paperlake.functions.text import strip
-from paperlake.schemas import LONG, TEXT, record
+from paperlake.functions.text import WHITE_SPACE
 
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "fault",
-}
+_STANDARD_JSON = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault'
+)"""
 
 
-def parse_object(line: Column, schema: StructType) -> Column:
-    """The line as a ``schema`` struct, or null unless it is exactly one JSON object of those types.
+def parse_object(column: str, schema: StructType) -> Column:
+    """A column's text as a ``schema`` struct, or null unless it is exactly one JSON object of those types.
 
     ``from_json`` ignores whatever follows the first value, which would silently lose the second of two
     glued records. So the line is parsed inside an envelope that ends with the line's hash: the parser
     reaches that only if nothing else was in between. ``from_json`` also accepts any value as text, so
     text fields are read as variants first and their JSON types are checked.
     """
-    seal = F.xxhash64(line)
-    envelope = F.concat(F.lit('{"body":'), strip(line), F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
-    parsed = F.from_json(envelope, record(body=_text_as_variant(schema), seal=LONG, fault=TEXT), _STANDARD_JSON)
-
-    def opened(it: Column) -> Column:
-        sound = it["fault"].isNull() & (it["seal"] == seal) & _text_is_text(it["body"], schema)
-        return F.when(sound, it["body"].cast(schema))
-
-    return F.transform(F.array(parsed), opened)[0]
+    seal = f"xxhash64({column})"
+    envelope = f"""concat('{{"body":', btrim({column}, '{WHITE_SPACE}'), ',"seal":', string({seal}), '}}')"""
+    layout = f"body {_type_sql(schema, text_as='VARIANT')}, seal BIGINT, fault STRING"
+    is_sound = f"it.fault IS NULL AND it.seal = {seal} AND {_text_is_text('it.body', schema)}"
+    return F.expr(f"""transform(
+        array(from_json({envelope}, '{layout}', {_STANDARD_JSON})),
+        it -> if({is_sound}, CAST(it.body AS {_type_sql(schema, text_as="STRING")}), NULL)
+    )[0]""")
 
 
-def _text_as_variant(kind: DataType) -> DataType:
+def _type_sql(kind: DataType, text_as: str) -> str:
     if isinstance(kind, StructType):
-        return StructType([StructField(field.name, _text_as_variant(field.dataType)) for field in kind])
+        fields = ", ".join(f"`{field.name}`: {_type_sql(field.dataType, text_as)}" for field in kind)
+        return f"STRUCT<{fields}>"
     if isinstance(kind, ArrayType):
-        return ArrayType(_text_as_variant(kind.elementType))
-    return VariantType() if isinstance(kind, StringType) else kind
+        return f"ARRAY<{_type_sql(kind.elementType, text_as)}>"
+    return text_as if isinstance(kind, StringType) else kind.simpleString()
 
 
-def _text_is_text(value: Column, kind: DataType) -> Column:
+def _text_is_text(value: str, kind: DataType) -> str:
     """Whether every text position of ``kind``, at any depth, holds a JSON string or null."""
     if isinstance(kind, StructType):
-        return reduce(and_, (_text_is_text(value[field.name], field.dataType) for field in kind))
+        return " AND ".join(_text_is_text(f"{value}.`{field.name}`", field.dataType) for field in kind)
     if isinstance(kind, ArrayType):
-        return value.isNull() | F.forall(value, lambda item: _text_is_text(item, kind.elementType))
+        return f"({value} IS NULL OR forall({value}, item -> {_text_is_text('item', kind.elementType)}))"
     if isinstance(kind, StringType):
-        return value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID")
-    return F.lit(True)
+        return f"({value} IS NULL OR schema_of_variant({value}) IN ('STRING', 'VOID'))"
+    return "true"

@@ -11,8 +11,8 @@ WHITE_SPACE = (
 )
 ASCII_WHITE_SPACE = "\t\n\x0b\x0c\r "
 
-# Tokens are runs of ASCII letters and digits; everything else separates them.
-TOKEN_SEPARATOR = "[^A-Za-z0-9]+"
+# The only characters outside ASCII whose lower case is inside it.
+_LOWER_TO_ASCII = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}\N{KELVIN SIGN}"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -39,12 +39,11 @@ def words(text: Column | str) -> Column:
 
 
 def tokens(text: Column | str) -> Column:
-    """The lower-cased tokens of a whole text, in order; none for null.
-
-    Separators go first, because some letters outside ASCII lower-case into it.
-    """
-    plain = F.lower(F.regexp_replace(or_empty(text), TOKEN_SEPARATOR, " "))
-    return F.array_remove(F.split(plain, " "), "")
+    """The runs of ASCII letters and digits in a whole text, lower-cased and in order; none for null."""
+    plain = or_empty(text)
+    for character in _LOWER_TO_ASCII:
+        plain = F.replace(plain, F.lit(character), F.lit(" "))
+    return F.regexp_extract_all(F.lower(plain), F.lit("[a-z0-9]+"), 0)
 
 
 def adjacent_pairs(items: Column) -> Column:

@@ -9,23 +9,14 @@ from pyspark.sql import functions as F
 SCORE_STEPS = 1e9
 
 
-def _largest_magnitude(vector: Column | str) -> Column:
-    return F.greatest(F.array_max(vector), -F.array_min(vector))
-
-
 def is_usable(vector: Column | str, dimension: int) -> Column:
     """Whether a vector holds exactly ``dimension`` finite numbers, not all zero. Never null.
 
-    ``array_contains`` is null for a list with a null element, so one test covers NaN and null, and the
-    whole check stays inside generated code.
+    It takes three passes inside generated code. ``array_contains`` is null for a list with a null element,
+    so one test covers NaN and null, and the logarithm is finite only for a magnitude above zero.
     """
-    largest = _largest_magnitude(vector)
-    usable = (
-        (F.size(vector) == dimension)
-        & ~F.array_contains(vector, math.nan)
-        & (largest > 0)
-        & (largest < math.inf)
-    )
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
+    usable = (F.size(vector) == dimension) & ~F.array_contains(vector, math.nan) & (F.log(largest) < math.inf)
     return F.coalesce(usable, F.lit(False))
 
 

@@ -17,7 +17,7 @@ _MODEL_WORDS = 20_000
 _STOP_WORD_SHARE = 0.25
 _LABEL_WORDS = 5
 _UPDATES = 12
-_PAPERS_PER_UPDATE = 0.25
+_LEAST_PAPERS_PER_UPDATE = 1000
 
 
 def paper_words(papers: DataFrame) -> DataFrame:
@@ -30,9 +30,11 @@ def fit_topic_model(documents: DataFrame, topic_count: int = TOPIC_COUNT) -> Pip
     """Learn topics from ``paper_words``; None if no word is both shared and telling.
 
     The model's words are the commonest ones, leaving out those in so many papers that they say nothing.
+    Together the updates make one pass over a large collection, and several over a small one.
     """
+    total = documents.count()
     holders = documents.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    telling = holders.where(F.col("count").between(2, max(documents.count() * _STOP_WORD_SHARE, 2)))
+    telling = holders.where(F.col("count").between(2, max(total * _STOP_WORD_SHARE, 2)))
     words = telling.orderBy(F.desc("count"), "word").limit(_MODEL_WORDS).toArrow()["word"].to_pylist()
     if not words:
         return None
@@ -40,7 +42,7 @@ def fit_topic_model(documents: DataFrame, topic_count: int = TOPIC_COUNT) -> Pip
     allocation = LDA(
         k=topic_count,
         maxIter=_UPDATES,
-        subsamplingRate=_PAPERS_PER_UPDATE,
+        subsamplingRate=min(max(1 / _UPDATES, _LEAST_PAPERS_PER_UPDATE / total), 1.0),
         learningOffset=1.0,
         optimizeDocConcentration=False,
         seed=0,

@@ -58,37 +58,41 @@ def _choose_leaders(edges: DataFrame) -> DataFrame:
     )
 
 
-def walk_scores(memberships: DataFrame, steps: int, damping: float) -> DataFrame:
-    """The ``score`` and ``degree`` of each member, from distinct (``member``, ``group``) rows.
+def walk_scores(groups: DataFrame, steps: int, damping: float) -> DataFrame:
+    """The ``score`` and ``degree`` of each ``name``, from one row per group with its distinct ``names``.
 
     In a step every member splits its score among its groups, and every group splits what it got among
     its members. Going through the groups keeps the work linear, however many members share one. The
-    memberships stay partitioned both ways, so a step shuffles only partial sums.
+    memberships are numbered and stay partitioned both ways, so a step shuffles only partial sums.
     """
-    memberships = cut_lineage(memberships)
-    degrees = cut_lineage(memberships.groupBy("member").agg(F.count("*").alias("degree")))
-    even_share = 1 / max(degrees.count(), 1)
-    busy_members = Salting(degrees, "member", "degree")
-    large_groups = Salting(memberships.groupBy("group").count(), "group", "count")
+    numbered_groups = groups.withColumn("group", F.monotonically_increasing_id())
+    named = cut_lineage(numbered_groups.select("group", F.explode("names").alias("name")))
+    degrees = named.groupBy("name").agg(F.count("*").alias("degree"))
+    members = cut_lineage(degrees.withColumn("member", F.monotonically_increasing_id()))
+    memberships = Salting(members, "name", "degree").join(named, members, by="group")
+    memberships = cut_lineage(memberships.select("member", "group"))
+
+    busy_members = Salting(members, "member", "degree")
+    large_groups = Salting(named.groupBy("group").count(), "group", "count")
     by_member = _kept_partitioned(busy_members.scatter(memberships, by="group"), busy_members)
     by_group = _kept_partitioned(large_groups.scatter(memberships, by="member"), large_groups)
 
-    scores = degrees.withColumn("score", F.lit(even_share))
+    even_share = 1 / max(members.count(), 1)
+    scores = members.select("member", "degree", F.lit(even_share).alias("score"))
+    share = F.avg(F.col("score") / F.col("degree")).alias("share")
+    totals = [F.count("*").alias("degree"), ((1 - damping) * even_share + damping * F.sum("share")).alias("score")]
     try:
         for step in range(1, steps + 1):
             given = by_member.join(busy_members.replicate(scores).hint("merge"), busy_members.join_keys)
-            shares = given.groupBy("group").agg(F.avg(F.col("score") / F.col("degree")).alias("share"))
+            shares = given.groupBy("group").agg(share)
             received = by_group.join(large_groups.replicate(shares).hint("merge"), large_groups.join_keys)
-            scores = received.groupBy("member").agg(
-                F.count("*").alias("degree"),
-                ((1 - damping) * even_share + damping * F.sum("share")).alias("score"),
-            )
+            scores = received.groupBy("member").agg(*totals)
             if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
                 scores = cut_lineage(scores)
     finally:
         by_member.unpersist()
         by_group.unpersist()
-    return scores
+    return scores.join(members.drop("degree"), "member").select("name", "score", "degree")
 
 
 def _kept_partitioned(rows: DataFrame, salting: Salting) -> DataFrame:

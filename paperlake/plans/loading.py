@@ -41,7 +41,7 @@ def load_lake(
     become papers are set aside in ``warehouse.rejected``.
     """
     warehouse.lake.recover()
-    records = warehouse.lake.read(categories, period)
+    records = cut_lineage(warehouse.lake.read(categories, period))
     warehouse.rejected.overwrite_partitions(rejected_records(records))
     batch = latest_papers(records, LATEST_FILE_MONTH if monthly else LATEST_UPDATE, as_of)
     return upsert_papers(warehouse.papers, batch, only_if_newer=only_if_newer)

@@ -15,12 +15,12 @@ _BY_CATEGORY = ("primary_category", "paper_id")
 
 
 class Warehouse:
-    """Handles on the stored data. ``lake_path`` points at a lake that lives outside the root."""
+    """Handles on the stored data. Pass ``lake`` for one that lives outside the root."""
 
-    def __init__(self, spark: SparkSession, root: str, lake_path: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str, lake: Lake | None = None) -> None:
         self.spark = spark
         self.root = root
-        self.lake = Lake(spark, lake_path or f"{root}/raw/papers")
+        self.lake = lake or Lake(spark, f"{root}/raw/papers")
         self.rejected = PartitionedFolder(
             spark,
             f"{root}/rejected_records",

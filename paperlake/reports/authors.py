@@ -70,9 +70,8 @@ def communities(papers: DataFrame) -> DataFrame:
 
 def centrality(papers: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """How central each author is in the collaboration network. The scores sum to 1."""
-    memberships = papers.select(F.explode(distinct_authors()).alias("member"), F.col("paper_id").alias("group"))
-    scores = walk_scores(memberships, steps, damping)
-    return scores.select(F.col("member").alias("author"), "score", F.col("degree").alias("paper_count"))
+    teams = papers.select(distinct_authors().alias("names"))
+    return walk_scores(teams, steps, damping).toDF("author", "score", "paper_count")
 
 
 def repository_owners(papers: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from paperlake.functions.dates import utc_midnight
 from paperlake.operators.ranking import year_before
 from paperlake.schemas import DATE
+from paperlake.scope import Period, month_number
+from paperlake.sources.tables import MonthlyTable
 
 TREND_YEARS = (2015, 2026)
 
@@ -25,6 +27,11 @@ def published_between(rows: DataFrame, first: date, last: date) -> DataFrame:
     return rows.where((F.col("date_published") >= bounds[0]) & (F.col("date_published") < bounds[1]))
 
 
+def stored_facts(table: MonthlyTable, first: date, last: date) -> DataFrame:
+    """The stored rows of an inclusive date range, read from the partitions of its months only."""
+    return published_between(table.read(Period(month_number(first), month_number(last))), first, last)
+
+
 def published_in_years(rows: DataFrame, years: tuple[int, int] = TREND_YEARS) -> DataFrame:
     return published_between(rows, date(years[0], 1, 1), date(years[1], 12, 31))
 

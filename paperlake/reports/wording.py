@@ -7,7 +7,7 @@ from paperlake.functions.text import adjacent_pairs, tokens
 from paperlake.functions.vectors import rank_score
 from paperlake.operators.ranking import top_per_group
 from paperlake.operators.skew import Salting
-from paperlake.runtime import cut_lineage
+from paperlake.runtime import BROADCAST_BYTES, cut_lineage, join_row_bytes
 
 
 def title_phrases(papers: DataFrame, terms: DataFrame, one_in: int = 500) -> DataFrame:
@@ -30,15 +30,18 @@ def _phrases(rows: DataFrame, column: str) -> DataFrame:
 def distinctive_words(papers: DataFrame, count: int = 8) -> DataFrame:
     """Each paper's best tokens by TF-IDF over its whole title and abstract.
 
-    Stop words occur in nearly every paper, so the join that brings in their rarity is salted.
+    The tokens' rarities are broadcast if they are few enough. Otherwise the join is salted, because stop
+    words occur in nearly every paper.
     """
     words = papers.select("paper_id", F.explode(tokens(F.concat_ws(" ", "title", "abstract"))).alias("token"))
     postings = cut_lineage(words.groupBy("paper_id", "token").agg(F.count("*").alias("occurrences")))
     holders = cut_lineage(postings.groupBy("token").agg(F.count("*").alias("holders")))
-    all_papers = papers.agg(F.count("*")).scalar()
-    rarity = holders.select("token", F.log(all_papers / F.col("holders")).alias("rarity"))
+    rarity = holders.select("token", F.log(papers.count() / F.col("holders")).alias("rarity"))
 
-    scored = Salting(holders, "token", "holders").join(postings, rarity, by="paper_id")
+    if (holders.agg(F.sum(join_row_bytes("token"))).first()[0] or 0) <= BROADCAST_BYTES:
+        scored = postings.join(F.broadcast(rarity), "token")
+    else:
+        scored = Salting(holders, "token", "holders").join(postings, rarity, by="paper_id")
     scored = scored.withColumn("score", F.col("occurrences") * F.col("rarity"))
     order = [rank_score(F.col("score")).desc(), "token"]
     best = top_per_group(scored, ["paper_id"], order, count, "keyword_rank")

@@ -110,6 +110,11 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def join_row_bytes(*columns: str) -> Column:
+    """Roughly the memory that a row of these columns and a few numbers takes in a broadcast join."""
+    return F.octet_length(F.concat_ws("", *columns)) + 48
+
+
 def broadcast_within_budget(rows: DataFrame, size_in_bytes: int) -> DataFrame:
     """Mark a join side for broadcast if its measured size allows; otherwise the join shuffles."""
     return F.broadcast(rows) if size_in_bytes <= BROADCAST_BYTES else rows

@@ -32,6 +32,12 @@ class Period:
         if self.first > self.last:
             raise ValueError(f"the period starts ({self.first}) after it ends ({self.last})")
 
+    @classmethod
+    def parse(cls, text: str) -> Period:
+        """One month, like ``2022-03``, or the first and the last, like ``2021-11:2022-02``."""
+        first, _, last = text.partition(":")
+        return cls(*(month_number(date.fromisoformat(f"{month}-01")) for month in (first, last or first)))
+
     @classmethod
     def month_of(cls, day: date) -> Period:
         return cls(month_number(day), month_number(day))

@@ -11,15 +11,18 @@ from paperlake.schemas import FEED_RESULT, TEXT, record
 
 # Spark's XML parser accepts any root element and stops reading where it ends, so both ends of a
 # response are checked here. Only white space, comments and declarations may surround the root.
-_OUTSIDE_ROOT = r"(?:\s++|(?><\?.*?\?>)|(?><!--.*?-->)|<!DOCTYPE[^>]*+>)*+"
-_ONE_FEED = rf"(?s)\A{_OUTSIDE_ROOT}<feed(?=[\s/>])(?>[^>]*/>|.*?</feed\s*>){_OUTSIDE_ROOT}\z"
+_ASIDE = r"<\?.*?\?>|<!--.*?-->"
+_OUTSIDE_ROOT = rf"(?:\s++|{_ASIDE}|<!DOCTYPE[^>]*+>)*+"
+_INSIDE_ROOT = rf"(?:[^<]++|{_ASIDE}|<!\[CDATA\[.*?]]>|<(?!/feed[\s>]))*+"
+_ONE_FEED = rf"(?s)\A{_OUTSIDE_ROOT}<feed(?=[\s/>])(?>[^>]*/>|{_INSIDE_ROOT}</feed\s*>){_OUTSIDE_ROOT}\z"
 
 _XML_OPTIONS = {"columnNameOfCorruptRecord": "fault", "ignoreSurroundingSpaces": "false"}
 
 
-def read_feed_pages(spark: SparkSession, path: str) -> DataFrame:
+def read_feed_pages(spark: SparkSession, path: str, as_stream: bool = False) -> DataFrame:
     """Landed XML responses, one per file. The file names the page and dates the fetch."""
-    return spark.read.text(path, wholetext=True).select(
+    reader = spark.readStream if as_stream else spark.read
+    return reader.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("page_id"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
         F.col("value").alias("body"),

@@ -33,9 +33,13 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it is missing."""
     system, location = _locate(spark, folder)
-    if not system.exists(location):
+    statuses = system.listStatus(location) if system.exists(location) else []
+    if not len(statuses):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # The listing leaves the JVM as one text, "{path,path}", since every call there takes a millisecond.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:])
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -20,9 +20,7 @@ from paperlake.runtime import small_frame
 from paperlake.schemas import FILED_RECORD, LAKE_PARTITION, LAKE_RECORD, LONG, TEXT, record
 from paperlake.scope import ALL_MONTHS, TRACKED_CATEGORIES, Period
 from paperlake.sources import files
-from paperlake.sources.partitions import PartitionedFolder, load_paths
-
-CategoryMonth = tuple[str, int]
+from paperlake.sources.partitions import PartitionedFolder, Sizes, load_paths
 
 LANDING_REPORT = record(LAKE_PARTITION, record_count=LONG, action=TEXT)
 
@@ -34,8 +32,11 @@ _EITHER_PATH = rf"[/=]({CATEGORY_NAME})/(?:yyyymm=)?([0-9]+)(?:\.ndjson|/[^/]+)\
 
 @dataclass(frozen=True)
 class Lake:
+    """``id_alias`` names a second JSON key for the paper id, which files from other tools may use."""
+
     spark: SparkSession
     path: str
+    id_alias: str | None = None
 
     @property
     def _folder(self) -> PartitionedFolder:
@@ -56,8 +57,7 @@ class Lake:
         The path alone decides, never a record's own category or date. Blank lines are skipped and a
         malformed line fails the job, naming its file.
         """
-        held = self._holdings(categories)
-        return self._scan([path for (_, month), path in held.items() if period is None or month in period])
+        return self._scan(self._holdings(categories, period).values())
 
     def write(self, records: DataFrame, *, force: bool = False) -> DataFrame:
         """Write each category-month of ``records`` whole, and report its size and what became of it.
@@ -67,47 +67,50 @@ class Lake:
         """
         report = []
 
-        def choose(staged: DataFrame) -> list[str]:
-            sizes = staged.groupBy(*LAKE_PARTITION.names).count().collect()
-            held = {} if force else self._holdings({size.lake_category for size in sizes})
-            report.extend((*size, "skipped" if size[:2] in held else "written") for size in sizes)
-            return [_folder_name(size[:2]) for size in sizes if size[:2] not in held]
+        def choose(sizes: Sizes) -> set[str]:
+            skipped = {} if force else self._holdings_beside(sizes)
+            for name, size in sorted(sizes.items()):
+                report.append((*_category_and_month(name), size, "skipped" if name in skipped else "written"))
+            return sizes.keys() - skipped.keys()
 
         self.recover()
-        self._folder.replace(records, choose)
-        return small_frame(self.spark, sorted(report), LANDING_REPORT)
+        self._folder.replace(records.select(*FILED_RECORD.names), choose)
+        return small_frame(self.spark, report, LANDING_REPORT)
 
     def append(self, records: DataFrame, *, skip_stored: bool = False) -> None:
         """Add records to their category-months; with ``skip_stored``, only those not yet there.
 
-        ``records`` is read twice and should be checkpointed.
+        ``records`` is read more than once and should be cheap to read.
         """
         self.recover()
-        targets = {tuple(row) for row in records.select(*LAKE_PARTITION.names).distinct().collect()}
-        held = self._holdings({category for category, _ in targets})
-        stored = [held[target] for target in targets if target in held]
+        records = records.select(*FILED_RECORD.names)
+        sizes = self._folder.sizes_of(records)
+        stored = [path for name, path in self._holdings_beside(sizes).items() if name in sizes]
         if single_files := [path for path in stored if path.endswith(".ndjson")]:
             self.write(self._scan(single_files), force=True)
         if skip_stored and stored:
-            records = records.select(*FILED_RECORD.names).subtract(self._scan(stored))
-        if targets:
-            self._folder.append(records, [_folder_name(target) for target in targets])
+            records = records.subtract(self._scan(stored))
+        self._folder.append(records, sizes)
 
     def recover(self) -> None:
         """Finish a write that a stopped run left half done, so that no category-month is partial."""
         self._folder.recover()
 
-    def _holdings(self, categories: Iterable[str]) -> dict[CategoryMonth, str]:
-        """Where each category-month of these categories is stored."""
+    def _holdings(self, categories: Iterable[str], period: Period | None = None) -> dict[str, str]:
+        """The stored path of each category-month in scope, by partition name."""
         held = {}
-        for category in map(_checked, categories):
+        for category in categories:
             layouts = ((category, SINGLE_FILE_NAME), (f"lake_category={category}", _MONTH_FOLDER_NAME))
             for folder, pattern in layouts:
                 for name in files.names_in(self.spark, f"{self.path}/{folder}"):
-                    if month := re.fullmatch(pattern, name):
-                        held[category, int(month[1])] = f"{self.path}/{folder}/{name}"
+                    month = re.fullmatch(pattern, name)
+                    if month and (period is None or int(month[1]) in period):
+                        held[f"lake_category={category}/yyyymm={int(month[1])}"] = f"{self.path}/{folder}/{name}"
         return held
 
+    def _holdings_beside(self, partitions: Iterable[str]) -> dict[str, str]:
+        return self._holdings({_category_and_month(name)[0] for name in partitions})
+
     def _scan(self, paths: Collection[str]) -> DataFrame:
         if not paths:
             return small_frame(self.spark, [], FILED_RECORD)
@@ -115,8 +118,10 @@ class Lake:
         lines = load_paths(self.spark, reader, sorted(paths)).where(strip("value") != "")
         source = F.col("_metadata.file_path")
         failure = F.raise_error(F.concat(F.lit("malformed lake record in "), source))
-        parsed = F.coalesce(parse_object(F.col("value"), LAKE_RECORD), failure)
-        return lines.select(*partition_of(source, _EITHER_PATH), F.inline(F.array(parsed)))
+        aliases = {self.id_alias: TEXT} if self.id_alias else {}
+        parsed = F.coalesce(parse_object("value", record(LAKE_RECORD, **aliases)), failure)
+        records = lines.select(*partition_of(source, _EITHER_PATH), F.inline(F.array(parsed)))
+        return records.withColumn("paper_id", F.coalesce("paper_id", *aliases)).drop(*aliases)
 
 
 def partition_of(path: Column, pattern: str) -> list[Column]:
@@ -127,12 +132,8 @@ def partition_of(path: Column, pattern: str) -> list[Column]:
     ]
 
 
-def _checked(category: str) -> str:
-    if not re.fullmatch(CATEGORY_NAME, category or ""):
-        raise ValueError(f"{category!r} cannot name a lake category")
-    return category
-
-
-def _folder_name(partition: CategoryMonth) -> str:
-    category, month = partition
-    return f"lake_category={_checked(category)}/yyyymm={month:d}"
+def _category_and_month(partition: str) -> tuple[str, int]:
+    parts = re.fullmatch(f"lake_category=({CATEGORY_NAME})/{_MONTH_FOLDER_NAME}", partition or "")
+    if not parts:
+        raise ValueError(f"records cannot be filed under {partition!r}")
+    return parts[1], int(parts[2])

@@ -8,20 +8,31 @@ doing anything else. There must be one writer at a time.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paperlake.operators.frames import stack
 from paperlake.runtime import session_defaults, small_frame
 from paperlake.sources import files
 
+# Row counts by partition. A partition is named by its relative folder, such as "yyyymm=202203".
+Sizes = Mapping[str, int]
+
 _STAGING_PREFIX = "_staged-"
 _READY = "_READY"
 _RECOVERED = "_RECOVERED"
 
+# A partition with this share of the rows fills good files from every task, so it is not shuffled.
+_DOMINANT_SHARE = 0.25
+
+# Opening a file costs the same however small it is, so small partitions must not pile up in one task.
+_USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+
 
 def load_paths(spark: SparkSession, reader: DataFrameReader, paths: list[str]) -> DataFrame:
     """Load many paths, listing them with one task per core instead of one per path."""
@@ -32,7 +43,7 @@ def load_paths(spark: SparkSession, reader: DataFrameReader, paths: list[str]) -
 
 @dataclass(frozen=True)
 class PartitionedFolder:
-    """Partitions are named by their relative folder, such as ``yyyymm=202203``."""
+    """Partition values must be non-null and need no escaping in a path."""
 
     spark: SparkSession
     path: str
@@ -42,43 +53,45 @@ class PartitionedFolder:
     file_format: str = "parquet"
     write_options: Mapping[str, str] = field(default_factory=dict)
 
-    def partition_name(self) -> Column:
-        """The partition that each row belongs to."""
-        steps = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self.partition_by]
-        return F.concat_ws("/", *steps)
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of the named partitions without listing any other."""
-        paths = [self.path] if partitions is None else [f"{self.path}/{name}" for name in partitions]
-        if not paths or not files.exists(self.spark, self.path):
+    def read(self) -> DataFrame:
+        if not files.exists(self.spark, self.path):
             return small_frame(self.spark, [], self.schema)
-        reader = self.spark.read.format(self.file_format).schema(self.schema).option("basePath", self.path)
-        return load_paths(self.spark, reader, paths).select(*self.schema.names)
+        reader = self.spark.read.format(self.file_format).schema(self.schema)
+        return load_paths(self.spark, reader, [self.path])
+
+    def sizes_of(self, rows: DataFrame) -> Sizes:
+        return dict(rows.groupBy(F.expr(self._name_sql())).count().collect())
 
-    def append(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Add all rows, or those that belong to the named partitions."""
-        self._writer(rows, partitions).mode("append").save(self.path)
+    def lies_in(self, partitions: Collection[str]) -> Column:
+        """Whether a row belongs to one of the partitions. On stored rows this prunes the others' files."""
+        names = ", ".join(f"'{name}'" for name in sorted(partitions))
+        return F.expr(f"{self._name_sql()} IN ({names})" if names else "false")
+
+    def append(self, rows: DataFrame, sizes: Sizes) -> None:
+        """Add the rows of the partitions in ``sizes``."""
+        if sizes:
+            self._save(self._arranged(rows, sizes), "append")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows``, which must not be read from this folder, its whole content."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
+        self._save(self._gathered(rows), "overwrite", partitionOverwriteMode="static")
 
-    def overwrite_partitions(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+    def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that receive rows, unstaged: for rows that a rerun can make again."""
-        writer = self._writer(rows, partitions).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").save(self.path)
+        self._save(self._gathered(rows), "overwrite", partitionOverwriteMode="dynamic")
 
-    def replace(self, rows: DataFrame, choose: Callable[[DataFrame], Collection[str]]) -> None:
-        """Stage ``rows``, then replace the partitions that ``choose`` names after seeing the staged copy.
+    def replace(self, rows: DataFrame, choose: Callable[[Sizes], Collection[str]]) -> None:
+        """Stage ``rows``, then replace the partitions that ``choose`` names after seeing the staged sizes.
 
         A named partition without rows ends up empty, and rows of other partitions are not written.
         ``rows`` may be read from this folder, provided that ``recover`` ran before they were listed.
         """
         staging = files.PrivateFolder(self.spark, f"{self.path}/{_STAGING_PREFIX}")
         try:
-            rows.select(*self.schema.names).write.parquet(f"{staging.path}/rows")
-            partitions = sorted(choose(self._staged_rows(staging.path)))
-            files.write_bytes(self.spark, f"{staging.path}/partitions", "\n".join(partitions).encode())
+            rows.write.parquet(f"{staging.path}/rows")
+            staged = self.sizes_of(self._staged_rows(staging.path))
+            chosen = {name: staged.get(name, 0) for name in choose(staged)}
+            files.write_bytes(self.spark, f"{staging.path}/sizes.json", json.dumps(chosen).encode())
         except Exception:
             staging.remove(first=_READY)
             raise
@@ -96,26 +109,32 @@ class PartitionedFolder:
                     self._swap_in(staging)
                     files.write_bytes(self.spark, f"{staging}/{_RECOVERED}")
 
+    def _name_sql(self) -> str:
+        return " || '/' || ".join(f"'{name}=' || CAST({name} AS STRING)" for name in self.partition_by)
+
     def _staged_rows(self, staging: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{staging}/rows")
 
     def _swap_in(self, staging: str) -> None:
-        partitions = files.read_bytes(self.spark, f"{staging}/partitions").decode().split()
-        if not partitions:
-            return
+        sizes = json.loads(files.read_bytes(self.spark, f"{staging}/sizes.json"))
         rows = self._staged_rows(staging)
-        self.overwrite_partitions(rows, partitions)
-        filled = {name for (name,) in rows.select(self.partition_name()).distinct().collect()}
-        no_rows = rows.drop(*self.partition_by).limit(0)
-        for name in set(partitions) - filled:
-            no_rows.write.format(self.file_format).mode("overwrite").save(f"{self.path}/{name}")
+        if filled := {name: size for name, size in sizes.items() if size}:
+            self._save(self._arranged(rows, filled), "overwrite", partitionOverwriteMode="dynamic")
+        for name in sizes.keys() - filled.keys():
+            no_rows = rows.drop(*self.partition_by).limit(0)
+            no_rows.write.save(f"{self.path}/{name}", self.file_format, "overwrite")
 
-    def _writer(self, rows: DataFrame, partitions: Collection[str] | None = None) -> DataFrameWriter:
+    def _gathered(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives each small partition one file and splits a large one over many tasks."""
-        rows = rows.select(*self.schema.names)
-        if partitions is not None:
-            rows = rows.where(self.partition_name().isin(sorted(partitions)))
-        if partitions is None or len(partitions) > 1:
-            rows = rows.hint("rebalance", *self.partition_by)
+        return rows.hint("rebalance", *self.partition_by)
+
+    def _arranged(self, rows: DataFrame, sizes: Sizes) -> DataFrame:
+        threshold = _DOMINANT_SHARE * sum(sizes.values())
+        dominant = {name for name, size in sizes.items() if size >= threshold}
+        others = sizes.keys() - dominant
+        return stack([rows.where(self.lies_in(dominant)), self._gathered(rows.where(self.lies_in(others)))])
+
+    def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
         writer = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by).write
-        return writer.format(self.file_format).options(**self.write_options).partitionBy(*self.partition_by)
+        with session_defaults(rows.sparkSession, _USE_ALL_CORES):
+            writer.save(self.path, self.file_format, mode, self.partition_by, **self.write_options, **options)

@@ -22,7 +22,7 @@ def read_snapshot_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def with_entry(lines: DataFrame) -> DataFrame:
     """Add each line's typed ``entry``, whose ``paper_id`` is null if the line cannot be used."""
-    return with_computed_once(lines, "entry", parse_object(F.col("line"), _JSON_ENTRY).cast(SNAPSHOT_ENTRY))
+    return with_computed_once(lines, "entry", parse_object("line", _JSON_ENTRY).cast(SNAPSHOT_ENTRY))
 
 
 def parse_entries(lines: DataFrame) -> DataFrame:

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paperlake.functions.dates import month_key, utc_date
-from paperlake.runtime import broadcast_within_budget, small_frame
+from paperlake.runtime import broadcast_within_budget, join_row_bytes, small_frame
 from paperlake.schemas import INT, TIME, record
 from paperlake.scope import Period
 from paperlake.sources import files
 from paperlake.sources.partitions import PartitionedFolder
 
 _MONTH = "yyyymm"
-_JOIN_ROW_OVERHEAD = 32
 
 
 @dataclass(frozen=True)
@@ -84,28 +83,25 @@ class MonthlyTable:
         """
         self.open_for_writing()
         folder, batch = self._folder, self._with_month(batch)
-        extent = batch.agg(
+        months = batch.groupBy(_MONTH).agg(
             F.count("*").alias("rows"),
-            F.collect_set(folder.partition_name()).alias("months"),
             F.min(key[0]).alias("lowest"),
             F.max(key[0]).alias("highest"),
-            F.sum(F.octet_length(F.concat_ws("", *key)) + _JOIN_ROW_OVERHEAD).alias("key_bytes"),
-        ).first()
-        if not extent.rows:
+            F.sum(join_row_bytes(*key)).alias("key_bytes"),
+        ).collect()
+        if not months:
             return 0
+        sizes = {f"{_MONTH}={month[_MONTH]:d}": month.rows for month in months}
+        keys = broadcast_within_budget(batch.select(*key), sum(month.key_bytes for month in months))
+        in_range = F.col(key[0]).between(min(m.lowest for m in months), max(m.highest for m in months))
 
-        keys = broadcast_within_budget(batch.select(*key).distinct(), extent.key_bytes)
-        nearby = folder.read().where(F.col(key[0]).between(extent.lowest, extent.highest))
-        matched = nearby.join(keys, list(key), "left_semi")
-        holders = set(matched.agg(F.collect_set(folder.partition_name())).first()[0])
-
-        if others := set(extent.months) - holders:
-            folder.append(batch, others)
+        stored = folder.read()
+        holders = folder.sizes_of(stored.where(in_range).join(keys, list(key), "left_semi"))
+        folder.append(batch, {name: size for name, size in sizes.items() if name not in holders})
         if holders:
-            kept = folder.read(holders).join(keys, list(key), "left_anti")
-            arriving = batch.where(folder.partition_name().isin(sorted(holders)))
-            folder.replace(kept.unionByName(arriving), lambda staged: holders)
-        return extent.rows
+            kept = stored.join(keys, list(key), "left_anti")
+            folder.replace(kept.unionByName(batch).where(folder.lies_in(holders)), lambda staged: holders)
+        return sum(sizes.values())
 
     def _with_month(self, rows: DataFrame) -> DataFrame:
         is_instant = self.schema[self.time_column].dataType == TIME

@@ -30,8 +30,8 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
     for found, wanted in zip(actual, expected):
         assert found.keys() == wanted.keys()
         differing = {name: (found[name], wanted[name]) for name in wanted if not _same(found[name], wanted[name])}
-        assert not differing, f"in the row that starts with {list(wanted.values())[:2]}"
-    assert len(actual) == len(expected)
+        assert not differing, f"{differing} in the row that starts with {list(wanted.values())[:2]}"
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
 def rows_of(rows: DataFrame | list[dict]) -> list[dict]:

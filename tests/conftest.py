@@ -23,10 +23,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _export(name: str) -> str:
+    """``TEST_EXPORT`` points all tests at another export in the data folder."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_EXPORT", name))
+
+
 @pytest.fixture(scope="session")
 def export_dir():
-    """The export that whole queries run on. ``TEST_EXPORT`` picks another one in the data folder."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_EXPORT", "sf0.01"))
+    return _export("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def small_export_dir():
+    """For jobs that write a file per month, and for checks that score every paper against every term."""
+    return _export("sf0.001")
 
 
 @pytest.fixture
