@@ -3,13 +3,13 @@
 Keywords are found by brute force, scoring every paper against every term, so these suit small exports.
 """
 
-from paperlake.functions.sql import is_usable, strip, tokens
+from paperlake.functions.sql import is_usable, lower, strip, tokens
 from paperlake.plans.sql import PAPERS_AFTER_REFRESH, overlay
 
 _RUN_TIME = "TIMESTAMPTZ '2026-04-15 06:00:00+00'"
 
 _TITLED_TERMS = f"""
-SELECT *, lower({strip("title")}) AS keyword FROM keyword_titles
+SELECT *, {lower(strip("title"))} AS keyword FROM keyword_titles
 WHERE title NOT IN ('', 'NA', 'N/A', 'n/a', '#NA', '#N/A', '#N/A N/A', '<NA>', 'NULL', 'null', 'None', 'NaN',
     'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN')
 """

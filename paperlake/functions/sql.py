@@ -10,6 +10,11 @@ def strip(text: str) -> str:
     return f"regexp_replace({text}, '^[{_SPACE}]+|[{_SPACE}]+$', '', 'g')"
 
 
+def lower(text: str) -> str:
+    """DuckDB maps each character on its own; Unicode's rules also know the dotted I and the final sigma."""
+    return rf"lower(regexp_replace(replace({text}, 'İ', 'i' || chr(775)), '(\pL)Σ(\PL|$)', '\1ς\2', 'g'))"
+
+
 def words(text: str) -> str:
     return f"regexp_extract_all(coalesce({text}, ''), '[^{_SPACE}]+')"
 
