@@ -170,7 +170,8 @@ def _search(warehouse: Warehouse, options: Namespace) -> None:
 def _stream(warehouse: Warehouse, options: Namespace) -> None:
     """Keep the paper table, the lake or a live table current as feed files land."""
     results = _feed(warehouse, options, as_stream=True)
-    progress, live = Progress(options.checkpoint, options.interval), monitors.LiveTables(warehouse.spark, warehouse.root)
+    progress = Progress(options.checkpoint, options.interval)
+    live = monitors.LiveTables(warehouse.spark, warehouse.root)
     match options.target:
         case "papers":
             stream = ingestion.start_upserts(results, warehouse.papers, progress, options.categories)

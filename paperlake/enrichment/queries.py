@@ -5,8 +5,15 @@ from pyspark.sql import functions as F
 
 from paperlake.enrichment.encoders import HashEncoder
 from paperlake.enrichment.jobs import compact, enrich
-from paperlake.enrichment.stored import latest_vectors, with_enrichment
-from paperlake.enrichment.tagging import encode_papers, keyword_rows, tag_and_embed, tag_papers, tag_vectors
+from paperlake.enrichment.stored import latest_vectors, paper_tags, with_enrichment
+from paperlake.enrichment.tagging import (
+    encode_papers,
+    keyword_rows,
+    rescore_tags,
+    tag_and_embed,
+    tag_papers,
+    tag_vectors,
+)
 from paperlake.enrichment.vocabulary import EncodedVocabulary, sorted_vocabulary, stored_term_vectors
 from paperlake.operators.models import encoder_input
 from paperlake.plans.flows import refresh
@@ -19,6 +26,10 @@ def hashed_vocabulary(export: Export) -> EncodedVocabulary:
     return EncodedVocabulary(export.table("keyword_titles"), HashEncoder())
 
 
+def stored_vectors(export: Export) -> DataFrame:
+    return latest_vectors(export.table_on_all_cores("paper_embeddings"), STORED_DIMENSION)
+
+
 def added_embeddings(warehouse: Warehouse, export: Export) -> DataFrame:
     """The stored embedding rows of papers that had none in the export."""
     earlier = export.table("paper_embeddings").select("paper_id").distinct()
@@ -56,8 +67,15 @@ def keyword_topn(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The eight terms nearest to each paper's stored vector: retagging without running a model."""
     export = Export(spark, sf_dir)
     terms = stored_term_vectors(export.table("keyword_titles"), STORED_DIMENSION)
-    vectors = latest_vectors(export.table_on_all_cores("paper_embeddings"), STORED_DIMENSION)
-    return keyword_rows(tag_vectors(vectors.withColumnRenamed("id", "paper_id"), F.col("vector"), terms))
+    vectors = stored_vectors(export).withColumnRenamed("id", "paper_id")
+    return keyword_rows(tag_vectors(vectors, F.col("vector"), terms))
+
+
+def cosine_similarity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well each of a paper's stored tags fits its stored vector."""
+    export = Export(spark, sf_dir)
+    terms = stored_term_vectors(export.table("keyword_titles"), STORED_DIMENSION)
+    return rescore_tags(stored_vectors(export), paper_tags(export.table("paper_keywords")), terms)
 
 
 def enriched_papers(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ from paperlake.functions.sql import is_usable, lower, strip, tokens
 from paperlake.plans.sql import PAPERS_AFTER_REFRESH, overlay
 
 _RUN_TIME = "TIMESTAMPTZ '2026-04-15 06:00:00+00'"
+_NORM = "sqrt(list_dot_product(embedding, embedding)) + 1e-10 AS norm"
+_SCORE = "list_dot_product(p.embedding, t.embedding) / (p.norm * t.norm) AS score"
 
 _TITLED_TERMS = f"""
 SELECT *, {lower(strip("title"))} AS keyword FROM keyword_titles
@@ -48,11 +50,10 @@ def hashed(rows: str, text: str) -> str:
 
 
 def _nearest_terms(papers: str, terms: str) -> str:
-    norm = "sqrt(list_dot_product(embedding, embedding)) + 1e-10 AS norm"
     return f"""
     WITH scored AS MATERIALIZED (
-        SELECT paper_id, keyword, list_dot_product(p.embedding, t.embedding) / (p.norm * t.norm) AS score
-        FROM (SELECT *, {norm} FROM ({papers})) p, (SELECT *, {norm} FROM ({terms})) t
+        SELECT paper_id, keyword, {_SCORE}
+        FROM (SELECT *, {_NORM} FROM ({papers})) p, (SELECT *, {_NORM} FROM ({terms})) t
     )
     SELECT paper_id,
         CAST(row_number() OVER (PARTITION BY paper_id ORDER BY round(score, 9) DESC, keyword) AS INTEGER)
@@ -97,15 +98,24 @@ TEXT_KEYWORDS = _nearest_terms(ENCODED_PAPERS, ENCODED_TERMS)
 
 TAGGED_AND_EMBEDDED_PAPERS = _two_passes("SELECT * FROM papers")
 
-STORED_VECTOR_KEYWORDS = _nearest_terms(
-    LATEST_VECTORS,
-    f"""SELECT keyword, arg_min(embedding, task_id) AS embedding
-    FROM ({_TITLED_TERMS}) WHERE {is_usable("embedding")} GROUP BY keyword""",
-)
+_STORED_TERM_VECTORS = f"""
+SELECT keyword, arg_min(embedding, task_id) AS embedding
+FROM ({_TITLED_TERMS}) WHERE {is_usable("embedding")} GROUP BY keyword
+"""
+
+STORED_VECTOR_KEYWORDS = _nearest_terms(LATEST_VECTORS, _STORED_TERM_VECTORS)
+
+RESCORED_TAGS = f"""
+SELECT paper_id, keyword, {_SCORE} FROM ({PAPER_TAGS})
+JOIN (SELECT *, {_NORM} FROM ({LATEST_VECTORS})) p USING (paper_id)
+JOIN (SELECT *, {_NORM} FROM ({_STORED_TERM_VECTORS})) t USING (keyword)
+"""
 
 ADDED_EMBEDDINGS = _embedding_rows(_pending())
 
-EMBEDDINGS_AFTER_BACKFILL = overlay(_embedding_rows("SELECT * FROM papers"), "SELECT * FROM paper_embeddings", "paper_id")
+EMBEDDINGS_AFTER_BACKFILL = overlay(
+    _embedding_rows("SELECT * FROM papers"), "SELECT * FROM paper_embeddings", "paper_id"
+)
 
 KEYWORDS_AFTER_ENRICHMENT = overlay(
     f"""SELECT paper_id, keyword, score, {_RUN_TIME} AS extracted_at

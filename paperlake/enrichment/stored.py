@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperlake.functions.vectors import is_usable
+from paperlake.quality.rules import repeated_values
 
 
 def latest_embeddings(embeddings: DataFrame) -> DataFrame:
@@ -14,9 +15,14 @@ def latest_embeddings(embeddings: DataFrame) -> DataFrame:
 
 
 def latest_vectors(embeddings: DataFrame, dimension: int) -> DataFrame:
-    """Each paper's newest usable vector, as ``id`` and ``vector``."""
+    """Each paper's newest usable vector, as ``id`` and ``vector``.
+
+    The ids are looked at first. If none repeats, as after enrichment or compaction, no vector is shuffled.
+    """
     usable = embeddings.where(is_usable("embedding", dimension))
-    return usable.groupBy(F.col("paper_id").alias("id")).agg(F.max_by("embedding", "embedded_at").alias("vector"))
+    if repeated_values(embeddings, "paper_id").isEmpty():
+        return usable.select("paper_id", "embedding").toDF("id", "vector")
+    return usable.groupBy("paper_id").agg(F.max_by("embedding", "embedded_at")).toDF("id", "vector")
 
 
 def paper_tags(keywords: DataFrame) -> DataFrame:

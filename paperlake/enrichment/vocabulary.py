@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperlake.enrichment.encoders import Encoder, embedding_of
+from paperlake.enrichment.encoders import Encoder, embedding_of, spread_texts
 from paperlake.functions.text import strip
 from paperlake.functions.vectors import is_usable
 from paperlake.operators.ranking import numbered
 from paperlake.operators.similarity import VectorSet
-from paperlake.runtime import spread
 
 # How spreadsheets and CSV tools spell a missing value.
 MISSING_MARKERS = (
@@ -61,6 +60,6 @@ class EncodedVocabulary:
     """The terms encoded once, together with the encoder that papers must share with them."""
 
     def __init__(self, titles: DataFrame, encoder: Encoder) -> None:
-        terms = spread(_with_keyword(titles).select(F.col("keyword").alias("id")), "id").distinct()
+        terms = spread_texts(_with_keyword(titles).select(F.col("keyword").alias("id")), "id").distinct()
         self.encoder = encoder
         self.terms = VectorSet(terms.withColumn("vector", embedding_of(F.col("id"), encoder)))

@@ -12,7 +12,7 @@ _STANDARD_JSON = """map(
 
 
 def parse_object(column: str, schema: StructType) -> Column:
-    """A column's text as a ``schema`` struct, or null unless it is exactly one JSON object of those types.
+    """A column's text for ``typed_fields`` to read, or null unless it is one JSON object that fits ``schema``.
 
     ``from_json`` ignores whatever follows the first value, which would silently lose the second of two
     glued records. So the line is parsed inside an envelope that ends with the line's hash: the parser
@@ -21,21 +21,27 @@ def parse_object(column: str, schema: StructType) -> Column:
     """
     seal = f"xxhash64({column})"
     envelope = f"""concat('{{"body":', btrim({column}, '{WHITE_SPACE}'), ',"seal":', string({seal}), '}}')"""
-    layout = f"body {_type_sql(schema, text_as='VARIANT')}, seal BIGINT, fault STRING"
+    layout = f"body {_text_as_variant(schema)}, seal BIGINT, fault STRING"
     is_sound = f"it.fault IS NULL AND it.seal = {seal} AND {_text_is_text('it.body', schema)}"
-    return F.expr(f"""transform(
-        array(from_json({envelope}, '{layout}', {_STANDARD_JSON})),
-        it -> if({is_sound}, CAST(it.body AS {_type_sql(schema, text_as="STRING")}), NULL)
-    )[0]""")
+    parsed = f"from_json({envelope}, '{layout}', {_STANDARD_JSON})"
+    return F.expr(f"transform(array({parsed}), it -> if({is_sound}, it.body, NULL))[0]")
 
 
-def _type_sql(kind: DataType, text_as: str) -> str:
+def typed_fields(column: str, schema: StructType) -> list[Column]:
+    """The fields of a parsed object, converted one by one so that those a query ignores cost nothing."""
+    return [
+        F.expr(f"CAST({column}.`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`")
+        for field in schema
+    ]
+
+
+def _text_as_variant(kind: DataType) -> str:
     if isinstance(kind, StructType):
-        fields = ", ".join(f"`{field.name}`: {_type_sql(field.dataType, text_as)}" for field in kind)
+        fields = ", ".join(f"`{field.name}`: {_text_as_variant(field.dataType)}" for field in kind)
         return f"STRUCT<{fields}>"
     if isinstance(kind, ArrayType):
-        return f"ARRAY<{_type_sql(kind.elementType, text_as)}>"
-    return text_as if isinstance(kind, StringType) else kind.simpleString()
+        return f"ARRAY<{_text_as_variant(kind.elementType)}>"
+    return "VARIANT" if isinstance(kind, StringType) else kind.simpleString()
 
 
 def _text_is_text(value: str, kind: DataType) -> str:

@@ -35,7 +35,7 @@ def unwrap(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The pieces of a text between white space; none for null."""
-    return F.regexp_extract_all(or_empty(text), F.lit(f"[^{WHITE_SPACE}]+"), 0)
+    return F.regexp_extract_all(or_empty(text), F.lit(r"(?U)[^\s\x1c-\x1f]+"), 0)
 
 
 def tokens(text: Column | str) -> Column:

@@ -19,8 +19,8 @@ _AREA = record(cluster_id=INT, anchor=VECTOR, centre=VECTOR)
 
 
 def save_areas(spark: SparkSession, areas: Clustering, path: str) -> None:
-    """Store the areas, so that later papers can be assigned to them."""
-    Table(spark, path, _AREA).overwrite(_as_frame(spark, areas))
+    """Store the areas in a new folder, so that later papers can be assigned to them."""
+    Table(spark, path, _AREA).create(_as_frame(spark, areas))
 
 
 def load_areas(spark: SparkSession, path: str) -> Clustering:

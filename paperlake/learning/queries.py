@@ -6,7 +6,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperlake.enrichment.stored import latest_vectors, paper_tags
+from paperlake.enrichment.queries import stored_vectors
+from paperlake.enrichment.stored import paper_tags
 from paperlake.learning.areas import AREA_COUNT, assign_papers, describe_areas, save_areas
 from paperlake.learning.categories import fit_category_model, suggest_categories
 from paperlake.learning.projection import map_papers
@@ -19,7 +20,7 @@ from paperlake.sources.exports import STORED_DIMENSION, Export
 
 def paper_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every embedded paper's research area, out of twenty."""
-    vectors = _stored_vectors(Export(spark, sf_dir))
+    vectors = cut_lineage(stored_vectors(Export(spark, sf_dir)))
     areas = fit_clusters(vectors, AREA_COUNT)
     save_areas(spark, areas, scratch_folder(spark, "research-areas"))
     return assign_papers(vectors, areas)
@@ -28,13 +29,13 @@ def paper_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cluster_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each research area's size, typical paper and commonest keywords."""
     export = Export(spark, sf_dir)
-    vectors = _stored_vectors(export)
+    vectors = cut_lineage(stored_vectors(export))
     return describe_areas(vectors, paper_tags(export.table("paper_keywords")), fit_clusters(vectors, AREA_COUNT))
 
 
 def embedding_map(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every embedded paper's place on a map of the field."""
-    return map_papers(_stored_vectors(Export(spark, sf_dir)), STORED_DIMENSION)
+    return map_papers(cut_lineage(stored_vectors(Export(spark, sf_dir))), STORED_DIMENSION)
 
 
 def category_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -62,10 +63,6 @@ def abstract_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
     return topic_mixtures(documents, model)
 
 
-def _stored_vectors(export: Export) -> DataFrame:
-    return cut_lineage(latest_vectors(export.table_on_all_cores("paper_embeddings"), STORED_DIMENSION))
-
-
 def _save(spark: SparkSession, model: PipelineModel | None, name: str) -> None:
     if model is not None:
         model.save(scratch_folder(spark, name))

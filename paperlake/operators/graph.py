@@ -7,6 +7,7 @@ from paperlake.operators.skew import Salting
 from paperlake.runtime import cut_lineage, spread
 
 _STEPS_PER_CHECKPOINT = 4
+_MEMBERSHIPS_PER_TASK = 5_000_000
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -97,4 +98,5 @@ def walk_scores(groups: DataFrame, steps: int, damping: float) -> DataFrame:
 
 def _kept_partitioned(rows: DataFrame, salting: Salting) -> DataFrame:
     """Cached blocks that are lost with an executor are rebuilt from the checkpoint beneath them."""
-    return spread(rows, *salting.join_keys).sortWithinPartitions(*salting.join_keys).persist()
+    tasks = rows.count() / _MEMBERSHIPS_PER_TASK
+    return spread(rows, *salting.join_keys, tasks=tasks).sortWithinPartitions(*salting.join_keys).persist()

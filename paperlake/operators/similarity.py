@@ -7,24 +7,26 @@ Otherwise both are cut into blocks that meet in tiles of bounded size.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from paperlake.functions.vectors import SCORE_STEPS, rank_score
 from paperlake.operators.matrices import row_slices, unit_rows
 from paperlake.operators.ranking import top_per_group
-from paperlake.runtime import BROADCAST_BYTES, cut_lineage, ship_package, spread
-from paperlake.schemas import DOUBLE, record
+from paperlake.runtime import BROADCAST_BYTES, cut_lineage, ship_package, small_frame, spread
+from paperlake.schemas import DOUBLE, INT, LONG, record
 
 BLOCK_BYTES = 32 << 20
 
 _TILE = ("cell", "query_block", "candidate_block")
+_CELL_BLOCKS = record(cell=INT, query_blocks=LONG, candidate_blocks=LONG)
 
 
 class VectorSet:
@@ -33,9 +35,10 @@ class VectorSet:
     def __init__(self, rows: DataFrame) -> None:
         ship_package(rows.sparkSession)
         self.rows = cut_lineage(rows)
-        self.count, size = self.rows.agg(F.count("*"), F.coalesce(F.sum(_row_bytes(rows)), F.lit(0))).first()
+        size = F.coalesce(F.sum(_row_bytes(rows)), F.lit(0))
+        self.count, self.size_in_bytes = self.rows.agg(F.count("*"), size).first()
         self.shared = None
-        if size <= BROADCAST_BYTES:
+        if self.size_in_bytes <= BROADCAST_BYTES:
             table = self.rows.toArrow().sort_by("id").combine_chunks()
             self.shared = rows.sparkSession.sparkContext.broadcast(table)
 
@@ -145,25 +148,27 @@ def match_within_cells(queries: DataFrame, candidates: DataFrame, matching: Matc
     """
     ship_package(queries.sparkSession)
 
-    def block_counts(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("cell").agg(F.ceil(F.sum(_row_bytes(side)) / BLOCK_BYTES).alias(f"{name}s"))
+    def blocks_per_cell(side: DataFrame) -> dict[int, float]:
+        return dict(side.groupBy("cell").agg(F.sum(_row_bytes(side)) / BLOCK_BYTES).collect())
 
-    blocks = block_counts(queries, "query_block").join(block_counts(candidates, "candidate_block"), "cell")
-    blocks = F.broadcast(cut_lineage(blocks))
+    asked, offered = blocks_per_cell(queries), blocks_per_cell(candidates)
+    cells = [(cell, math.ceil(asked[cell]), math.ceil(offered[cell])) for cell in asked.keys() & offered.keys()]
+    shuffled_blocks = sum(asked[cell] * columns + offered[cell] * rows for cell, rows, columns in cells)
 
-    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        placed = side.join(blocks, "cell").select(
+    def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
+        placed = side.join(F.broadcast(small_frame(side.sparkSession, cells, _CELL_BLOCKS)), "cell").select(
             *(F.col(name).alias(name) for name in side.columns),
             F.pmod(F.xxhash64("id"), f"{own}s").alias(own),
             F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
         )
-        return spread(placed, *_TILE).groupBy(*_TILE)
+        return spread(placed, *_TILE, tasks=shuffled_blocks).groupBy(*_TILE)
 
-    tiles = tiled(queries, "query_block", "candidate_block").cogroup(
-        tiled(candidates, "candidate_block", "query_block")
-    )
-    pairs = tiles.applyInArrow(lambda left, right: matching.pairs(left, right), _pair_schema(queries, candidates))
-    return _best(pairs, matching)
+    def match(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
+        return matching.pairs(query_block, candidate_block)
+
+    rows = tiled(queries, "query_block", "candidate_block")
+    columns = tiled(candidates, "candidate_block", "query_block")
+    return _best(rows.cogroup(columns).applyInArrow(match, _pair_schema(queries, candidates)), matching)
 
 
 def _best(pairs: DataFrame, matching: Matching) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from paperlake.operators.normalize import file_by_primary_category, file_by_query, snapshot_records
 from paperlake.scope import TRACKED_CATEGORIES, Period, SubmissionWindow
 from paperlake.sources.lake import Lake
-from paperlake.sources.snapshot import read_snapshot
+from paperlake.sources.snapshot import lines_that_may_match, parse_entries, read_snapshot_lines
 
 
 def land_snapshot(
@@ -23,7 +23,8 @@ def land_snapshot(
 
     A category-month that the lake already holds is left alone, however incomplete, unless ``force`` is set.
     """
-    records = snapshot_records(read_snapshot(lake.spark, snapshot_path), given_name_first=given_name_first)
+    lines = lines_that_may_match(read_snapshot_lines(lake.spark, snapshot_path), categories, period)
+    records = snapshot_records(parse_entries(lines), given_name_first=given_name_first)
     return lake.write(file_by_primary_category(records, categories, period), force=force)
 
 

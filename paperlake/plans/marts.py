@@ -27,11 +27,10 @@ def register_views(papers: DataFrame, taxonomy: DataFrame) -> dict[str, DataFram
 def build_marts(warehouse: Warehouse, taxonomy: DataFrame, papers: DataFrame | None = None) -> None:
     """Load the taxonomy, expose the views and rebuild both marts from the paper table or ``papers``."""
     load_taxonomy(warehouse, taxonomy)
-    papers = warehouse.papers.read() if papers is None else papers
-    stored_taxonomy = warehouse.taxonomy.read()
-    register_views(papers, stored_taxonomy)
-    warehouse.facts.overwrite(paper_facts(papers, stored_taxonomy))
-    warehouse.encoder_input.overwrite(encoder_input(papers, stored_taxonomy))
+    inputs = (warehouse.papers.read() if papers is None else papers, warehouse.taxonomy.read())
+    register_views(*inputs)
+    warehouse.facts.overwrite(paper_facts(*inputs), already_grouped=papers is None)
+    warehouse.encoder_input.overwrite(encoder_input(*inputs))
 
 
 def built_models(warehouse: Warehouse, papers: DataFrame | None = None) -> dict[str, DataFrame]:

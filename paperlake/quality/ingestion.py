@@ -17,23 +17,23 @@ from paperlake.operators.frames import stack
 from paperlake.operators.normalize import first_category, version_time
 from paperlake.schemas import LAKE_PARTITION
 from paperlake.scope import TRACKED_CATEGORIES, Period
-from paperlake.sources.snapshot import with_entry
+from paperlake.sources.snapshot import with_entry_fields
 
 
 def line_outcomes(lines: DataFrame, period: Period, categories: Sequence[str] = TRACKED_CATEGORIES) -> DataFrame:
     """How many snapshot lines a backfill keeps, and how many it drops for each reason."""
-    published = mail_date(version_time(F.col("entry.versions"), 0))
+    published = mail_date(version_time(F.col("versions"), 0))
     tests_in_order = {
         "blank": strip("line") == "",
-        "malformed": F.col("entry.paper_id").isNull(),
-        "other_category": ~or_empty(first_category(F.col("entry.categories"))).isin(list(categories)),
+        "malformed": F.col("paper_id").isNull(),
+        "other_category": ~or_empty(first_category(F.col("categories"))).isin(list(categories)),
         "no_date": published.isNull(),
         "outside_period": ~period.covers(month_key(published)),
         "kept": F.lit(True),
     }
     outcome = F.coalesce(*(F.when(applies, name) for name, applies in tests_in_order.items()))
     counts = (
-        with_entry(lines)
+        with_entry_fields(lines)
         .select(outcome.alias("outcome"))
         .agg(*(F.count_if(F.col("outcome") == name).alias(name) for name in tests_in_order))
     )

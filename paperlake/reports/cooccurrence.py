@@ -1,10 +1,10 @@
 """Which keywords are tagged together, and the families that they form."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperlake.operators.graph import connected_components
-from paperlake.runtime import cut_lineage, spread
+from paperlake.runtime import cut_lineage, shuffle_tasks, spread
 
 _LEAST_SHARED_PAPERS = 2
 _TAGS_PER_BLOCK = 32
@@ -47,18 +47,18 @@ def _tag_pairs(tags: DataFrame) -> DataFrame:
     is_short = F.size("tags") <= _TAGS_PER_BLOCK
     whole = tags.where(is_short).select(F.col("tags").alias("lower"), F.col("tags").alias("upper"))
 
-    def block_starts(first: str | int):
-        start = F.col(first) if isinstance(first, str) else F.lit(first)
-        return F.explode(F.sequence(start, F.size("tags"), F.lit(_TAGS_PER_BLOCK)))
+    def block_starts(first: Column) -> Column:
+        return F.explode(F.sequence(first, F.size("tags"), F.lit(_TAGS_PER_BLOCK)))
 
-    combinations = tags.where(~is_short).withColumn("low", block_starts(1)).withColumn("high", block_starts("low"))
+    combinations = tags.where(~is_short).withColumn("low", block_starts(F.lit(1)))
+    combinations = combinations.withColumn("high", block_starts(F.col("low")))
     blocks = combinations.select(
         F.slice("tags", "low", _TAGS_PER_BLOCK).alias("lower"),
         F.slice("tags", "high", _TAGS_PER_BLOCK).alias("upper"),
         F.xxhash64("paper_id", "low", "high").alias("place"),
     )
     return (
-        whole.unionByName(spread(blocks, "place").drop("place"))
+        whole.unionByName(spread(blocks, "place", tasks=shuffle_tasks(tags.sparkSession)).drop("place"))
         .select(F.explode("lower").alias("keyword_a"), "upper")
         .select("keyword_a", F.explode("upper").alias("keyword_b"))
         .where(F.col("keyword_a") < F.col("keyword_b"))

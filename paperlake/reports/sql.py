@@ -140,14 +140,14 @@ WITH counts AS (
     FROM ({_TAGGED_PAPERS}) GROUP BY ALL
 ), series AS (
     SELECT keyword, step, coalesce(papers, 0) AS papers
-    FROM (SELECT keyword, unnest(range(48)) AS step FROM (SELECT DISTINCT keyword FROM counts WHERE step BETWEEN 0 AND 35))
+    FROM (SELECT DISTINCT keyword FROM counts WHERE step BETWEEN 0 AND 35) JOIN range(48) months(step) ON true
     LEFT JOIN counts USING (keyword, step)
 ), lines AS (
     SELECT keyword, regr_slope(papers, step) AS slope, regr_intercept(papers, step) AS intercept
     FROM series WHERE step < 36 GROUP BY keyword
 )
-SELECT keyword, make_date(2026, step - 35, 1) AS month_start, round(greatest(intercept + slope * step, 0), 9) AS forecast,
-    papers AS actual_count
+SELECT keyword, make_date(2026, step - 35, 1) AS month_start,
+    round(greatest(intercept + slope * step, 0), 9) AS forecast, papers AS actual_count
 FROM series JOIN lines USING (keyword) WHERE step >= 36
 """
 
@@ -215,7 +215,8 @@ REPOSITORY_OWNERS = f"""
 SELECT split_part(link, '/', 1) AS owner, count(DISTINCT paper_id) AS paper_count,
     count(DISTINCT link) AS repository_count, min(date_published) AS first_published
 FROM (
-    SELECT paper_id, date_published, lower(unnest(regexp_extract_all(concat(comment, ' ', abstract), {_LINK}, 1))) AS link
+    SELECT paper_id, date_published,
+        lower(unnest(regexp_extract_all(concat(comment, ' ', abstract), {_LINK}, 1))) AS link
     FROM papers
 ) GROUP BY ALL
 """

@@ -4,12 +4,12 @@
 Keywords are only ever grouped by, with partial aggregation, so a keyword on most papers is no hot spot.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperlake.functions.dates import month_index, month_start, year_of
 from paperlake.operators.models import staged_papers
-from paperlake.operators.ranking import top_per_group, year_before
+from paperlake.operators.ranking import numbered, top_per_group, year_before
 from paperlake.reports.dashboard import published_in_years, rate
 from paperlake.runtime import cut_lineage
 
@@ -18,33 +18,32 @@ def _per_tag(papers: DataFrame, tags: DataFrame) -> DataFrame:
     return papers.join(tags, "paper_id").select("*", F.posexplode("tags").alias("position", "keyword"))
 
 
-def _tag_counts(papers: DataFrame, tags: DataFrame, group: str) -> DataFrame:
-    """Papers per group and keyword. ``first_tags`` counts each paper under one of its keywords only."""
-    return (
+def _tag_shares(papers: DataFrame, tags: DataFrame, group: str) -> DataFrame:
+    """Papers per group and keyword, and their ``share`` of the group's tagged papers.
+
+    ``first_tags`` counts each paper under one of its keywords only, so its sums are numbers of papers.
+    """
+    counts = cut_lineage(
         _per_tag(papers, tags)
         .groupBy(group, "keyword")
         .agg(F.count("*").alias("paper_count"), F.count_if(F.col("position") == 0).alias("first_tags"))
     )
-
-
-def _share_within(group: str) -> Column:
-    return F.col("paper_count") / F.sum("first_tags").over(Window.partitionBy(group))
+    populations = counts.groupBy(group).agg(F.sum("first_tags").alias("population"))
+    return counts.join(populations, group).withColumn("share", F.col("paper_count") / F.col("population"))
 
 
 def growth(papers: DataFrame, tags: DataFrame) -> DataFrame:
     """Each keyword's papers and share per year, its change on the year before, and its rank by that gain."""
-    counts = _tag_counts(papers.withColumn("year", year_of("date_published")), tags, "year")
-    by_gain = Window.partitionBy("year").orderBy(F.col("previous_count") - F.col("paper_count"), "keyword")
-    return (
-        counts.select("keyword", "year", "paper_count", _share_within("year").alias("share"))
-        .withColumns(
-            {
-                "previous_count": F.coalesce(year_before("paper_count", "keyword"), F.lit(0)),
-                "growth_ratio": F.col("share") / year_before("share", "keyword"),
-            }
-        )
-        .withColumn("gain_rank", F.row_number().over(by_gain))
+    changes = _tag_shares(papers.withColumn("year", year_of("date_published")), tags, "year").select(
+        "keyword",
+        "year",
+        "paper_count",
+        "share",
+        F.coalesce(year_before("paper_count", "keyword"), F.lit(0)).alias("previous_count"),
+        (F.col("share") / year_before("share", "keyword")).alias("growth_ratio"),
     )
+    ranked = numbered(changes, ["year"], [F.col("previous_count") - F.col("paper_count"), "keyword"], "gain_rank")
+    return ranked.withColumn("gain_rank", F.col("gain_rank").cast("int"))
 
 
 def scorecards(papers: DataFrame, tags: DataFrame) -> DataFrame:
@@ -66,17 +65,13 @@ def scorecards(papers: DataFrame, tags: DataFrame) -> DataFrame:
 def top_keywords(papers: DataFrame, tags: DataFrame, count: int = 10) -> DataFrame:
     """Each category's commonest keywords. ``lift`` is a keyword's share there over its share everywhere."""
     categorised = papers.where(F.col("primary_category").isNotNull())
-    counts = cut_lineage(_tag_counts(categorised, tags, "primary_category"))
-    population = counts.agg(F.sum("first_tags")).scalar()
-    shares = counts.withColumns(
-        {
-            "share": _share_within("primary_category"),
-            "everywhere": F.sum("paper_count").over(Window.partitionBy("keyword")),
-        }
-    )
+    shares = _tag_shares(categorised, tags, "primary_category")
+    everywhere = shares.groupBy("keyword").agg(F.sum("paper_count").alias("everywhere"))
     top = top_per_group(shares, ["primary_category"], [F.desc("paper_count"), "keyword"], count, "keyword_rank")
-    lift = F.col("share") / (F.col("everywhere") / population)
-    return top.select("primary_category", "keyword_rank", "keyword", "paper_count", lift.alias("lift"))
+    lift = F.col("share") / (F.col("everywhere") / shares.agg(F.sum("first_tags")).scalar())
+    return top.join(everywhere, "keyword").select(
+        "primary_category", "keyword_rank", "keyword", "paper_count", lift.alias("lift")
+    )
 
 
 def forecast(papers: DataFrame, tags: DataFrame, year: int, history_years: int = 3) -> DataFrame:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import io
+import math
 import tempfile
 import uuid
 import zipfile
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from weakref import WeakSet
 
@@ -43,16 +44,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those of ``settings`` that the user has not chosen."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Like ``session_settings``, but only for those that the user has not chosen."""
+    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    return session_settings(spark, unset)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -99,15 +109,17 @@ def ship_package(spark: SparkSession) -> None:
     _contexts_with_package.add(context)
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks a stage gets when its cost is computation rather than bytes."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    return max(configured, spark.sparkContext.defaultParallelism)
+def spread(rows: DataFrame, *keys: str | Column, tasks: float = 0) -> DataFrame:
+    """Deal rows out by key to ``tasks`` tasks, and at least one per core, ahead of costly per-row work.
+
+    Adaptive execution sizes tasks by bytes, which says little about the time that such work takes.
+    """
+    return rows.repartition(max(math.ceil(tasks), rows.sparkSession.sparkContext.defaultParallelism), *keys)
 
 
-def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
-    """Deal rows out to all cores by key, however few bytes they are, ahead of costly per-row work."""
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks the user allows a shuffle, for work whose size cannot be measured beforehand."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def join_row_bytes(*columns: str) -> Column:

@@ -29,24 +29,28 @@ def quoted_answers(requests: DataFrame, hits: DataFrame, sentence_count: int = 3
 
     Every hit offers the sentence of its abstract, or else its title, that shares most words with the
     request. The best offers are quoted, once each, so an answer says nothing that its sources do not.
+    A request without hits has a null answer.
     """
     source = F.coalesce(null_if_empty(strip("abstract")), strip("title"))
     sentences = F.array_remove(F.split(F.regexp_replace(source, r"\s+", " "), _SENTENCE_GAP), "")
-    asked = requests.select("query_id", "query_text", F.array_distinct(tokens("query_text")).alias("asked"))
+    asked = requests.select("query_id", F.array_distinct(tokens("query_text")).alias("asked"))
     offers = (
         hits.join(asked, "query_id")
         .select("*", F.posexplode(sentences).alias("position", "sentence"))
         .withColumn("relevance", _word_overlap(F.col("asked"), F.array_distinct(tokens("sentence"))))
     )
     merit = F.struct((-F.col("relevance")).alias("miss"), "hit_rank", "position", "paper_id", "sentence")
-    request = ["query_id", "query_text"]
-    per_hit = offers.groupBy(*request, "paper_id").agg(F.min(merit).alias("offer"))
-    unrepeated = per_hit.groupBy(*request, "offer.sentence").agg(F.min("offer").alias("offer"))
-    chosen = top_per_group(unrepeated, request, ["offer"], sentence_count, "place")
+    per_hit = offers.groupBy("query_id", "paper_id").agg(F.min(merit).alias("offer"))
+    unrepeated = per_hit.groupBy("query_id", "offer.sentence").agg(F.min("offer").alias("offer"))
+    chosen = top_per_group(unrepeated, ["query_id"], ["offer"], sentence_count, "place")
 
     quotes = F.sort_array(F.collect_list("offer"))
     cited = F.transform(quotes, lambda quote: F.format_string("%s [%s]", quote["sentence"], quote["paper_id"]))
-    return chosen.groupBy(*request).agg(F.array_join(cited, " ").alias("answer"), quotes["paper_id"].alias("paper_ids"))
+    answers = chosen.groupBy("query_id").agg(
+        F.array_join(cited, " ").alias("answer"), quotes["paper_id"].alias("paper_ids")
+    )
+    answered = requests.select("query_id", "query_text").join(answers, "query_id", "left")
+    return answered.withColumn("paper_ids", F.coalesce("paper_ids", F.array()))
 
 
 def _word_overlap(left: Column, right: Column) -> Column:

@@ -37,6 +37,8 @@ _LEAST_PROBES = 4
 
 @dataclass(frozen=True)
 class VectorIndex:
+    """An index is built into a new folder and never changed, so searches can go on while the next is built."""
+
     spark: SparkSession
     path: str
 
@@ -59,14 +61,14 @@ class VectorIndex:
         centres = _fit_centres(vectors)
         placed = vectors.withColumn("place", _placement(self.spark, centres)).select("id", "vector", "place.*")
         members = top_per_group(placed, ["direction"], ["id"], MOST_HITS + 1, "copy")
-        self.members.overwrite(members.hint("rebalance", "cell").sortWithinPartitions("cell"))
+        self.members.create(members.hint("rebalance", "cell").sortWithinPartitions("cell"))
 
         stored = self.members.read()
         sizes = stored.groupBy("cell").count().toArrow().sort_by("cell")
         filled = sizes["cell"].to_numpy()
         probes = max(_probes_needed(stored, centres[filled], filled, recall), _LEAST_PROBES)
         columns = [filled, to_vectors(centres[filled]), sizes["count"], np.full(len(filled), probes, np.int32)]
-        self.cells.overwrite(self.spark.createDataFrame(pa.table(columns, _CELL.names), _CELL))
+        self.cells.create(self.spark.createDataFrame(pa.table(columns, _CELL.names), _CELL))
         return self
 
     def search(self, queries: DataFrame, count: int = HIT_COUNT, *, exclude_own_id: bool = False) -> DataFrame:
@@ -82,8 +84,8 @@ class VectorIndex:
         probing = routed.select(F.explode("cells").alias("cell"), "id", "vector")
         probed = probing.agg(F.collect_set("cell")).first()[0]
         members = self.members.read()
-        if len(probed) < len(cells):
-            members = members.where(F.col("cell").isin(probed))
+        if 0 < len(probed) < len(cells):
+            members = members.where(f"cell IN ({', '.join(map(str, probed))})")
         return match_within_cells(probing, members, matching)
 
 

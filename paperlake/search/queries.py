@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paperlake.enrichment.jobs import enrich
-from paperlake.enrichment.queries import hashed_vocabulary
-from paperlake.enrichment.stored import latest_vectors
+from paperlake.enrichment.queries import hashed_vocabulary, stored_vectors
 from paperlake.plans.warehouse import Warehouse
 from paperlake.runtime import cut_lineage, scratch_folder
 from paperlake.search.answers import cited_context, quoted_answers
@@ -46,17 +45,13 @@ def rag_answers(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ann_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ten near papers for each request, from an index built without knowing the requests."""
     export = Export(spark, sf_dir)
-    index = VectorIndex(spark, scratch_folder(spark, "index")).build(_stored_vectors(export))
+    index = VectorIndex(spark, scratch_folder(spark, "index")).build(cut_lineage(stored_vectors(export)))
     return as_hits(index.search(request_vectors(export.table("search_requests"), STORED_DIMENSION)))
 
 
 def related_papers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ten similar other papers for every embedded paper."""
-    vectors = _stored_vectors(Export(spark, sf_dir))
+    vectors = cut_lineage(stored_vectors(Export(spark, sf_dir)))
     index = VectorIndex(spark, scratch_folder(spark, "index")).build(vectors)
     neighbours = as_hits(index.search(vectors, exclude_own_id=True))
     return neighbours.toDF("paper_id", "neighbour_rank", "related_id", "similarity")
-
-
-def _stored_vectors(export: Export) -> DataFrame:
-    return cut_lineage(latest_vectors(export.table_on_all_cores("paper_embeddings"), STORED_DIMENSION))

@@ -9,7 +9,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperlake.runtime import ship_package, spread
+from paperlake.runtime import ship_package, shuffle_tasks, spread
 
 _CHUNK_CHARACTERS = 1 << 19
 
@@ -31,7 +31,7 @@ def read_zipped_lines(spark: SparkSession, path: str, member_suffix: str = ".jso
     uri = F.col("_metadata.file_path")
     archives = spark.read.format("binaryFile").load(path).select(uri.alias("uri"), F.hash(uri).alias("first_chunk"))
     chunks = archives.mapInArrow(unzip, "chunk long, line string")
-    return spread(chunks, "chunk").select("line")
+    return spread(chunks, "chunk", tasks=shuffle_tasks(spark)).select("line")
 
 
 def _member_chunks(uri: str, member_suffix: str) -> Iterator[list[str]]:

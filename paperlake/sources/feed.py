@@ -7,6 +7,7 @@ from pyspark.sql.types import ArrayType, StructType
 from paperlake.functions.dates import iso_instant
 from paperlake.functions.text import ASCII_WHITE_SPACE, null_if_empty, strip
 from paperlake.operators.frames import with_computed_once
+from paperlake.runtime import cut_lineage
 from paperlake.schemas import FEED_RESULT, TEXT, record
 
 # Spark's XML parser accepts any root element and stops reading where it ends, so both ends of a
@@ -46,6 +47,7 @@ def parse_feed_pages(pages: DataFrame, broken_path: str | None = None, prefix: s
     parsed = with_computed_once(pages, "feed", feed)
     is_sound = F.col("feed").isNotNull() & F.col("feed.fault").isNull()
     if broken_path is not None:
+        parsed = cut_lineage(parsed.withColumn("body", F.when(~is_sound, F.col("body"))))
         parsed.where(~is_sound).drop("feed").write.mode("append").parquet(broken_path)
 
     carried = [name for name in pages.columns if name != "body"]

@@ -14,8 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperlake.functions.json_lines import parse_object
+from paperlake.functions.json_lines import parse_object, typed_fields
 from paperlake.functions.text import strip
+from paperlake.operators.frames import with_computed_once
 from paperlake.runtime import small_frame
 from paperlake.schemas import FILED_RECORD, LAKE_PARTITION, LAKE_RECORD, LONG, TEXT, record
 from paperlake.scope import ALL_MONTHS, TRACKED_CATEGORIES, Period
@@ -119,8 +120,10 @@ class Lake:
         source = F.col("_metadata.file_path")
         failure = F.raise_error(F.concat(F.lit("malformed lake record in "), source))
         aliases = {self.id_alias: TEXT} if self.id_alias else {}
-        parsed = F.coalesce(parse_object("value", record(LAKE_RECORD, **aliases)), failure)
-        records = lines.select(*partition_of(source, _EITHER_PATH), F.inline(F.array(parsed)))
+        schema = record(LAKE_RECORD, **aliases)
+        filed = lines.select(*partition_of(source, _EITHER_PATH), "value", "_metadata")
+        parsed = with_computed_once(filed, "parsed", F.coalesce(parse_object("value", schema), failure))
+        records = parsed.select(*LAKE_PARTITION.names, *typed_fields("parsed", schema))
         return records.withColumn("paper_id", F.coalesce("paper_id", *aliases)).drop(*aliases)
 
 

@@ -9,6 +9,7 @@ doing anything else. There must be one writer at a time.
 from __future__ import annotations
 
 import json
+import secrets
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 
@@ -68,13 +69,21 @@ class PartitionedFolder:
         return F.expr(f"{self._name_sql()} IN ({names})" if names else "false")
 
     def append(self, rows: DataFrame, sizes: Sizes) -> None:
-        """Add the rows of the partitions in ``sizes``."""
+        """Add the rows of the partitions in ``sizes``.
+
+        Hadoop's committer publishes all finished tasks that it finds under its attempt number, including
+        those that a killed job left behind. Each append therefore takes a number of its own.
+        """
         if sizes:
-            self._save(self._arranged(rows, sizes), "append")
+            own_attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
+            self._save(self._arranged(rows, sizes), "append", **own_attempt)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows``, which must not be read from this folder, its whole content."""
-        self._save(self._gathered(rows), "overwrite", partitionOverwriteMode="static")
+    def overwrite(self, rows: DataFrame, *, already_grouped: bool = False) -> None:
+        """Make ``rows``, which must not be read from this folder, its whole content.
+
+        Rows that come from a folder with the same partitions are ``already_grouped`` and need no shuffle.
+        """
+        self._save(rows if already_grouped else self._gathered(rows), "overwrite", partitionOverwriteMode="static")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that receive rows, unstaged: for rows that a rerun can make again."""

@@ -1,17 +1,24 @@
 """The bulk snapshot: one JSON object per paper and line, plain or zipped."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperlake.functions.json_lines import parse_object
+from paperlake.functions.json_lines import parse_object, typed_fields
 from paperlake.operators.frames import with_computed_once
 from paperlake.schemas import SNAPSHOT_ENTRY, record
+from paperlake.scope import Period
 from paperlake.sources.archives import read_zipped_lines
 
 # The snapshot's own spelling of the columns that are renamed on reading.
 _JSON_KEYS = {"paper_id": "id", "journal_ref": "journal-ref", "report_no": "report-no"}
 _JSON_ENTRY = record(**{_JSON_KEYS.get(field.name, field.name): field.dataType for field in SNAPSHOT_ENTRY})
 
+_YEARS_WORTH_SEARCHING = 5
+
 
 def read_snapshot_lines(spark: SparkSession, path: str) -> DataFrame:
     """The raw ``line`` values of a file, folder or glob. A path ending in ``.zip`` names archives."""
@@ -20,9 +27,28 @@ def read_snapshot_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n").toDF("line")
 
 
-def with_entry(lines: DataFrame) -> DataFrame:
-    """Add each line's typed ``entry``, whose ``paper_id`` is null if the line cannot be used."""
-    return with_computed_once(lines, "entry", parse_object("line", _JSON_ENTRY).cast(SNAPSHOT_ENTRY))
+def lines_that_may_match(lines: DataFrame, categories: Sequence[str], period: Period) -> DataFrame:
+    """Leave out, without parsing them, the lines that mention none of the categories or none of the years.
+
+    Searching a line is far cheaper than parsing it. A line that escapes an ASCII character could hide
+    either mention, so it is always kept.
+    """
+
+    def mentions(texts: Iterable[str]) -> Column:
+        return reduce(or_, (F.col("line").contains(text) for text in texts), F.lit(False))
+
+    may_match = mentions(categories)
+    years = range(period.first // 100, period.last // 100 + 1)
+    if len(years) <= _YEARS_WORTH_SEARCHING:
+        may_match &= mentions(f" {year:04d} " for year in years)
+    return lines.where(may_match | F.col("line").rlike(r"\\u00[2-7]"))
+
+
+def with_entry_fields(lines: DataFrame) -> DataFrame:
+    """Add each line's typed fields. ``paper_id`` is null if the line cannot be used."""
+    parsed = with_computed_once(lines, "parsed", parse_object("line", _JSON_ENTRY))
+    fields = parsed.select(*lines.columns, *typed_fields("parsed", _JSON_ENTRY))
+    return fields.toDF(*lines.columns, *SNAPSHOT_ENTRY.names)
 
 
 def parse_entries(lines: DataFrame) -> DataFrame:
@@ -30,7 +56,7 @@ def parse_entries(lines: DataFrame) -> DataFrame:
 
     A line is skipped if it is blank, is not one JSON object, has no id or has a field of the wrong type.
     """
-    return with_entry(lines).select("*", "entry.*").where(F.col("paper_id").isNotNull()).drop("line", "entry")
+    return with_entry_fields(lines).where(F.col("paper_id").isNotNull()).drop("line")
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:

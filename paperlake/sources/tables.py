@@ -32,6 +32,10 @@ class Table:
             return small_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path)
 
+    def create(self, rows: DataFrame) -> None:
+        """Write the table to a path that must not exist yet."""
+        rows.select(*self.schema.names).write.parquet(self.path)
+
     def overwrite(self, rows: DataFrame) -> None:
         rows.select(*self.schema.names).write.mode("overwrite").parquet(self.path)
 
@@ -65,9 +69,9 @@ class MonthlyTable:
         files.make_folder(self.spark, self.path)
         self._folder.recover()
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Rebuild the table from rows that come from elsewhere."""
-        self._folder.overwrite(self._with_month(rows))
+    def overwrite(self, rows: DataFrame, *, already_grouped: bool = False) -> None:
+        """Rebuild the table from elsewhere. Rows read from another monthly table are ``already_grouped``."""
+        self._folder.overwrite(self._with_month(rows), already_grouped=already_grouped)
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the table by a selection of its own rows, read after ``open_for_writing``."""

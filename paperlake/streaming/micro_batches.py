@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from paperlake.runtime import cut_lineage, session_defaults
+from paperlake.runtime import cut_lineage, session_defaults, session_settings, shuffle_tasks
 
 # No row is ever too late, so state is never evicted. RocksDB keeps it on disk instead of the heap.
 _STATE_ON_DISK = {
@@ -39,10 +39,12 @@ class Progress:
     """Where a stream keeps its checkpoint, and how often it looks for new files.
 
     Without an ``interval``, such as ``"5 minutes"``, it handles what has landed and then stops.
+    ``state_partitions`` replaces the session's shuffle partitions; Spark fixes it at the first start.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def start(self, changes: DataFrame, store: Callable[[DataFrame], object]) -> StreamingQuery:
         """Pass each batch of new or changed rows to ``store``, which must be safe to repeat.
@@ -52,5 +54,7 @@ class Progress:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = changes.writeStream.outputMode("update").trigger(**trigger)
         writer = writer.foreachBatch(lambda batch, batch_id: store(cut_lineage(batch)))
-        with session_defaults(changes.sparkSession, _STATE_ON_DISK):
+        spark = changes.sparkSession
+        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions or shuffle_tasks(spark))}
+        with session_defaults(spark, _STATE_ON_DISK), session_settings(spark, partitions):
             return writer.option("checkpointLocation", self.checkpoint).start()

@@ -3,6 +3,7 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paperlake.enrichment.queries import added_embeddings, hashed_vocabulary
 from paperlake.plans.warehouse import Warehouse
@@ -15,77 +16,76 @@ from paperlake.streaming.monitors import LiveTables, start_daily_counts, start_r
 
 _BATCHES = 3
 _BYTES_PER_FILE = 64 << 20
+_ARRIVAL_ORDER = {
+    "feed_results": ("fetched_at", "entry_id"),
+    "papers": ("date_published", "paper_id"),
+    "paper_embeddings": ("embedded_at", "paper_id"),
+}
+
+
+class Replay:
+    """All rows of an exported table, landed unchanged as files of bounded size, as a new stream."""
+
+    def __init__(self, export: Export, table: str = "feed_results") -> None:
+        files_per_batch = math.ceil(export.size_in_bytes(table) / _BYTES_PER_FILE / _BATCHES)
+        file_count = files_per_batch * _BATCHES
+        exported, folder = export.table(table), scratch_folder(export.spark, table)
+        # A row's place in its file comes last in the order, so that a flood of copies spans many files too.
+        arrivals = exported.withColumn("place", F.col("_metadata.row_index"))
+        in_order = arrivals.repartitionByRange(file_count, *_ARRIVAL_ORDER[table], "place")
+        in_order.drop("place").write.parquet(f"{folder}/landed")
+        self.rows = read_landed(export.spark, f"{folder}/landed", exported.schema, files_per_batch=files_per_batch)
+        self.progress = Progress(f"{folder}/progress", state_partitions=file_count)
+        self.tables = LiveTables(export.spark, folder)
 
 
 def stream_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The paper table after streaming the feed into it."""
     export = Export(spark, sf_dir)
-    papers = Warehouse.restored(export, papers=True).papers
-    start_upserts(_feed(export), papers, _from_the_start(spark)).awaitTermination()
+    feed, papers = Replay(export), Warehouse.restored(export, papers=True).papers
+    start_upserts(feed.rows, papers, feed.progress).awaitTermination()
     return papers.read()
 
 
 def stream_feed_to_lake(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A new lake after streaming the feed into it."""
-    lake = Warehouse.in_scratch(spark).lake
-    start_landing(_feed(Export(spark, sf_dir)), lake, _from_the_start(spark)).awaitTermination()
+    feed, lake = Replay(Export(spark, sf_dir)), Warehouse.in_scratch(spark).lake
+    start_landing(feed.rows, lake, feed.progress).awaitTermination()
     return lake.read(period=None)
 
 
 def stream_daily_submissions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The live counts of new papers per day and category."""
-    tables = _live_tables(spark)
-    start_daily_counts(_feed(Export(spark, sf_dir)), tables, _from_the_start(spark)).awaitTermination()
-    return tables.daily_counts.read()
+    feed = Replay(Export(spark, sf_dir))
+    start_daily_counts(feed.rows, feed.tables, feed.progress).awaitTermination()
+    return feed.tables.daily_counts.read()
 
 
 def stream_scorecards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The live scorecards per category."""
-    tables = _live_tables(spark)
-    start_scorecards(_feed(Export(spark, sf_dir)), tables, _from_the_start(spark)).awaitTermination()
-    return tables.scorecards.read()
+    feed = Replay(Export(spark, sf_dir))
+    start_scorecards(feed.rows, feed.tables, feed.progress).awaitTermination()
+    return feed.tables.scorecards.read()
 
 
 def stream_revision_tracker(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each paper's history in the feed."""
-    tables = _live_tables(spark)
-    start_revision_tracking(_feed(Export(spark, sf_dir)), tables, _from_the_start(spark)).awaitTermination()
-    return tables.revisions.read()
+    feed = Replay(Export(spark, sf_dir))
+    start_revision_tracking(feed.rows, feed.tables, feed.progress).awaitTermination()
+    return feed.tables.revisions.read()
 
 
 def stream_enrich(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The embedding rows added while the papers streamed in."""
     export = Export(spark, sf_dir)
-    warehouse = Warehouse.restored(export, enrichment=True)
-    papers = _replay(export, "papers", "date_published", "paper_id")
-    start_enrichment(papers, warehouse, hashed_vocabulary(export), _from_the_start(spark)).awaitTermination()
+    papers, warehouse = Replay(export, "papers"), Warehouse.restored(export, enrichment=True)
+    start_enrichment(papers.rows, warehouse, hashed_vocabulary(export), papers.progress).awaitTermination()
     return added_embeddings(warehouse, export)
 
 
 def stream_search_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The alerts raised while the embeddings streamed in."""
-    export, tables = Export(spark, sf_dir), _live_tables(spark)
-    embeddings = _replay(export, "paper_embeddings", "embedded_at", "paper_id")
-    requests = export.table("search_requests")
-    start_alerts(embeddings, requests, tables, _from_the_start(spark), STORED_DIMENSION).awaitTermination()
-    return tables.alerts.read()
-
-
-def _replay(export: Export, table: str, *arrival_order: str) -> DataFrame:
-    """Land all rows of a table, unchanged, as files of bounded size and stream those."""
-    files_per_batch = math.ceil(export.size_in_bytes(table) / _BYTES_PER_FILE / _BATCHES)
-    rows, folder = export.table(table), scratch_folder(export.spark, table)
-    rows.repartitionByRange(files_per_batch * _BATCHES, *arrival_order).write.parquet(folder)
-    return read_landed(export.spark, folder, rows.schema, files_per_batch=files_per_batch)
-
-
-def _feed(export: Export) -> DataFrame:
-    return _replay(export, "feed_results", "fetched_at", "entry_id")
-
-
-def _from_the_start(spark: SparkSession) -> Progress:
-    return Progress(scratch_folder(spark, "stream-checkpoint"))
-
-
-def _live_tables(spark: SparkSession) -> LiveTables:
-    return LiveTables(spark, scratch_folder(spark, "live-tables"))
+    export = Export(spark, sf_dir)
+    runs, requests = Replay(export, "paper_embeddings"), export.table("search_requests")
+    start_alerts(runs.rows, requests, runs.tables, runs.progress, STORED_DIMENSION).awaitTermination()
+    return runs.tables.alerts.read()

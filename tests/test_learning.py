@@ -109,7 +109,9 @@ def test_held_out_chances_rank_and_average_well(spark, export_dir):
 
 
 def test_held_out_labels_do_not_reach_the_model():
-    rows = papers(*({"paper_id": str(n), "version": n % 4 or None, "doi": "" if n % 4 > 1 else None} for n in range(60)))
+    rows = papers(
+        *({"paper_id": str(n), "version": n % 4 or None, "doi": "" if n % 4 > 1 else None} for n in range(60))
+    )
     flipped = rows.withColumn("doi", F.when(is_held_out() == F.isnull("doi"), ""))
     first, second = (publication_chances(rows, fit_propensity_model(training)) for training in (rows, flipped))
     assert_same_rows(first, second)

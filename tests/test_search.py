@@ -85,7 +85,8 @@ def test_every_request_with_hits_gets_an_answer_from_them(spark, export_dir):
     for hit in run_sql(VECTOR_SEARCH_HITS, export_dir).to_pylist():
         sources[hit["query_id"]][hit["paper_id"]] = f"{hit['title']} {hit['abstract']}".split()
     answers = queries.rag_answers(spark, export_dir).collect()
-    assert sorted(row.query_id for row in answers) == sorted(sources)
+    assert len(answers) == Export(spark, export_dir).table("search_requests").count()
+    assert sorted(row.query_id for row in answers if row.answer) == sorted(sources)
     for row in answers:
         rest = row.answer
         for paper_id in row.paper_ids:

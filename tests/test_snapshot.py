@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from paperlake.operators.normalize import file_by_primary_category, snapshot_records
 from paperlake.quality.ingestion import line_outcomes
 from paperlake.scope import Period
-from paperlake.sources.snapshot import parse_entries, read_snapshot
+from paperlake.sources.snapshot import lines_that_may_match, parse_entries, read_snapshot
 from tests.comparison import assert_same_rows, rows_of, values
 from tests.rows import snapshot_line, texts
 
@@ -107,6 +107,18 @@ def test_an_entry_becomes_a_lake_record():
     assert snapshot_records(entries, given_name_first=True).first().authors[0] == "Jane Doe"
 
 
+def test_screening_lines_never_loses_an_entry_in_scope():
+    raw = lines(
+        snapshot_line("plain"),
+        snapshot_line("escaped-category").replace("cs.CV", "cs\\u002eCV"),
+        snapshot_line("escaped-year").replace("2022", "202\\u0032"),
+        snapshot_line("other-category", categories="math.OC"),
+        snapshot_line("other-year", "1 Jan 2020 00:00:00 GMT", update_date="2022-01-01"),
+    )
+    kept = parse_entries(lines_that_may_match(raw, ["cs.RO", "cs.CV"], Period(202111, 202202)))
+    assert values(kept, "paper_id") == ["escaped-category", "escaped-year", "plain"]
+
+
 def test_the_report_accounts_for_what_a_backfill_keeps():
     raw = lines(
         " ",

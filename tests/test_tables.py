@@ -110,3 +110,10 @@ def test_merging_behaves_like_updating_a_dictionary(spark, batches):
         table.merge(papers(*({"paper_id": key, "date_published": day} for key, day in batch.items())))
         expected |= batch
     assert values(table.read(), "paper_id", "date_published") == sorted(expected.items())
+
+
+def test_the_finished_tasks_of_a_killed_append_are_not_published_by_the_next(warehouse):
+    table, batch = warehouse.papers, papers({"paper_id": "a"})
+    batch.write.parquet(f"{table.path}/_temporary/0/task_202201100800_0001_m_000000/yyyymm=202201")
+    table.merge(batch)
+    assert_same_rows(table.read(), batch)
