@@ -7,6 +7,12 @@ from paperlake.functions.vectors import is_usable
 from paperlake.quality.rules import repeated_values
 
 
+def without_embedding(papers: DataFrame, embeddings: DataFrame) -> DataFrame:
+    """The id and text of the papers that have no embedding row at all, good or bad."""
+    embedded = embeddings.select("paper_id").distinct()
+    return papers.select("paper_id", "title", "abstract").join(embedded, "paper_id", "left_anti")
+
+
 def latest_embeddings(embeddings: DataFrame) -> DataFrame:
     """Each paper's newest embedding row, whatever its vector."""
     others = F.struct(*(name for name in embeddings.columns if name != "paper_id"))

@@ -25,11 +25,9 @@ def length(vector: Column | str) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda so_far, value: F.hypot(so_far, value))
 
 
-def cosine(left: Column | str, right: Column | str, epsilon: float = 0.0) -> Column:
-    """The cosine of two vectors in one row. With ``epsilon`` added to each length, a zero vector scores 0."""
+def dot(left: Column | str, right: Column | str) -> Column:
     products = F.zip_with(left, right, lambda a, b: a * b)
-    dot = F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
-    return F.try_divide(dot, (length(left) + epsilon) * (length(right) + epsilon))
+    return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
 
 
 def rank_score(score: Column) -> Column:

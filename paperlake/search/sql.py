@@ -9,14 +9,15 @@ _USABLE_REQUESTS = f"SELECT * FROM search_requests WHERE {is_usable('embedding')
 def _hits(requests: str, vectors: str, condition: str = "true") -> str:
     nonzero = "len([x FOR x IN embedding IF x <> 0]) > 0"
     return f"""
+    WITH r AS MATERIALIZED (SELECT * FROM ({requests}) WHERE {nonzero}),
+        v AS MATERIALIZED (SELECT * FROM ({vectors}) WHERE {nonzero})
     SELECT query_id,
         CAST(row_number() OVER (PARTITION BY query_id ORDER BY round(cosine, 9) DESC, paper_id) AS INTEGER)
             AS hit_rank,
         paper_id, cosine
     FROM (
         SELECT query_id, paper_id, list_cosine_similarity(r.embedding, v.embedding) AS cosine
-        FROM (SELECT * FROM ({requests}) WHERE {nonzero}) r, (SELECT * FROM ({vectors}) WHERE {nonzero}) v
-        WHERE {condition}
+        FROM r, v WHERE {condition}
     ) QUALIFY hit_rank <= 10"""
 
 

@@ -61,7 +61,10 @@ class PartitionedFolder:
         return load_paths(self.spark, reader, [self.path])
 
     def sizes_of(self, rows: DataFrame) -> Sizes:
-        return dict(rows.groupBy(F.expr(self._name_sql())).count().collect())
+        sizes = dict(rows.groupBy(F.expr(self._name_sql())).count().collect())
+        if None in sizes:
+            raise ValueError(f"{sizes[None]} rows for {self.path} lack a {' or '.join(self.partition_by)}")
+        return sizes
 
     def lies_in(self, partitions: Collection[str]) -> Column:
         """Whether a row belongs to one of the partitions. On stored rows this prunes the others' files."""
@@ -83,7 +86,8 @@ class PartitionedFolder:
 
         Rows that come from a folder with the same partitions are ``already_grouped`` and need no shuffle.
         """
-        self._save(rows if already_grouped else self._gathered(rows), "overwrite", partitionOverwriteMode="static")
+        arranged = rows if already_grouped else self._arranged(rows, self.sizes_of(rows))
+        self._save(arranged, "overwrite", partitionOverwriteMode="static")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that receive rows, unstaged: for rows that a rerun can make again."""

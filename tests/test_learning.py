@@ -5,16 +5,18 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from paperlake import schemas
 from paperlake.enrichment.sql import PAPER_TAGS
 from paperlake.learning import queries
-from paperlake.learning.areas import assign_papers, load_areas, save_areas
+from paperlake.learning.areas import assign_papers, describe_areas, load_areas, save_areas
 from paperlake.learning.categories import fit_category_model, suggest_categories
+from paperlake.learning.projection import map_papers
 from paperlake.learning.propensity import fit_propensity_model, is_held_out, publication_chances
 from paperlake.learning.themes import fit_topic_model, paper_words, topic_mixtures
 from paperlake.operators.kmeans import fit_clusters
 from tests.brute_force import stored_unit_vectors
 from tests.comparison import assert_same_rows, run_sql, values
-from tests.rows import clustered_points, papers, vectors
+from tests.rows import clustered_points, frame, papers, vectors
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -69,6 +71,22 @@ def test_area_descriptions_follow_from_their_centres(spark, export_dir):
         assert area.top_keywords == sorted(counts, key=lambda tag: (-counts[tag], tag))[:5]
 
 
+def test_an_area_without_tags_is_still_described():
+    rows = vectors(np.array([[2.0, 0.0], [1.0, 0.0], [0.0, 1.0]]))
+    tags = frame(schemas.record(paper_id=schemas.TEXT, tags=schemas.TEXTS), [{"paper_id": "p00001", "tags": ["k"]}])
+    described = describe_areas(rows, tags, fit_clusters(rows, 20))
+    assert values(described, "centre", "paper_count", "typical_paper_id", "top_keywords") == [
+        ([0.0, 1.0], 1, "p00002", []),
+        ([1.0, 0.0], 2, "p00000", ["k"]),
+    ]
+
+
+def test_the_map_of_none_one_and_two_opposite_vectors():
+    points = np.array([[0.0, 5.0, 0.0], [0.0, -1e-200, 0.0]])
+    maps = [values(map_papers(vectors(points[:count]), 3), "paper_id", "x", "y") for count in range(3)]
+    assert maps == [[], [("p00000", 0, 0)], [("p00000", 1, 0), ("p00001", -1, 0)]]
+
+
 def test_the_map_equals_a_singular_value_decomposition(spark, export_dir):
     ids, points = stored_unit_vectors(export_dir)
     centred = points - points.mean(axis=0)

@@ -7,13 +7,14 @@ import pytest
 
 from paperlake import schemas
 from paperlake.enrichment.sql import PAPER_TAGS
+from paperlake.enrichment.stored import paper_tags
 from paperlake.operators import skew
 from paperlake.operators.models import paper_facts
-from paperlake.reports import authors, categories, cooccurrence, dashboard, queries, wording
+from paperlake.reports import authors, categories, cooccurrence, dashboard, queries, topics, wording
 from paperlake.reports.sql import DISTINCTIVE_WORDS, KEYWORD_OVERLAPS
 from tests.brute_force import components_of
 from tests.comparison import assert_matches_sql, run_sql, values
-from tests.rows import frame, papers, taxonomy
+from tests.rows import at, frame, papers, taxonomy
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -68,6 +69,29 @@ def test_communities_equal_brute_force(spark, export_dir):
     assert found == components_of(teams)
 
 
+def test_missing_and_empty_names_connect_nobody():
+    teams = [["b", "", None, "b"], ["", None, "B"], ["c", "b"], ["c", "😀", "\uffff"], [], None]
+    found = authors.communities(papers(*({"authors": team} for team in teams)))
+    assert values(found, *found.columns) == components_of([list(filter(None, team or [])) for team in teams])
+
+
+def test_families_need_two_shared_papers_of_the_latest_run():
+    runs = [("1", 2025, "ax"), ("1", 2026, "aab"), ("2", 2026, "abc"), ("3", 2026, "bc"), ("4", 2026, "ax")]
+    rows = [
+        {"paper_id": paper_id, "extracted_at": at(f"{year}-01-01"), "keyword": keyword}
+        for paper_id, year, keywords in runs
+        for keyword in keywords
+    ]
+    found = cooccurrence.families(paper_tags(frame(schemas.PAPER_KEYWORD, rows)))
+    assert values(found, *found.columns) == [("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("x", "x", 1)]
+
+
+def test_quantiles_leave_out_copies_and_scores_that_are_no_numbers():
+    rows = [{"keyword": "k", "score": score} for score in (0.5, 0.5, 0.5, -0.25, 0.75, None, math.nan, -math.inf)]
+    found = topics.score_quantiles(frame(schemas.PAPER_KEYWORD, [*rows, {"keyword": "unscored"}]))
+    assert values(found, *found.columns) == [("k", 3, -0.25, 0.5, 0.75)]
+
+
 def test_author_estimates_are_close(spark, export_dir):
     teams = defaultdict(list)
     for paper in run_sql("SELECT * FROM papers", export_dir).to_pylist():

@@ -47,13 +47,20 @@ def test_a_month_s_only_paper_can_move_away_without_a_broadcast(warehouse, monke
     assert values(warehouse.papers.read_with_month(), "paper_id", "yyyymm") == [("a", 202203)]
 
 
-def test_files_are_clustered_by_category(warehouse):
+def test_a_small_month_gets_one_file_and_a_crowded_one_several_all_clustered(warehouse):
     categories = ["cs.RO", "cs.CV", "cs.LG"] * 5
-    warehouse.papers.overwrite(
-        papers(*({"paper_id": str(number), "primary_category": name} for number, name in enumerate(categories)))
-    )
+    days = [JANUARY] + [FEBRUARY] * 9
+    rows = papers(*({"primary_category": name, "date_published": day} for name in categories for day in days))
+    warehouse.papers.overwrite(rows.repartition(4))
     (only_file,) = data_files(warehouse.papers, 202201)
     assert pq.read_table(only_file)["primary_category"].to_pylist() == sorted(categories)
+    shares = [pq.read_table(file)["primary_category"].to_pylist() for file in data_files(warehouse.papers, 202202)]
+    assert len(shares) == 4 and all(share == sorted(share) for share in shares)
+
+
+def test_a_row_without_a_month_is_refused_rather_than_lost(warehouse):
+    with pytest.raises(ValueError, match="lack a yyyymm"):
+        warehouse.papers.overwrite(papers({"paper_id": "a", "date_published": None}))
 
 
 def test_the_guarded_merge_keeps_fresher_rows(warehouse):
