@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperlake.operators.skew import Salting
-from paperlake.runtime import cut_lineage, spread
+from paperlake.runtime import cut_lineage, shared_folder, spread
+from paperlake.sources.files import PrivateFolder
 
 _STEPS_PER_CHECKPOINT = 4
 _MEMBERSHIPS_PER_TASK = 5_000_000
@@ -17,20 +18,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     node merges into the neighbour that comes first in a fixed random order. It shrinks by a constant
     factor each time, also along long chains, so all steps together cost a few times the first.
     """
-    edges = cut_lineage(_simple(edges))
-    contractions = []
-    while not edges.isEmpty():
-        leaders = cut_lineage(_choose_leaders(edges))
-        salting = Salting(leaders, "node", "degree")
-        contractions.append((leaders.drop("degree"), salting))
-        for _ in ("one end", "the other end"):
-            edges = salting.join(edges, leaders, by="other").select(
-                F.col("other").alias("node"), F.col("leader").alias("other")
-            )
-        edges = cut_lineage(_simple(edges))
-
     roots = nodes.select("node", F.col("node").alias("root")).limit(0)
-    for leaders, salting in reversed(contractions):
+    for leaders, salting in reversed(_contract(edges)):
         followers = leaders.select(F.col("node").alias("follower"), F.col("leader").alias("node"))
         roots = salting.join(followers, roots, by="follower", how="left").select(
             F.col("follower").alias("node"), F.coalesce("root", "node").alias("root")
@@ -41,6 +30,35 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return Salting(components, "root", "size").join(rooted, components, by="node").drop("root")
 
 
+def _contract(edges: DataFrame) -> list[tuple[DataFrame, Salting]]:
+    """For each step, the ``leader`` that every ``node`` merged into, and how to salt joins on those nodes.
+
+    The edges of a step are written as a table. A checkpoint would keep the optimizer's size estimate,
+    which is cubed by each step's joins until planning alone takes minutes.
+    """
+    spark, steps = edges.sparkSession, []
+    folder = PrivateFolder(spark, f"{shared_folder(spark)}/graph-")
+    try:
+        while True:
+            path = f"{folder.path}/step-{len(steps)}"
+            simple = _simple(edges)
+            simple.write.parquet(path)
+            edges = spark.read.schema(simple.schema).parquet(path)
+            if edges.isEmpty():
+                return steps
+            leaders = cut_lineage(_choose_leaders(edges))
+            salting = Salting(leaders, "node", "degree")
+            steps.append((leaders.drop("degree"), salting))
+            edges = _rename_and_turn(_rename_and_turn(edges, leaders, salting), leaders, salting)
+    finally:
+        folder.remove()
+
+
+def _rename_and_turn(edges: DataFrame, leaders: DataFrame, salting: Salting) -> DataFrame:
+    """Replace each edge's ``node`` by its leader and swap the ends; twice renames both."""
+    return salting.join(edges, leaders, by="other").select("other", "leader").toDF("node", "other")
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     """Each edge once, whatever its direction, and no loops."""
     ends = ("node", "other")

@@ -78,8 +78,8 @@ class PrivateFolder:
         self.path = f"{self.prefix}{uuid.uuid4().hex}"
         make_folder(self.spark, self.path)
 
-    def remove(self, first: str) -> None:
-        """Remove the folder, starting with the marker file ``first`` that vouches for the rest of it."""
-        for path in (f"{self.path}/{first}", self.path):
+    def remove(self, *markers: str) -> None:
+        """Remove the folder, starting with any marker files that vouch for the rest of it."""
+        for path in [*(f"{self.path}/{marker}" for marker in markers), self.path]:
             system, location = _locate(self.spark, path)
             system.delete(location, True)

@@ -106,11 +106,11 @@ class PartitionedFolder:
             chosen = {name: staged.get(name, 0) for name in choose(staged)}
             files.write_bytes(self.spark, f"{staging.path}/sizes.json", json.dumps(chosen).encode())
         except Exception:
-            staging.remove(first=_READY)
+            staging.remove(_READY)
             raise
         files.write_bytes(self.spark, f"{staging.path}/{_READY}")
         self._swap_in(staging.path)
-        staging.remove(first=_READY)
+        staging.remove(_READY)
 
     def recover(self) -> None:
         """Finish the swap of a run that stopped. Its staging folder is marked as done and left in place."""

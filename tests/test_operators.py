@@ -51,6 +51,12 @@ def test_components_of_a_long_chain_a_star_and_loners(tiny_shards):
     assert values(connected_components(nodes, edges), "node", "component", "size") == components_of(pairs)
 
 
+def test_a_chain_that_needs_twenty_steps_does_not_stall_the_planner(spark):
+    nodes = spark.range(30_000).toDF("node")
+    edges = nodes.select("node", F.greatest(F.col("node") - 1, F.lit(0)).alias("other"))
+    assert values(connected_components(nodes, edges).drop("node").distinct(), "component", "size") == [(0, 30_000)]
+
+
 def test_walk_scores_with_a_busy_member_and_a_large_group(tiny_shards):
     groups = [["busy", f"m{number}"] for number in range(70)] + [[f"m{number}" for number in range(90)], ["alone"], []]
     degrees = Counter(name for group in groups for name in group)

@@ -27,5 +27,5 @@ def test_a_private_folder_removes_only_itself(spark, tmp_path):
     (tmp_path / "work-of,others").mkdir()
     own = files.PrivateFolder(spark, f"{tmp_path}/work-")
     assert len(files.names_in(spark, str(tmp_path))) == 2
-    own.remove(first="marker")
+    own.remove()
     assert files.names_in(spark, str(tmp_path)) == ["work-of,others"]
