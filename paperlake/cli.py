@@ -22,6 +22,7 @@ from paperlake.runtime import build_session
 from paperlake.schemas import FEED_RESULT
 from paperlake.scope import ALL_MONTHS, TRACKED_CATEGORIES, Period, SubmissionWindow
 from paperlake.search.exact import HIT_COUNT, search_text
+from paperlake.sources import files
 from paperlake.sources.feed import parse_feed_pages, read_feed_pages, read_feed_results
 from paperlake.sources.lake import Lake
 from paperlake.sources.seeds import read_keyword_titles, read_taxonomy
@@ -148,7 +149,7 @@ def _dashboard(warehouse: Warehouse, options: Namespace) -> None:
 
 def _enrich(warehouse: Warehouse, options: Namespace) -> None:
     """Tag and embed the papers that have no embedding yet."""
-    vocabulary = EncodedVocabulary(read_keyword_titles(warehouse.spark, options.keywords), _encoder(options))
+    vocabulary = EncodedVocabulary(read_keyword_titles(warehouse.spark, options.keywords), _encoder(warehouse, options))
     enriched = enrichment.enrich(
         warehouse, vocabulary, backfill=options.all, keyword_count=options.keyword_count, batch_size=options.batch_size
     )
@@ -163,7 +164,7 @@ def _compact(warehouse: Warehouse, options: Namespace) -> None:
 def _search(warehouse: Warehouse, options: Namespace) -> None:
     """Show the papers most similar to each text, best first."""
     tables = (warehouse.embeddings.read(), warehouse.papers.read())
-    hits = search_text(options.text, *tables, _encoder(options), options.count)
+    hits = search_text(options.text, *tables, _encoder(warehouse, options), options.count)
     _show(hits.orderBy("query_id", "hit_rank"), vertical=True)
 
 
@@ -233,11 +234,11 @@ def _taxonomy(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return read_taxonomy(warehouse.spark, options.taxonomy)
 
 
-def _encoder(options: Namespace) -> Encoder:
+def _encoder(warehouse: Warehouse, options: Namespace) -> Encoder:
     """A model is known by the name of its folder, which is stored with every vector."""
     if options.model is None:
         return HashEncoder()
-    folder = options.model.rstrip("/")
+    folder = files.qualified(warehouse.spark, options.model)
     return TransformerEncoder(f"{folder}/model.onnx", f"{folder}/tokenizer.json", folder.rpartition("/")[2])
 
 

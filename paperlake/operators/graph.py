@@ -1,11 +1,12 @@
 """Connected components and random-walk centrality, as checkpointed loops of joins and aggregations."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperlake.operators.skew import Salting
-from paperlake.runtime import cut_lineage, shared_folder, spread
-from paperlake.sources.files import PrivateFolder
+from paperlake.runtime import cut_lineage, materialised, spread
 
 _STEPS_PER_CHECKPOINT = 4
 _MEMBERSHIPS_PER_TASK = 5_000_000
@@ -36,22 +37,14 @@ def _contract(edges: DataFrame) -> list[tuple[DataFrame, Salting]]:
     The edges of a step are written as a table. A checkpoint would keep the optimizer's size estimate,
     which is cubed by each step's joins until planning alone takes minutes.
     """
-    spark, steps = edges.sparkSession, []
-    folder = PrivateFolder(spark, f"{shared_folder(spark)}/graph-")
-    try:
-        while True:
-            path = f"{folder.path}/step-{len(steps)}"
-            simple = _simple(edges)
-            simple.write.parquet(path)
-            edges = spark.read.schema(simple.schema).parquet(path)
-            if edges.isEmpty():
-                return steps
+    steps = []
+    with ExitStack() as tables:
+        while not (edges := tables.enter_context(materialised(_simple(edges)))).isEmpty():
             leaders = cut_lineage(_choose_leaders(edges))
             salting = Salting(leaders, "node", "degree")
             steps.append((leaders.drop("degree"), salting))
             edges = _rename_and_turn(_rename_and_turn(edges, leaders, salting), leaders, salting)
-    finally:
-        folder.remove()
+    return steps
 
 
 def _rename_and_turn(edges: DataFrame, leaders: DataFrame, salting: Salting) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from paperlake.operators.derive import rejected_records
 from paperlake.operators.versions import LATEST_FILE_MONTH, LATEST_UPDATE, latest_papers, without_older
 from paperlake.plans.warehouse import Warehouse
-from paperlake.runtime import cut_lineage
+from paperlake.runtime import materialised
 from paperlake.scope import ALL_MONTHS, TRACKED_CATEGORIES, Period
 from paperlake.sources.tables import MonthlyTable
 
@@ -22,7 +22,8 @@ def upsert_papers(table: MonthlyTable, batch: DataFrame, *, only_if_newer: bool
     if only_if_newer:
         table.open_for_writing()
         batch = without_older(batch, table.read())
-    return table.merge(cut_lineage(batch))
+    with materialised(batch) as staged:
+        return table.merge(staged)
 
 
 def load_lake(
@@ -41,10 +42,13 @@ def load_lake(
     become papers are set aside in ``warehouse.rejected``.
     """
     warehouse.lake.recover()
-    records = cut_lineage(warehouse.lake.read(categories, period))
-    warehouse.rejected.overwrite_partitions(rejected_records(records))
-    batch = latest_papers(records, LATEST_FILE_MONTH if monthly else LATEST_UPDATE, as_of)
-    return upsert_papers(warehouse.papers, batch, only_if_newer=only_if_newer)
+    warehouse.papers.open_for_writing()
+    if not warehouse.lake.months(categories, period):
+        return 0
+    with materialised(warehouse.lake.read(categories, period)) as records:
+        warehouse.rejected.overwrite_partitions(rejected_records(records))
+        batch = latest_papers(records, LATEST_FILE_MONTH if monthly else LATEST_UPDATE, as_of)
+        return upsert_papers(warehouse.papers, batch, only_if_newer=only_if_newer)
 
 
 def load_month(

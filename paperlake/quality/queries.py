@@ -48,8 +48,8 @@ def table_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
             "papers": papers,
             "fct_papers": paper_facts(papers, taxonomy),
             "fct_papers_embeddings": encoder_input(papers, taxonomy),
-            "paper_embeddings": export.table("paper_embeddings"),
-            "paper_keywords": export.table("paper_keywords"),
+            "paper_embeddings": spark.read.parquet(export.path_of("paper_embeddings")),
+            "paper_keywords": spark.read.parquet(export.path_of("paper_keywords")),
         }
     )
 

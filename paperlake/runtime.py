@@ -94,6 +94,21 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def materialised(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold ``rows`` as a Parquet table in the shared folder for the length of the block.
+
+    Unlike a checkpoint it can be read column by column, has a true size, and is gone afterwards.
+    """
+    spark = rows.sparkSession
+    folder = files.PrivateFolder(spark, f"{shared_folder(spark)}/materialised-")
+    try:
+        rows.write.parquet(f"{folder.path}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    finally:
+        folder.remove()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, once per application.
 

@@ -39,13 +39,13 @@ def as_hits(matches: DataFrame) -> DataFrame:
 def search_vectors(
     requests: DataFrame, embeddings: DataFrame, papers: DataFrame, dimension: int, count: int = HIT_COUNT
 ) -> DataFrame:
-    """The papers nearest to each request's ``embedding``, with their metadata.
+    """The papers nearest to each request's ``embedding``, best first, with their metadata.
 
     Metadata is joined after ranking, so a hit that is missing from ``papers`` leaves a gap in the ranks.
     """
     queries = VectorSet(request_vectors(requests, dimension))
     hits = _hits(queries, latest_vectors(embeddings, dimension), Matching(count))
-    return papers.join(hits, "paper_id").select(
+    return _best_first(papers.join(hits, "paper_id")).select(
         "query_id",
         "hit_rank",
         "paper_id",
@@ -88,7 +88,8 @@ def search_with_filters(
     listed = papers.select(F.col("paper_id").alias("id"), "all_categories", "date_published")
     candidates = latest_vectors(embeddings, dimension).join(listed, "id")
     hits = _hits(queries, candidates, Matching(count, admits=_passes_filters))
-    return papers.join(hits, "paper_id").select("query_id", "hit_rank", "paper_id", "title", "similarity")
+    titled = _best_first(papers.join(hits, "paper_id"))
+    return titled.select("query_id", "hit_rank", "paper_id", "title", "similarity")
 
 
 def _hits(queries: VectorSet, candidates: DataFrame, matching: Matching) -> DataFrame:
@@ -97,6 +98,11 @@ def _hits(queries: VectorSet, candidates: DataFrame, matching: Matching) -> Data
     return broadcast_within_budget(hits, queries.count * matching.count * _BYTES_PER_HIT)
 
 
+def _best_first(hits: DataFrame) -> DataFrame:
+    """Order each request's hits. A global sort would run the join beneath it twice, once to sample it."""
+    return hits.repartition("query_id").sortWithinPartitions("query_id", "hit_rank")
+
+
 def _passes_filters(requests: pa.Table, papers: pa.Table) -> np.ndarray:
     wanted = pc.unique(requests["category_id"]).drop_null()
     unfiltered, unwanted = len(wanted), len(wanted) + 1

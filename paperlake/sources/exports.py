@@ -52,11 +52,14 @@ class Export:
     spark: SparkSession
     path: str
 
+    def path_of(self, name: str) -> str:
+        return f"{self.path}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet")
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path_of(name))
 
     def size_in_bytes(self, name: str) -> int:
-        return files.size_in_bytes(self.spark, f"{self.path}/{name}.parquet")
+        return files.size_in_bytes(self.spark, self.path_of(name))
 
     def table_on_all_cores(self, name: str) -> DataFrame:
         """A table for costly per-row work. It is shuffled only if it has fewer row groups than cores."""

@@ -50,9 +50,7 @@ class Lake:
             write_options={"ignoreNullFields": "false"},
         )
 
-    def read(
-        self, categories: Iterable[str] = TRACKED_CATEGORIES, period: Period | None = ALL_MONTHS
-    ) -> DataFrame:
+    def read(self, categories: Iterable[str] = TRACKED_CATEGORIES, period: Period | None = ALL_MONTHS) -> DataFrame:
         """The records filed under these categories and months (any, for None); no other file is opened.
 
         The path alone decides, never a record's own category or date. Blank lines are skipped and a
@@ -60,6 +58,10 @@ class Lake:
         """
         return self._scan(self._holdings(categories, period).values())
 
+    def months(self, categories: Iterable[str] = TRACKED_CATEGORIES, period: Period = ALL_MONTHS) -> list[int]:
+        """The distinct months in scope that have files, in ascending order."""
+        return sorted({_category_and_month(name)[1] for name in self._holdings(categories, period)})
+
     def write(self, records: DataFrame, *, force: bool = False) -> DataFrame:
         """Write each category-month of ``records`` whole, and report its size and what became of it.
 
@@ -136,7 +138,7 @@ def partition_of(path: Column, pattern: str) -> list[Column]:
 
 
 def _category_and_month(partition: str) -> tuple[str, int]:
-    parts = re.fullmatch(f"lake_category=({CATEGORY_NAME})/{_MONTH_FOLDER_NAME}", partition or "")
+    parts = re.fullmatch(f"lake_category=({CATEGORY_NAME})/{_MONTH_FOLDER_NAME}", partition)
     if not parts:
         raise ValueError(f"records cannot be filed under {partition!r}")
     return parts[1], int(parts[2])

@@ -83,21 +83,23 @@ class MonthlyTable:
 
         Only months that hold one of the keys are rewritten; rows for other months are appended. The
         append comes first, so a stop in between leaves a moved row twice rather than not at all, and
-        merging again repairs it. ``batch`` is read several times and should be checkpointed.
+        merging again repairs it. ``batch`` is read several times and should be materialised.
         """
         self.open_for_writing()
         folder, batch = self._folder, self._with_month(batch)
-        months = batch.groupBy(_MONTH).agg(
+        extent = [
             F.count("*").alias("rows"),
+            F.sum(join_row_bytes(*key)).alias("key_bytes"),
             F.min(key[0]).alias("lowest"),
             F.max(key[0]).alias("highest"),
-            F.sum(join_row_bytes(*key)).alias("key_bytes"),
-        ).collect()
+        ]
+        months = batch.groupBy(_MONTH).agg(*extent).collect()
         if not months:
             return 0
-        sizes = {f"{_MONTH}={month[_MONTH]:d}": month.rows for month in months}
-        keys = broadcast_within_budget(batch.select(*key), sum(month.key_bytes for month in months))
-        in_range = F.col(key[0]).between(min(m.lowest for m in months), max(m.highest for m in months))
+        numbers, counts, key_bytes, lowest, highest = zip(*months)
+        sizes = {f"{_MONTH}={number:d}": count for number, count in zip(numbers, counts)}
+        keys = broadcast_within_budget(batch.select(*key), sum(key_bytes))
+        in_range = F.col(key[0]).between(min(lowest), max(highest))
 
         stored = folder.read()
         holders = folder.sizes_of(stored.where(in_range).join(keys, list(key), "left_semi"))

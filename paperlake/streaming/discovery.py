@@ -11,7 +11,7 @@ from paperlake.functions.vectors import is_usable
 from paperlake.operators.ranking import greatest_per_key
 from paperlake.operators.similarity import Matching, VectorSet, find_matches
 from paperlake.plans.warehouse import Warehouse
-from paperlake.runtime import cut_lineage
+from paperlake.runtime import materialised
 from paperlake.search.exact import request_vectors
 from paperlake.streaming.micro_batches import Progress
 from paperlake.streaming.monitors import LiveTables
@@ -56,10 +56,11 @@ def start_alerts(
             F.col("candidate.embedded_at").alias("first_matched_at"),
             F.col("similarity").alias("best_similarity"),
         )
-        fresh = cut_lineage(_fold_alerts(matches))
         tables.alerts.open_for_writing()
-        stored = tables.alerts.read().join(fresh, key, "left_semi")
-        tables.alerts.merge(cut_lineage(_fold_alerts(fresh.unionByName(stored))), key)
+        with materialised(_fold_alerts(matches)) as fresh:
+            stored = tables.alerts.read().join(fresh, key, "left_semi")
+            with materialised(_fold_alerts(fresh.unionByName(stored))) as folded:
+                tables.alerts.merge(folded, key)
 
     runs = embeddings.where(is_usable("embedding", dimension)).select(
         F.struct("paper_id", "embedded_at").alias("id"), F.col("embedding").alias("vector")

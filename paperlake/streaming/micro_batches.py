@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from paperlake.runtime import cut_lineage, session_defaults, session_settings, shuffle_tasks
+from paperlake.runtime import materialised, session_defaults, session_settings, shuffle_tasks
 
 # No row is ever too late, so state is never evicted. RocksDB keeps it on disk instead of the heap.
 _STATE_ON_DISK = {
@@ -49,11 +49,15 @@ class Progress:
     def start(self, changes: DataFrame, store: Callable[[DataFrame], object]) -> StreamingQuery:
         """Pass each batch of new or changed rows to ``store``, which must be safe to repeat.
 
-        A batch is checkpointed first, so that reading it several times updates the stream's state once.
+        A batch is written out first, so that reading it several times updates the stream's state once.
         """
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            with materialised(batch) as rows:
+                store(rows)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = changes.writeStream.outputMode("update").trigger(**trigger)
-        writer = writer.foreachBatch(lambda batch, batch_id: store(cut_lineage(batch)))
+        writer = changes.writeStream.outputMode("update").trigger(**trigger).foreachBatch(handle)
         spark = changes.sparkSession
         partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions or shuffle_tasks(spark))}
         with session_defaults(spark, _STATE_ON_DISK), session_settings(spark, partitions):

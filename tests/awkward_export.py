@@ -13,7 +13,7 @@ from paperlake import schemas
 from paperlake.sources.exports import STORED_DIMENSION, TABLE_SCHEMAS
 
 _ONES = [1.0] * STORED_DIMENSION
-_TEXTS = ["", " ", "a\r\nb", "\U0001f600 \uffff", "İ survey", "NA", "\u2028 padded\x1f", "github.com.example/A/b.", "%s"]
+_TEXTS = ["", " ", "a\r\nb", "\U0001f600 \uffff", "İ survey", "NA", "\u2028 pad\x1f", "github.com.example/A/b.", "%s"]
 _AWKWARD = {
     schemas.TEXT: _TEXTS,
     schemas.TEXTS: [[], [None], ["", None, "cs.CV", "cs.CV"], ["cs.RO", " cs.CV"], ["\U0001f600", "\uffff"]],

@@ -48,6 +48,7 @@ def test_only_paths_in_scope_are_opened(lake, folder):
         ("cs.CV", 202201, "a")
     ]
     assert lake.read(period=Period(201001, 201001)).isEmpty()
+    assert lake.months() == [202201, 202301]
 
 
 # Deliberately corrupted records, made up for the test.

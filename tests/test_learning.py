@@ -135,6 +135,13 @@ def test_held_out_labels_do_not_reach_the_model():
     assert_same_rows(first, second)
 
 
+@pytest.mark.parametrize("doi", [None, ""])
+def test_training_papers_that_all_agree_give_a_certain_chance(doi):
+    rows = papers(*({"paper_id": str(number), "doi": doi} for number in range(9)))
+    chances = publication_chances(rows, fit_propensity_model(rows))
+    assert set(values(chances, "probability")) == {float(doi is not None)}
+
+
 def test_topics_separate_papers_with_different_words():
     random = np.random.default_rng(5)
     texts = [" ".join(f"field{n % 5}word{word}" for word in random.integers(12, size=30)) for n in range(200)]

@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from paperlake.runtime import session_defaults, shared_folder
+from paperlake.runtime import materialised, session_defaults, shared_folder
 from paperlake.sources import files
 
 
@@ -29,3 +29,11 @@ def test_a_private_folder_removes_only_itself(spark, tmp_path):
     assert len(files.names_in(spark, str(tmp_path))) == 2
     own.remove()
     assert files.names_in(spark, str(tmp_path)) == ["work-of,others"]
+
+
+def test_materialised_rows_live_in_the_shared_folder_until_the_block_ends(spark):
+    with pytest.raises(ZeroDivisionError), materialised(spark.range(5)) as rows:
+        paths = rows.inputFiles()
+        assert rows.count() == 5 and all(shared_folder(spark).removeprefix("file:") in path for path in paths)
+        raise ZeroDivisionError
+    assert not any(files.exists(spark, path) for path in paths)

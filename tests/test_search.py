@@ -46,10 +46,8 @@ def stored():
 
 def test_a_hit_without_a_paper_leaves_a_gap():
     asked = requests({}, {"embedding": [0.0, 0.0]}, {"embedding": None})
-    assert values(search_vectors(asked, *stored(), 2, count=3), "hit_rank", "paper_id", "authors", "similarity") == [
-        (1, "a", "Ada, Bo", 1.0),
-        (3, "b", None, 0.7071),
-    ]
+    hits = search_vectors(asked, *stored(), 2, count=3).select("hit_rank", "paper_id", "authors", "similarity")
+    assert hits.collect() == [(1, "a", "Ada, Bo", 1.0), (3, "b", None, 0.7071)]
 
 
 def test_filters_apply_before_ranking():
