@@ -13,22 +13,27 @@ _MEMBERSHIPS_PER_TASK = 5_000_000
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Give each ``node`` the lowest node of its ``component`` and that component's ``size``.
+    """Give each ``node`` the lowest node of its ``component`` and that component's ``size``."""
+    joined = nodes.join(component_roots(edges), "node", "left")
+    rooted = cut_lineage(joined.select("node", F.coalesce("root", "node").alias("root")))
+    components = rooted.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return Salting(components, "root", "size").join(rooted, components, by="node").drop("root")
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Give each ``node`` that is linked to another a ``root``: a member that stands for its whole component.
 
     ``edges`` has the columns ``node`` and ``other``. The graph is contracted until no edge is left: every
     node merges into the neighbour that comes first in a fixed random order. It shrinks by a constant
     factor each time, also along long chains, so all steps together cost a few times the first.
     """
-    roots = nodes.select("node", F.col("node").alias("root")).limit(0)
+    roots = edges.select("node", F.col("node").alias("root")).limit(0)
     for leaders, salting in reversed(_contract(edges)):
         followers = leaders.select(F.col("node").alias("follower"), F.col("leader").alias("node"))
         roots = salting.join(followers, roots, by="follower", how="left").select(
             F.col("follower").alias("node"), F.coalesce("root", "node").alias("root")
         )
-    rooted = cut_lineage(nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root")))
-
-    components = rooted.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return Salting(components, "root", "size").join(rooted, components, by="node").drop("root")
+    return roots
 
 
 def _contract(edges: DataFrame) -> list[tuple[DataFrame, Salting]]:

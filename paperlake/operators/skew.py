@@ -16,9 +16,9 @@ from paperlake.schemas import LONG, record
 
 SHARD_ROWS = 200_000
 
-# Bounds the broadcast list of hot keys, at two numbers each. A key beyond it joins unsalted, and holds
-# less than this share of all rows.
-_MOST_HOT_KEYS = 100_000
+# Shards grow so that the frequent keys fill about this many. A key larger than a shard is always split,
+# and there cannot be more such keys than this, which bounds their broadcast list at two numbers each.
+_MOST_SHARDS = 1_000_000
 _HOT_KEY = record(_key_hash=LONG, _shards=LONG)
 
 
@@ -30,9 +30,11 @@ class Salting:
     """
 
     def __init__(self, counts: DataFrame, key: str, count: str) -> None:
-        frequent = counts.where(F.col(count) > SHARD_ROWS).orderBy(F.desc(count)).limit(_MOST_HOT_KEYS)
-        hot = frequent.select(F.xxhash64(key), count).collect()
-        self._shards = {key_hash: math.ceil(rows / SHARD_ROWS) for key_hash, rows in hot}
+        self._shards = {}
+        if frequent_rows := counts.where(F.col(count) > SHARD_ROWS).agg(F.sum(count)).first()[0]:
+            shard_rows = max(SHARD_ROWS, math.ceil(frequent_rows / _MOST_SHARDS))
+            hot = counts.where(F.col(count) > shard_rows).select(F.xxhash64(key), count).collect()
+            self._shards = {key_hash: math.ceil(rows / shard_rows) for key_hash, rows in hot}
         self._key = key
         self.join_keys = [key, "_salt"] if self._shards else [key]
 
