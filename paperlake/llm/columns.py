@@ -6,14 +6,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLANKS = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def or_empty(text: Column | str) -> Column:
-    return F.coalesce(text, F.lit(""))
-
-
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else. For pure ASCII, ``lower`` does the same many times faster."""
     is_ascii = F.length(text) == F.octet_length(text)

@@ -27,11 +27,20 @@ _BLOCK_TAGS = HEADINGS | frozenset(
     thead tr ul""".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_ENDS_SIBLING = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDS_SIBLING = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # Tags, ARIA roles, and words in a class or id, by which authors name the parts around an article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select svg template".split())
-_FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
+_FURNITURE_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
+)
 _FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist
     comments consent cookie cookies copyright disclaimer discussion disqus footer gdpr header masthead menu modal nav

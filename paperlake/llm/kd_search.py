@@ -79,7 +79,8 @@ def top_inner_products(
     kth_score = F.when(F.count("*") == count, F.min("score"))
     floors = first_hits.groupBy(F.col("query").alias("id")).agg(kth_score.alias("floor"))
     every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
-    further_hits = search(queries.join(floors, "id", "left").withColumn("shard", every_shard).where(F.col("shard") != home))
+    floored = queries.join(floors, "id", "left").withColumn("shard", every_shard)
+    further_hits = search(floored.where(F.col("shard") != home))
 
     best = top_per_group(first_hits.unionByName(further_hits), ["query"], [F.desc("score"), "id"], count, "rank")
     return best.select(F.col("query").alias("query_id"), "rank", F.col("id").alias(id_column), "score")
@@ -182,7 +183,7 @@ def _search_shard(
     if integral and np.abs(queries).max() * np.abs(points).max() * width >= 2**53:
         queries, points = (_padded(side["vector"], width, np.longdouble) for side in (block, shard))
     floors = np.where(block["floor"].is_null(), -np.inf, block["floor"].fill_null(0).to_numpy().astype(queries.dtype))
-    own_rows = pc.index_in(block["id"], shard["id"]).fill_null(-1).to_numpy() if skip_own_id else np.full(len(block), -1)
+    own_rows = np.where(skip_own_id, pc.index_in(block["id"], shard["id"]).fill_null(-1), -1)
 
     tree, found = KdTree(points, leaf_rows), []
     for part in row_slices(len(block), 2 * tree.leaves + leaf_rows + count):

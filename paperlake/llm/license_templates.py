@@ -51,8 +51,8 @@ Unless required by applicable law or agreed to in writing, software distributed
 "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
 specific language governing permissions and limitations under the License."""
 
-_MOZILLA = """This Source Code Form is subject to the terms of the {Mozilla} Public License, v. 2.0. If a copy of the MPL
-was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+_MOZILLA = """This Source Code Form is subject to the terms of the {Mozilla} Public License, v. 2.0. If a copy of the
+MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
 _GNU_LICENSES = [
     ("GPL-2.0", "GNU", "2"),

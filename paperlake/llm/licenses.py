@@ -104,7 +104,8 @@ class TemplateIndex:
         firsts, stops = (np.searchsorted(self._hashes, hashes[likely], side) for side in ("left", "right"))
         owners, postings = expand_ranges(firsts, stops - firsts)
         hits = likely[owners]
-        pairs, diagonals = documents[hits] * len(self._words) + self._templates[postings], places[hits] - self._places[postings]
+        pairs = documents[hits] * len(self._words) + self._templates[postings]
+        diagonals = places[hits] - self._places[postings]
 
         order = np.lexsort((diagonals, pairs))
         breaks = np.union1d(run_starts(pairs[order]), np.flatnonzero(np.diff(diagonals[order]) > _BAND_SLACK) + 1)

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paperlake.llm.columns import BLANKS, ascii_lower, document_key, or_empty, packed, unpacked
+from paperlake.functions.text import ASCII_WHITE_SPACE, or_empty, strip
+from paperlake.llm.columns import ascii_lower, document_key, packed, unpacked
 from paperlake.operators.skew import Salting
 from paperlake.runtime import cut_lineage
 
@@ -56,6 +57,6 @@ def _lines(text: Column) -> Column:
 def _hashed_lines(texts: DataFrame, min_length: int) -> DataFrame:
     """Hashes have 128 bits, since 64 would collide among the trillion lines of a web crawl."""
     lines = texts.select("document", F.posexplode(_lines(F.col("text"))).alias("position", "line"))
-    stripped = F.btrim("line", F.lit(BLANKS))
+    stripped = strip("line", ASCII_WHITE_SPACE)
     long_enough = lines.where(F.length(stripped) >= min_length)
     return long_enough.select("document", "position", F.unhex(F.md5(ascii_lower(stripped))).alias("hash"))

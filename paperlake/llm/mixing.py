@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paperlake.llm.columns import WORD, document_key, or_empty, packed, unpacked
+from paperlake.functions.text import or_empty
+from paperlake.llm.columns import WORD, document_key, packed, unpacked
 from paperlake.operators.ranking import numbered
 from paperlake.operators.skew import Salting
 from paperlake.runtime import cut_lineage
@@ -112,7 +113,8 @@ def _target(sources: DataFrame, budget: float, max_epochs: int) -> Column:
     ceiling, level = F.col("source_size") * max_epochs, 0.0
     while True:
         is_full = (F.col("weight") > 0) & (F.col("weight") * level >= ceiling)
-        spent, open_weight = sources.agg(F.sum(F.when(is_full, ceiling)), F.sum(F.when(~is_full, F.col("weight")))).first()
+        sums = F.sum(F.when(is_full, ceiling)), F.sum(F.when(~is_full, F.col("weight")))
+        spent, open_weight = sources.agg(*sums).first()
         if not open_weight or (raised := (budget - (spent or 0)) / open_weight) <= level:
             return F.least(F.col("weight") * level, ceiling.cast("double"))
         level = raised

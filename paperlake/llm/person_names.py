@@ -14,7 +14,7 @@ GIVEN_NAMES = {
     ("LATIN", MALE): """ahmed alejandro andreas andrew antonio carlos charles daniel david edward françois george hans
         henry jacques james javier john jorge joseph josé juan jürgen klaus luis matthew michael miguel mohammed
         nicolas oliver paul pedro peter philippe pierre rajesh richard robert stefan thomas william wolfgang""".split(),
-    ("CYRILLIC", FEMALE): "анастасия анна дарья екатерина елена ирина мария наталья ольга светлана татьяна юлия".split(),
+    ("CYRILLIC", FEMALE): "алиса анна дарья екатерина елена ирина мария наталья ольга светлана татьяна юлия".split(),
     ("CYRILLIC", MALE): "александр алексей андрей борис владимир дмитрий иван михаил николай павел пётр сергей".split(),
     ("GREEK", FEMALE): "αικατερίνη βασιλική γεωργία δήμητρα ειρήνη ελένη μαρία σοφία".split(),
     ("GREEK", MALE): "αλέξανδρος βασίλης γιάννης γιώργος δημήτρης κώστας νίκος παναγιώτης".split(),

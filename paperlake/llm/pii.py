@@ -65,18 +65,20 @@ def replace_personal_data(
         with materialised(holdings.groupBy(*_ENTITY, "tag").agg(F.count("*").alias("holders"))) as entities:
             retried = _settle_collisions(entities, surrogates)
         affected = Salting(retried, "tag", "holders").join(holdings.select("document", "tag"), retried, by="document")
-        retries = cut_lineage(affected.groupBy("document").agg(F.collect_set(F.struct("tag", "attempt")).alias("retries")))
+        later_attempts = F.collect_set(F.struct("tag", "attempt")).alias("retries")
+        retries = cut_lineage(affected.groupBy("document").agg(later_attempts))
     retry_count = retries.agg(F.sum(F.size("retries"))).first()[0] or 0
 
     @F.arrow_udf(from_arrow_type(_REWRITTEN))
     def rewrite(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for originals, later_attempts in batches:
+        for originals, attempts in batches:
             for part in bounded_slices(pc.binary_length(originals).to_numpy(), SLICE_BYTES):
-                rows = zip(originals[part].to_pylist(), find_mentions(originals[part]), later_attempts[part].to_pylist())
+                rows = zip(originals[part].to_pylist(), find_mentions(originals[part]), attempts[part].to_pylist())
                 yield pa.array([_rewritten(*row, surrogates) for row in rows], _REWRITTEN)
 
     original = F.col("row")[text_column]
-    joined = packed(documents, document).join(broadcast_within_budget(retries, retry_count * _RETRY_BYTES), "document", "left")
+    retries = broadcast_within_budget(retries, retry_count * _RETRY_BYTES)
+    joined = packed(documents, document).join(retries, "document", "left")
     results = joined.select("row", rewrite(readable(original), "retries").alias("result"))
     return unpacked(results, {text_column: F.coalesce("result.text", original), output: F.col("result.spans")})
 
@@ -86,7 +88,8 @@ def _settle_collisions(entities: DataFrame, surrogates: Surrogates) -> DataFrame
 
     @F.arrow_udf("string")
     def propose(kinds: pa.Array, values: pa.Array, attempts: pa.Array) -> pa.Array:
-        return pa.array(map(surrogates.propose, kinds.to_pylist(), values.to_pylist(), attempts.to_pylist()), pa.string())
+        columns = (column.to_pylist() for column in (kinds, values, attempts))
+        return pa.array(map(surrogates.propose, *columns), pa.string())
 
     real_values = entities.select("kind", F.col("value").alias("surrogate"))
     pending, settled = entities, []

@@ -87,14 +87,18 @@ _DETECTORS = [
         ),
         _secret,
     ),
-    _Detector("secret", rf"(?:{TOKEN_PREFIX})[\w-]{{16}}", re.compile(rf"(?a)\b(?:{TOKEN_PREFIX})[\w-]{{16,}}"), _secret),
+    _Detector(
+        "secret", rf"(?:{TOKEN_PREFIX})[\w-]{{16}}", re.compile(rf"(?a)\b(?:{TOKEN_PREFIX})[\w-]{{16,}}"), _secret
+    ),
     _Detector(
         "email", "@", re.compile(r"(?<![\w.%+-])[.%+-]*+(?P<value>[\w.%+-]++@(?:[\w-]++\.)+[^\W\d_]{2,})"), str.lower
     ),
     _Detector(
         "iban", r"[A-Z]{2}\d\d", re.compile(r"(?a)\b[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?\b"), _account
     ),
-    _Detector("ipv4", r"\d\.\d+\.\d+\.\d", re.compile(r"(?a)(?<!\w)(?<!\d\.)(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)"), _address),
+    _Detector(
+        "ipv4", r"\d\.\d+\.\d+\.\d", re.compile(r"(?a)(?<!\w)(?<!\d\.)(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)"), _address
+    ),
     _Detector(
         "ipv6",
         r"(?i)[0-9a-f]:[0-9a-f]{0,4}:",
@@ -104,7 +108,9 @@ _DETECTORS = [
     _Detector(
         "card",
         r"\d{4}[ -]?\d{4}",
-        re.compile(r"(?a)(?<![\w+])(?<!\d\.)(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5})(?!\w)"),
+        re.compile(
+            r"(?a)(?<![\w+])(?<!\d\.)(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5})(?!\w)"
+        ),
         _card,
     ),
     _Detector("ssn", r"\d-\d\d-\d{4}", re.compile(r"(?a)(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"), digits_of),

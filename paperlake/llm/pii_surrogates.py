@@ -55,7 +55,8 @@ class Surrogates:
             return f"{country}{98 - iban_remainder(f'{country}00{account}'):02d}{account}"
         if kind == "ipv4":
             bounds = {1: (1, 10), 2: (10, 100), 3: (100, 255)}
-            return ".".join(str(chance.randrange(*(1, 255) if extra else bounds[len(part)])) for part in value.split("."))
+            ranges = [(1, 255) if extra else bounds[len(part)] for part in value.split(".")]
+            return ".".join(str(chance.randrange(*allowed)) for allowed in ranges)
         prefix = match[0] if (match := re.match(TOKEN_PREFIX, value)) else ""
         letters = "abcdef" if _HEXADECIMAL.fullmatch(value) else ascii_lowercase
         return prefix + _scrambled(longer.removeprefix(prefix), chance, letters)

@@ -31,14 +31,16 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables = Corpus(spark, sf_dir)
     scored = score_toxicity(tables.table_on_all_cores("documents"), tables.toxicity_model())
     predicted = (F.col("score") >= corpus.TOXIC_SCORE).cast("int")
-    return scored.select("doc_id", corpus.is_held_out("doc_id").alias("held_out"), "score", predicted.alias("predicted"))
+    held_out = corpus.is_held_out("doc_id")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every fiftieth vector, the five others with the highest inner product, in steps of 1/256."""
     vector = F.col("embedding").cast(VECTOR)
     steps = F.transform(vector, lambda component: F.floor(256 * component))
-    vectors = Corpus(spark, sf_dir).table("embeddings").where(is_finite(vector)).select("vec_id", steps.alias("embedding"))
+    finite = Corpus(spark, sf_dir).table("embeddings").where(is_finite(vector))
+    vectors = finite.select("vec_id", steps.alias("embedding"))
     return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, count=5)
 
 
@@ -68,7 +70,8 @@ def pseudonymised_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     The key comes from the session's ``SURROGATE_KEY_SETTING``. Set it for real data: the default is public.
     """
     key = spark.conf.get(SURROGATE_KEY_SETTING, _PUBLIC_SURROGATE_KEY).encode()
-    replaced = replace_personal_data(Corpus(spark, sf_dir).table_on_all_cores("documents").select("doc_id", "text"), key)
+    documents = Corpus(spark, sf_dir).table_on_all_cores("documents").select("doc_id", "text")
+    replaced = replace_personal_data(documents, key)
     return replaced.select("doc_id", "text", F.size("surrogates").cast("long").alias("n_replaced"), "surrogates")
 
 

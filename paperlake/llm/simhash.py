@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paperlake.functions.text import or_empty
 from paperlake.llm.batches import run_starts
-from paperlake.llm.columns import WORD, ascii_lower, document_key, or_empty, packed, unpacked
+from paperlake.llm.columns import WORD, ascii_lower, document_key, packed, unpacked
 from paperlake.llm.components import unite, with_component_ids
 from paperlake.operators.frames import stack
 from paperlake.operators.skew import Salting
@@ -100,14 +101,17 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, bucket_variant
     return stack([*links, collide(bundles, bits)])
 
 
-def _grouped(documents: DataFrame, shingle_words: int, max_distance: int, id_column: str, text_column: str) -> DataFrame:
+def _grouped(
+    documents: DataFrame, shingle_words: int, max_distance: int, id_column: str, text_column: str
+) -> DataFrame:
     """Copies share a fingerprint, so they are one node and emit one ball however many they are."""
     prints = cut_lineage(_fingerprints(documents, shingle_words, id_column, text_column))
     nulls_last = F.struct(F.isnull("id").alias("nameless"), "id", "content")
     nodes = cut_lineage(prints.groupBy("node").agg(F.min(nulls_last).alias("first_id"), F.count("*").alias("copies")))
     components = with_component_ids(nodes, fingerprint_links(nodes, max_distance))
     keepers = components.select("node", F.col("component_id").dropFields("nameless").alias("keeper"))
-    return Salting(nodes, "node", "copies").join(prints, keepers, by="id").withColumn("component_id", F.col("keeper.id"))
+    joined = Salting(nodes, "node", "copies").join(prints, keepers, by="id")
+    return joined.withColumn("component_id", F.col("keeper.id"))
 
 
 def _fingerprints(documents: DataFrame, shingle_words: int, id_column: str, text_column: str) -> DataFrame:

@@ -79,7 +79,8 @@ def near_duplicate_vectors(
     links = cut_lineage(_links(nodes, _Blocks(min_cosine, block_width), cell_rows))
     counted = nodes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
-    results = with_component_ids(counted.select("node", "first_id", content.alias("content"), n_links.alias("n_links")), links)
+    described = counted.select("node", "first_id", content.alias("content"), n_links.alias("n_links"))
+    results = with_component_ids(described, links)
 
     members = named.where(can_link).select("id", content.alias("content"))
     linked = Salting(nodes.withColumn("content", content), "content", "copies").join(members, results, by="id")

@@ -68,11 +68,17 @@ def train_toxicity(
     return fit(rows["text"].combine_chunks(), np.array(rows["toxic"], bool), kernel, landmarks)
 
 
-def score_toxicity(rows: DataFrame, model: ToxicityModel, text_column: str = "text", output: str = "score") -> DataFrame:
+def score_toxicity(
+    rows: DataFrame, model: ToxicityModel, text_column: str = "text", output: str = "score"
+) -> DataFrame:
     """Every row, with the probability that its whole text is toxic in the column ``output``, added or replaced.
 
     A text is judged by its worst sentences, wherever they stand and however long it is. A null, empty or
     wordless text scores like one without a suspect word. Equal texts score alike, repeated rows stay, and
     an empty table stays empty.
     """
-    return with_text_function(rows, text_column, output, lambda texts: pa.array(model.score(texts)), pa.float64(), _SLICE_BYTES)
+
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.score(texts))
+
+    return with_text_function(rows, text_column, output, score, pa.float64(), _SLICE_BYTES)

@@ -102,7 +102,8 @@ class _Sample:
         counts = [np.bincount(self._held_words, weight[self._holders], len(self._is_word)) for weight in weights]
         shares = np.array([weight.sum() for weight in weights]) / sum(weights).sum()
         tiny = np.finfo(float).tiny
-        ratio = sum(count * np.log((count + tiny) / (sum(counts) * share + tiny)) for count, share in zip(counts, shares))
+        expected = [sum(counts) * share + tiny for share in shares]
+        ratio = sum(count * np.log((count + tiny) / by_chance) for count, by_chance in zip(counts, expected))
         return ratio * (self._is_word & (counts[0] / shares[0] > _SUSPECT_RATIO * counts[1] / shares[1]))
 
     def landmark_words(self, count: int) -> list[str]:
@@ -178,7 +179,8 @@ class _Trainer:
         rows, tokens = self._tokens(sentences)
         words = self._sentences.word_of_token[tokens]
         owners, cells = expand_ranges(self._first_cell[words], np.diff(self._first_cell)[words])
-        return self._features(Sparse(rows[owners], self._kernel.columns[cells], self._kernel.values[cells]), len(sentences))
+        terms = Sparse(rows[owners], self._kernel.columns[cells], self._kernel.values[cells])
+        return self._features(terms, len(sentences))
 
     def _features(self, kernel: Sparse, height: int) -> np.ndarray:
         summed = np.zeros(height * len(self._landmarks), np.float32)

@@ -44,14 +44,16 @@ def test_every_stage_s_decisions_take_effect_and_run_chains_them(spark, corpus,
 
     assert harmless == trimmed == Counter([*range(60, 305), 150])
     cleaned = {doc_id: text and text.removesuffix(f"\n{FOOTER}") for doc_id, text in texts.items()}
-    assert all(row["text"] == cleaned[row["doc_id"]] and (row["n_chars"] or 0) == len(row["text"] or "") for row in results[1])
+    for row in results[1]:
+        assert row["text"] == cleaned[row["doc_id"]] and (row["n_chars"] or 0) == len(row["text"] or "")
     assert distinct == Counter([*range(60, 300), 301, 303])
     assert mixed == tokenized and mixed.keys() < distinct.keys() and 1 < max(mixed.values()) <= 3
 
     library = SentencePieceProcessor(model_file=piece_model_path(), add_bos=True, add_eos=True)
     final = rows_of(corpus_pipeline.run(spark, folder))
     assert Counter(row["doc_id"] for row in final) == tokenized
-    assert all(row["ids"] == library.encode(cleaned[row["doc_id"]]) and row["n_tokens"] == len(row["ids"]) for row in final)
+    for row in final:
+        assert row["ids"] == library.encode(cleaned[row["doc_id"]]) and row["n_tokens"] == len(row["ids"])
 
 
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):

@@ -20,6 +20,7 @@ FIRST, SECOND, OTHER = (
     for subject in ("depth", "width", "soil")
 )
 MENU = "<div><a href=/>Home</a> <a href=/news>News</a> | <a href=/about>About us</a></div>"
+MARKUP_PIECES = [*"<>/='\" &;!-", *"a p li td br h1 header main form script <!-- <![ &#".split()]
 TAG_CLOUD = "<div>" + "valley river maps council spring depth width soil " * 5 + "</div>"
 
 
@@ -80,7 +81,7 @@ def test_markup_is_read_as_a_browser_would(page, text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([*"<>/='\" &;!-", *"a p li td br h1 header main form script <!-- <![ &#".split()])).map("".join))
+@given(st.lists(st.sampled_from(MARKUP_PIECES)).map("".join))
 def test_any_input_gives_tidy_blocks(page):
     assert all(block == " ".join(block.split()) for block in main_text(page).split("\n\n"))
 
@@ -95,5 +96,6 @@ def test_odd_rows_get_defined_results(spark):
     rows = [(1, None, "old"), (None, "", None), (2, FIRST, "old"), (2, FIRST, "old"), (3, long_page, "old")]
     pages = frame(spark, rows, "page_id long, html string, text string")
     long_text = "\n\n".join(f"{number} {FIRST}" for number in range(5000))
-    assert values(extract_main_text(pages), "page_id", "text") == [(None, ""), (1, ""), (2, FIRST), (2, FIRST), (3, long_text)]
+    expected = [(None, ""), (1, ""), (2, FIRST), (2, FIRST), (3, long_text)]
+    assert values(extract_main_text(pages), "page_id", "text") == expected
     assert extract_main_text(pages.limit(0)).collect() == []

@@ -15,7 +15,8 @@ HIT = ("query_id", "rank", "vec_id", "score")
 def brute_force(asked, stored, count):
     hits = []
     for query_id, query in asked:
-        scored = sorted((-sum(a * b for a, b in zip(query, vector)), other) for other, vector in stored if other != query_id)
+        others = [(other, vector) for other, vector in stored if other != query_id]
+        scored = sorted((-sum(a * b for a, b in zip(query, vector)), other) for other, vector in others)
         hits += [(query_id, rank, other, -score) for rank, (score, other) in enumerate(scored[:count], 1)]
     return sorted(hits)
 
@@ -29,14 +30,16 @@ def test_many_shards_and_blocks_equal_brute_force_despite_ties_and_copies(spark,
     points = np.random.default_rng(dimension).integers(-largest, largest + 1, (900, dimension))
     points[::3] = points[0]
     stored = list(enumerate(points.tolist()))
-    found = top_inner_products(frame(spark, stored[::7], INTEGERS), frame(spark, stored, INTEGERS), 5, shard_rows=90, leaf_rows=4)
+    asked = frame(spark, stored[::7], INTEGERS)
+    found = top_inner_products(asked, frame(spark, stored, INTEGERS), 5, shard_rows=90, leaf_rows=4)
     assert values(found, *HIT) == brute_force(stored[::7], stored, 5)
 
 
 @pytest.mark.parametrize("spread", [1.0, 0.0])
 def test_a_tree_opens_few_leaves_in_low_dimensions_and_among_copies(spread):
     chance = np.random.default_rng(0)
-    points, asked = np.rint(1000 * spread * chance.normal(size=(8000, 3))) + 1, np.rint(50 * chance.normal(size=(40, 3)))
+    points = np.rint(1000 * spread * chance.normal(size=(8000, 3))) + 1
+    asked = np.rint(50 * chance.normal(size=(40, 3)))
     tree = KdTree(points, 16)
     rows, _ = tree.search(asked, 5, np.full(40, -np.inf), np.full(40, -1))
     assert rows.tolist() == np.argsort(-(asked @ points.T), kind="stable")[:, :5].tolist()

@@ -28,7 +28,8 @@ def plain(template):
 def test_the_query_finds_exactly_the_stated_notices(spark, export_dir):
     found = {row["doc_id"]: row for row in rows_of(queries.license_findings(spark, export_dir))}
     for row in stored_rows(export_dir, "documents"):
-        stated = [(NOTICES[match[0]], 1.0, *match.span()) for match in re.finditer("|".join(NOTICES), row["text"] or "")]
+        notices = re.finditer("|".join(NOTICES), row["text"] or "")
+        stated = [(NOTICES[match[0]], 1.0, *match.span()) for match in notices]
         assert [tuple(match.values()) for match in found[row["doc_id"]]["matches"]] == stated
         assert found[row["doc_id"]]["licenses"] == sorted({name for name, *_ in stated})
 
@@ -52,7 +53,8 @@ def test_an_edited_license_is_found_with_its_coverage():
 
 
 def test_lookalikes_and_fragments_are_left_alone():
-    texts = ["Released under the Example License.", "All rights", "reserved", plain(TEMPLATES[0])[:200], "Licensed under CC"]
+    fragment = plain(TEMPLATES[0])[:200]
+    texts = ["Released under the Example License.", "All rights", "reserved", fragment, "Licensed under CC"]
     assert INDEX.scan(texts) == [[]] * len(texts)
 
 
@@ -79,7 +81,9 @@ def test_odd_rows_get_defined_results(spark):
     rows = [(1, None), (None, ""), (2, f"{notice}. " * 500), (3, long_text), (3, long_text)]
     documents = frame(spark, rows).selectExpr("*", "'x' licenses")
     scanned = scan_licenses(documents, [Template("First", notice), Template("Tied", notice)])
-    summary = scanned.selectExpr("doc_id", "size(licenses) n", "array_distinct(licenses.license) names", "array_max(licenses.end) last")
+    summary = scanned.selectExpr(
+        "doc_id", "size(licenses) n", "array_distinct(licenses.license) names", "array_max(licenses.end) last"
+    )
     in_long_text = (3, 1, ["First"], len(long_text))
     expected = [(None, 0, [], None), (1, 0, [], None), (2, 500, ["First"], 500 * 22 - 2), in_long_text, in_long_text]
     assert values(summary, "doc_id", "n", "names", "last") == expected

@@ -80,7 +80,8 @@ def test_odd_rows_get_defined_results(spark):
         (4, "word " * 200_000, "unweighted"),
     ]
     documents = frame(spark, rows, SCHEMA).selectExpr("*", "'x' size", "'y' epoch", "'z' weight")
-    mix = mix_sources(documents, frame(spark, [("kept", 1.0), ("kept", 2.0), ("blank", 1.0), ("unweighted", None)], WEIGHTS))
+    weights = frame(spark, [("kept", 1.0), ("kept", 2.0), ("blank", 1.0), ("unweighted", None)], WEIGHTS)
+    mix = mix_sources(documents, weights)
     assert values(mix.account(), "doc_id", "size", "source_size", "target", "taken") == [
         (None, 2, 4, 12.0, 6),
         (1, 2, 4, 12.0, 6),
@@ -88,7 +89,8 @@ def test_odd_rows_get_defined_results(spark):
         (3, 0, 0, 0.0, 0),
         (4, 200_000, 200_000, 0.0, 0),
     ]
-    assert values(mix.rows(), "doc_id", "epoch", "size") == [(doc_id, epoch, "x") for doc_id in (None, 1) for epoch in range(3)]
+    every_epoch = [(doc_id, epoch, "x") for doc_id in (None, 1) for epoch in range(3)]
+    assert values(mix.rows(), "doc_id", "epoch", "size") == every_epoch
 
 
 def test_an_empty_table_gives_an_empty_mix(spark):

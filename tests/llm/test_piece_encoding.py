@@ -62,7 +62,8 @@ def test_odd_rows_round_trip_without_a_shuffle(spark):
 
 
 def test_bytes_and_ids_that_are_invalid_have_stand_ins(spark):
-    broken = encode(spark.sql("SELECT CAST(X'61FF' AS STRING) AS text"), piece_model_path(), add_begin=False, add_end=False)
+    not_utf8 = spark.sql("SELECT CAST(X'61FF' AS STRING) AS text")
+    broken = encode(not_utf8, piece_model_path(), add_begin=False, add_end=False)
     assert values(broken, "ids") == [library().encode("a�")[1:-1]]
     ids = frame(spark, [(None,), ([],), ([None],), ([-1, 32_000],)], "ids array<int>")
     assert values(decode(ids, piece_model_path()), "decoded") == ["", "", " ⁇ ", " ⁇  ⁇ "]

@@ -38,15 +38,16 @@ def mentions_in(text):
 
 
 def shape(text):
-    return ["0" if symbol.isdigit() else (script_of(symbol), symbol.isupper()) if symbol.isalpha() else symbol for symbol in text]
+    return [(script_of(symbol), symbol.isupper()) if symbol.isalnum() else symbol for symbol in text]
 
 
 def replaced(spark, texts, key=KEY):
-    return [text for _, text in values(replace_personal_data(frame(spark, list(enumerate(texts))), key), "doc_id", "text")]
+    result = replace_personal_data(frame(spark, list(enumerate(texts))), key)
+    return [text for _, text in values(result, "doc_id", "text")]
 
 
 def test_the_query_replaces_every_entity_and_nothing_else(spark, export_dir):
-    entity = re.compile(r"\w[\w.]*@[\w.]+\w|\d{16}|\d+\.\d+\.\d+\.\d+|\(\d{3}\) \d{3}-\d{4}|[0-9a-fA-F]{18,}|AKIA\w{16}")
+    entity = re.compile(r"\w[\w.]*@[\w.]+\w|\d{16}|(?:\d+\.){3}\d+|\(\d{3}\) \d{3}-\d{4}|[0-9a-fA-F]{18,}|AKIA\w{16}")
     results = {row["doc_id"]: row for row in rows_of(queries.pseudonymised_documents(spark, export_dir))}
     for row in stored_rows(export_dir, "documents"):
         result, planted = results[row["doc_id"]], entity.findall(row["text"] or "")

@@ -24,7 +24,8 @@ def components(prints, radius=4):
 def test_the_query_equals_brute_force(spark, export_dir):
     prints = {row["doc_id"]: fingerprint(row["text"]) for row in stored_rows(export_dir, "documents")}
     expected = [(doc_id, f"{prints[doc_id]:016x}", component) for doc_id, component in components(prints).items()]
-    assert values(queries.simhash_groups(spark, export_dir), "doc_id", "fingerprint", "component_id") == sorted(expected)
+    groups = queries.simhash_groups(spark, export_dir)
+    assert values(groups, "doc_id", "fingerprint", "component_id") == sorted(expected)
 
 
 @pytest.mark.parametrize("radius, bucket_variants", [(0, 1000), (3, 2_000_000), (4, 20_000), (2, 40)])

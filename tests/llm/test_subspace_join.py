@@ -37,7 +37,8 @@ def test_links_and_groups_equal_brute_force_when_a_third_are_near_copies(spark,
 
 def test_odd_rows_get_defined_results(spark):
     axis = [1.0, 0.0, 0.0, 0.0]
-    lonely = [None, [], [0.0] * 4, [0.0] * 4, [1.0, None, 0.0, 0.0], [math.nan] * 4, [math.inf, 0.0, 0.0, 0.0], axis[:3]]
+    flawed = [[1.0, None, 0.0, 0.0], [math.nan] * 4, [math.inf, 0.0, 0.0, 0.0]]
+    lonely = [None, [], [0.0] * 4, [0.0] * 4, *flawed, axis[:3]]
     rows = [
         (1, axis, 0),
         (1, axis, 0),
@@ -48,7 +49,8 @@ def test_odd_rows_get_defined_results(spark):
         (5, axis, None),
         *((vec_id, vector, 0) for vec_id, vector in enumerate(lonely, 6)),
     ]
-    found = near_duplicate_vectors(frame(spark, rows, SCHEMA).selectExpr("*", "1 node", "2 kept", "3 id"), within="label")
+    vectors = frame(spark, rows, SCHEMA).selectExpr("*", "1 node", "2 kept", "3 id")
+    found = near_duplicate_vectors(vectors, within="label")
     linked = [(None, 2, 1, False), (1, 3, 1, True), (1, 3, 1, True), (2, 2, 1, False)]
     assert values(found, *RESULT) == [*linked, *((vec_id, 0, vec_id, True) for vec_id in range(3, 14))]
 

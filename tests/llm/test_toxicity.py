@@ -31,8 +31,11 @@ def with_words(chance, extra, length=60):
 def model(spark):
     chance = random.Random(0)
     labels = [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(600)]
-    rows = [(doc_id, with_words(chance, chance.sample(INSULTS, toxic * chance.randint(1, 3)))) for doc_id, toxic in labels]
-    odd_rows, odd_labels = [(600, None), (601, ""), (None, "idiot"), rows[0]], [(600, 1), (601, 0), (None, 0), (1, None), (0, 0)]
+    rows = [
+        (doc_id, with_words(chance, chance.sample(INSULTS, toxic * chance.randint(1, 3)))) for doc_id, toxic in labels
+    ]
+    odd_rows = [(600, None), (601, ""), (None, "idiot"), rows[0]]
+    odd_labels = [(600, 1), (601, 0), (None, 0), (1, None), (0, 0)]
     documents = frame(spark, rows + odd_rows).selectExpr("*", "1 toxic", "2 id")
     return train_toxicity(documents, frame(spark, labels + odd_labels, LABELS))
 
@@ -40,7 +43,8 @@ def model(spark):
 def test_the_query_predicts_held_out_labels(spark, export_dir):
     labels = {row["doc_id"]: row["toxic"] for row in stored_rows(export_dir, "labels")}
     results = rows_of(queries.toxicity_scores(spark, export_dir))
-    assert sorted(row["doc_id"] for row in results) == sorted(row["doc_id"] for row in stored_rows(export_dir, "documents"))
+    ids = sorted(row["doc_id"] for row in stored_rows(export_dir, "documents"))
+    assert sorted(row["doc_id"] for row in results) == ids
     for row in results:
         assert row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 3 == 1)
         assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.7)
@@ -71,7 +75,8 @@ def test_the_kernel_equals_a_count_of_all_subsequences_and_nystrom_reproduces_it
     compared = np.zeros((len(words), len(landmarks)))
     compared[rows, columns] = terms
     features = compared @ landmarks.whitening()
-    np.testing.assert_allclose(features @ features.T, [[similarity(one, other) for other in words] for one in words], atol=0.02)
+    expected = [[similarity(one, other) for other in words] for one in words]
+    np.testing.assert_allclose(features @ features.T, expected, atol=0.02)
 
 
 @pytest.mark.parametrize(
@@ -95,7 +100,8 @@ def test_odd_rows_are_scored_whole_without_a_shuffle(spark, model):
     long_text = prose(random.Random(2), 200_000)
     clean = [None, "", "1 2 ?!", "x" * 100_000, "x " * 50_000, long_text, long_text.replace(".", "")]
     toxic = ["stupid idiot", "stupid idiot", f"{long_text} stupid idiot"]
-    documents = frame(spark, [*((None, text) for text in clean), *((1, text) for text in toxic)]).selectExpr("*", "'x' score")
+    rows = [*((None, text) for text in clean), *((1, text) for text in toxic)]
+    documents = frame(spark, rows).selectExpr("*", "'x' score")
     scored = score_toxicity(documents, model)
     assert "Exchange" not in plan_of(scored)
     verdicts = [(doc_id, score >= 0.7) for doc_id, score in values(scored, "doc_id", "score")]
