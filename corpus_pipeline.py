@@ -30,7 +30,8 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     cleaned = drop_common_lines(_with_row(docs, "doc_id", "text"), corpus.COMMON_LINE_DOCUMENTS)
     changes = {"text": F.col("text"), "n_chars": F.length("text")}
     is_changed = F.col("n_dropped") > 0
-    return unpacked(cleaned, {name: F.when(is_changed, new).otherwise(F.col("row")[name]) for name, new in changes.items()})
+    fields = {name: F.when(is_changed, new).otherwise(F.col("row")[name]) for name, new in changes.items()}
+    return unpacked(cleaned, fields)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
