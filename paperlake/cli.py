@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from paperlake.enrichment import jobs as enrichment
 from paperlake.enrichment.encoders import Encoder, HashEncoder, TransformerEncoder
@@ -22,8 +23,7 @@ from paperlake.runtime import build_session
 from paperlake.schemas import FEED_RESULT
 from paperlake.scope import ALL_MONTHS, TRACKED_CATEGORIES, Period, SubmissionWindow
 from paperlake.search.exact import HIT_COUNT, search_text
-from paperlake.sources import files
-from paperlake.sources.feed import parse_feed_pages, read_feed_pages, read_feed_results
+from paperlake.sources.feed import broken_pages, parse_feed_pages, read_feed_pages, read_feed_results, set_aside
 from paperlake.sources.lake import Lake
 from paperlake.sources.seeds import read_keyword_titles, read_taxonomy
 from paperlake.streaming import ingestion, monitors
@@ -54,6 +54,8 @@ _OPTIONS = {
     "--first": {**_DATE, "required": True, "help": "first date"},
     "--last": {**_DATE, "required": True, "help": "last date"},
     "--run-date": {**_DATE, "help": "default: today in UTC"},
+    "--run-dates": {**_DATE, "nargs": "*", "default": [], "help": "the daily runs to make after the backfill"},
+    "--results": {"help": f"write whole results as Parquet under this folder, instead of showing {_ROWS_SHOWN} rows"},
     "--limit": {"type": int, "default": 0, "help": "papers per category (default: no limit)"},
     "--output": {"help": "write here instead of the lake, replacing earlier results"},
     "--force": {**_FLAG, "help": "replace category-months that exist"},
@@ -61,6 +63,7 @@ _OPTIONS = {
     "--monthly": {**_FLAG, "help": "a paper's latest file month wins, not its latest update"},
     "--only-if-newer": {**_FLAG, "help": "never overwrite a paper with an older record"},
     "--all": {**_FLAG, "help": "also redo papers that are already embedded"},
+    "--outdated": {**_FLAG, "help": "redo only papers whose vector is broken, by another model or outdated"},
     "--keyword-count": {"type": int, "default": KEYWORD_COUNT},
     "--batch-size": {"type": int, "help": "texts per call of the model"},
     "--model": {"help": "folder with model.onnx and tokenizer.json (default: the hashing encoder)"},
@@ -76,7 +79,8 @@ _FEED_OPTIONS = "--feed --feed-format --feed-prefix --categories"
 def _land_snapshot(warehouse: Warehouse, options: Namespace) -> None:
     """File a period of the bulk snapshot in the lake."""
     scope = (options.snapshot, options.period, options.categories)
-    _show(landing.land_snapshot(warehouse.lake, *scope, force=options.force, given_name_first=options.given_name_first))
+    settings = {"force": options.force, "given_name_first": options.given_name_first}
+    _report(options, landed=landing.land_snapshot(warehouse.lake, *scope, **settings))
 
 
 def _land_feed(warehouse: Warehouse, options: Namespace) -> None:
@@ -90,7 +94,7 @@ def _land_feed(warehouse: Warehouse, options: Namespace) -> None:
         force=options.force,
         output_path=options.output,
     )
-    _show(report)
+    _report(options, landed=report)
 
 
 def _load(warehouse: Warehouse, options: Namespace) -> None:
@@ -115,13 +119,20 @@ def _backfill(warehouse: Warehouse, options: Namespace) -> None:
 def _refresh(warehouse: Warehouse, options: Namespace) -> None:
     """Take the month to date from the feed through to the marts."""
     run_date = options.run_date or datetime.now(UTC).date()
-    flows.refresh(warehouse, _feed(warehouse, options), _taxonomy(warehouse, options), run_date, options.categories)
+    inputs = (_feed(warehouse, options), _taxonomy(warehouse, options))
+    flows.refresh(warehouse, *inputs, run_date, options.categories, limit=options.limit)
 
 
 def _catch_up(warehouse: Warehouse, options: Namespace) -> None:
     """Make up for missed daily runs."""
     inputs = (_feed(warehouse, options), _taxonomy(warehouse, options))
-    flows.catch_up(warehouse, *inputs, options.first, options.last, options.categories)
+    flows.catch_up(warehouse, *inputs, options.first, options.last, options.categories, limit=options.limit)
+
+
+def _bootstrap(warehouse: Warehouse, options: Namespace) -> None:
+    """Set up a new warehouse from the snapshot and the feed."""
+    inputs = (options.snapshot, _feed(warehouse, options), _taxonomy(warehouse, options))
+    flows.bootstrap(warehouse, *inputs, options.period, options.run_dates, options.categories, limit=options.limit)
 
 
 def _test(warehouse: Warehouse, options: Namespace) -> int:
@@ -134,30 +145,37 @@ def _test(warehouse: Warehouse, options: Namespace) -> int:
 def _profile(warehouse: Warehouse, options: Namespace) -> None:
     """Show the tables' columns and sizes, how much is embedded, and a few embedding rows."""
     tables = (warehouse.papers, warehouse.facts, warehouse.encoder_input, warehouse.embeddings, warehouse.keywords)
-    _show(profile_tables({table.path.rpartition("/")[2]: table.read() for table in tables}))
-    _show(coverage(warehouse.facts.read(), warehouse.embeddings.read()))
-    _show(preview(warehouse.embeddings.read()))
+    embeddings = warehouse.embeddings.read()
+    columns = profile_tables({table.path.rpartition("/")[2]: table.read() for table in tables})
+    covered = coverage(warehouse.facts.read(), embeddings)
+    _report(options, columns=columns, coverage=covered, preview=preview(embeddings))
 
 
 def _dashboard(warehouse: Warehouse, options: Namespace) -> None:
     """Show the dashboard's figures for a date range."""
     facts = dashboard.stored_facts(warehouse.facts, options.first, options.last)
-    _show(dashboard.scorecards(facts))
-    _show(dashboard.category_shares(facts).orderBy("paper_count", ascending=False))
-    _show(dashboard.yearly_counts(facts).orderBy("year", "category"))
+    _report(
+        options,
+        scorecards=dashboard.scorecards(facts),
+        categories=dashboard.category_shares(facts).orderBy("paper_count", ascending=False),
+        years=dashboard.yearly_counts(facts).orderBy("year", "category"),
+    )
 
 
 def _enrich(warehouse: Warehouse, options: Namespace) -> None:
     """Tag and embed the papers that have no embedding yet."""
     vocabulary = EncodedVocabulary(read_keyword_titles(warehouse.spark, options.keywords), _encoder(warehouse, options))
-    enriched = enrichment.enrich(
-        warehouse, vocabulary, backfill=options.all, keyword_count=options.keyword_count, batch_size=options.batch_size
-    )
+    settings = {"keyword_count": options.keyword_count, "batch_size": options.batch_size}
+    if options.outdated and not options.all:
+        enriched = enrichment.enrich_outdated(warehouse, vocabulary, **settings)
+    else:
+        enriched = enrichment.enrich(warehouse, vocabulary, backfill=options.all, **settings)
     print(f"Enriched {enriched} papers.")
 
 
 def _compact(warehouse: Warehouse, options: Namespace) -> None:
-    """Keep only each paper's latest finished run in the keyword and embedding tables."""
+    """Fold pending amendments into the tables, and keep only each paper's latest finished enrichment."""
+    warehouse.papers.fold()
     enrichment.compact(warehouse)
 
 
@@ -165,7 +183,7 @@ def _search(warehouse: Warehouse, options: Namespace) -> None:
     """Show the papers most similar to each text, best first."""
     tables = (warehouse.embeddings.read(), warehouse.papers.read())
     hits = search_text(options.text, *tables, _encoder(warehouse, options), options.count)
-    _show(hits.orderBy("query_id", "hit_rank"), vertical=True)
+    _report(options, vertical=True, hits=hits.orderBy("query_id", "hit_rank"))
 
 
 def _stream(warehouse: Warehouse, options: Namespace) -> None:
@@ -184,23 +202,39 @@ def _stream(warehouse: Warehouse, options: Namespace) -> None:
             stream = monitors.start_scorecards(results, live, progress, options.categories)
         case _:
             stream = monitors.start_revision_tracking(results, live, progress)
-    stream.awaitTermination()
+    if options.feed_format == "xml":
+        broken = broken_pages(read_feed_pages(warehouse.spark, options.feed, as_stream=True), options.feed_prefix)
+        sorting = Progress(f"{options.checkpoint}/broken_responses", options.interval)
+        _await_all(stream, sorting.start(broken, lambda batch: set_aside(batch, warehouse.broken_responses)))
+    else:
+        stream.awaitTermination()
+
+
+def _await_all(*streams: StreamingQuery) -> None:
+    """Wait until all have ended. The first failure is raised, and stops the others."""
+    try:
+        while not all([stream.awaitTermination(timeout=1) for stream in streams]):
+            pass
+    finally:
+        for stream in streams:
+            stream.stop()
 
 
 _JOBS = {
-    "land-snapshot": (_land_snapshot, "--snapshot --period --categories --force --given-name-first"),
-    "land-feed": (_land_feed, f"{_FEED_OPTIONS} --start --end --limit --force --output"),
+    "land-snapshot": (_land_snapshot, "--snapshot --period --categories --force --given-name-first --results"),
+    "land-feed": (_land_feed, f"{_FEED_OPTIONS} --start --end --limit --force --output --results"),
     "load": (_load, "--period --categories --monthly --only-if-newer"),
     "marts": (_marts, "--taxonomy"),
     "backfill": (_backfill, "--snapshot --taxonomy --period --categories --monthly --force"),
-    "refresh": (_refresh, f"{_FEED_OPTIONS} --taxonomy --run-date"),
-    "catch-up": (_catch_up, f"{_FEED_OPTIONS} --taxonomy --first --last"),
+    "refresh": (_refresh, f"{_FEED_OPTIONS} --taxonomy --run-date --limit"),
+    "catch-up": (_catch_up, f"{_FEED_OPTIONS} --taxonomy --first --last --limit"),
+    "bootstrap": (_bootstrap, f"--snapshot {_FEED_OPTIONS} --taxonomy --period --run-dates --limit"),
     "test": (_test, ""),
-    "profile": (_profile, ""),
-    "dashboard": (_dashboard, "--first --last"),
-    "enrich": (_enrich, "--keywords --all --keyword-count --batch-size --model"),
+    "profile": (_profile, "--results"),
+    "dashboard": (_dashboard, "--first --last --results"),
+    "enrich": (_enrich, "--keywords --all --outdated --keyword-count --batch-size --model"),
     "compact": (_compact, ""),
-    "search": (_search, "text --count --model"),
+    "search": (_search, "text --count --model --results"),
     "stream": (_stream, f"target {_FEED_OPTIONS} --checkpoint --interval"),
 }
 
@@ -223,7 +257,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _feed(warehouse: Warehouse, options: Namespace, as_stream: bool = False) -> DataFrame:
     spark = warehouse.spark
     if options.feed_format == "xml":
-        broken_path = None if as_stream else f"{warehouse.root}/broken_responses"
+        broken_path = None if as_stream else warehouse.broken_responses
         return parse_feed_pages(read_feed_pages(spark, options.feed, as_stream), broken_path, options.feed_prefix)
     if as_stream:
         return read_landed(spark, options.feed, FEED_RESULT, options.feed_format)
@@ -236,11 +270,12 @@ def _taxonomy(warehouse: Warehouse, options: Namespace) -> DataFrame:
 
 def _encoder(warehouse: Warehouse, options: Namespace) -> Encoder:
     """A model is known by the name of its folder, which is stored with every vector."""
-    if options.model is None:
-        return HashEncoder()
-    folder = files.qualified(warehouse.spark, options.model)
-    return TransformerEncoder(f"{folder}/model.onnx", f"{folder}/tokenizer.json", folder.rpartition("/")[2])
+    return HashEncoder() if options.model is None else TransformerEncoder.from_folder(warehouse.spark, options.model)
 
 
-def _show(rows: DataFrame, vertical: bool = False) -> None:
-    rows.show(_ROWS_SHOWN, truncate=False, vertical=vertical)
+def _report(options: Namespace, vertical: bool = False, **results: DataFrame) -> None:
+    for name, rows in results.items():
+        if options.results:
+            rows.write.parquet(f"{options.results}/{name}")
+        else:
+            rows.show(_ROWS_SHOWN, truncate=False, vertical=vertical)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperlake.enrichment.encoders import HashEncoder
-from paperlake.enrichment.jobs import compact, enrich
+from paperlake.enrichment.jobs import compact, enrich, enrich_outdated
 from paperlake.enrichment.stored import latest_vectors, paper_tags, with_enrichment
 from paperlake.enrichment.tagging import (
     encode_papers,
@@ -18,7 +18,7 @@ from paperlake.enrichment.vocabulary import EncodedVocabulary, sorted_vocabulary
 from paperlake.operators.models import encoder_input
 from paperlake.plans.flows import refresh
 from paperlake.plans.warehouse import Warehouse
-from paperlake.sources.exports import AS_OF, REFRESH_DATE, RUN_TIME, STORED_DIMENSION, Export
+from paperlake.sources.exports import AS_OF, REFRESH_DATE, RUN_TIME, STORED_DIMENSION, STORED_MODEL, Export
 from paperlake.sources.seeds import read_keyword_titles
 
 
@@ -105,6 +105,14 @@ def enrich_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.embeddings.read()
 
 
+def enrich_stale(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The embedding table after redoing the papers whose vector is broken, by an old model or outdated."""
+    export = Export(spark, sf_dir)
+    warehouse, still_good = Warehouse.restored(export, enrichment=True), {STORED_MODEL: STORED_DIMENSION}
+    enrich_outdated(warehouse, hashed_vocabulary(export), export.table("papers"), still_good, run_time=RUN_TIME)
+    return warehouse.embeddings.read()
+
+
 def refresh_and_enrich(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The papers enriched right after the daily run of 15 March 2026, and whether it brought them."""
     export = Export(spark, sf_dir)

@@ -5,6 +5,7 @@ Keywords are found by brute force, scoring every paper against every term, so th
 
 from paperlake.functions.sql import is_usable, lower, strip, tokens
 from paperlake.plans.sql import PAPERS_AFTER_REFRESH, overlay
+from paperlake.quality.sql import PAPERS_TO_EMBED
 
 _RUN_TIME = "TIMESTAMPTZ '2026-04-15 06:00:00+00'"
 _NORM = "sqrt(list_dot_product(embedding, embedding)) + 1e-10 AS norm"
@@ -117,6 +118,12 @@ EMBEDDINGS_AFTER_BACKFILL = overlay(
     _embedding_rows("SELECT * FROM papers"), "SELECT * FROM paper_embeddings", "paper_id"
 )
 
+EMBEDDINGS_AFTER_REDOING_OUTDATED = overlay(
+    _embedding_rows(f"SELECT paper_id, title, abstract FROM ({PAPERS_TO_EMBED}) WHERE reason <> 'missing'"),
+    "SELECT * FROM paper_embeddings",
+    "paper_id",
+)
+
 KEYWORDS_AFTER_ENRICHMENT = overlay(
     f"""SELECT paper_id, keyword, score, {_RUN_TIME} AS extracted_at
     FROM ({_nearest_terms(_encoded(_pending()), ENCODED_TERMS)})""",

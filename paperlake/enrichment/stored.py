@@ -47,6 +47,15 @@ def keywords_of_runs(keywords: DataFrame, embeddings: DataFrame) -> DataFrame:
     return once.join(runs, ["paper_id", "extracted_at"], "left_semi").select(*keywords.columns)
 
 
+def with_scores(embeddings: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Each embedding row with the ``scores`` that its run stored for its keywords, in their order."""
+    scores = F.map_from_entries(F.collect_set(F.struct("keyword", "score"))).alias("score_of")
+    runs = keywords.groupBy("paper_id", F.col("extracted_at").alias("embedded_at")).agg(scores)
+    in_order = F.transform("keywords", lambda keyword: F.col("score_of")[keyword]).alias("scores")
+    joined = embeddings.join(runs, ["paper_id", "embedded_at"], "left")
+    return joined.select("paper_id", "keywords", in_order, "embedding", "model_version", "embedded_at")
+
+
 def with_enrichment(papers: DataFrame, embeddings: DataFrame, keywords: DataFrame) -> DataFrame:
     """Each paper with its newest embedding and that run's scored keywords; without either it is left out."""
     scored = F.array_sort(F.collect_set(F.struct("score", "keyword")), _best_score_first)

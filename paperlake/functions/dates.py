@@ -67,8 +67,10 @@ def mail_date(text: Column) -> Column:
 
 
 def mail_time_as_iso(text: Column) -> Column:
-    """An RFC 2822 time respelled in ISO form, keeping its offset; null when unreadable."""
-    offset = F.when(text.endswith("GMT"), "+00:00").otherwise(
-        F.concat(F.substring(text, -5, 3), F.lit(":"), F.substring(text, -2, 2))
-    )
+    """An RFC 2822 time respelled in ISO form, keeping its offset; null when unreadable.
+
+    The zone ``-0000`` means that the offset is unknown, and gives none.
+    """
+    written = F.concat(F.substring(text, -5, 3), F.lit(":"), F.substring(text, -2, 2))
+    offset = F.when(text.endswith("GMT"), "+00:00").when(text.endswith("-0000"), "").otherwise(written)
     return F.concat(mail_date(text).cast("string"), F.lit("T"), F.regexp_extract(text, _MAIL_TIME, 2), offset)

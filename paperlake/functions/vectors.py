@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 SCORE_STEPS = 1e9
 
 
-def is_usable(vector: Column | str, dimension: int) -> Column:
+def is_usable(vector: Column | str, dimension: Column | int) -> Column:
     """Whether a vector holds exactly ``dimension`` finite numbers, not all zero. Never null.
 
     It takes three passes inside generated code. ``array_contains`` is null for a list with a null element,

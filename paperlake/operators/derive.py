@@ -29,14 +29,16 @@ def derive_papers(records: DataFrame, as_of: date | None = None, *, keep: Sequen
     Dates are taken as written. A record with no publication time counts as published on ``as_of``,
     which is today in UTC by default; a missing or unreadable update date is null.
     """
-    as_of = as_of or datetime.now(UTC).date()
-    dated = records.where(reject_reason().isNull()).withColumns(
-        {
-            "date_published": F.coalesce(leading_date(F.col("published")), F.lit(as_of)),
-            "date_updated": leading_date(F.col("updated")),
-        }
-    )
-    return with_derived_columns(dated).select(*PAPER.names, *keep)
+    return with_paper_columns(records.where(reject_reason().isNull()), as_of).select(*PAPER.names, *keep)
+
+
+def with_paper_columns(records: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Add the columns that ``derive_papers`` makes, to acceptable and rejected records alike."""
+    dates = {
+        "date_published": F.coalesce(leading_date(F.col("published")), F.lit(as_of or datetime.now(UTC).date())),
+        "date_updated": leading_date(F.col("updated")),
+    }
+    return with_derived_columns(records.withColumns(dates))
 
 
 def with_derived_columns(papers: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ SELECT line_id, versions, paper_id,
     coalesce([{strip("concat(parts[1], ' ', parts[2])")} FOR parts IN authors_parsed], []) AS authors,
     listed[1] AS primary_category, listed AS all_categories,
     strftime(moment, '%Y-%m-%dT%H:%M:%S')
-        || if(created LIKE '%GMT', '+00:00', created[-5:-3] || ':' || created[-2:]) AS published,
+        || if(created LIKE '%GMT', '+00:00', replace(created[-5:-3] || ':' || created[-2:], '-00:00', '')) AS published,
     coalesce(nullif(update_date, ''), strftime(moment, '%Y-%m-%d')) AS updated,
     len(versions) AS version, doi, journal_ref, comments AS comment
 FROM (

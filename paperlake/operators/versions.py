@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperlake.functions.dates import month_key
-from paperlake.operators.derive import derive_papers
+from paperlake.operators.derive import derive_papers, reject_reason, with_paper_columns
 from paperlake.operators.ranking import greatest_per_key
 from paperlake.schemas import BARE_PAPER, PAPER
 
@@ -40,6 +40,20 @@ def latest_papers(
     return greatest_per_key(papers, "paper_id", [*precedence, *CONTENT]).select(*PAPER.names)
 
 
+def winners_and_rejects(records: DataFrame, precedence: Sequence[str], as_of: date | None = None) -> DataFrame:
+    """In one pass, a row for each ``paper`` of ``latest_papers`` and for each ``reject`` with its reason."""
+    rows = with_paper_columns(records, as_of).withColumn("reason", reject_reason())
+    compared = dict.fromkeys([*precedence, *CONTENT, *PAPER.names])
+    is_rejected = F.isnotnull("reason")
+    sorted_out = rows.select(
+        F.when(~is_rejected, F.struct(*compared)).alias("paper"),
+        F.when(is_rejected, F.struct(*records.columns, "reason")).alias("reject"),
+        F.when(is_rejected, F.monotonically_increasing_id()).alias("copy"),
+    )
+    reduced = sorted_out.groupBy("paper.paper_id", "reject", "copy").agg(F.max("paper").alias("paper"))
+    return reduced.select("paper", "reject")
+
+
 def _beside_stored(batch: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
     return batch.join(stored.select("paper_id", F.struct(*columns).alias("stored")), "paper_id", "left")
 
@@ -49,9 +63,13 @@ def _is_older() -> Column:
     return F.struct(*FRESHNESS) < F.struct(*(F.col("stored")[name].alias(name) for name in FRESHNESS))
 
 
-def without_older(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The incoming papers that are new, or at least as fresh as their stored row."""
-    return _beside_stored(batch, stored, FRESHNESS).where(~_is_older()).drop("stored")
+def older_ids(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ids of the incoming papers that are older than the freshest stored row of the same paper.
+
+    A stopped merge can leave a paper stored twice, so the stored side is reduced first.
+    """
+    freshest = greatest_per_key(stored.select("paper_id", *FRESHNESS), "paper_id", FRESHNESS)
+    return _beside_stored(batch, freshest, FRESHNESS).where(_is_older()).select("paper_id")
 
 
 def preview_merge(batch: DataFrame, stored: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ from paperlake.operators.normalize import per_listed_category
 from paperlake.plans.landing import land_feed, land_snapshot
 from paperlake.plans.loading import load_lake, load_month
 from paperlake.plans.marts import build_marts
+from paperlake.plans.progress import Attempt
 from paperlake.plans.warehouse import Warehouse
 from paperlake.scope import TRACKED_CATEGORIES, Period, SubmissionWindow
-from paperlake.sources import files
 
 _ONE_DAY = timedelta(days=1)
 
@@ -42,10 +42,14 @@ def refresh(
     run_date: date,
     categories: Sequence[str] = TRACKED_CATEGORIES,
     *,
+    limit: int = 0,
     as_of: date | None = None,
 ) -> None:
-    """The daily run: replace the month to date in the lake from the feed, load it and rebuild the marts."""
-    _refresh_month(warehouse, results, run_date, categories, as_of)
+    """The daily run: replace the month to date in the lake from the feed, load it and rebuild the marts.
+
+    A ``limit`` keeps only that many of each category's earliest papers; 0 keeps all.
+    """
+    _refresh_month(warehouse, results, run_date, categories, limit, as_of)
     build_marts(warehouse, taxonomy)
 
 
@@ -57,29 +61,59 @@ def catch_up(
     last: date,
     categories: Sequence[str] = TRACKED_CATEGORIES,
     *,
+    limit: int = 0,
     as_of: date | None = None,
 ) -> None:
     """Leave the warehouse as daily runs from ``first`` to ``last`` would, each seeing what was fetched by then.
 
     Only the runs that leave a trace are made, and the marts are built once. Each finished run is noted
-    in the warehouse, so a restart continues with the unfinished ones.
+    in the warehouse, so a restart continues with the unfinished ones. After a finished catch-up, the same
+    range is done anew.
     """
-    progress = f"{warehouse.root}/_catch_up/{first}_{last}_{'_'.join(sorted(categories))}"
-    for run_date in decisive_dates(results, first, last, categories):
-        finished = f"{progress}/{run_date}"
-        if not files.exists(warehouse.spark, finished):
+    job = f"{first}_{last}_{limit}_{'_'.join(sorted(categories))}"
+    attempt = Attempt(warehouse.spark, f"{warehouse.root}/_catch_up/{job}")
+    for run_date in decisive_dates(results, first, last, categories, limit):
+        if str(run_date) not in attempt.notes():
             fetched = results.where(utc_date("fetched_at") <= run_date)
-            _refresh_month(warehouse, fetched, run_date, categories, as_of)
-            files.write_bytes(warehouse.spark, finished)
+            _refresh_month(warehouse, fetched, run_date, categories, limit, as_of)
+            attempt.note(str(run_date))
+    build_marts(warehouse, taxonomy)
+    attempt.finish()
+
+
+def bootstrap(
+    warehouse: Warehouse,
+    snapshot_path: str,
+    results: DataFrame,
+    taxonomy: DataFrame,
+    period: Period,
+    run_dates: Sequence[date],
+    categories: Sequence[str] = TRACKED_CATEGORIES,
+    *,
+    limit: int = 0,
+    as_of: date | None = None,
+) -> None:
+    """The first run of an installation: create the tables, ``backfill`` a period and ``refresh`` each run date.
+
+    The marts are built once, at the end.
+    """
+    warehouse.create_tables()
+    land_snapshot(warehouse.lake, snapshot_path, period, categories)
+    load_lake(warehouse, period, categories, as_of=as_of)
+    for run_date in run_dates:
+        _refresh_month(warehouse, results, run_date, categories, limit, as_of)
     build_marts(warehouse, taxonomy)
 
 
-def decisive_dates(results: DataFrame, first: date, last: date, categories: Sequence[str]) -> list[date]:
+def decisive_dates(
+    results: DataFrame, first: date, last: date, categories: Sequence[str], limit: int = 0
+) -> list[date]:
     """The run dates whose effect the next day's run does not overwrite.
 
     Within a month a category's selection only grows, so the next run loads every paper again. The
     exceptions are a month's last run, and the run before a category's first result: that one still
-    loads the old lake file, which is then replaced.
+    loads the old lake file, which is then replaced. Under a ``limit`` a late result can displace another,
+    so every run counts.
     """
     if first > last:
         raise ValueError(f"the first run date ({first}) is after the last ({last})")
@@ -92,11 +126,11 @@ def decisive_dates(results: DataFrame, first: date, last: date, categories: Sequ
     )
     eves = {opening.day - _ONE_DAY for opening in openings.collect()}
     days = (first + offset * _ONE_DAY for offset in range((last - first).days + 1))
-    return [day for day in days if day == last or day in eves or (day + _ONE_DAY).day == 1]
+    return [day for day in days if limit or day == last or day in eves or (day + _ONE_DAY).day == 1]
 
 
 def _refresh_month(
-    warehouse: Warehouse, results: DataFrame, run_date: date, categories: Sequence[str], as_of: date | None
+    warehouse: Warehouse, results: DataFrame, run_date: date, categories: Sequence[str], limit: int, as_of: date | None
 ) -> None:
-    land_feed(warehouse.lake, results, SubmissionWindow.month_to_date(run_date), categories, force=True)
+    land_feed(warehouse.lake, results, SubmissionWindow.month_to_date(run_date), categories, limit=limit, force=True)
     load_month(warehouse, run_date, categories, as_of=as_of)

@@ -4,9 +4,9 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from paperlake.operators.derive import rejected_records
-from paperlake.operators.versions import LATEST_FILE_MONTH, LATEST_UPDATE, latest_papers, without_older
+from paperlake.operators.versions import LATEST_FILE_MONTH, LATEST_UPDATE, older_ids, winners_and_rejects
 from paperlake.plans.warehouse import Warehouse
 from paperlake.runtime import materialised
 from paperlake.scope import ALL_MONTHS, TRACKED_CATEGORIES, Period
@@ -19,11 +19,8 @@ def upsert_papers(table: MonthlyTable, batch: DataFrame, *, only_if_newer: bool
     An incoming row replaces the stored one whole, nulls included, and even if it is older unless
     ``only_if_newer`` is set. Nothing is deleted.
     """
-    if only_if_newer:
-        table.open_for_writing()
-        batch = without_older(batch, table.read())
     with materialised(batch) as staged:
-        return table.merge(staged)
+        return _merge_staged(table, staged, only_if_newer)
 
 
 def load_lake(
@@ -39,16 +36,19 @@ def load_lake(
 
     Of a paper's records the most recently updated wins. With ``monthly`` the latest file month wins,
     which gives the table that loading month after month would, in a single merge. Records that cannot
-    become papers are set aside in ``warehouse.rejected``.
+    become papers are set aside in ``warehouse.rejected``, in place of their files' earlier rejects.
     """
     warehouse.lake.recover()
+    warehouse.rejected.recover()
     warehouse.papers.open_for_writing()
-    if not warehouse.lake.months(categories, period):
+    if not (loaded := warehouse.lake.partitions(categories, period)):
         return 0
-    with materialised(warehouse.lake.read(categories, period)) as records:
-        warehouse.rejected.overwrite_partitions(rejected_records(records))
-        batch = latest_papers(records, LATEST_FILE_MONTH if monthly else LATEST_UPDATE, as_of)
-        return upsert_papers(warehouse.papers, batch, only_if_newer=only_if_newer)
+    precedence = LATEST_FILE_MONTH if monthly else LATEST_UPDATE
+    with materialised(winners_and_rejects(warehouse.lake.read(categories, period), precedence, as_of)) as staged:
+        papers, rejects = (staged.where(F.isnotnull(kind)).select(f"{kind}.*") for kind in ("paper", "reject"))
+        repaired = loaded.intersection(warehouse.rejected.sizes_of(warehouse.rejected.read()))
+        warehouse.rejected.replace(rejects, repaired and repaired - warehouse.rejected.sizes_of(rejects).keys())
+        return _merge_staged(warehouse.papers, papers, only_if_newer)
 
 
 def load_month(
@@ -60,3 +60,11 @@ def load_month(
 ) -> int:
     """Merge the lake files of the month that ``start_date`` lies in. Without files nothing changes."""
     return load_lake(warehouse, Period.month_of(start_date), categories, as_of=as_of)
+
+
+def _merge_staged(table: MonthlyTable, batch: DataFrame, only_if_newer: bool) -> int:
+    if not only_if_newer:
+        return table.merge(batch)
+    table.open_for_writing()
+    with materialised(older_ids(batch, table.read())) as older:
+        return table.merge(batch.join(older, "paper_id", "left_anti"))

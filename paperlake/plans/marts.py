@@ -27,9 +27,13 @@ def register_views(papers: DataFrame, taxonomy: DataFrame) -> dict[str, DataFram
 def build_marts(warehouse: Warehouse, taxonomy: DataFrame, papers: DataFrame | None = None) -> None:
     """Load the taxonomy, expose the views and rebuild both marts from the paper table or ``papers``."""
     load_taxonomy(warehouse, taxonomy)
-    inputs = (warehouse.papers.read() if papers is None else papers, warehouse.taxonomy.read())
+    by_month = papers is None and not warehouse.papers.amendments.pending()
+    if papers is None:
+        warehouse.papers.open_for_writing()
+        papers = warehouse.papers.read()
+    inputs = (papers, warehouse.taxonomy.read())
     register_views(*inputs)
-    warehouse.facts.overwrite(paper_facts(*inputs), already_grouped=papers is None)
+    warehouse.facts.overwrite(paper_facts(*inputs), already_grouped=by_month)
     warehouse.encoder_input.overwrite(encoder_input(*inputs))
 
 

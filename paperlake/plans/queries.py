@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paperlake.operators.models import encoder_input
 from paperlake.operators.versions import latest_papers
-from paperlake.plans.flows import backfill, catch_up, refresh
+from paperlake.plans.flows import backfill, bootstrap, catch_up, refresh
 from paperlake.plans.landing import land_feed, land_snapshot
 from paperlake.plans.loading import load_lake, load_month, upsert_papers
 from paperlake.plans.marts import build_marts, load_taxonomy, register_views
 from paperlake.plans.warehouse import Warehouse
 from paperlake.scope import Period, SubmissionWindow, parse_minute
 from paperlake.sources.exports import AS_OF, BACKFILL_PERIOD, REFRESH_DATE, Export
+from paperlake.sources.feed import parse_feed_pages
 from paperlake.sources.seeds import read_taxonomy
 
 
@@ -123,3 +124,13 @@ def daily_refresh_catchup(spark: SparkSession, sf_dir: str) -> DataFrame:
     results, taxonomy = export.table("feed_results"), export.table("category_taxonomy")
     catch_up(warehouse, results, taxonomy, date(2026, 2, 26), date(2026, 3, 3), as_of=AS_OF)
     return warehouse.facts.read()
+
+
+def warehouse_bootstrap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fact table of a new installation, from the whole snapshot and the raw responses of early 2026."""
+    export, warehouse = Export(spark, sf_dir), Warehouse.in_scratch(spark)
+    results = parse_feed_pages(export.table_on_all_cores("feed_pages"), warehouse.broken_responses)
+    inputs = (export.snapshot_files(), results, export.table("category_taxonomy"))
+    month_ends = [date(2026, 1, 31), date(2026, 2, 28), date(2026, 3, 31)]
+    bootstrap(warehouse, *inputs, Period(200701, 202612), month_ends, as_of=AS_OF)
+    return warehouse.facts.read()

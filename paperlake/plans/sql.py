@@ -87,3 +87,15 @@ _LOADED_BY_EACH_RUN = overlay(
 )
 
 FACTS_AFTER_CATCH_UP = facts(merged(latest(_LOADED_BY_EACH_RUN, "run_date date_updated version lake_category")))
+
+_FIRST_LAKE = _months(FILED_SNAPSHOT_RECORDS, 200701, 202612)
+_FETCHED_IN_2026 = f"SELECT lake_category, yyyymm, {RECORD_COLUMNS} FROM ({FEED_RECORDS_PER_CATEGORY})"
+
+# It expects the parsed responses of ``feed_pages`` in place of ``feed_results``, since DuckDB reads no XML.
+FACTS_AFTER_BOOTSTRAP = facts(
+    latest(
+        f"""SELECT 0 AS run, * FROM ({_FIRST_LAKE})
+        UNION ALL SELECT yyyymm, * FROM ({_months(overlay(_FETCHED_IN_2026, _FIRST_LAKE), 202601, 202603)})""",
+        "run date_updated version yyyymm lake_category",
+    )
+)

@@ -12,6 +12,7 @@ from paperlake.sources.partitions import PartitionedFolder
 from paperlake.sources.tables import MonthlyTable, Table
 
 _BY_CATEGORY = ("primary_category", "paper_id")
+_BY_PAPER = ("paper_id",)
 
 
 class Warehouse:
@@ -33,10 +34,16 @@ class Warehouse:
             spark, f"{root}/fct_papers", schemas.PAPER_FACT, "date_published", _BY_CATEGORY
         )
         self.encoder_input = Table(spark, f"{root}/fct_papers_embeddings", schemas.ENCODER_INPUT)
-        self.keywords = MonthlyTable(spark, f"{root}/paper_keywords", schemas.PAPER_KEYWORD, "extracted_at")
+        self.keywords = MonthlyTable(spark, f"{root}/paper_keywords", schemas.PAPER_KEYWORD, "extracted_at", _BY_PAPER)
         self.embeddings = MonthlyTable(
-            spark, f"{root}/paper_embeddings", schemas.PAPER_EMBEDDING, "embedded_at"
+            spark, f"{root}/paper_embeddings", schemas.PAPER_EMBEDDING, "embedded_at", _BY_PAPER
         )
+        self.broken_responses = f"{root}/broken_responses"
+
+    def create_tables(self) -> None:
+        """Create the paper, keyword and embedding tables, empty, where they are absent."""
+        for table in (self.papers, self.keywords, self.embeddings):
+            table.open_for_writing()
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Warehouse:

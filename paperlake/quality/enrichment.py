@@ -1,5 +1,7 @@
 """Checks of the keyword and embedding tables, against each other and against the paper table."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,12 +30,18 @@ def preview(embeddings: DataFrame, count: int = 5) -> DataFrame:
     return rows.orderBy("paper_id", "embedded_at").limit(count)
 
 
-def papers_to_embed(papers: DataFrame, embeddings: DataFrame, model_version: str, dimension: int) -> DataFrame:
-    """The papers whose latest embedding is missing, broken, by another model or older than their revision."""
+def papers_to_embed(papers: DataFrame, embeddings: DataFrame, models: Mapping[str, int]) -> DataFrame:
+    """The papers whose latest embedding is missing, broken, by another model or older than their revision.
+
+    ``models`` gives the vector length of each current version. Other versions are held to that of the first.
+    """
+    dimension = F.lit(next(iter(models.values())))
+    for version, length in models.items():
+        dimension = F.when(F.col("model_version") == version, length).otherwise(dimension)
     latest = embeddings.groupBy("paper_id").agg(
         F.max("embedded_at").alias("embedded_at"),
         F.max_by(is_usable("embedding", dimension), "embedded_at").alias("is_usable"),
-        F.max_by(F.col("model_version") == model_version, "embedded_at").alias("is_current"),
+        F.max_by(F.col("model_version").isin(*models), "embedded_at").alias("is_current"),
     )
     reason = (
         F.when(F.isnull("embedded_at"), "missing")

@@ -104,7 +104,7 @@ def pending_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The papers that need a new embedding, and why."""
     export = Export(spark, sf_dir)
     papers, embeddings = export.table("papers"), export.table("paper_embeddings")
-    return enrichment.papers_to_embed(papers, embeddings, STORED_MODEL, STORED_DIMENSION)
+    return enrichment.papers_to_embed(papers, embeddings, {STORED_MODEL: STORED_DIMENSION})
 
 
 def enrichment_audit(spark: SparkSession, sf_dir: str) -> DataFrame:

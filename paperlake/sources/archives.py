@@ -5,11 +5,11 @@ import zipfile
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperlake.runtime import ship_package, shuffle_tasks, spread
+from paperlake.sources import files
 
 _CHUNK_CHARACTERS = 1 << 19
 
@@ -35,8 +35,7 @@ def read_zipped_lines(spark: SparkSession, path: str, member_suffix: str = ".jso
 
 
 def _member_chunks(uri: str, member_suffix: str) -> Iterator[list[str]]:
-    system, location = FileSystem.from_uri(uri)
-    with system.open_input_file(location) as stream, zipfile.ZipFile(stream) as archive:
+    with files.open_in_task(uri) as stream, zipfile.ZipFile(stream) as archive:
         members = [member for member in archive.infolist() if member.filename.endswith(member_suffix)]
         if not members:
             raise ValueError(f"{uri} has no member ending in {member_suffix}")

@@ -9,6 +9,7 @@ from paperlake.functions.text import ASCII_WHITE_SPACE, null_if_empty, strip
 from paperlake.operators.frames import with_computed_once
 from paperlake.runtime import cut_lineage
 from paperlake.schemas import FEED_RESULT, TEXT, record
+from paperlake.sources.tables import Table
 
 # Spark's XML parser accepts any root element and stops reading where it ends, so both ends of a
 # response are checked here. Only white space, comments and declarations may surround the root.
@@ -42,20 +43,39 @@ def parse_feed_pages(pages: DataFrame, broken_path: str | None = None, prefix: s
     entries. Such responses are added to the Parquet folder ``broken_path``, if given, to be fetched
     again. ``prefix`` is the namespace prefix of the elements that the feed adds to Atom.
     """
-    body = F.ltrim("body", F.lit("\ufeff"))
-    feed = F.when(body.rlike(_ONE_FEED), F.from_xml(body, _feed_schema(prefix), _XML_OPTIONS))
-    parsed = with_computed_once(pages, "feed", feed)
-    is_sound = F.col("feed").isNotNull() & F.col("feed.fault").isNull()
+    parsed = _with_feed(pages, prefix)
     if broken_path is not None:
-        parsed = cut_lineage(parsed.withColumn("body", F.when(~is_sound, F.col("body"))))
-        parsed.where(~is_sound).drop("feed").write.mode("append").parquet(broken_path)
+        parsed = cut_lineage(parsed.withColumn("body", F.when(~_is_sound(), F.col("body"))))
+        set_aside(parsed.where(~_is_sound()).drop("feed"), broken_path)
 
     carried = [name for name in pages.columns if name != "body"]
-    entries = parsed.where(is_sound).select(*carried, F.explode("feed.entry").alias("entry"))
+    entries = parsed.where(_is_sound()).select(*carried, F.explode("feed.entry").alias("entry"))
     results = entries.select(*carried, *_result_columns(F.col("entry"), prefix))
     return results.where(F.col("entry_id").isNotNull())
 
 
+def broken_pages(pages: DataFrame, prefix: str = "x") -> DataFrame:
+    """The responses that ``parse_feed_pages`` cannot use. This works on a stream too."""
+    return _with_feed(pages, prefix).where(~_is_sound()).drop("feed")
+
+
+def set_aside(broken: DataFrame, path: str) -> None:
+    """Add responses to the Parquet folder ``path``, but not those whose ``page_id`` is already there."""
+    if not broken.isEmpty():
+        stored = Table(broken.sparkSession, path, broken.schema).read()
+        broken.join(stored, "page_id", "left_anti").write.mode("append").parquet(path)
+
+
+def _with_feed(pages: DataFrame, prefix: str) -> DataFrame:
+    body = F.ltrim("body", F.lit("\ufeff"))
+    feed = F.when(body.rlike(_ONE_FEED), F.from_xml(body, _feed_schema(prefix), _XML_OPTIONS))
+    return with_computed_once(pages, "feed", feed)
+
+
+def _is_sound() -> Column:
+    return F.col("feed").isNotNull() & F.col("feed.fault").isNull()
+
+
 def _feed_schema(prefix: str) -> StructType:
     term = record(_term=TEXT)
     extensions = {"doi": TEXT, "journal_ref": TEXT, "comment": TEXT, "primary_category": term}

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass, field
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -47,6 +50,19 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a new path, at which there must be none yet."""
+    system, location = _locate(spark, source)
+    if exists(spark, target) or not system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def open_in_task(uri: str) -> pa.NativeFile:
+    """Open a file from a Python worker, which has no Hadoop, by Arrow's name for the same file system."""
+    system, location = FileSystem.from_uri(re.sub("^s3[an]://", "s3://", uri))
+    return system.open_input_file(location)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Create a small file. An existing file is an error and is left as it is."""
     system, location = _locate(spark, path)
@@ -78,8 +94,6 @@ class PrivateFolder:
         self.path = f"{self.prefix}{uuid.uuid4().hex}"
         make_folder(self.spark, self.path)
 
-    def remove(self, *markers: str) -> None:
-        """Remove the folder, starting with any marker files that vouch for the rest of it."""
-        for path in [*(f"{self.path}/{marker}" for marker in markers), self.path]:
-            system, location = _locate(self.spark, path)
-            system.delete(location, True)
+    def remove(self) -> None:
+        system, location = _locate(self.spark, self.path)
+        system.delete(location, True)

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from paperlake.functions.json_lines import parse_object, typed_fields
 from paperlake.functions.text import strip
 from paperlake.operators.frames import with_computed_once
-from paperlake.runtime import small_frame
+from paperlake.runtime import materialised, small_frame
 from paperlake.schemas import FILED_RECORD, LAKE_PARTITION, LAKE_RECORD, LONG, TEXT, record
 from paperlake.scope import ALL_MONTHS, TRACKED_CATEGORIES, Period
 from paperlake.sources import files
-from paperlake.sources.partitions import PartitionedFolder, Sizes, load_paths
+from paperlake.sources.partitions import PartitionedFolder, load_paths
 
 LANDING_REPORT = record(LAKE_PARTITION, record_count=LONG, action=TEXT)
 
@@ -62,22 +62,28 @@ class Lake:
         """The distinct months in scope that have files, in ascending order."""
         return sorted({_category_and_month(name)[1] for name in self._holdings(categories, period)})
 
+    def partitions(self, categories: Iterable[str] = TRACKED_CATEGORIES, period: Period = ALL_MONTHS) -> set[str]:
+        """The names of the category-months in scope that have files."""
+        return set(self._holdings(categories, period))
+
     def write(self, records: DataFrame, *, force: bool = False) -> DataFrame:
         """Write each category-month of ``records`` whole, and report its size and what became of it.
 
         One that the lake already holds is skipped, or replaced if ``force`` is set. Those that receive
-        no record stay as they are.
+        no record stay as they are. Skipped records are only counted, and their content is written nowhere.
         """
-        report = []
-
-        def choose(sizes: Sizes) -> set[str]:
-            skipped = {} if force else self._holdings_beside(sizes)
-            for name, size in sorted(sizes.items()):
-                report.append((*_category_and_month(name), size, "skipped" if name in skipped else "written"))
-            return sizes.keys() - skipped.keys()
-
         self.recover()
-        self._folder.replace(records.select(*FILED_RECORD.names), choose)
+        categories = {name.removeprefix("lake_category=") for name in files.names_in(self.spark, self.path)}
+        held = {} if force else self._holdings(name for name in categories if re.fullmatch(CATEGORY_NAME, name))
+        content = F.when(~self._folder.lies_in(held), F.struct(*LAKE_RECORD.names)).alias("content")
+        with materialised(records.select(*LAKE_PARTITION.names, content)) as staged:
+            sizes = self._folder.sizes_of(staged)
+            report = [
+                (*_category_and_month(name), size, "skipped" if name in held else "written")
+                for name, size in sorted(sizes.items())
+            ]
+            if sizes.keys() - held.keys():
+                self._folder.replace(staged.where(F.isnotnull("content")).select(*LAKE_PARTITION.names, "content.*"))
         return small_frame(self.spark, report, LANDING_REPORT)
 
     def append(self, records: DataFrame, *, skip_stored: bool = False) -> None:
@@ -93,7 +99,8 @@ class Lake:
             self.write(self._scan(single_files), force=True)
         if skip_stored and stored:
             records = records.subtract(self._scan(stored))
-        self._folder.append(records, sizes)
+        if sizes:
+            self._folder.append(records)
 
     def recover(self) -> None:
         """Finish a write that a stopped run left half done, so that no category-month is partial."""

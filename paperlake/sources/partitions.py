@@ -1,35 +1,31 @@
 """A folder of Hive-style partitions that can be replaced without losing rows to a crash.
 
-Spark's dynamic overwrite swaps partitions one after another, so a stop can leave some old, some new and
-one missing. The new rows are therefore first written to a hidden staging folder, which is marked ready
-before the swap and removed after it. A writer that finds a ready staging folder repeats that swap before
-doing anything else. There must be one writer at a time.
+Spark's dynamic overwrite writes the new partitions once, into a hidden staging folder, and then swaps them
+in one after another. A stop in the middle can leave some old, some new and one missing. The next writer
+finishes that swap by adopting the staged files, so no second copy stays. There must be one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
 import secrets
-from collections.abc import Callable, Collection, Mapping
+from collections import defaultdict
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paperlake.operators.frames import stack
 from paperlake.runtime import session_defaults, small_frame
 from paperlake.sources import files
 
 # Row counts by partition. A partition is named by its relative folder, such as "yyyymm=202203".
 Sizes = Mapping[str, int]
 
-_STAGING_PREFIX = "_staged-"
-_READY = "_READY"
-_RECOVERED = "_RECOVERED"
-
-# A partition with this share of the rows fills good files from every task, so it is not shuffled.
-_DOMINANT_SHARE = 0.25
+_STAGING_PREFIX = ".spark-staging-"
+_COMPLETE = "_SUCCESS"
+_ADOPTED = "_ADOPTED"
+_MARK_WHEN_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 # Opening a file costs the same however small it is, so small partitions must not pile up in one task.
 _USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
@@ -60,93 +56,85 @@ class PartitionedFolder:
         reader = self.spark.read.format(self.file_format).schema(self.schema)
         return load_paths(self.spark, reader, [self.path])
 
+    def partitions(self) -> list[str]:
+        return self._partitions_in(self.path)
+
     def sizes_of(self, rows: DataFrame) -> Sizes:
-        sizes = dict(rows.groupBy(F.expr(self._name_sql())).count().collect())
-        if None in sizes:
-            raise ValueError(f"{sizes[None]} rows for {self.path} lack a {' or '.join(self.partition_by)}")
-        return sizes
+        name = F.concat_ws("/", *(F.concat(F.lit(f"{column}="), F.col(column)) for column in self.partition_by))
+        return dict(rows.groupBy(*self.partition_by).count().select(name, "count").collect())
 
     def lies_in(self, partitions: Collection[str]) -> Column:
-        """Whether a row belongs to one of the partitions. On stored rows this prunes the others' files."""
-        names = ", ".join(f"'{name}'" for name in sorted(partitions))
-        return F.expr(f"{self._name_sql()} IN ({names})" if names else "false")
-
-    def append(self, rows: DataFrame, sizes: Sizes) -> None:
-        """Add the rows of the partitions in ``sizes``.
+        """Whether a row belongs to one of the partitions, in a form that scans can prune by."""
+        last_values = defaultdict(list)
+        for name in sorted(partitions):
+            *leading, last = (f"'{part.partition('=')[2]}'" for part in name.split("/"))
+            last_values[tuple(leading)].append(last)
+        *leading_columns, column = self.partition_by
+        kind, options = self.schema[column].dataType.simpleString(), []
+        for leading, values in last_values.items():
+            listed = f"{column} IN ({', '.join(f'CAST({value} AS {kind})' for value in values)})"
+            options.append(" AND ".join([*map(" = ".join, zip(leading_columns, leading)), listed]))
+        return F.expr(" OR ".join(options) or "false")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add the rows to their partitions.
 
         Hadoop's committer publishes all finished tasks that it finds under its attempt number, including
         those that a killed job left behind. Each append therefore takes a number of its own.
         """
-        if sizes:
-            own_attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
-            self._save(self._arranged(rows, sizes), "append", **own_attempt)
+        own_attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
+        self._save(self._gathered(rows), "append", **own_attempt)
 
     def overwrite(self, rows: DataFrame, *, already_grouped: bool = False) -> None:
         """Make ``rows``, which must not be read from this folder, its whole content.
 
         Rows that come from a folder with the same partitions are ``already_grouped`` and need no shuffle.
         """
-        arranged = rows if already_grouped else self._arranged(rows, self.sizes_of(rows))
-        self._save(arranged, "overwrite", partitionOverwriteMode="static")
+        self._save(rows if already_grouped else self._gathered(rows), "overwrite", partitionOverwriteMode="static")
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that receive rows, unstaged: for rows that a rerun can make again."""
-        self._save(self._gathered(rows), "overwrite", partitionOverwriteMode="dynamic")
+    def replace(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
+        """Replace the partitions that receive rows, and then leave the ``emptied`` ones without any.
 
-    def replace(self, rows: DataFrame, choose: Callable[[Sizes], Collection[str]]) -> None:
-        """Stage ``rows``, then replace the partitions that ``choose`` names after seeing the staged sizes.
-
-        A named partition without rows ends up empty, and rows of other partitions are not written.
         ``rows`` may be read from this folder, provided that ``recover`` ran before they were listed.
         """
-        staging = files.PrivateFolder(self.spark, f"{self.path}/{_STAGING_PREFIX}")
-        try:
-            rows.write.parquet(f"{staging.path}/rows")
-            staged = self.sizes_of(self._staged_rows(staging.path))
-            chosen = {name: staged.get(name, 0) for name in choose(staged)}
-            files.write_bytes(self.spark, f"{staging.path}/sizes.json", json.dumps(chosen).encode())
-        except Exception:
-            staging.remove(_READY)
-            raise
-        files.write_bytes(self.spark, f"{staging.path}/{_READY}")
-        self._swap_in(staging.path)
-        staging.remove(_READY)
+        self._save(self._gathered(rows), "overwrite", partitionOverwriteMode="dynamic", **_MARK_WHEN_COMPLETE)
+        for partition in emptied:
+            self.write_empty(partition)
+
+    def write_empty(self, partition: str) -> None:
+        """Make a partition hold the schema and no rows."""
+        no_rows = small_frame(self.spark, [], self.schema).drop(*self.partition_by)
+        no_rows.write.save(f"{self.path}/{partition}", self.file_format, "overwrite")
 
     def recover(self) -> None:
-        """Finish the swap of a run that stopped. Its staging folder is marked as done and left in place."""
+        """Finish the swap of a run that stopped after it had written all its new partitions."""
         for name in files.names_in(self.spark, self.path):
-            if name.startswith(_STAGING_PREFIX):
-                staging = f"{self.path}/{name}"
-                markers = files.names_in(self.spark, staging)
-                if _READY in markers and _RECOVERED not in markers:
-                    self._swap_in(staging)
-                    files.write_bytes(self.spark, f"{staging}/{_RECOVERED}")
-
-    def _name_sql(self) -> str:
-        return " || '/' || ".join(f"'{name}=' || CAST({name} AS STRING)" for name in self.partition_by)
-
-    def _staged_rows(self, staging: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{staging}/rows")
-
-    def _swap_in(self, staging: str) -> None:
-        sizes = json.loads(files.read_bytes(self.spark, f"{staging}/sizes.json"))
-        rows = self._staged_rows(staging)
-        if filled := {name: size for name, size in sizes.items() if size}:
-            self._save(self._arranged(rows, filled), "overwrite", partitionOverwriteMode="dynamic")
-        for name in sizes.keys() - filled.keys():
-            no_rows = rows.drop(*self.partition_by).limit(0)
-            no_rows.write.save(f"{self.path}/{name}", self.file_format, "overwrite")
+            staging = f"{self.path}/{name}"
+            markers = files.names_in(self.spark, staging) if name.startswith(_STAGING_PREFIX) else []
+            if _COMPLETE in markers and _ADOPTED not in markers:
+                for partition in self._partitions_in(staging):
+                    self._adopt(f"{staging}/{partition}", partition, job=name.removeprefix(_STAGING_PREFIX))
+                files.write_bytes(self.spark, f"{staging}/{_ADOPTED}")
+
+    def _adopt(self, staged: str, partition: str, job: str) -> None:
+        """A file's name holds its job, which tells whether the partition already has some of the new rows."""
+        target = f"{self.path}/{partition}"
+        if not any(job in name for name in files.names_in(self.spark, target)):
+            self.write_empty(partition)
+        for name in files.names_in(self.spark, staged):
+            files.move(self.spark, f"{staged}/{name}", f"{target}/{name}")
+
+    def _partitions_in(self, root: str) -> list[str]:
+        found = [""]
+        for column in self.partition_by:
+            inside = ((parent, name) for parent in found for name in files.names_in(self.spark, root + parent))
+            found = [f"{parent}/{name}" for parent, name in inside if name.startswith(f"{column}=")]
+        return [name.removeprefix("/") for name in found]
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives each small partition one file and splits a large one over many tasks."""
         return rows.hint("rebalance", *self.partition_by)
 
-    def _arranged(self, rows: DataFrame, sizes: Sizes) -> DataFrame:
-        threshold = _DOMINANT_SHARE * sum(sizes.values())
-        dominant = {name for name, size in sizes.items() if size >= threshold}
-        others = sizes.keys() - dominant
-        return stack([rows.where(self.lies_in(dominant)), self._gathered(rows.where(self.lies_in(others)))])
-
     def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
         writer = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by).write
         with session_defaults(rows.sparkSession, _USE_ALL_CORES):

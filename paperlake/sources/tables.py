@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paperlake.functions.dates import month_key, utc_date
-from paperlake.runtime import broadcast_within_budget, join_row_bytes, small_frame
+from paperlake.runtime import broadcast_within_budget, cut_lineage, join_row_bytes, small_frame
 from paperlake.schemas import INT, TIME, record
 from paperlake.scope import Period
 from paperlake.sources import files
+from paperlake.sources.changes import ChangeBatches
 from paperlake.sources.partitions import PartitionedFolder
 
+BATCHES_PER_FOLD = 32
+
 _MONTH = "yyyymm"
+_SCHEMA_PARTITION = f"{_MONTH}=0"
 
 
 @dataclass(frozen=True)
@@ -40,74 +46,168 @@ class Table:
         rows.select(*self.schema.names).write.mode("overwrite").parquet(self.path)
 
 
+class _Keys(NamedTuple):
+    """The keys of a batch of ``size`` rows, with their range for skipping files and their size for joins."""
+
+    rows: DataFrame
+    size: int
+    size_in_bytes: int
+    in_range: Column
+
+    def held_in(self, stored: DataFrame) -> DataFrame:
+        return stored.where(self.in_range).join(self.rows, self.rows.columns, "left_semi")
+
+
 @dataclass(frozen=True)
 class MonthlyTable:
-    """A table partitioned by the UTC month of ``time_column`` and sorted by ``cluster_by`` within files."""
+    """A table partitioned by the UTC month of ``time_column`` and sorted by ``cluster_by`` within files.
+
+    ``merge``, ``amend`` and ``put`` all make a batch the only rows of its ``key`` values, at different
+    costs. They read the batch several times, so it should be materialised, and are safe to repeat after a
+    stop. With ``combine``, an amendment's rows are instead reduced together with the earlier rows of their key.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     time_column: str
     cluster_by: tuple[str, ...] = ()
+    key: tuple[str, ...] = ("paper_id",)
+    combine: Callable[[DataFrame], DataFrame] | None = None
 
-    @property
+    @cached_property
     def _folder(self) -> PartitionedFolder:
         schema = record(self.schema, **{_MONTH: INT})
         return PartitionedFolder(self.spark, self.path, schema, (_MONTH,), self.cluster_by)
 
+    @cached_property
+    def amendments(self) -> ChangeBatches:
+        return ChangeBatches(self.spark, f"{self.path}/_changes", self.schema)
+
     def read(self, period: Period | None = None) -> DataFrame:
         """All rows, or those of a period without opening the files of other months."""
         rows = self.read_with_month()
         return (rows if period is None else rows.where(period.covers(F.col(_MONTH)))).drop(_MONTH)
 
     def read_with_month(self) -> DataFrame:
-        """All rows, each with the ``yyyymm`` partition that it is stored in."""
-        return self._folder.read()
+        """All rows, each with the ``yyyymm`` partition that it belongs to."""
+        stored, changes = self._folder.read(), self.amendments.read()
+        if changes is None:
+            return stored
+        untouched = stored.join(changes, list(self.key), "left_anti")
+        return self._with_month(self._amended(changes, stored)).unionByName(untouched)
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows that have one of the keys, skipping the files outside their range."""
+        return self._keys_of(keys).held_in(self.read())
 
     def open_for_writing(self) -> None:
-        """Create the table if it is absent and finish any change that a stopped run left half done."""
-        files.make_folder(self.spark, self.path)
+        """Finish any change that a stopped run left half done, and create the table if it is absent.
+
+        A new table holds a file without rows, from which any Parquet reader learns its columns.
+        """
         self._folder.recover()
+        if not self._folder.partitions():
+            self._folder.write_empty(_SCHEMA_PARTITION)
 
     def overwrite(self, rows: DataFrame, *, already_grouped: bool = False) -> None:
         """Rebuild the table from elsewhere. Rows read from another monthly table are ``already_grouped``."""
+        if not already_grouped and not rows.where(F.isnull(self.time_column)).isEmpty():
+            raise self._undated()
         self._folder.overwrite(self._with_month(rows), already_grouped=already_grouped)
+        self.open_for_writing()
+
+    def rewrite(self, select: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the table by a selection of its own rows."""
+        self.fold()
+        kept = self._with_month(select(self.read()))
+        self._folder.replace(kept, set(self._folder.partitions()) - self._folder.sizes_of(kept).keys())
+
+    def merge(self, batch: DataFrame) -> int:
+        """Bring the months themselves up to date, and return the batch's size.
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """Replace the table by a selection of its own rows, read after ``open_for_writing``."""
-        months = [name for name in files.names_in(self.spark, self.path) if name.startswith(f"{_MONTH}=")]
-        self._folder.replace(self._with_month(rows), lambda staged: months)
+        A month is rewritten, once, only if one of its rows has to go. Rows that are stored as they are cost
+        no write, and other new rows are appended. The append comes first, so a stop in between leaves a
+        moved row twice rather than not at all, and merging again repairs it.
+        """
+        self.fold()
+        return self._merge_into_months(batch)
 
-    def merge(self, batch: DataFrame, key: Sequence[str] = ("paper_id",)) -> int:
-        """Make ``batch`` the only rows of its keys, keep all other rows and return the batch's size.
+    def amend(self, batch: DataFrame) -> None:
+        """Write the batch beside the table, all at once and without reading any stored row.
 
-        Only months that hold one of the keys are rewritten; rows for other months are appended. The
-        append comes first, so a stop in between leaves a moved row twice rather than not at all, and
-        merging again repairs it. ``batch`` is read several times and should be materialised.
+        ``read`` shows it at once. Other Parquet readers see it after the next ``fold``, which comes by
+        itself every ``BATCHES_PER_FOLD`` batches.
         """
+        self.amendments.add(batch)
+        if len(self.amendments.pending()) >= BATCHES_PER_FOLD:
+            self.fold()
+
+    def put(self, batch: DataFrame) -> int:
+        """Append the rows of new keys and ``amend`` the others, rewriting no month. Return the batch's size."""
         self.open_for_writing()
-        folder, batch = self._folder, self._with_month(batch)
-        extent = [
-            F.count("*").alias("rows"),
-            F.sum(join_row_bytes(*key)).alias("key_bytes"),
-            F.min(key[0]).alias("lowest"),
-            F.max(key[0]).alias("highest"),
-        ]
-        months = batch.groupBy(_MONTH).agg(*extent).collect()
-        if not months:
+        keys = self._keys_of(batch)
+        known = cut_lineage(keys.held_in(self.read()).select(*self.key).distinct())
+        if not known.isEmpty():
+            known = broadcast_within_budget(known, keys.size_in_bytes)
+            self.amend(batch.join(known, list(self.key), "left_semi"))
+            batch = batch.join(known, list(self.key), "left_anti")
+        self._folder.append(self._with_month(batch))
+        return keys.size
+
+    def fold(self) -> None:
+        """Merge the pending amendments into the months, which leaves a plain Parquet table."""
+        self.open_for_writing()
+        if (changes := self.amendments.read()) is not None:
+            self._merge_into_months(cut_lineage(self._amended(changes, self._folder.read())))
+            self.amendments.mark_folded()
+
+    def _amended(self, changes: DataFrame, stored: DataFrame) -> DataFrame:
+        """The current rows of the keys that have amendments."""
+        if self.combine:
+            earlier = stored.join(changes, list(self.key), "left_semi").drop(_MONTH)
+            return self.combine(earlier.unionByName(changes.drop("batch")))
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
+        return changes.withColumn("batch", age).where(F.col("batch") == 1).drop("batch")
+
+    def _merge_into_months(self, batch: DataFrame) -> int:
+        folder, keys, batch = self._folder, self._keys_of(batch), self._with_month(batch)
+        if not keys.size:
             return 0
-        numbers, counts, key_bytes, lowest, highest = zip(*months)
-        sizes = {f"{_MONTH}={number:d}": count for number, count in zip(numbers, counts)}
-        keys = broadcast_within_budget(batch.select(*key), sum(key_bytes))
-        in_range = F.col(key[0]).between(min(lowest), max(highest))
-
         stored = folder.read()
-        holders = folder.sizes_of(stored.where(in_range).join(keys, list(key), "left_semi"))
-        folder.append(batch, {name: size for name, size in sizes.items() if name not in holders})
-        if holders:
-            kept = stored.join(keys, list(key), "left_anti")
-            folder.replace(kept.unionByName(batch).where(folder.lies_in(holders)), lambda staged: holders)
-        return sum(sizes.values())
+        # The JSON form tells apart rows that differ only in where their nulls are.
+        content = F.xxhash64(*self.schema.names, F.to_json(F.struct(*self.schema.names)))
+        identity = [*self.key, _MONTH, "content"]
+        incoming, held = (rows.withColumn("content", content) for rows in (batch, keys.held_in(stored)))
+
+        sides = incoming.select(*identity, F.lit(True).alias("comes")).union(held.select(*identity, F.lit(False)))
+        copies = F.count_if("comes").alias("wanted"), F.count_if(~F.col("comes")).alias("held")
+        counted = sides.groupBy(*identity).agg(*copies)
+        wanted, is_held = F.col("wanted"), F.col("held") > 0
+        questions = (is_held & (wanted != F.col("held")), ~is_held, is_held, wanted > 0)
+        months = counted.agg(*(F.collect_set(F.when(question, F.col(_MONTH))) for question in questions)).first()
+        outdated, extended, holding, receiving = ({f"{_MONTH}={month}" for month in found} for found in months)
+
+        kept = stored.join(keys.rows, list(self.key), "left_anti")
+        if appended := extended - outdated:
+            missing = incoming.join(held, identity, "left_anti") if appended & holding else incoming
+            folder.append(missing.where(folder.lies_in(appended)).select(*batch.columns))
+        if emptied := outdated - receiving:
+            emptied -= folder.sizes_of(kept.where(folder.lies_in(emptied))).keys()
+        if outdated:
+            folder.replace(batch.unionByName(kept).where(folder.lies_in(outdated)), emptied)
+        return keys.size
+
+    def _keys_of(self, batch: DataFrame) -> _Keys:
+        extent = [F.count("*"), F.count(self.time_column), F.sum(join_row_bytes(*self.key))]
+        size, dated, size_in_bytes, lowest, highest = batch.agg(*extent, F.min(self.key[0]), F.max(self.key[0])).first()
+        if dated < size:
+            raise self._undated()
+        rows = broadcast_within_budget(batch.select(*self.key), size_in_bytes or 0)
+        return _Keys(rows, size, size_in_bytes or 0, F.col(self.key[0]).between(F.lit(lowest), F.lit(highest)))
+
+    def _undated(self) -> ValueError:
+        return ValueError(f"rows for {self.path} lack a {_MONTH}, since their {self.time_column} is null")
 
     def _with_month(self, rows: DataFrame) -> DataFrame:
         is_instant = self.schema[self.time_column].dataType == TIME

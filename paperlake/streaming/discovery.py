@@ -11,10 +11,9 @@ from paperlake.functions.vectors import is_usable
 from paperlake.operators.ranking import greatest_per_key
 from paperlake.operators.similarity import Matching, VectorSet, find_matches
 from paperlake.plans.warehouse import Warehouse
-from paperlake.runtime import materialised
 from paperlake.search.exact import request_vectors
 from paperlake.streaming.micro_batches import Progress
-from paperlake.streaming.monitors import LiveTables
+from paperlake.streaming.monitors import LiveTables, fold_alerts
 
 ALERT_SIMILARITY = 0.85
 
@@ -44,10 +43,10 @@ def start_alerts(
 ) -> StreamingQuery:
     """Keep one alert per saved search and matching paper, with its first match and best similarity.
 
-    New matches are folded into the stored ones by minimum and maximum, which a replay cannot change.
+    A batch writes only its own matches. The table folds them into the earlier ones when it is read.
     """
     searches = VectorSet(request_vectors(requests, dimension))
-    key = ["paper_id", "query_id"]
+    tables.alerts.open_for_writing()
 
     def store(batch: DataFrame) -> None:
         matches = find_matches(searches, batch, Matching(threshold=threshold)).select(
@@ -56,19 +55,9 @@ def start_alerts(
             F.col("candidate.embedded_at").alias("first_matched_at"),
             F.col("similarity").alias("best_similarity"),
         )
-        tables.alerts.open_for_writing()
-        with materialised(_fold_alerts(matches)) as fresh:
-            stored = tables.alerts.read().join(fresh, key, "left_semi")
-            with materialised(_fold_alerts(fresh.unionByName(stored))) as folded:
-                tables.alerts.merge(folded, key)
+        tables.alerts.amend(fold_alerts(matches))
 
     runs = embeddings.where(is_usable("embedding", dimension)).select(
         F.struct("paper_id", "embedded_at").alias("id"), F.col("embedding").alias("vector")
     )
     return progress.start(runs, store)
-
-
-def _fold_alerts(matches: DataFrame) -> DataFrame:
-    return matches.groupBy("query_id", "paper_id").agg(
-        F.min("first_matched_at").alias("first_matched_at"), F.max("best_similarity").alias("best_similarity")
-    )

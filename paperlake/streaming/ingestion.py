@@ -7,27 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paperlake.functions.dates import leading_date, month_key
-from paperlake.functions.papers import lists_any
 from paperlake.operators.normalize import feed_records, per_listed_category
-from paperlake.operators.versions import LATEST_FETCH, latest_papers
 from paperlake.schemas import FILED_RECORD
 from paperlake.scope import TRACKED_CATEGORIES
 from paperlake.sources.lake import Lake
 from paperlake.sources.tables import MonthlyTable
+from paperlake.streaming.latest_fetch import arrivals_with_state, store_latest
 from paperlake.streaming.micro_batches import Progress
 
 
-def current_papers(results: DataFrame, categories: Sequence[str] = TRACKED_CATEGORIES) -> DataFrame:
-    """Each paper as it was last fetched. On a stream, a row that arrives out of order does not win."""
-    records = feed_records(results.where(lists_any(categories)), keep=["fetched_at"])
-    return latest_papers(records, LATEST_FETCH)
-
-
 def start_upserts(
     results: DataFrame, papers: MonthlyTable, progress: Progress, categories: Sequence[str] = TRACKED_CATEGORIES
 ) -> StreamingQuery:
-    """Merge each batch's papers into the paper table."""
-    return progress.start(current_papers(results, categories), papers.merge)
+    """Keep each paper as it was last fetched. A batch writes only its own papers, as an amendment."""
+    papers.open_for_writing()
+    return progress.start(arrivals_with_state(results, categories), lambda batch: store_latest(batch, papers))
 
 
 def start_landing(

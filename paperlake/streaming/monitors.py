@@ -1,6 +1,7 @@
 """Live figures on the feed. Each job leaves its table current after every batch."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,19 +10,20 @@ from pyspark.sql.types import ArrayType
 
 from paperlake.functions.dates import utc_date
 from paperlake.functions.papers import entry_paper_id, entry_version, has_code, is_published
-from paperlake.reports.dashboard import scorecards
-from paperlake.schemas import DATE, DOUBLE, FLAG, LONG, TEXT, TIME, record
+from paperlake.runtime import small_frame
+from paperlake.schemas import DATE, DOUBLE, LONG, PAPER, TEXT, TIME, record
 from paperlake.scope import TRACKED_CATEGORIES
-from paperlake.sources.tables import MonthlyTable, Table
-from paperlake.streaming.ingestion import current_papers
+from paperlake.sources.tables import MonthlyTable
+from paperlake.streaming.latest_fetch import arrivals_with_state, store_latest, touched_months
 from paperlake.streaming.micro_batches import Progress
 
+_DAY_KEY = ("submission_date", "listed_category")
 _DAILY_COUNT = record(submission_date=DATE, listed_category=TEXT, paper_count=LONG)
-_PAPER_FLAGS = record(paper_id=TEXT, date_published=DATE, primary_category=TEXT, has_code=FLAG, is_published=FLAG)
-_SCORECARD = record(primary_category=TEXT, total_papers=LONG, code_adoption_rate=DOUBLE, published_rate=DOUBLE)
+_MONTH_COUNTS = record(month=DATE, primary_category=TEXT, papers=LONG, with_code=LONG, published=LONG)
 _REVISIONS = record(
     paper_id=TEXT, first_seen=TIME, last_seen=TIME, versions=ArrayType(LONG), code_seen=TIME, journal_seen=TIME
 )
+_ALERT_KEY = ("paper_id", "query_id")
 _ALERT = record(query_id=LONG, paper_id=TEXT, first_matched_at=TIME, best_similarity=DOUBLE)
 
 
@@ -29,11 +31,31 @@ class LiveTables:
     """The tables that the monitoring streams keep under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.daily_counts = MonthlyTable(spark, f"{root}/daily_submissions", _DAILY_COUNT, "submission_date")
-        self.paper_flags = MonthlyTable(spark, f"{root}/paper_flags", _PAPER_FLAGS, "date_published")
-        self.scorecards = Table(spark, f"{root}/live_scorecards", _SCORECARD)
+        self.daily_counts = MonthlyTable(
+            spark, f"{root}/daily_submissions", _DAILY_COUNT, "submission_date", key=_DAY_KEY
+        )
+        self.feed_papers = MonthlyTable(spark, f"{root}/feed_papers", PAPER, "date_published", ("paper_id",))
+        self.month_counts = MonthlyTable(spark, f"{root}/scorecard_counts", _MONTH_COUNTS, "month", key=("month",))
         self.revisions = MonthlyTable(spark, f"{root}/paper_revisions", _REVISIONS, "first_seen")
-        self.alerts = MonthlyTable(spark, f"{root}/search_alerts", _ALERT, "first_matched_at")
+        self.alerts = MonthlyTable(
+            spark, f"{root}/search_alerts", _ALERT, "first_matched_at", key=_ALERT_KEY, combine=fold_alerts
+        )
+
+    def scorecards(self) -> DataFrame:
+        """The current scorecards per primary category, added up from the stored counts of each month."""
+        counts = self.month_counts.read().where(F.col("papers") > 0)
+        return counts.groupBy("primary_category").agg(
+            F.sum("papers").alias("total_papers"),
+            (F.sum("with_code") / F.sum("papers")).alias("code_adoption_rate"),
+            (F.sum("published") / F.sum("papers")).alias("published_rate"),
+        )
+
+
+def fold_alerts(matches: DataFrame) -> DataFrame:
+    """One alert per search and paper, by minimum and maximum, which repeated matches cannot change."""
+    return matches.groupBy("query_id", "paper_id").agg(
+        F.min("first_matched_at").alias("first_matched_at"), F.max("best_similarity").alias("best_similarity")
+    )
 
 
 def start_daily_counts(results: DataFrame, tables: LiveTables, progress: Progress) -> StreamingQuery:
@@ -43,9 +65,9 @@ def start_daily_counts(results: DataFrame, tables: LiveTables, progress: Progres
         F.explode(F.array_compact("categories")).alias("listed_category"),
         entry_paper_id().alias("paper_id"),
     )
-    key = ("submission_date", "listed_category")
-    counts = listings.dropDuplicates().groupBy(*key).agg(F.count("*").alias("paper_count"))
-    return progress.start(counts, lambda changed: tables.daily_counts.merge(changed, key))
+    counts = listings.dropDuplicates().groupBy(*_DAY_KEY).agg(F.count("*").alias("paper_count"))
+    tables.daily_counts.open_for_writing()
+    return progress.start(counts, tables.daily_counts.amend)
 
 
 def start_scorecards(
@@ -53,16 +75,23 @@ def start_scorecards(
 ) -> StreamingQuery:
     """Keep the scorecards per primary category, counting each paper by its current row only.
 
-    A revision can take a paper out of a category, which a streaming sum cannot undo. So the few flags
-    of each paper are kept in a narrow table, and the scorecards are summed from that.
+    A revision can take a paper out of a category, which a streaming sum cannot undo. So the counts are
+    kept per month, and a batch counts again only the months that its papers are or were in.
     """
-    flags = current_papers(results, categories).withColumn("is_published", is_published())
 
-    def store(changed: DataFrame) -> None:
-        tables.paper_flags.merge(changed)
-        tables.scorecards.overwrite(scorecards(tables.paper_flags.read(), "primary_category"))
+    def store(batch: DataFrame) -> None:
+        store_latest(batch, tables.feed_papers)
+        months = touched_months(batch)
+        papers = tables.feed_papers.read_with_month().where(F.col("yyyymm").isin(months))
+        counts = papers.groupBy(F.trunc("date_published", "month"), "primary_category").agg(
+            F.count("*"), F.count_if("has_code"), F.count_if(is_published())
+        )
+        # A row of zeros replaces the counts of a month that all its papers have left.
+        zeros = [(date(*divmod(month, 100), 1), None, 0, 0, 0) for month in months]
+        tables.month_counts.amend(small_frame(papers.sparkSession, zeros, _MONTH_COUNTS).union(counts).repartition(1))
 
-    return progress.start(flags.select(*_PAPER_FLAGS.names), store)
+    tables.feed_papers.open_for_writing()
+    return progress.start(arrivals_with_state(results, categories), store)
 
 
 def start_revision_tracking(results: DataFrame, tables: LiveTables, progress: Progress) -> StreamingQuery:
@@ -75,4 +104,5 @@ def start_revision_tracking(results: DataFrame, tables: LiveTables, progress: Pr
         F.min(F.when(has_code(abstract="summary"), fetched_at)).alias("code_seen"),
         F.min(F.when(is_published(), fetched_at)).alias("journal_seen"),
     )
-    return progress.start(histories, tables.revisions.merge)
+    tables.revisions.open_for_writing()
+    return progress.start(histories, tables.revisions.amend)

@@ -44,6 +44,7 @@ def stream_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     export = Export(spark, sf_dir)
     feed, papers = Replay(export), Warehouse.restored(export, papers=True).papers
     start_upserts(feed.rows, papers, feed.progress).awaitTermination()
+    papers.fold()
     return papers.read()
 
 
@@ -65,7 +66,7 @@ def stream_scorecards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The live scorecards per category."""
     feed = Replay(Export(spark, sf_dir))
     start_scorecards(feed.rows, feed.tables, feed.progress).awaitTermination()
-    return feed.tables.scorecards.read()
+    return feed.tables.scorecards()
 
 
 def stream_revision_tracker(spark: SparkSession, sf_dir: str) -> DataFrame:

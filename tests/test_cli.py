@@ -1,5 +1,6 @@
 """A first day with the command line: from raw files to a search."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from paperlake import cli
@@ -45,10 +46,13 @@ def test_from_raw_files_to_a_search(run, tmp_path):
     assert run("enrich --keywords @tasks.csv --keyword-count 1") == "Enriched2papers."
     best_hit = run("search ROBOT --count 1")
     assert "2603.00001" in best_hit and "2201.00001" not in best_hit
+    assert run("search ROBOT --results @results") == "" and len(pq.read_table(tmp_path / "results/hits")) == 2
     assert "|paper_keywords|score|FLOAT|NULLABLE|2|" in run("profile")
 
     (tmp_path / "feed/2.xml").write_text(RESPONSE.format(paper_id="2603.00002", primary=""))
+    (tmp_path / "feed/3.xml").write_text("<feed>cut off on purpose")
     run(f"stream lake {feed} --checkpoint @progress")
+    assert pq.read_table(tmp_path / "warehouse/broken_responses")["body"].to_pylist() == ["<feed>cut off on purpose"]
     assert run("load --period 2026-03") == "Merged2papers."
     run("marts --taxonomy @taxonomy.csv")
     assert run("test", status=1).count("False") == 3

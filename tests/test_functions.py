@@ -51,6 +51,7 @@ def test_mail_times_keep_their_offset_and_must_be_real():
         {
             "Tue, 8 Mar 2022 09:05:00 GMT": "2022-03-08T09:05:00+00:00",
             "Fri, 31 Jan 2022 23:30:00 -0500": "2022-01-31T23:30:00-05:00",
+            "8 Mar 2022 09:05:00 -0000": "2022-03-08T09:05:00",
             "29 Feb 2024 00:00:59 +0530": "2024-02-29T00:00:59+05:30",
             "13 Mar 2022 02:30:00 GMT": "2022-03-13T02:30:00+00:00",
             "29 Feb 2023 00:00:00 GMT": None,

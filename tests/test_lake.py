@@ -5,9 +5,9 @@ from pyspark.errors import PySparkException
 
 from paperlake.scope import Period
 from paperlake.sources.lake import Lake
-from paperlake.sources.partitions import PartitionedFolder
 from tests.comparison import assert_same_rows, values
-from tests.rows import Stop, filed, stop
+from tests.rows import Stop, filed
+from tests.stops import hidden_data_files, stop_writes
 
 
 @pytest.fixture
@@ -36,7 +36,7 @@ def test_records_survive_a_write_and_a_read(lake, folder):
     assert_same_rows(lake.read(), records)
     (written,) = folder.glob("lake_category=cs.CV/yyyymm=202201/*.json")
     assert '"comment":null' in written.read_text() and "é" in written.read_text()
-    assert not list(folder.glob("_staged-*"))
+    assert not hidden_data_files(lake.path)
 
 
 def test_only_paths_in_scope_are_opened(lake, folder):
@@ -85,7 +85,7 @@ def test_existing_category_months_are_skipped_unless_forced(lake, folder):
 def test_a_half_written_category_month_does_not_count_as_existing(lake, folder, monkeypatch):
     records = filed({"paper_id": "a"}, {"paper_id": "b"})
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(PartitionedFolder, "_swap_in", stop)
+        stop_writes(patch, "in the middle of the swap", lake.path)
         lake.write(records)
     put(folder / "lake_category=cs.CV/yyyymm=202201/part-0.json", '{"paper_id": "a"}')
     lake.write(records)
@@ -102,4 +102,4 @@ def test_appending_keeps_a_single_file_s_records_and_can_skip_stored_ones(lake,
 def test_a_category_that_is_no_folder_name_is_refused(lake, folder):
     with pytest.raises(ValueError, match="cannot be filed"):
         lake.write(filed({"paper_id": "a", "lake_category": "../elsewhere"}), force=True)
-    assert not list(folder.iterdir())
+    assert not list(folder.parent.iterdir())

@@ -6,10 +6,12 @@ from paperlake.operators.versions import latest_papers
 from paperlake.plans import flows
 from paperlake.plans.landing import land_feed
 from paperlake.plans.loading import load_lake, load_month
+from paperlake.plans.marts import build_marts
 from paperlake.scope import TRACKED_CATEGORIES, SubmissionWindow
 from paperlake.sources.lake import Lake
 from tests.comparison import values
 from tests.rows import Stop, filed, result, results, taxonomy
+from tests.stops import stop_writes
 
 
 def test_ties_go_by_version_file_and_content_with_null_lowest(spark):
@@ -54,6 +56,27 @@ def test_a_month_loads_undated_records_and_sets_aside_those_without_an_id(wareho
     assert values(warehouse.rejected.read(), "reason") == ["no_paper_id"]
 
 
+def test_a_repaired_file_s_rejects_go(warehouse):
+    broken = {"paper_id": "a", "published": "unknown"}
+    warehouse.lake.write(filed(broken, broken, {**broken, "yyyymm": 202202}))
+    load_lake(warehouse)
+    assert values(warehouse.rejected.read(), "yyyymm") == [202201, 202201, 202202]
+    warehouse.lake.write(filed({"paper_id": "a"}), force=True)
+    load_month(warehouse, date(2022, 1, 1))
+    assert values(warehouse.papers.read(), "paper_id") == ["a"]
+    assert values(warehouse.rejected.read(), "yyyymm") == [202202]
+
+
+def test_marts_after_a_crashed_load_lack_no_month(warehouse, monkeypatch):
+    warehouse.papers.overwrite(latest_papers(filed({"paper_id": "a"}, {"paper_id": "b"})))
+    warehouse.lake.write(filed({"paper_id": "a", "version": 2}))
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        stop_writes(patch, "in the middle of the swap", warehouse.papers.path)
+        load_lake(warehouse)
+    build_marts(warehouse, taxonomy())
+    assert values(warehouse.facts.read(), "paper_id", "version") == [("a", 2), ("b", 1)]
+
+
 def test_an_output_folder_takes_the_fetch_instead_of_the_lake(spark, warehouse, tmp_path):
     window, output = SubmissionWindow.month_to_date(date(2026, 3, 2)), str(tmp_path / "output")
     for paper_id in ("first", "second"):
@@ -108,3 +131,17 @@ def test_a_stopped_catch_up_continues_with_the_unfinished_dates(warehouse, monke
     ]
     assert values(warehouse.lake.read(), "paper_id") == ["both", "february", "march", "march"]
     assert warehouse.encoder_input.read().count() == 4
+
+
+def test_a_finished_catch_up_is_done_anew(warehouse):
+    flows.catch_up(warehouse, results(), taxonomy(), LAST, LAST)
+    flows.catch_up(warehouse, results(result("restored", "2026-03-01")), taxonomy(), LAST, LAST)
+    assert values(warehouse.facts.read(), "paper_id") == ["restored"]
+
+
+def test_the_daily_run_keeps_each_category_s_earliest_papers(warehouse):
+    robot = result("robot", "2026-03-03", categories=["cs.RO"])
+    fetched = results(result("late", "2026-03-02"), result("early", "2026-03-01"), robot)
+    flows.refresh(warehouse, fetched, taxonomy(), LAST, limit=1)
+    assert values(warehouse.facts.read(), "paper_id") == ["early", "robot"]
+    assert len(flows.decisive_dates(fetched, FIRST, LAST, TRACKED_CATEGORIES, limit=1)) == (LAST - FIRST).days + 1

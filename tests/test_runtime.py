@@ -37,3 +37,9 @@ def test_materialised_rows_live_in_the_shared_folder_until_the_block_ends(spark)
         assert rows.count() == 5 and all(shared_folder(spark).removeprefix("file:") in path for path in paths)
         raise ZeroDivisionError
     assert not any(files.exists(spark, path) for path in paths)
+
+
+def test_tasks_open_object_store_files_by_arrow_s_scheme(monkeypatch):
+    system = SimpleNamespace(open_input_file=lambda location: location)
+    monkeypatch.setattr(files, "FileSystem", SimpleNamespace(from_uri=lambda uri: (system, uri)))
+    assert files.open_in_task("s3a://made-up-bucket/snapshot.zip") == "s3://made-up-bucket/snapshot.zip"

@@ -66,6 +66,26 @@ def test_upserts_keep_the_last_fetched_row(warehouse, deliver):
     ]
 
 
+def test_ties_between_batches_go_by_content_with_no_text_in_the_state(spark, warehouse, deliver, tmp_path):
+    def titled(**titles):
+        return results(*(result(name, "2026-03-01", title=title) for name, title in titles.items()))
+
+    deliver(
+        lambda rows, progress: ingestion.start_upserts(rows, warehouse.papers, progress),
+        titled(first="wins", second="loses"),
+        titled(first="loses", second="wins"),
+    )
+    assert values(warehouse.papers.read(), "title") == ["wins", "wins"]
+    state = spark.read.format("statestore").load(str(tmp_path / "checkpoint")).schema.simpleString()
+    assert "fetched_at" in state and "title" not in state and "abstract" not in state
+
+
+def test_a_paper_that_moves_to_another_month_counts_once(live, deliver):
+    moves = results(result("a", "2026-02-01")), results(result("a", "2026-03-01", doi=""))
+    deliver(lambda rows, progress: monitors.start_scorecards(rows, live, progress), *moves)
+    assert live.scorecards().collect() == [("cs.CV", 1, 0.0, 1.0)]
+
+
 def test_landing_writes_each_distinct_record_once(warehouse, deliver):
     deliver(lambda rows, progress: ingestion.start_landing(rows, warehouse.lake, progress), *deliveries())
     assert values(warehouse.lake.read(), "lake_category", "yyyymm", "paper_id", "version", "doi") == [
@@ -90,7 +110,7 @@ def test_daily_counts_ignore_refetches(live, deliver):
 
 def test_a_category_that_all_papers_left_has_no_scorecard(live, deliver):
     deliver(lambda rows, progress: monitors.start_scorecards(rows, live, progress), *deliveries())
-    scorecards = live.scorecards.read()
+    scorecards = live.scorecards()
     assert values(scorecards, *scorecards.columns) == [(None, 1, 0.0, 1.0), ("cs.CV", 2, 0.5, 0.0)]
 
 

@@ -5,25 +5,29 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from paperlake import runtime
 from paperlake.plans.loading import upsert_papers
 from paperlake.plans.warehouse import Warehouse
+from paperlake.sources import files, tables
 from paperlake.sources.partitions import PartitionedFolder
 from tests.comparison import assert_same_rows, values
-from tests.rows import Stop, papers
+from tests.rows import Stop, papers, stop
+from tests.stops import MOMENTS, hidden_data_files, stop_writes
 
 JANUARY, FEBRUARY, MARCH, APRIL = (date(2022, month, 1) for month in (1, 2, 3, 4))
 
 
-def data_files(table, month: int) -> list[Path]:
+def data_files(table, month: int | str = "*") -> list[Path]:
     return sorted(Path(table.path).glob(f"yyyymm={month}/*.parquet"))
 
 
 def test_a_missing_table_is_empty_and_an_empty_merge_creates_it(warehouse):
     assert warehouse.papers.read().isEmpty() and warehouse.taxonomy.read().isEmpty()
     assert warehouse.papers.merge(papers()) == 0
-    assert Path(warehouse.papers.path).is_dir()
+    assert pq.read_table(warehouse.papers.path).column_names == [*warehouse.papers.schema.names, "yyyymm"]
+    assert warehouse.spark.read.parquet(warehouse.papers.path).drop("yyyymm").schema == warehouse.papers.schema
     assert warehouse.papers.read().schema == warehouse.papers.schema
 
 
@@ -37,7 +41,43 @@ def test_a_merge_overwrites_whole_rows_and_leaves_other_months_files_alone(wareh
     assert table.merge(papers(*batch)) == 2
     assert_same_rows(table.read(), papers(*batch, other))
     assert set(untouched) < set(data_files(table, 202202))
-    assert not list(Path(table.path).glob("_staged-*"))
+    assert not hidden_data_files(table.path)
+
+
+def test_a_merge_writes_a_changed_month_once_and_stored_rows_not_at_all(warehouse, monkeypatch):
+    table, save, writes = warehouse.papers, PartitionedFolder._save, []
+    same, changed = {"paper_id": "same", "date_published": FEBRUARY}, {"paper_id": "changed", "abstract": "text"}
+    table.overwrite(papers(same, {"paper_id": "changed", "title": "text"}))
+
+    def note_and_save(folder, rows, mode, **options):
+        writes.append((mode, values(rows, "paper_id")))
+        save(folder, rows, mode, **options)
+
+    monkeypatch.setattr(PartitionedFolder, "_save", note_and_save)
+    batch = papers(same, changed, {**same, "paper_id": "new"})
+    table.merge(batch)
+    merged = data_files(table)
+    table.merge(batch)
+    assert writes == [("append", ["new"]), ("overwrite", ["changed"])] and data_files(table) == merged
+    assert_same_rows(table.read(), batch)
+
+
+def test_amendments_rewrite_no_month_until_they_are_folded(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "BATCHES_PER_FOLD", 3)
+    table, bystander = warehouse.papers, {"paper_id": "bystander"}
+    table.overwrite(papers(bystander, {"paper_id": "a", "date_published": FEBRUARY}))
+    before = data_files(table)
+    days = enumerate([MARCH, APRIL, MARCH])
+    versions = [{"paper_id": "a", "version": number, "date_published": day} for number, day in days]
+    for version in versions[:2]:
+        table.amend(papers(version))
+    assert data_files(table) == before
+    assert sum(pq.read_metadata(file).num_rows for file in hidden_data_files(table.path)) == 2
+    assert_same_rows(Warehouse(spark, warehouse.root).papers.read(), papers(bystander, versions[1]))
+
+    table.amend(papers(versions[2]))
+    assert not hidden_data_files(table.path)
+    assert_same_rows(spark.read.parquet(table.path).drop("yyyymm"), papers(bystander, versions[2]))
 
 
 def test_a_month_s_only_paper_can_move_away_without_a_broadcast(warehouse, monkeypatch):
@@ -51,7 +91,10 @@ def test_a_small_month_gets_one_file_and_a_crowded_one_several_all_clustered(war
     categories = ["cs.RO", "cs.CV", "cs.LG"] * 5
     days = [JANUARY] + [FEBRUARY] * 9
     rows = papers(*({"primary_category": name, "date_published": day} for name in categories for day in days))
-    warehouse.papers.overwrite(rows.repartition(4))
+    noise = F.concat(*(F.sha2(F.rand(seed).cast("string"), 512) for seed in range(16)))
+    bulky = F.when(F.month("date_published") == 2, noise)
+    with runtime.session_settings(warehouse.spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"}):
+        warehouse.papers.overwrite(rows.withColumn("abstract", bulky).repartition(4).transform(runtime.cut_lineage))
     (only_file,) = data_files(warehouse.papers, 202201)
     assert pq.read_table(only_file)["primary_category"].to_pylist() == sorted(categories)
     shares = [pq.read_table(file)["primary_category"].to_pylist() for file in data_files(warehouse.papers, 202202)]
@@ -79,27 +122,25 @@ def test_the_guarded_merge_keeps_fresher_rows(warehouse):
     assert values(table.where("title = 'stored'"), "paper_id") == ["lower", "older", "undated"]
 
 
-@pytest.mark.parametrize("moment", ["after the append", "in the middle of the swap", "after the swap"])
-def test_a_stopped_merge_loses_and_repeats_nothing(warehouse, monkeypatch, moment):
+@pytest.mark.parametrize("only_if_newer", [False, True])
+@pytest.mark.parametrize("moment", MOMENTS)
+def test_a_stopped_merge_loses_and_repeats_nothing(warehouse, monkeypatch, moment, only_if_newer):
     table = warehouse.papers
     bystander = {"paper_id": "bystander", "date_published": JANUARY}
     table.overwrite(papers(bystander, {"paper_id": "changed"}, {"paper_id": "moved", "date_published": FEBRUARY}))
     batch = [{"paper_id": "changed", "version": 2}, {"paper_id": "moved", "date_published": APRIL}]
-    save = PartitionedFolder._save
-
-    def save_and_stop(folder, rows, mode, **options):
-        if mode == "overwrite" and moment == "in the middle of the swap":
-            rows.drop("yyyymm").limit(0).write.mode("overwrite").parquet(f"{folder.path}/yyyymm=202201")
-        else:
-            save(folder, rows, mode, **options)
-        if mode == "overwrite" or moment == "after the append":
-            raise Stop
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(PartitionedFolder, "_save", save_and_stop)
-        table.merge(papers(*batch))
-    table.merge(papers(*batch))
+        stop_writes(patch, moment, table.path)
+        upsert_papers(table, papers(*batch), only_if_newer=only_if_newer)
+    if moment == "in the middle of the swap":
+        move = files.move
+        with monkeypatch.context() as patch, pytest.raises(Stop):
+            patch.setattr(files, "move", lambda *paths: stop(move(*paths)))
+            table.open_for_writing()
+    upsert_papers(table, papers(*batch), only_if_newer=only_if_newer)
     assert_same_rows(table.read(), papers(bystander, *batch))
+    assert not hidden_data_files(table.path)
 
     table.merge(papers({"paper_id": "later"}))
     table.open_for_writing()
