@@ -18,15 +18,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from paperlake.functions.vectors import SCORE_STEPS, rank_score
+from paperlake.operators.frames import stack
 from paperlake.operators.matrices import row_slices, unit_rows
 from paperlake.operators.ranking import top_per_group
-from paperlake.runtime import BROADCAST_BYTES, cut_lineage, ship_package, small_frame, spread
-from paperlake.schemas import DOUBLE, INT, LONG, record
+from paperlake.runtime import (
+    BROADCAST_BYTES,
+    broadcast_within_budget,
+    cut_lineage,
+    join_row_bytes,
+    ship_package,
+    spread,
+)
+from paperlake.schemas import DOUBLE, record
 
 BLOCK_BYTES = 32 << 20
 
 _TILE = ("cell", "query_block", "candidate_block")
-_CELL_BLOCKS = record(cell=INT, query_blocks=LONG, candidate_blocks=LONG)
 
 
 class VectorSet:
@@ -141,27 +148,30 @@ def with_matches(rows: DataFrame, key: str, vector: Column, candidates: VectorSe
 
 
 def match_within_cells(queries: DataFrame, candidates: DataFrame, matching: Matching) -> DataFrame:
-    """Match each query against the candidates that share its ``cell``; there must be boundedly many cells.
+    """Match each query against the candidates that share its ``cell``.
 
     Each side of a cell is cut into blocks of about ``BLOCK_BYTES`` and every pair of blocks is a group
     of its own, so a crowded cell spreads over many tasks. Both inputs are read twice.
     """
     ship_package(queries.sparkSession)
-
-    def blocks_per_cell(side: DataFrame) -> dict[int, float]:
-        return dict(side.groupBy("cell").agg(F.sum(_row_bytes(side)) / BLOCK_BYTES).collect())
-
-    asked, offered = blocks_per_cell(queries), blocks_per_cell(candidates)
-    cells = [(cell, math.ceil(asked[cell]), math.ceil(offered[cell])) for cell in asked.keys() & offered.keys()]
-    shuffled_blocks = sum(asked[cell] * columns + offered[cell] * rows for cell, rows, columns in cells)
+    sides = {"asked": queries, "offered": candidates}
+    loads = stack(side.select("cell", (_row_bytes(side) / BLOCK_BYTES).alias(name)) for name, side in sides.items())
+    cells = cut_lineage(loads.groupBy("cell").agg(*(F.sum(name).alias(name) for name in sides))).withColumns(
+        {"query_blocks": F.ceil("asked"), "candidate_blocks": F.ceil("offered")}
+    )
+    is_crowded = F.col("query_blocks") * F.col("candidate_blocks") > 1
+    shuffled = F.col("asked") * F.col("candidate_blocks") + F.col("offered") * F.col("query_blocks")
+    totals = F.sum(shuffled), F.sum(F.when(is_crowded, join_row_bytes("cell")))
+    shuffled_blocks, crowded_bytes = cells.agg(*totals).first()
+    crowded = broadcast_within_budget(cells.where(is_crowded).drop(*sides), crowded_bytes or 0)
 
     def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
-        placed = side.join(F.broadcast(small_frame(side.sparkSession, cells, _CELL_BLOCKS)), "cell").select(
+        placed = side.join(crowded, "cell", "left").fillna({"query_blocks": 1, "candidate_blocks": 1}).select(
             *(F.col(name).alias(name) for name in side.columns),
             F.pmod(F.xxhash64("id"), f"{own}s").alias(own),
             F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
         )
-        return spread(placed, *_TILE, tasks=shuffled_blocks).groupBy(*_TILE)
+        return spread(placed, *_TILE, tasks=shuffled_blocks or 0).groupBy(*_TILE)
 
     def match(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
         return matching.pairs(query_block, candidate_block)
@@ -171,11 +181,13 @@ def match_within_cells(queries: DataFrame, candidates: DataFrame, matching: Matc
     return _best(rows.cogroup(columns).applyInArrow(match, _pair_schema(queries, candidates)), matching)
 
 
+def ranked_matches(pairs: DataFrame, count: int) -> DataFrame:
+    """Each ``query``'s ``count`` most similar pairs with their ``rank``, ties going to the lower ``candidate``."""
+    return top_per_group(pairs, ["query"], [rank_score(F.col("similarity")).desc(), "candidate"], count, "rank")
+
+
 def _best(pairs: DataFrame, matching: Matching) -> DataFrame:
-    if matching.count is None:
-        return pairs
-    order = [rank_score(F.col("similarity")).desc(), "candidate"]
-    return top_per_group(pairs, ["query"], order, matching.count, "rank")
+    return pairs if matching.count is None else ranked_matches(pairs, matching.count)
 
 
 def _in_one_cell(rows: DataFrame) -> DataFrame:

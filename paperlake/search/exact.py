@@ -18,7 +18,7 @@ from paperlake.schemas import LONG, TEXT, record
 
 HIT_COUNT = 10
 
-_BYTES_PER_HIT = 128
+BYTES_PER_HIT = 128
 
 
 def request_vectors(requests: DataFrame, dimension: int, *filters: str) -> DataFrame:
@@ -27,11 +27,12 @@ def request_vectors(requests: DataFrame, dimension: int, *filters: str) -> DataF
     return usable.select(F.col("query_id").alias("id"), F.col("embedding").alias("vector"), *filters)
 
 
-def as_hits(matches: DataFrame) -> DataFrame:
+def as_hits(matches: DataFrame, *carried: str) -> DataFrame:
     return matches.select(
         F.col("query").alias("query_id"),
         F.col("rank").alias("hit_rank"),
         F.col("candidate").alias("paper_id"),
+        *carried,
         "similarity",
     )
 
@@ -68,11 +69,13 @@ def search_text(
     """Answer free-text searches: one text, several, or a frame of ``query_id`` and ``query_text``.
 
     Only vectors that ``encoder`` wrote are searched, since those of another model are not comparable.
+    A null text has no hits.
     """
     if not isinstance(requests, DataFrame):
         texts = [requests] if isinstance(requests, str) else requests
         requests = small_frame(papers.sparkSession, list(enumerate(texts, 1)), record(query_id=LONG, query_text=TEXT))
-    encoded = requests.select("query_id", embedding_of(F.col("query_text"), encoder).alias("embedding"))
+    asked = requests.where(F.isnotnull("query_text"))
+    encoded = asked.select("query_id", embedding_of(F.col("query_text"), encoder).alias("embedding"))
     comparable = embeddings.where(F.col("model_version") == encoder.version)
     return search_vectors(encoded, comparable, papers, encoder.dimension, count)
 
@@ -95,7 +98,7 @@ def search_with_filters(
 def _hits(queries: VectorSet, candidates: DataFrame, matching: Matching) -> DataFrame:
     """The number of hits is known beforehand, so a few of them reach the papers without shuffling those."""
     hits = as_hits(find_matches(queries, candidates, matching))
-    return broadcast_within_budget(hits, queries.count * matching.count * _BYTES_PER_HIT)
+    return broadcast_within_budget(hits, queries.count * matching.count * BYTES_PER_HIT)
 
 
 def _best_first(hits: DataFrame) -> DataFrame:

@@ -1,164 +1,150 @@
-"""A stored inverted-file index, which answers a search from a few cells instead of all vectors.
+"""A stored vector index, which answers a search from a few cells instead of all vectors.
 
-The vectors are divided among about √n cells by k-means. A request is compared, exactly, with the members
-of the cells nearest to it. How many cells that takes is measured when the index is built, so data
-without structure costs more probes rather than wrong answers.
+Vectors that point the same way are stored once, with a table of all their ids, so a flood of copies costs
+a search nothing. How many cells a search probes is measured when they are stored, so data without
+structure costs more probes rather than wrong answers.
+
+An update adds a segment of its own and notes which earlier entries it retires. Nothing stored is changed,
+so searches can go on meanwhile, and a segment counts only once it is complete. Searches visit every
+segment: when there are many, build a new index from all vectors.
 """
 
 from __future__ import annotations
 
 import hashlib
-import math
+import uuid
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperlake.operators import kmeans
-from paperlake.operators.matrices import row_slices, to_matrix, to_vectors, unit_rows
+from paperlake.functions.vectors import is_usable
+from paperlake.operators.frames import stack
+from paperlake.operators.matrices import unit_rows
 from paperlake.operators.ranking import top_per_group
-from paperlake.operators.similarity import Matching, VectorSet, find_matches, match_within_cells
-from paperlake.runtime import BROADCAST_BYTES, cut_lineage, ship_package
-from paperlake.schemas import INT, LONG, TEXT, VECTOR, record
+from paperlake.operators.similarity import Matching, ranked_matches
+from paperlake.runtime import cut_lineage, ship_package, small_frame
+from paperlake.schemas import DOUBLE, FLAG, INT, TEXT, TIME, record
+from paperlake.search.cells import CELL_SIZE, CellTree
 from paperlake.search.exact import HIT_COUNT
+from paperlake.sources import files
 from paperlake.sources.tables import Table
 
-MOST_HITS = 100
-
-_MEMBER = record(cell=INT, id=TEXT, vector=VECTOR)
-_CELL = record(cell=INT, centre=VECTOR, size=LONG, probes=INT)
-_REFINEMENTS = 2
-_TRIAL_SEARCHES = 256
-_LEAST_PROBES = 4
+_ENTRY = record(segment=TEXT, direction=TEXT, paper_id=TEXT, embedded_at=TIME)
+_RETIRED = record(_ENTRY, was_last=FLAG)
+_PROBES_NOTE = "_probes-"
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """An index is built into a new folder and never changed, so searches can go on while the next is built."""
-
     spark: SparkSession
     path: str
 
-    @property
-    def members(self) -> Table:
-        """The vectors, sorted by cell within each file, so that a search skips the other cells' pages."""
-        return Table(self.spark, f"{self.path}/members", _MEMBER)
+    def entries(self) -> DataFrame:
+        """Every indexed ``paper_id``, once, with the ``embedded_at`` of the vector that it is found by."""
+        segments = self._segments()
+        stored = stack([small_frame(self.spark, [], _ENTRY), *(segment.entries.read() for segment in segments)])
+        return stored.join(self._retired(segments), ["segment", "paper_id"], "left_anti")
 
-    @property
-    def cells(self) -> Table:
-        """The centre and size of each cell, and how many cells a search probes."""
-        return Table(self.spark, f"{self.path}/cells", _CELL)
+    def update(self, embeddings: DataFrame, dimension: int, recall: float = 0.98, cell_size: int = CELL_SIZE) -> int:
+        """Index each paper's latest usable row, unless it already has one as late; return how many.
 
-    def build(self, vectors: DataFrame, recall: float = 0.98) -> VectorIndex:
-        """Index checkpointed ``id`` and ``vector`` rows, for searches that find ``recall`` of the true hits.
-
-        Of vectors that point the same way only the lowest ids are stored. The others tie with those
-        and can never be among ``MOST_HITS`` hits, so a flood of copies costs a search nothing.
-        """
-        centres = _fit_centres(vectors)
-        placed = vectors.withColumn("place", _placement(self.spark, centres)).select("id", "vector", "place.*")
-        members = top_per_group(placed, ["direction"], ["id"], MOST_HITS + 1, "copy")
-        self.members.create(members.hint("rebalance", "cell").sortWithinPartitions("cell"))
-
-        stored = self.members.read()
-        sizes = stored.groupBy("cell").count().toArrow().sort_by("cell")
-        filled = sizes["cell"].to_numpy()
-        probes = max(_probes_needed(stored, centres[filled], filled, recall), _LEAST_PROBES)
-        columns = [filled, to_vectors(centres[filled]), sizes["count"], np.full(len(filled), probes, np.int32)]
-        self.cells.create(self.spark.createDataFrame(pa.table(columns, _CELL.names), _CELL))
-        return self
-
-    def search(self, queries: DataFrame, count: int = HIT_COUNT, *, exclude_own_id: bool = False) -> DataFrame:
-        """The ``count`` best members for each of any number of ``id`` and ``vector`` rows.
-
-        Gives ``query``, ``candidate``, their true cosine ``similarity`` and a ``rank``.
+        The first update builds the index. Searches find about the share ``recall`` of the true hits.
         """
-        if count > MOST_HITS:
-            raise ValueError(f"an index answers at most {MOST_HITS} hits per request; search exactly for more")
-        matching = Matching(count, admits=_is_another_id if exclude_own_id else None)
-        cells = self.cells.read().toArrow().sort_by("cell")
-        routed = cut_lineage(queries.withColumn("cells", _probed_cells(self.spark, cells, count + 1)))
-        probing = routed.select(F.explode("cells").alias("cell"), "id", "vector")
-        probed = probing.agg(F.collect_set("cell")).first()[0]
-        members = self.members.read()
-        if 0 < len(probed) < len(cells):
-            members = members.where(f"cell IN ({', '.join(map(str, probed))})")
-        return match_within_cells(probing, members, matching)
-
-
-def _fit_centres(vectors: DataFrame) -> np.ndarray:
-    """Starting points are drawn uniformly, so dense regions get more cells and cells stay even in size."""
-    total, dimension = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    if not total:
-        return np.empty((0, 0))
-    count = min(math.isqrt(total), BROADCAST_BYTES // (8 * dimension))
-    centres = unit_rows(kmeans.draw(vectors, count).toArrow()["vector"])
-    for _ in range(_REFINEMENTS):
-        centres = unit_rows(to_vectors(kmeans.refine(vectors, centres).means))
-    return centres
-
-
-def _placement(spark: SparkSession, centres: np.ndarray) -> Column:
-    """The ``cell`` of each vector, and a digest of its ``direction``."""
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(centres)
-
-    @F.arrow_udf("cell int, direction binary")
-    def place(vectors: pa.Array) -> pa.Array:
-        points = unit_rows(vectors)
-        cell = kmeans.nearest(points, shared.value).astype(np.int32)
-        steps = np.rint(points * 1e12).astype(np.int64)
-        direction = [hashlib.blake2b(row, digest_size=16).digest() for row in steps]
-        return pa.StructArray.from_arrays([cell, direction], ["cell", "direction"])
-
-    return place("vector")
-
-
-def _probes_needed(members: DataFrame, centres: np.ndarray, cells: np.ndarray, recall: float) -> int:
-    """Search exactly for some of the members, and see how far down their cell lists the hits lie."""
-    trials = VectorSet(kmeans.draw(members.drop("cell"), _TRIAL_SEARCHES, seed=1))
-    hits = find_matches(trials, members.drop("cell"), Matching(HIT_COUNT, admits=_is_another_id))
-    located = members.join(F.broadcast(hits), F.col("id") == F.col("candidate")).select("query", "cell").toArrow()
-    if not len(located):
-        return 0
-    asked = trials.rows.toArrow()
-    places = np.argsort(np.argsort(-unit_rows(asked["vector"]) @ centres.T, axis=1), axis=1)
-    trial = pc.index_in(located["query"], asked["id"]).to_numpy()
-    needed = places[trial, np.searchsorted(cells, located["cell"].to_numpy())] + 1
-    return int(np.quantile(needed, recall, method="higher"))
-
-
-def _probed_cells(spark: SparkSession, cells: pa.Table, least_members: int) -> Column:
-    """The nearest cells of each vector: the measured number, or more until they hold enough members."""
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(cells.combine_chunks())
-
-    @F.arrow_udf("array<int>")
-    def route(vectors: pa.Array) -> pa.Array:
-        if not len(shared.value):
-            return pa.nulls(len(vectors), pa.list_(pa.int32()))
-        numbers, sizes, probes = (shared.value[name].to_numpy() for name in ("cell", "size", "probes"))
-        points, centres = unit_rows(vectors), to_matrix(shared.value["centre"])
-        width = min(max(probes[0], least_members), len(centres))
-        nearest = np.vstack(
-            [_best_columns(points[part] @ centres.T, width) for part in row_slices(len(points), len(centres))]
+        latest = embeddings.where(is_usable("embedding", dimension)).groupBy("paper_id").agg(
+            F.max("embedded_at").alias("embedded_at"), F.max_by("embedding", "embedded_at").alias("vector")
         )
-        members_before = np.cumsum(sizes[nearest], axis=1) - sizes[nearest]
-        is_probed = (np.arange(width) < probes[0]) | (members_before < least_members)
-        offsets = np.concatenate([[0], np.cumsum(is_probed.sum(axis=1))]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, numbers[nearest[is_probed]])
-
-    return route("vector")
-
-
-def _best_columns(scores: np.ndarray, count: int) -> np.ndarray:
-    best = np.argpartition(-scores, count - 1, axis=1)[:, :count]
-    return np.take_along_axis(best, np.argsort(-np.take_along_axis(scores, best, axis=1), axis=1), axis=1)
-
-
-def _is_another_id(queries: pa.Table, candidates: pa.Table) -> np.ndarray:
-    own = pc.index_in(queries["id"], candidates["id"]).fill_null(-1).to_numpy()
-    return np.arange(len(candidates)) != own[:, None]
+        indexed = self.entries()
+        beside = latest.join(indexed.select("paper_id", F.col("embedded_at").alias("indexed_at")), "paper_id", "left")
+        newer = beside.where(F.isnull("indexed_at") | (F.col("embedded_at") > F.col("indexed_at")))
+        newer = cut_lineage(newer.withColumn("direction", direction_of("vector")))
+        count, superseding = newer.agg(F.count("*"), F.count("indexed_at")).first()
+        if not count:
+            return 0
+
+        segment = _Segment(self.spark, self.path, uuid.uuid4().hex)
+        segment.entries.create(newer.withColumn("segment", F.lit(segment.name)).sortWithinPartitions("direction"))
+        if superseding:
+            marked = indexed.join(newer.select("paper_id", F.lit(True).alias("goes")), "paper_id", "left")
+            directions = marked.groupBy("segment", "direction").agg(F.every(F.isnotnull("goes")).alias("was_last"))
+            segment.retired.create(marked.where("goes").join(directions, ["segment", "direction"]))
+        segment.tree.build(distinct_directions(newer), cell_size)
+        segment.complete(segment.tree.probes_needed(HIT_COUNT, recall))
+        return count
+
+    def search(self, queries: DataFrame, count: int = HIT_COUNT) -> DataFrame:
+        """The ``count`` best papers, or all if fewer, for each of any number of ``id`` and ``vector`` rows.
+
+        Gives ``query``, ``candidate``, its ``embedded_at``, their true cosine ``similarity`` and a ``rank``.
+        """
+        if not (segments := self._segments()):
+            query = queries.schema["id"].dataType
+            hit = record(query=query, candidate=TEXT, embedded_at=TIME, similarity=DOUBLE, rank=INT)
+            return small_frame(self.spark, [], hit)
+        queries, vacant = cut_lineage(queries), self._retired(segments).where("was_last")
+        directions = stack(segment.nearest_directions(queries, count, vacant) for segment in segments)
+        place = ["segment", "direction"]
+        holders = self.entries().join(directions, place, "left_semi")
+        hits = directions.join(top_per_group(holders, place, ["paper_id"], count, "copy"), place)
+        pairs = hits.select("query", F.col("paper_id").alias("candidate"), "embedded_at", "similarity")
+        return ranked_matches(pairs, count)
+
+    def _segments(self) -> list[_Segment]:
+        found = (_Segment(self.spark, self.path, name) for name in files.names_in(self.spark, self.path))
+        return [segment for segment in found if segment.probes]
+
+    def _retired(self, segments: list[_Segment]) -> DataFrame:
+        return stack([small_frame(self.spark, [], _RETIRED), *(segment.retired.read() for segment in segments)])
+
+
+class _Segment:
+    """The papers of one update, their directions, and the entries of earlier segments that they supersede."""
+
+    def __init__(self, spark: SparkSession, root: str, name: str) -> None:
+        self._spark, self._path, self.name = spark, f"{root}/{name}", name
+        self.entries = Table(spark, f"{self._path}/entries", _ENTRY)
+        self.retired = Table(spark, f"{self._path}/retired", _RETIRED)
+        self.tree = CellTree(spark, f"{self._path}/cells")
+
+    @cached_property
+    def probes(self) -> int | None:
+        """How many cells a search probes; None while the segment is incomplete."""
+        notes = (name for name in files.names_in(self._spark, self._path) if name.startswith(_PROBES_NOTE))
+        return next((int(name.removeprefix(_PROBES_NOTE)) for name in notes), None)
+
+    def complete(self, probes: int) -> None:
+        files.write_bytes(self._spark, f"{self._path}/{_PROBES_NOTE}{probes}")
+
+    def nearest_directions(self, queries: DataFrame, count: int, vacant: DataFrame) -> DataFrame:
+        """Directions that still have a paper. A query whose cells hold too few is asked again with more."""
+        skipped = vacant.where(F.col("segment") == self.name).select(F.col("direction").alias("id"))
+        wanted, probes, found = min(count, self.tree.size - skipped.count()), self.probes * -(-count // HIT_COUNT), []
+        while True:
+            matches = cut_lineage(self.tree.nearest(queries, Matching(count), probes, skipped))
+            served = matches.where(F.col("rank") == wanted).select(F.col("query").alias("id"))
+            queries = cut_lineage(queries.join(served, "id", "left_anti"))
+            if not wanted or queries.isEmpty():
+                named = stack([*found, matches]).withColumn("segment", F.lit(self.name))
+                return named.select("query", "segment", F.col("candidate").alias("direction"), "similarity")
+            found.append(matches.join(queries.select(F.col("id").alias("query")), "query", "left_anti"))
+            probes *= 4
+
+
+def direction_of(vector: str) -> Column:
+    """A digest that is equal for vectors that point the same way."""
+    ship_package(SparkSession.active())
+
+    @F.arrow_udf(TEXT)
+    def digest(vectors: pa.Array) -> pa.Array:
+        steps = np.rint(unit_rows(vectors) * 1e12).astype(np.int64)
+        return pa.array([hashlib.blake2b(row, digest_size=16).hexdigest() for row in steps], pa.string())
+
+    return digest(vector)
+
+
+def distinct_directions(rows: DataFrame) -> DataFrame:
+    """One ``vector`` for each ``direction``, which becomes its ``id``, checkpointed."""
+    return cut_lineage(rows.groupBy(F.col("direction").alias("id")).agg(F.max("vector").alias("vector")))

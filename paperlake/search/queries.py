@@ -1,14 +1,18 @@
 """An export's saved searches, answered in each of the ways that the library offers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paperlake.enrichment.jobs import enrich
 from paperlake.enrichment.queries import hashed_vocabulary, stored_vectors
+from paperlake.functions.dates import utc_date
 from paperlake.plans.warehouse import Warehouse
-from paperlake.runtime import cut_lineage, scratch_folder
+from paperlake.runtime import scratch_folder
 from paperlake.search.answers import cited_context, quoted_answers
 from paperlake.search.exact import as_hits, request_vectors, search_text, search_vectors, search_with_filters
+from paperlake.search.hybrid import search_words_and_vectors
 from paperlake.search.index import VectorIndex
+from paperlake.search.neighbours import nearest_neighbours
 from paperlake.sources.exports import RUN_TIME, STORED_DIMENSION, Export
 
 _SEARCH_TABLES = ("search_requests", "paper_embeddings", "papers")
@@ -42,16 +46,31 @@ def rag_answers(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quoted_answers(Export(spark, sf_dir).table("search_requests"), vector_topk(spark, sf_dir))
 
 
+def hybrid_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten best papers for each request, by its words and its vector together."""
+    export = Export(spark, sf_dir)
+    tables = (export.table("search_requests"), export.table("paper_embeddings"), export.table_on_all_cores("papers"))
+    return search_words_and_vectors(*tables, STORED_DIMENSION)
+
+
 def ann_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ten near papers for each request, from an index built without knowing the requests."""
-    export = Export(spark, sf_dir)
-    index = VectorIndex(spark, scratch_folder(spark, "index")).build(cut_lineage(stored_vectors(export)))
+    export, index = Export(spark, sf_dir), VectorIndex(spark, scratch_folder(spark, "index"))
+    index.update(export.table_on_all_cores("paper_embeddings"), STORED_DIMENSION)
     return as_hits(index.search(request_vectors(export.table("search_requests"), STORED_DIMENSION)))
 
 
+def ann_index_update(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ten near papers for each request, from an index built before 2025 and updated for 2025 and for later."""
+    export, index = Export(spark, sf_dir), VectorIndex(spark, scratch_folder(spark, "index"))
+    year = F.year(utc_date("embedded_at"))
+    for delivery in (year < 2025, year == 2025, year > 2025):
+        index.update(export.table_on_all_cores("paper_embeddings").where(delivery), STORED_DIMENSION)
+    hits = index.search(request_vectors(export.table("search_requests"), STORED_DIMENSION))
+    return as_hits(hits, "embedded_at").withColumn("indexed_papers", F.lit(index.entries().count()).cast("long"))
+
+
 def related_papers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ten similar other papers for every embedded paper."""
-    vectors = cut_lineage(stored_vectors(Export(spark, sf_dir)))
-    index = VectorIndex(spark, scratch_folder(spark, "index")).build(vectors)
-    neighbours = as_hits(index.search(vectors, exclude_own_id=True))
+    neighbours = as_hits(nearest_neighbours(stored_vectors(Export(spark, sf_dir))))
     return neighbours.toDF("paper_id", "neighbour_rank", "related_id", "similarity")

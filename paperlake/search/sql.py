@@ -1,12 +1,12 @@
 """What the exact searches find, stated for DuckDB over the tables of an export by brute force."""
 
 from paperlake.enrichment.sql import LATEST_VECTORS, TAGGED_AND_EMBEDDED_PAPERS, hashed
-from paperlake.functions.sql import is_usable, utc_midnight
+from paperlake.functions.sql import is_usable, tokens, utc_midnight
 
 _USABLE_REQUESTS = f"SELECT * FROM search_requests WHERE {is_usable('embedding')}"
 
 
-def _hits(requests: str, vectors: str, condition: str = "true") -> str:
+def _hits(requests: str, vectors: str, condition: str = "true", count: int = 10) -> str:
     nonzero = "len([x FOR x IN embedding IF x <> 0]) > 0"
     return f"""
     WITH r AS MATERIALIZED (SELECT * FROM ({requests}) WHERE {nonzero}),
@@ -18,7 +18,7 @@ def _hits(requests: str, vectors: str, condition: str = "true") -> str:
     FROM (
         SELECT query_id, paper_id, list_cosine_similarity(r.embedding, v.embedding) AS cosine
         FROM r, v WHERE {condition}
-    ) QUALIFY hit_rank <= 10"""
+    ) QUALIFY hit_rank <= {count}"""
 
 
 def _with_metadata(hits: str) -> str:
@@ -54,3 +54,31 @@ FROM (
     QUALIFY sum(length(passage)) OVER leading_hits <= 4000 OR count(*) OVER leading_hits = 1
 ) GROUP BY query_id
 """
+
+FUSED_TEXT_AND_VECTOR_HITS = f"""
+WITH worded AS MATERIALIZED (
+    SELECT paper_id, {tokens("title")} || {tokens("abstract")} AS words, len(words) AS length FROM papers
+), postings AS (
+    SELECT paper_id, length, token, count(*) AS tf, count(*) OVER (PARTITION BY token) AS df
+    FROM (SELECT paper_id, length, unnest(words) AS token FROM worded) GROUP BY paper_id, length, token
+), scored AS (
+    SELECT query_id, paper_id,
+        sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * length / mean))) AS bm25
+    FROM (SELECT query_id, unnest(list_distinct({tokens("query_text")})) AS token FROM search_requests)
+    JOIN postings USING (token), (SELECT count(*) AS n, avg(length) AS mean FROM worded) GROUP BY ALL
+), by_text AS (
+    SELECT query_id, paper_id,
+        CAST(row_number() OVER (PARTITION BY query_id ORDER BY round(bm25, 9) DESC, paper_id) AS INTEGER) AS text_rank
+    FROM scored QUALIFY text_rank <= 100
+), fused AS (
+    SELECT query_id, paper_id, text_rank, hit_rank AS vector_rank,
+        coalesce(1 / (60 + text_rank), 0) + coalesce(1 / (60 + hit_rank), 0) AS score
+    FROM by_text FULL JOIN (
+        {_hits(_USABLE_REQUESTS, f"SELECT * FROM ({LATEST_VECTORS}) SEMI JOIN papers USING (paper_id)", count=100)}
+    ) USING (query_id, paper_id)
+)
+SELECT query_id,
+    CAST(row_number() OVER (PARTITION BY query_id ORDER BY round(score, 9) DESC, paper_id) AS INTEGER) AS hit_rank,
+    paper_id, title, text_rank, vector_rank, score
+FROM fused JOIN papers USING (paper_id) QUALIFY hit_rank <= 10
+"""

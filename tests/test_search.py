@@ -3,20 +3,24 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from paperlake import schemas
-from paperlake.search import queries
+from paperlake.enrichment.encoders import Encoded, HashEncoder
+from paperlake.search import cells, index, neighbours, queries
 from paperlake.search.answers import cited_context, quoted_answers
-from paperlake.search.exact import request_vectors, search_vectors, search_with_filters
-from paperlake.search.index import MOST_HITS, VectorIndex
+from paperlake.search.exact import request_vectors, search_text, search_vectors, search_with_filters
+from paperlake.search.index import VectorIndex
+from paperlake.search.neighbours import nearest_neighbours
 from paperlake.search.sql import VECTOR_SEARCH_HITS
 from paperlake.sources.exports import STORED_DIMENSION, TABLE_SCHEMAS, Export
 from tests.brute_force import stored_unit_vectors
 from tests.comparison import run_sql, values
-from tests.rows import at, clustered_points, frame, papers, unit, vectors
+from tests.rows import Stop, at, clustered_points, frame, papers, stop, unit, vectors
 
 pytestmark = pytest.mark.usefixtures("spark")
 
+MATCH = ("query", "rank", "candidate", "similarity")
 HIT = schemas.record(
     query_id=schemas.LONG, hit_rank=schemas.INT, paper_id=schemas.TEXT, title=schemas.TEXT, abstract=schemas.TEXT
 )
@@ -50,6 +54,16 @@ def test_a_hit_without_a_paper_leaves_a_gap():
     assert hits.collect() == [(1, "a", "Ada, Bo", 1.0), (3, "b", None, 0.7071)]
 
 
+def test_a_null_text_has_no_hits_even_if_the_encoder_gives_it_a_vector():
+    class ConstantEncoder(HashEncoder):
+        def encode(self, texts):
+            return Encoded(np.ones((len(texts), 2)), np.zeros(len(texts)))
+
+    encoder, (embeddings, listed) = ConstantEncoder(2), stored()
+    embeddings = embeddings.withColumn("model_version", F.lit(encoder.version))
+    assert values(search_text(requests({}, {"query_text": ""}), embeddings, listed, encoder, 1), "query_id") == [2]
+
+
 def test_filters_apply_before_ranking():
     asked = requests({"category_id": "cs.RO"}, {"from_date": date(2020, 5, 1)}, {"category_id": "cs.ro"})
     assert values(search_with_filters(asked, *stored(), 2), "query_id", "hit_rank", "paper_id") == [
@@ -107,17 +121,24 @@ def recall_of(hits: list[tuple], query_ids: list, ids: list[str], scores: np.nda
     return np.mean(true_scores >= np.sort(scores, axis=1)[:, [-count]] - 1e-9)
 
 
+def embedded(rows, day: str):
+    return rows.toDF("paper_id", "embedding").withColumn("embedded_at", F.lit(at(day)))
+
+
 def scores_between_others(points: np.ndarray) -> np.ndarray:
     scores = points @ points.T
     np.fill_diagonal(scores, -np.inf)
     return scores
 
 
-def test_indexed_search_finds_nearly_all_true_hits(spark, export_dir):
+@pytest.mark.parametrize("query", [queries.ann_search, queries.ann_index_update], ids=lambda query: query.__name__)
+def test_indexed_search_finds_nearly_all_true_hits(spark, export_dir, query):
     ids, points = stored_unit_vectors(export_dir)
     asked = request_vectors(Export(spark, export_dir).table("search_requests"), STORED_DIMENSION)
     query_ids, query_vectors = zip(*values(asked, "id", "vector"))
-    hits = values(queries.ann_search(spark, export_dir), "query_id", "hit_rank", "paper_id", "similarity")
+    found = query(spark, export_dir)
+    assert query is queries.ann_search or found.first().indexed_papers == len(ids)
+    hits = values(found, "query_id", "hit_rank", "paper_id", "similarity")
     assert recall_of(hits, query_ids, ids, unit(np.array(query_vectors)) @ points.T) >= 0.95
 
 
@@ -134,13 +155,54 @@ def test_the_index_adapts_to_awkward_vectors(spark, tmp_path, shape):
         points = clustered_points(900, 12)
         points[::3] = points[0] * np.arange(1, 301)[:, None]
     rows = vectors(points)
-    VectorIndex(spark, str(tmp_path)).build(rows)
+    ids = values(rows, "id")
+    assert recall_of(values(nearest_neighbours(rows), *MATCH), ids, ids, scores_between_others(unit(points))) >= 0.95
 
+    VectorIndex(spark, str(tmp_path)).update(embedded(rows, "2025-01-01"), points.shape[1])
     reopened = VectorIndex(spark, str(tmp_path))
-    hits = values(reopened.search(rows, exclude_own_id=True), "query", "rank", "candidate", "similarity")
-    ids = values(rows, "id")
-    assert recall_of(hits, ids, ids, scores_between_others(unit(points))) >= 0.95
-    if shape == "a third are copies":
-        assert reopened.members.read().count() == 600 + MOST_HITS + 1
-    with pytest.raises(ValueError):
-        reopened.search(rows, MOST_HITS + 1)
+    assert recall_of(values(reopened.search(rows), *MATCH), ids, ids, unit(points) @ unit(points).T) >= 0.95
+    assert values(reopened.search(rows.limit(1), count=1000), "candidate") == ids
+
+
+def test_an_update_adds_and_supersedes_without_touching_what_is_stored(spark, tmp_path, monkeypatch):
+    stored_index, points = VectorIndex(spark, str(tmp_path)), clustered_points(700, 12)
+    earlier = np.r_[-points[:100], points[100:600]]
+    assert stored_index.search(vectors(points[:1])).isEmpty()
+    assert stored_index.update(embedded(vectors(earlier), "2024-01-01"), 16, cell_size=6) == 600
+    built = set(tmp_path.rglob("*"))
+
+    changes = embedded(vectors(points).where("id < 'p00100' OR id >= 'p00600'"), "2025-01-01")
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(index._Segment, "complete", stop)
+        stored_index.update(changes, 16)
+    assert [stored_index.update(changes, 16) for _ in range(2)] == [200, 0] and built < set(tmp_path.rglob("*"))
+
+    ids, asked = values(vectors(points), "id"), np.r_[earlier[:50], points[::10]]
+    assert values(stored_index.entries(), "paper_id") == ids
+    hits = values(stored_index.search(vectors(asked)), *MATCH)
+    assert recall_of(hits, ids[: len(asked)], ids, unit(asked) @ unit(points).T) >= 0.9
+
+
+def test_comparisons_per_vector_grow_far_slower_than_the_square_root(monkeypatch):
+    in_cells, in_set, comparisons = cells.match_within_cells, cells.with_matches, []
+
+    def count_in_cells(asked, offered, matching):
+        comparisons[-1] += asked.select("cell").join(offered.select("cell"), "cell").count()
+        return in_cells(asked, offered, matching)
+
+    def count_in_set(rows, key, vector, candidates, matching):
+        comparisons[-1] += rows.count() * candidates.count
+        return in_set(rows, key, vector, candidates, matching)
+
+    monkeypatch.setattr(cells, "with_matches", count_in_set)
+    for module in (cells, neighbours):
+        monkeypatch.setattr(module, "match_within_cells", count_in_cells)
+    for size in (1000, 16_000):
+        comparisons.append(0)
+        points = unit(clustered_points(size, size // 50))
+        found = nearest_neighbours(vectors(points), cell_size=16).where("query < 'p00300'")
+        ids, scores = [f"p{number:05d}" for number in range(size)], points[:300] @ points.T
+        np.fill_diagonal(scores, -np.inf)
+        assert recall_of(values(found, *MATCH), ids[:300], ids, scores) >= 0.95
+        comparisons[-1] /= size
+    assert comparisons[1] < 2 * comparisons[0]
