@@ -12,7 +12,7 @@ from paperlake.learning.areas import AREA_COUNT, assign_papers, describe_areas,
 from paperlake.learning.categories import fit_category_model, suggest_categories
 from paperlake.learning.projection import map_papers
 from paperlake.learning.propensity import fit_propensity_model, publication_chances
-from paperlake.learning.themes import fit_topic_model, paper_words, topic_mixtures
+from paperlake.learning.themes import TopicModel, fit_topic_model, paper_words, topic_mixtures
 from paperlake.operators.kmeans import fit_clusters
 from paperlake.runtime import cut_lineage, scratch_folder
 from paperlake.sources.exports import STORED_DIMENSION, Export
@@ -63,6 +63,6 @@ def abstract_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
     return topic_mixtures(documents, model)
 
 
-def _save(spark: SparkSession, model: PipelineModel | None, name: str) -> None:
+def _save(spark: SparkSession, model: PipelineModel | TopicModel | None, name: str) -> None:
     if model is not None:
         model.save(scratch_folder(spark, name))

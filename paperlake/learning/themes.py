@@ -1,77 +1,149 @@
-"""Topics learned from titles and abstracts by online latent Dirichlet allocation (Hoffman et al., 2010)."""
+"""Topics learned from titles and abstracts by latent Dirichlet allocation (Blei, Ng and Jordan, 2003).
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+Each pass of the fit reads every paper. MLlib's optimizer draws its batches with replacement, so it would
+leave some out. Words are hashed into a fixed number of slots, which bounds the model and drops no word.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperlake.functions.dates import year_of
 from paperlake.functions.text import tokens
-from paperlake.runtime import cut_lineage
+from paperlake.operators.matrices import sum_over_tasks, to_vectors
+from paperlake.runtime import cut_lineage, ship_package
 
 TOPIC_COUNT = 20
+WORD_SLOTS = 1 << 18
 
-_MODEL_WORDS = 20_000
 _STOP_WORD_SHARE = 0.25
 _LABEL_WORDS = 5
-_UPDATES = 12
-_LEAST_PAPERS_PER_UPDATE = 1000
+_PASSES = 12
+_STEPS_PER_PAPER = 10
+_PAPERS_PER_SLICE = 512
+_SEEDS_PER_TOPIC = 20
+_WORD_PRIOR = 0.01
+
+
+@dataclass(frozen=True)
+class TopicModel:
+    """For each telling slot, in ascending order, its commonest word and its probability in every topic."""
+
+    slots: np.ndarray
+    words: list[str]
+    probabilities: np.ndarray
+
+    def labels(self) -> list[list[str]]:
+        leading = np.argsort(-self.probabilities, axis=0, kind="stable")[:_LABEL_WORDS]
+        return [[self.words[row] for row in rows] for rows in leading.T]
+
+    def save(self, path: str) -> None:
+        rows = pa.table({"slot": self.slots, "word": self.words, "probabilities": to_vectors(self.probabilities)})
+        SparkSession.active().createDataFrame(rows).write.parquet(path)
 
 
 def paper_words(papers: DataFrame) -> DataFrame:
-    """Each paper's year and all its tokens, checkpointed for the passes that fitting makes."""
+    """Each paper's year and all its tokens with their slots, checkpointed for the passes that fitting makes."""
     words = tokens(F.concat_ws(" ", "title", "abstract"))
-    return cut_lineage(papers.select("paper_id", year_of("date_published").alias("year"), words.alias("words")))
-
+    worded = papers.select("paper_id", year_of("date_published").alias("year"), words.alias("words"))
+    return cut_lineage(worded.withColumn("slots", F.transform("words", _slot)))
 
-def fit_topic_model(documents: DataFrame, topic_count: int = TOPIC_COUNT) -> PipelineModel | None:
-    """Learn topics from ``paper_words``; None if no word is both shared and telling.
 
-    The model's words are the commonest ones, leaving out those in so many papers that they say nothing.
-    Together the updates make one pass over a large collection, and several over a small one.
-    """
-    total = documents.count()
+def fit_topic_model(documents: DataFrame, topic_count: int = TOPIC_COUNT) -> TopicModel | None:
+    """Learn topics from ``paper_words``; None if no word is telling: shared, but not by a large part of the papers."""
     holders = documents.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    telling = holders.where(F.col("count").between(2, max(total * _STOP_WORD_SHARE, 2)))
-    words = telling.orderBy(F.desc("count"), "word").limit(_MODEL_WORDS).toArrow()["word"].to_pylist()
-    if not words:
+    commonest = holders.groupBy(_slot(F.col("word")).alias("slot")).agg(F.max(F.struct("count", "word")).alias("top"))
+    is_telling = F.col("top.count").between(2, max(documents.count() * _STOP_WORD_SHARE, 2))
+    telling = commonest.where(is_telling).select("slot", "top.word").toArrow().sort_by("slot")
+    if not len(telling):
         return None
-    counting = CountVectorizerModel.from_vocabulary(words, inputCol="words", outputCol="features")
-    allocation = LDA(
-        k=topic_count,
-        maxIter=_UPDATES,
-        subsamplingRate=min(max(1 / _UPDATES, _LEAST_PAPERS_PER_UPDATE / total), 1.0),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-        seed=0,
-    )
-    return PipelineModel([counting, allocation.fit(counting.transform(documents))])
+    slots, context = telling["slot"].to_numpy(), documents.sparkSession.sparkContext
+    seeds = documents.orderBy(F.xxhash64("paper_id"), "paper_id").limit(topic_count * _SEEDS_PER_TOPIC)
+    probabilities = _starting_topics(seeds.select("slots").toArrow()["slots"], slots, topic_count)
+    for _ in range(_PASSES):
+        shared = context.broadcast(probabilities)
+        counts = sum_over_tasks(
+            documents.select("slots"), lambda batch: _infer(batch["slots"], slots, shared.value)[1], probabilities.shape
+        )
+        shared.unpersist()
+        probabilities = _as_topics(counts)
+    return TopicModel(slots, telling["word"].to_pylist(), probabilities)
 
 
-def topic_mixtures(documents: DataFrame, model: PipelineModel | None) -> DataFrame:
+def topic_mixtures(documents: DataFrame, model: TopicModel | None) -> DataFrame:
     """Each paper's share of every topic, its main topic and that topic's leading words.
 
-    A paper with none of the model's words has an even mixture and no main topic.
+    A paper with no telling word has an even mixture and no main topic.
     """
     if model is None:
-        labels = [[]]
-        mixed = documents.withColumn("shares", F.array(F.lit(0.0)))
+        labels, shares = [[]], F.array(F.lit(0.0))
     else:
-        counting, allocation = model.stages
-        words = counting.vocabulary
-        topics = sorted(allocation.describeTopics(_LABEL_WORDS).collect())
-        labels = [[words[index] for index in topic.termIndices] for topic in topics]
-        mixed = model.transform(documents).withColumn("shares", vector_to_array("topicDistribution"))
+        ship_package(documents.sparkSession)
+        shared = documents.sparkSession.sparkContext.broadcast((model.slots, model.probabilities))
+
+        @F.arrow_udf("array<double>")
+        def mixture(slots: pa.Array) -> pa.Array:
+            return to_vectors(_infer(slots, *shared.value)[0])
+
+        labels, shares = model.labels(), mixture("slots")
 
     largest = F.array_max("shares")
     main_topic = F.when(largest > 0, F.array_position("shares", largest).cast("int") - 1)
     even = F.array_repeat(F.lit(1 / len(labels)), len(labels))
-    return mixed.select(
+    return documents.withColumn("shares", shares).select(
         "paper_id",
         "year",
         main_topic.alias("topic_id"),
         F.get(F.lit(labels).cast("array<array<string>>"), main_topic).alias("topic_words"),
         F.when(largest > 0, F.col("shares")).otherwise(even).alias("topic_mixture"),
     )
+
+
+def _slot(word: Column) -> Column:
+    return F.pmod(F.hash(word), F.lit(WORD_SLOTS))
+
+
+def _as_topics(counts: np.ndarray) -> np.ndarray:
+    return (counts + _WORD_PRIOR) / (counts + _WORD_PRIOR).sum(axis=0)
+
+
+def _telling_tokens(papers: pa.Array | pa.ChunkedArray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each telling token, its paper and its row of the model."""
+    values = pc.list_flatten(papers).to_numpy()
+    rows = np.searchsorted(slots[:-1], values)
+    return pc.list_parent_indices(papers).to_numpy()[slots[rows] == values], rows[slots[rows] == values]
+
+
+def _starting_topics(seeds: pa.ChunkedArray, slots: np.ndarray, count: int) -> np.ndarray:
+    """Each topic starts from the seed paper that has most words which no earlier topic has."""
+    papers, rows = _telling_tokens(seeds, slots)
+    counts = np.zeros((len(slots), count))
+    for topic in range(count):
+        is_new = ~counts.any(axis=1)[rows]
+        novelty = np.bincount(papers, is_new, len(seeds)) / (np.bincount(papers, minlength=len(seeds)) + _LABEL_WORDS)
+        np.add.at(counts[:, topic], rows[papers == novelty.argmax()], 1)
+    return _as_topics(counts + counts.mean())
+
+
+def _infer(papers: pa.Array, slots: np.ndarray, probabilities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The papers' topic shares, and how often each word is expected to come from each topic in them."""
+    shares, counts = np.zeros((len(papers), probabilities.shape[1])), np.zeros_like(probabilities)
+    for first in range(0, len(papers), _PAPERS_PER_SLICE):
+        owners, rows = _telling_tokens(papers[first : first + _PAPERS_PER_SLICE], slots)
+        worded, starts, lengths = np.unique(owners, return_index=True, return_counts=True)
+        chances, weights = probabilities[rows], np.ones((len(worded), shares.shape[1]))
+        for _ in range(_STEPS_PER_PAPER):
+            origins = chances * weights.repeat(lengths, axis=0)
+            origins /= origins.sum(axis=1, keepdims=True)
+            totals = np.add.reduceat(origins, starts) + 1 / shares.shape[1]
+            # Close to the exponential of the digamma function, which the variational update calls for.
+            weights = totals**2 / (totals + 0.5)
+        shares[first + worded] = totals / totals.sum(axis=1, keepdims=True)
+        np.add.at(counts, rows, origins)
+    return shares, counts

@@ -45,19 +45,26 @@ def row_slices(rows: int, columns: int) -> Iterator[slice]:
 def sum_over_batches(
     vectors: DataFrame, summarise: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """Add up a fixed-size summary of every batch of the ``vector`` column, scaled to length 1.
+    """Add up a fixed-size summary of every batch of the ``vector`` column, scaled to length 1."""
+    return sum_over_tasks(vectors.select("vector"), lambda batch: summarise(unit_rows(batch["vector"])), shape)
+
+
+def sum_over_tasks(
+    rows: DataFrame, summarise: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """Add up a fixed-size summary of every batch of rows.
 
     Each task emits one partial sum and Spark adds those, so only a single summary is collected.
     """
-    ship_package(vectors.sparkSession)
+    ship_package(rows.sparkSession)
 
     def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summaries = (summarise(unit_rows(batch["vector"])) for batch in batches if len(batch))
+        summaries = (summarise(batch) for batch in batches if len(batch))
         values = sum(summaries, np.zeros(shape)).ravel()
         positions = np.flatnonzero(values)
         yield pa.record_batch({"position": positions, "value": values[positions]})
 
-    partials = vectors.select("vector").mapInArrow(partial_sum, "position long, value double")
+    partials = rows.mapInArrow(partial_sum, "position long, value double")
     sums = partials.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
     total = np.zeros(shape)
     total.flat[sums["position"].to_numpy()] = sums["value"].to_numpy()

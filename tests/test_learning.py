@@ -153,6 +153,16 @@ def test_topics_separate_papers_with_different_words():
     assert np.mean([row.topic_words[0].startswith(f"field{n % 5}") for n, row in enumerate(worded)]) >= 0.8
 
 
+def test_every_paper_and_every_shared_word_reach_the_topic_fit(spark):
+    own_words = F.concat_ws(" ", *(F.format_string(f"{letter}%d", (F.col("id") / 2).cast("int")) for letter in "abcd"))
+    pairs = spark.range(13_000).select(F.col("id").alias("paper_id"), own_words.alias("title"))
+    documents = paper_words(pairs.withColumns({"abstract": F.lit(""), "date_published": F.current_date()}))
+    model = fit_topic_model(documents, 3)
+    assert len(model.words) > 24_000
+    assert (model.probabilities.max(axis=1) > 10 * model.probabilities.min(axis=0).max()).all()
+    assert topic_mixtures(documents, model).where("topic_id IS NULL").isEmpty()
+
+
 def test_learned_topics_agree_with_the_stored_vectors(spark, export_dir):
     ids, points = stored_unit_vectors(export_dir)
     topic_of = dict(values(queries.abstract_topics(spark, export_dir), "paper_id", "topic_id"))
