@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from paperlake.functions.dates import year_of
 from paperlake.functions.papers import distinct_authors, repository_links
+from paperlake.functions.text import words
 from paperlake.operators.graph import connected_components, walk_scores
 
 # Sketches of 2**14 registers count to within about 1%.
 _SKETCH_BITS = 14
 
+_NAME_SUFFIX = r"^(?:Jr|Sr|II|III|IV)\.?\z"
+
 
 def output_per_author(papers: DataFrame) -> DataFrame:
     """Each author's papers, those with code, active period and commonest category."""
@@ -33,6 +36,29 @@ def output_per_author(papers: DataFrame) -> DataFrame:
     )
 
 
+def name_variants(papers: DataFrame) -> DataFrame:
+    """Each author with the commonest spelling of the name, and the papers under this and under all spellings.
+
+    The snapshot writes "Family Given" and the feed "Given Family Jr". Spellings are therefore one name if
+    their words, less such a suffix, are rotations of each other. They are grouped by their lowest rotation,
+    so no two names are ever compared. A name without words stands alone.
+    """
+    listed = papers.select("paper_id", F.explode(distinct_authors()).alias("author"))
+    listed = listed.withColumn("words", words("author"))
+    count = F.size("words")
+    has_suffix = (count >= 3) & F.get("words", count - 1).rlike(_NAME_SUFFIX)
+    bare = listed.withColumn("words", F.slice("words", 1, count - has_suffix.cast("int")))
+    rotations = F.transform("words", lambda _, first: F.slice(F.concat("words", "words"), first + 1, count))
+    named = bare.withColumn("name", F.coalesce(F.array_join(F.array_min(rotations), " "), "author"))
+
+    spellings = named.groupBy("name", "author").agg(F.count("*").alias("paper_count"))
+    commonest = F.min(F.struct(-F.col("paper_count"), "author"))["author"]
+    names = spellings.groupBy("name").agg(commonest.alias("canonical_author"), F.count("*").alias("variant_count"))
+    merged = named.groupBy("name").agg(F.count_distinct("paper_id").alias("merged_paper_count"))
+    joined = spellings.join(names, "name").join(merged, "name")
+    return joined.select("author", "canonical_author", "variant_count", "paper_count", "merged_paper_count")
+
+
 def active_authors(papers: DataFrame) -> DataFrame:
     """Papers and estimated distinct authors per category and year, per category and in total.
 

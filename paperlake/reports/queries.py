@@ -120,6 +120,11 @@ def tfidf_keywords(spark: SparkSession, sf_dir: str) -> DataFrame:
     return wording.distinctive_words(Export(spark, sf_dir).table_on_all_cores("papers"))
 
 
+def author_name_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each author's other spellings, as the commonest one and the papers under all of them."""
+    return authors.name_variants(Export(spark, sf_dir).table("papers"))
+
+
 def author_output(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A profile of each author."""
     return authors.output_per_author(Export(spark, sf_dir).papers())

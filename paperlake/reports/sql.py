@@ -1,7 +1,7 @@
 """What the reports show, stated for DuckDB over the tables of an export."""
 
 from paperlake.enrichment.sql import LATEST_VECTORS, PAPER_TAGS, VOCABULARY
-from paperlake.functions.sql import mail_time, tokens
+from paperlake.functions.sql import mail_time, tokens, words
 from paperlake.operators.sql import (
     FILED_SNAPSHOT_RECORDS,
     PAPER_FACTS,
@@ -193,6 +193,24 @@ FROM (
 ) GROUP BY author
 """
 
+AUTHOR_SPELLINGS = f"""
+WITH listed AS MATERIALIZED ({_AUTHORSHIPS}), spellings AS MATERIALIZED (
+    SELECT author, paper_count,
+        if(len(parts) >= 3 AND regexp_full_match(parts[-1], '(Jr|Sr|II|III|IV)[.]?'), parts[:-2], parts) AS bare
+    FROM (SELECT author, count(*) AS paper_count, {words("author")} AS parts FROM listed GROUP BY author)
+), turned AS (
+    SELECT author, unnest([bare[moved + 1:] || bare[:moved] FOR moved IN range(1, len(bare) + 1)]) AS bare
+    FROM spellings
+), variants AS (
+    SELECT turned.author, spellings.author AS variant FROM turned JOIN spellings USING (bare)
+    UNION SELECT author, author FROM spellings
+)
+SELECT own.author, first(variant ORDER BY other.paper_count DESC, variant) AS canonical_author,
+    count(DISTINCT variant) AS variant_count, own.paper_count, count(DISTINCT paper_id) AS merged_paper_count
+FROM spellings own JOIN variants USING (author) JOIN spellings other ON other.author = variant
+JOIN listed ON listed.author = variant GROUP BY own.author, own.paper_count
+"""
+
 AUTHOR_CENTRALITY = f"""
 WITH RECURSIVE links AS MATERIALIZED (
     SELECT *, count(*) OVER (PARTITION BY author) AS papers, 1 / count(DISTINCT author) OVER () AS even_share
