@@ -142,10 +142,11 @@ class _Page:
 
     def blocks(self) -> list[Block]:
         for element in self._elements:
-            is_own_title = element.tag in HEADINGS and element.parent.tag == "header" and element.parent.article
-            element.furniture |= (element.parent.parent if is_own_title else element.parent).furniture
-            element.article |= element.parent.article
-            element.link |= element.parent.link
+            parent = element.parent
+            is_own_title = parent.article and element.tag in (HEADINGS if parent.tag == "header" else {"h1"})
+            element.furniture |= (parent.parent if is_own_title else parent).furniture
+            element.article |= parent.article
+            element.link |= parent.link
         return [block for run in self._runs if run and (block := _block(run))]
 
     def _clear_wrappers(self, only_forms: bool) -> None:

@@ -32,6 +32,7 @@ STOP_WORDS = frozenset(
     al como con del el ella este fue ha las lo los más no o para pero por sin sobre su sus una y""".split()
 )
 
+_TEXT_TAGS = HEADINGS | {"p", "pre", "blockquote"}
 _SENTENCE_ENDS = tuple(".!?…。！？\"”»")
 
 
@@ -61,8 +62,8 @@ class BlockRules:
         if names_article:
             inside = [index for index, block in enumerate(blocks) if block.in_article and not block.in_furniture]
             blocks, labels = [blocks[index] for index in inside], [labels[index] for index in inside]
-        elif _Label.GOOD not in labels:
-            _promote_longest(blocks, labels)
+        else:
+            _anchor(blocks, labels)
         kept = _inherit(blocks, labels, names_article)
         return "\n\n".join(block.text for block, is_kept in zip(blocks, kept) if is_kept)
 
@@ -81,7 +82,7 @@ class BlockRules:
             return _Label.GOOD
         if stop_density >= self.low_stop_density:
             return _Label.NEAR_GOOD
-        may_be_text = block.in_article or block.element.tag in HEADINGS or block.text.endswith(_SENTENCE_ENDS)
+        may_be_text = block.in_article or block.element.tag in _TEXT_TAGS or block.text.endswith(_SENTENCE_ENDS)
         return _Label.SHORT if may_be_text else _Label.BAD
 
 
@@ -113,10 +114,18 @@ def _names_its_article(blocks: list[Block], labels: list[_Label]) -> bool:
     return has_fair_share or (len(inside) > 1 and any(block.element.tag == "h1" for block in inside))
 
 
-def _promote_longest(blocks: list[Block], labels: list[_Label]) -> None:
-    """On a page without clear prose, the first of the longest undecided blocks anchors the others."""
-    if undecided := [index for index, label in enumerate(labels) if label is not _Label.BAD]:
-        labels[max(undecided, key=lambda index: len(blocks[index].text))] = _Label.GOOD
+def _anchor(blocks: list[Block], labels: list[_Label]) -> None:
+    """Settle where the text of a page without a named article begins.
+
+    Lacking clear prose, the first of the longest undecided blocks counts as good. Nothing that stands
+    above the title of the first good block can inherit from it.
+    """
+    if candidates := [index for index, label in enumerate(labels) if label is not _Label.BAD]:
+        if _Label.GOOD not in labels:
+            labels[max(candidates, key=lambda index: len(blocks[index].text))] = _Label.GOOD
+        first_good = labels.index(_Label.GOOD)
+        title = max((index for index in range(first_good) if blocks[index].element.tag == "h1"), default=0)
+        labels[:title] = [_Label.BAD] * title
 
 
 def _inherit(blocks: list[Block], labels: list[_Label], within_article: bool) -> list[bool]:

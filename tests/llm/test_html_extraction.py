@@ -45,6 +45,7 @@ def test_middling_prose_stays_only_beside_good_text():
     middling = "It was a part of the plan that they had made for the rest of the year and the next."
     assert main_text(f"{MENU}<div>{middling}</div><div>{FIRST}</div>{MENU}") == f"{middling}\n\n{FIRST}"
     assert main_text(f"<div>{middling}</div>{MENU}<div>{FIRST}</div>") == FIRST
+    assert main_text(f"<div>{middling}</div><h1>Title</h1><div>{FIRST}</div>") == f"Title\n\n{FIRST}"
 
 
 @pytest.mark.parametrize(
@@ -72,6 +73,7 @@ def test_furniture_goes_even_when_it_reads_like_prose(furniture, wrapper):
         (f"<body class=sidebar><form><div class=sidebar-layout><main>{FIRST}</main></div></form>", FIRST),
         (f"<article>Teaser</article>{MENU}<div class='post tag-ads'>{FIRST}</div>", FIRST),
         (f"<ul><li class=ad>Buy<li>{FIRST}</ul></span></div>", FIRST),
+        ("<main><div class=entry-header><h1>Title</h1>By somebody</div><p>Yes.", "Title\n\nYes."),
         ("just words", "just words"),
         (f"<title>Title</title>{MENU}", ""),
     ],
