@@ -36,6 +36,9 @@ _SCALE = 1 << 20
 _ROTATION_SEED = 0
 _KEY_BYTES = 96
 
+# Visitors make an ordinary cell several times its residents, so only one beyond this factor is cut into chunks.
+_CROWDING = 4
+
 _CELL = ["scope", "dimension", "block", "cell"]
 _TILE = [*_CELL, "low_chunk", "high_chunk"]
 _PLACED = "scope long, dimension int, node long, block int, cell long, home boolean, point array<int>"
@@ -60,6 +63,9 @@ def near_duplicate_vectors(
     or non-finite component. Vectors of different lengths do not link. Repeated rows each count, and link with
     each other. A null id links too, but names a component only if no member has an id. Other columns are
     ignored, and an empty table gives no rows. Exact copies are joined as one vector with a weight.
+
+    The grid aims at ``cell_rows`` residents per cell, and a task holds at most about eight times as many rows.
+    Counting the links within a crowd of near copies takes quadratic time, but is spread over many tasks.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("min_cosine must lie between -1 and 1")
@@ -171,7 +177,7 @@ def _links(nodes: DataFrame, blocks: _Blocks, cell_rows: int) -> DataFrame:
         return tiles.applyInArrow(lambda tile: step(tile), schema)
 
     gridded = _with_parts(nodes.select("scope", "dimension", "node", "vector"), ["scope", "dimension"], cell_rows)
-    placed = _with_parts(cut_lineage(gridded.mapInArrow(blocks.place, _PLACED)), _CELL, cell_rows)
+    placed = _with_parts(cut_lineage(gridded.mapInArrow(blocks.place, _PLACED)), _CELL, _CROWDING * cell_rows)
     tiled = (
         placed.withColumn("chunk", F.pmod(F.xxhash64("node"), "parts"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
