@@ -46,7 +46,7 @@ class Corpus:
 
 
 def is_held_out(id_column: str) -> Column:
-    """A third of the ids, whose labels are kept for judging the model."""
+    """A third of the ids, whose labels are kept for evaluating the model."""
     return F.crc32(F.col(id_column).cast("string")) % 3 == 1
 
 

@@ -9,10 +9,9 @@ and the ids equal those of the ``sentencepiece`` library, which is used only for
 
 import math
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import ahocorasick
 import numpy as np
@@ -30,8 +29,10 @@ _SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 _WORD = re.compile(f"{_SPACE}+[^{_SPACE}]*|[^{_SPACE}]+")
 _KIND = ModelProto.SentencePiece
 
-_CACHE_ENTRIES = 1 << 18
-_LONGEST_CACHED_WORD = 64
+# Each distinct word of a slice is encoded once, so large slices save work.
+_SLICE_BYTES = 4 << 20
+_REMEMBERED_PAIRS = 1 << 18
+_LONGEST_SHARED_PREFIX = 32
 _IDS_PER_SLICE = 1 << 19
 
 # While decoding, byte pieces stand as Python's escaped bytes and control pieces as another lone surrogate.
@@ -57,9 +58,9 @@ def encode(
     model = _read_model(rows.sparkSession, model_path)
 
     def encode_texts(texts: pa.Array) -> pa.Array:
-        return _load(model).encode(texts.to_pylist(), add_begin, add_end)
+        return _load(model).encode(texts, add_begin, add_end)
 
-    return with_text_function(rows, text_column, output, encode_texts, pa.list_(pa.int32()))
+    return with_text_function(rows, text_column, output, encode_texts, pa.list_(pa.int32()), _SLICE_BYTES)
 
 
 def decode(rows: DataFrame, model_path: str, ids_column: str = "ids", output: str = "decoded") -> DataFrame:
@@ -80,6 +81,25 @@ def decode(rows: DataFrame, model_path: str, ids_column: str = "ids", output: st
     return rows.withColumn(output, decode_ids(ids_column))
 
 
+def round_trip(
+    rows: DataFrame, model_path: str, text_column: str = "text", output: str = "round_trip", packed: bool = False
+) -> DataFrame:
+    """``encode`` and then ``decode`` in one Python worker, which shows what the tokenizer does to each text.
+
+    ``output`` is a struct of the ``ids`` and the ``decoded`` text. ``packed`` ids are the bytes of
+    little-endian 32-bit integers instead of a list.
+    """
+    model = _read_model(rows.sparkSession, model_path)
+    result = pa.struct({"ids": pa.binary() if packed else pa.list_(pa.int32()), "decoded": pa.string()})
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = _load(model).encode(texts, add_begin=True, add_end=True)
+        stored = pa.array([row.values.to_numpy().astype("<u4").tobytes() for row in ids]) if packed else ids
+        return pa.StructArray.from_arrays([stored, pa.array(_load(model).decode(ids))], fields=list(result))
+
+    return with_text_function(rows, text_column, output, there_and_back, result, _SLICE_BYTES)
+
+
 class PieceModel:
     """The vocabulary of a model file, with the tables that encoding and decoding need."""
 
@@ -88,31 +108,37 @@ class PieceModel:
         self._special, self._adds_space = spec.trainer_spec, spec.normalizer_spec.add_dummy_prefix
         self._pieces = [entry.piece for entry in spec.pieces]
         self._surfaces = np.array([_surface(entry, self._special.unk_surface) for entry in spec.pieces], object)
+        self._is_escaped = np.array([bool(_ESCAPED_BYTE.match(surface)) for surface in self._surfaces])
         self._scores: dict[str, float] = {}
         self._byte_ids: dict[int, int] = {}
         self._automaton = ahocorasick.Automaton()
         for token, entry in enumerate(spec.pieces):
             if entry.type == _KIND.NORMAL:
                 self._scores[entry.piece] = entry.score
-                self._automaton.add_word(entry.piece, (token, len(entry.piece)))
+                self._automaton.add_word(entry.piece.replace(_SPACE, " "), (token, len(entry.piece)))
             elif entry.type == _KIND.BYTE:
                 self._byte_ids[_byte_of(entry.piece)] = token
         self._automaton.make_automaton()
         self._merges_of = lru_cache(None)(self._trace_merges)
-        self._compatible = lru_cache(_CACHE_ENTRIES)(self._stay_apart)
-        self._cached_word = lru_cache(_CACHE_ENTRIES)(self._encode_word)
-
-    def encode(self, texts: list[str], add_begin: bool, add_end: bool) -> pa.ListArray:
-        """No token reaches across the start of a word, so words are encoded, and remembered, one by one."""
-        begin = array("i", [self._special.bos_id] * add_begin).tobytes()
-        end = array("i", [self._special.eos_id] * add_end).tobytes()
-        cached, uncached, encoded = self._cached_word, self._encode_word, []
-        for text in texts:
-            words = _WORD.findall(_SPACE * (self._adds_space and text != "") + text.replace(" ", _SPACE))
-            ids = [cached(word) if len(word) <= _LONGEST_CACHED_WORD else uncached(word) for word in words]
-            encoded.append(b"".join([begin, *ids, end]))
-        values = np.frombuffer(b"".join(encoded), np.int32)
-        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, encoded)]) // values.itemsize, values)
+        self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+
+    def encode(self, texts: pa.Array, add_begin: bool, add_end: bool) -> pa.ListArray:
+        """No token reaches across the start of a word, so each distinct word is encoded on its own."""
+        spaced = pc.replace_substring(texts.cast(pa.string()), _SPACE, " ")
+        if self._adds_space:
+            spaced = pc.if_else(pc.equal(spaced, ""), spaced, pc.binary_replace_slice(spaced, 0, 0, " "))
+        words, first_words = _split_before_spaces(spaced)
+        words = words.dictionary_encode()
+        order = pc.sort_indices(words.dictionary).to_numpy()
+        ids = pa.array(list(self._encode_sorted(words.dictionary.take(order).to_pylist())), pa.list_(pa.int32()))
+        ids = ids.take(np.argsort(order)[words.indices.to_numpy()])
+
+        values, bounds = ids.values.to_numpy(), ids.offsets.to_numpy()[first_words]
+        if add_begin:
+            values, bounds = np.insert(values, bounds[:-1], self._special.bos_id), bounds + np.arange(len(bounds))
+        if add_end:
+            values, bounds = np.insert(values, bounds[1:], self._special.eos_id), bounds + np.arange(len(bounds))
+        return pa.ListArray.from_arrays(bounds, values)
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         tokens = ids.flatten().fill_null(-1).to_numpy()
@@ -124,26 +150,41 @@ class PieceModel:
         text = marked.lstrip(_CONTROL)
         if text and self._adds_space and self._pieces[tokens[len(marked) - len(text)]].startswith(_SPACE):
             text = text[1:]
-        return _ESCAPED_RUN.sub(_characters_of, text).replace(_CONTROL, "")
-
-    def _encode_word(self, word: str) -> bytes:
-        """``last[n]`` is the last token of the first ``n`` characters, or None after an unknown character."""
-        compatible, last = self._compatible, [None] * (len(word) + 1)
-        for index, (token, length) in self._automaton.iter(word):
-            if last[index + 1] is None:
-                before = last[index + 1 - length]
-                if before is None or compatible(before, token):
-                    last[index + 1] = token
-
-        backwards, end = array("i"), len(word)
+        if self._is_escaped[tokens].any():
+            text = _ESCAPED_RUN.sub(_characters_of, text)
+        return text.replace(_CONTROL, "")
+
+    def _encode_sorted(self, words: list[str]) -> Iterator[tuple[int, ...]]:
+        """``last[n]`` is the last token of a word's first ``n`` characters, or None after an unknown character.
+
+        A word keeps the table of the prefix that it shares with the word before it, and skips the
+        ``matches[n]`` matches that end within that prefix.
+        """
+        compatible, longest = self._compatible, max(map(len, words), default=0)
+        last, matches, previous = [None] * (longest + 1), [0] * (longest + 1), ""
+        for word in words:
+            shared = min(len(word), len(previous), _LONGEST_SHARED_PREFIX)
+            while shared and (last[shared] is None or not word.startswith(previous[:shared])):
+                shared -= 1
+            last[shared + 1 : len(word) + 1] = [None] * (len(word) - shared)
+            seen, previous = matches[shared], word
+            for index, (token, length) in islice(self._automaton.iter(word), seen, None):
+                end = index + 1
+                matches[end] = seen = seen + 1
+                if last[end] is None and ((before := last[end - length]) is None or compatible(before, token)):
+                    last[end] = token
+            yield self._read_backwards(word, last)
+
+    def _read_backwards(self, word: str, last: list[int | None]) -> tuple[int, ...]:
+        ids, end = [], len(word)
         while end:
             if (token := last[end]) is None:
                 end -= 1
-                backwards.extend(self._byte_ids[byte] for byte in reversed(word[end].encode()))
+                ids.extend(self._byte_ids[byte] for byte in reversed(word[end].encode()))
             else:
                 end -= len(self._pieces[token])
-                backwards.append(token)
-        return backwards[::-1].tobytes()
+                ids.append(token)
+        return tuple(ids[::-1])
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether merging the two tokens' joined text gives just these two.
@@ -183,7 +224,7 @@ def _merge_steps(piece: str, scores: dict[str, float]) -> Iterator[tuple[float,
 
 @lru_cache(2)
 def _load(model: bytes) -> PieceModel:
-    """Each worker builds the tables once, and keeps the words that it has seen between tasks."""
+    """Each worker builds the tables once, and remembers the pairs that it has tested between tasks."""
     return PieceModel(model)
 
 
@@ -222,6 +263,18 @@ def _check_supported(model: bytes) -> None:
         raise ValueError(f"the model must {' and '.join(unmet)}")
 
 
+def _split_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words, each with the spaces before it, and the number of the word at which each text starts or ends."""
+    bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset :][: len(texts) + 1]
+    content = texts.buffers()[2][bounds[0] : bounds[-1]]
+    is_space, is_cut = np.frombuffer(content, np.uint8) == ord(" "), np.zeros(len(content) + 1, bool)
+    is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
+    is_cut[bounds - bounds[0]] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
+    return words, np.searchsorted(cuts, bounds - bounds[0])
+
+
 def _lengths(ids: pa.ListArray) -> np.ndarray:
     return pc.list_value_length(ids).fill_null(0).to_numpy()
 

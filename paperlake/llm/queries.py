@@ -1,9 +1,5 @@
 """Ready-made runs of each corpus operator over a whole table of a corpus folder."""
 
-import hashlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +10,7 @@ from paperlake.llm.html_extraction import extract_main_text
 from paperlake.llm.kd_search import top_inner_products
 from paperlake.llm.licenses import scan_licenses
 from paperlake.llm.line_dedup import drop_common_lines
-from paperlake.llm.piece_encoding import decode, encode
+from paperlake.llm.piece_encoding import round_trip
 from paperlake.llm.pii import replace_personal_data
 from paperlake.llm.simhash import near_duplicate_groups
 from paperlake.llm.subspace_join import near_duplicate_vectors
@@ -27,7 +23,7 @@ _PUBLIC_SURROGATE_KEY = "a public key, for trying the job out"
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's chance of being toxic and the verdict at 0.7, and whether its label was held out."""
+    """Each document's chance of being toxic and the prediction at 0.7, and whether its label was held out."""
     tables = Corpus(spark, sf_dir)
     scored = score_toxicity(tables.table_on_all_cores("documents"), tables.toxicity_model())
     predicted = (F.col("score") >= corpus.TOXIC_SCORE).cast("int")
@@ -77,19 +73,12 @@ def pseudonymised_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-
-    @F.arrow_udf("string")
-    def digest(ids: pa.Array) -> pa.Array:
-        values = ids.values.to_numpy().astype("<i4", copy=False)
-        digests = (hashlib.sha256(values[start:stop]).hexdigest() for start, stop in pairwise(ids.offsets.to_pylist()))
-        return pa.array(digests, pa.string())
-
-    model = corpus.piece_model_path()
     documents = Corpus(spark, sf_dir).table_on_all_cores("documents")
-    return decode(encode(documents, model).select("doc_id", "ids"), model).select(
+    results = round_trip(documents, corpus.piece_model_path(), packed=True)
+    return results.select("doc_id", "round_trip.*").select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        digest("ids").alias("ids_sha256"),
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -1,6 +1,7 @@
 import hashlib
 import struct
 from functools import cache
+from itertools import accumulate
 
 import pyarrow as pa
 import pytest
@@ -31,9 +32,10 @@ RUNS = st.builds(str.__mul__, st.sampled_from([" ", "▁", "=", "a", "ab", ".",
 
 
 @settings(max_examples=1000, deadline=None)
-@given(st.lists(st.text(max_size=8) | PIECES | RUNS, max_size=8).map("".join))
-def test_any_text_encodes_as_the_library_does(text):
-    assert model().encode([text], True, True).to_pylist() == [library().encode(text)]
+@given(st.lists(st.text(max_size=8) | PIECES | RUNS, max_size=8))
+def test_any_text_encodes_as_the_library_does(parts):
+    texts = ["", *parts, *accumulate(parts)]
+    assert model().encode(pa.array(texts), True, True).to_pylist() == [library().encode(text) for text in texts]
 
 
 @settings(max_examples=1000, deadline=None)
