@@ -9,11 +9,12 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paperlake.functions.text import or_empty
 from paperlake.llm import corpus
 from paperlake.llm.columns import unpacked
 from paperlake.llm.corpus import Corpus
 from paperlake.llm.line_dedup import drop_common_lines
-from paperlake.llm.piece_encoding import encode
+from paperlake.llm.piece_encoding import round_trip
 from paperlake.llm.simhash import drop_near_duplicates
 from paperlake.llm.toxicity import score_toxicity
 from paperlake.runtime import build_session, scratch_folder
@@ -45,9 +46,15 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``lang`` and ``source``, with its token ``ids`` and their number, ``n_tokens``."""
-    encoded = encode(docs, corpus.piece_model_path())
-    return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").cast("long").alias("n_tokens"))
+    """Each row's origin, its token ``ids`` and their number, and whether they decode to exactly its text."""
+    return round_trip(docs, corpus.piece_model_path(), output="result").select(
+        "doc_id",
+        "lang",
+        "source",
+        "result.ids",
+        F.size("result.ids").cast("long").alias("n_tokens"),
+        (F.col("result.decoded") == or_empty("text")).alias("lossless"),
+    )
 
 
 STAGES = [
