@@ -54,6 +54,7 @@ def test_every_stage_s_decisions_take_effect_and_run_chains_them(spark, corpus,
     assert Counter(row["doc_id"] for row in final) == tokenized
     for row in final:
         assert row["ids"] == library.encode(cleaned[row["doc_id"]]) and row["n_tokens"] == len(row["ids"])
+        assert row["lossless"]
 
 
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
