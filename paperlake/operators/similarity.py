@@ -7,7 +7,6 @@ Otherwise both are cut into blocks that meet in tiles of bounded size.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -156,9 +155,10 @@ def match_within_cells(queries: DataFrame, candidates: DataFrame, matching: Matc
     ship_package(queries.sparkSession)
     sides = {"asked": queries, "offered": candidates}
     loads = stack(side.select("cell", (_row_bytes(side) / BLOCK_BYTES).alias(name)) for name, side in sides.items())
-    cells = cut_lineage(loads.groupBy("cell").agg(*(F.sum(name).alias(name) for name in sides))).withColumns(
-        {"query_blocks": F.ceil("asked"), "candidate_blocks": F.ceil("offered")}
-    )
+    blocks = {"query_blocks": F.ceil("asked"), "candidate_blocks": F.ceil("offered")}
+    single = dict.fromkeys(blocks, 1)
+    sums = loads.groupBy("cell").agg(*(F.sum(name).alias(name) for name in sides))
+    cells = cut_lineage(sums.withColumns(blocks).fillna(single | dict.fromkeys(sides, 0)))
     is_crowded = F.col("query_blocks") * F.col("candidate_blocks") > 1
     shuffled = F.col("asked") * F.col("candidate_blocks") + F.col("offered") * F.col("query_blocks")
     totals = F.sum(shuffled), F.sum(F.when(is_crowded, join_row_bytes("cell")))
@@ -166,7 +166,7 @@ def match_within_cells(queries: DataFrame, candidates: DataFrame, matching: Matc
     crowded = broadcast_within_budget(cells.where(is_crowded).drop(*sides), crowded_bytes or 0)
 
     def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
-        placed = side.join(crowded, "cell", "left").fillna({"query_blocks": 1, "candidate_blocks": 1}).select(
+        placed = side.join(crowded, "cell", "left").fillna(single).select(
             *(F.col(name).alias(name) for name in side.columns),
             F.pmod(F.xxhash64("id"), f"{own}s").alias(own),
             F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),

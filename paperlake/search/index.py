@@ -26,6 +26,7 @@ from paperlake.operators.frames import stack
 from paperlake.operators.matrices import unit_rows
 from paperlake.operators.ranking import top_per_group
 from paperlake.operators.similarity import Matching, ranked_matches
+from paperlake.operators.skew import Salting
 from paperlake.runtime import cut_lineage, ship_package, small_frame
 from paperlake.schemas import DOUBLE, FLAG, INT, TEXT, TIME, record
 from paperlake.search.cells import CELL_SIZE, CellTree
@@ -68,9 +69,7 @@ class VectorIndex:
         segment = _Segment(self.spark, self.path, uuid.uuid4().hex)
         segment.entries.create(newer.withColumn("segment", F.lit(segment.name)).sortWithinPartitions("direction"))
         if superseding:
-            marked = indexed.join(newer.select("paper_id", F.lit(True).alias("goes")), "paper_id", "left")
-            directions = marked.groupBy("segment", "direction").agg(F.every(F.isnotnull("goes")).alias("was_last"))
-            segment.retired.create(marked.where("goes").join(directions, ["segment", "direction"]))
+            segment.retired.create(_superseded(indexed, newer))
         segment.tree.build(distinct_directions(newer), cell_size)
         segment.complete(segment.tree.probes_needed(HIT_COUNT, recall))
         return count
@@ -133,6 +132,15 @@ class _Segment:
             probes *= 4
 
 
+def _superseded(entries: DataFrame, newer: DataFrame) -> DataFrame:
+    """The entries of the papers in ``newer``, and whether each leaves its direction without a paper."""
+    marked = entries.join(newer.select("paper_id", F.lit(True).alias("goes")), "paper_id", "left")
+    marked = marked.withColumn("place", F.struct("segment", "direction"))
+    counted = marked.groupBy("place").agg(F.count("goes").alias("going"), F.count("*").alias("papers"))
+    places = cut_lineage(counted.where(F.col("going") > 0).withColumn("was_last", F.col("going") == F.col("papers")))
+    return Salting(places, "place", "going").join(marked.where("goes"), places, by="paper_id")
+
+
 def direction_of(vector: str) -> Column:
     """A digest that is equal for vectors that point the same way."""
     ship_package(SparkSession.active())

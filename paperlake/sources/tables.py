@@ -112,8 +112,8 @@ class MonthlyTable:
 
     def overwrite(self, rows: DataFrame, *, already_grouped: bool = False) -> None:
         """Rebuild the table from elsewhere. Rows read from another monthly table are ``already_grouped``."""
-        if not already_grouped and not rows.where(F.isnull(self.time_column)).isEmpty():
-            raise self._undated()
+        if not already_grouped:
+            self._refuse_undated(rows)
         self._folder.overwrite(self._with_month(rows), already_grouped=already_grouped)
         self.open_for_writing()
 
@@ -130,6 +130,7 @@ class MonthlyTable:
         no write, and other new rows are appended. The append comes first, so a stop in between leaves a
         moved row twice rather than not at all, and merging again repairs it.
         """
+        self._refuse_undated(batch)
         self.fold()
         return self._merge_into_months(batch)
 
@@ -145,6 +146,7 @@ class MonthlyTable:
 
     def put(self, batch: DataFrame) -> int:
         """Append the rows of new keys and ``amend`` the others, rewriting no month. Return the batch's size."""
+        self._refuse_undated(batch)
         self.open_for_writing()
         keys = self._keys_of(batch)
         known = cut_lineage(keys.held_in(self.read()).select(*self.key).distinct())
@@ -199,15 +201,15 @@ class MonthlyTable:
         return keys.size
 
     def _keys_of(self, batch: DataFrame) -> _Keys:
-        extent = [F.count("*"), F.count(self.time_column), F.sum(join_row_bytes(*self.key))]
-        size, dated, size_in_bytes, lowest, highest = batch.agg(*extent, F.min(self.key[0]), F.max(self.key[0])).first()
-        if dated < size:
-            raise self._undated()
-        rows = broadcast_within_budget(batch.select(*self.key), size_in_bytes or 0)
-        return _Keys(rows, size, size_in_bytes or 0, F.col(self.key[0]).between(F.lit(lowest), F.lit(highest)))
-
-    def _undated(self) -> ValueError:
-        return ValueError(f"rows for {self.path} lack a {_MONTH}, since their {self.time_column} is null")
+        extent = F.count("*"), F.zeroifnull(F.sum(join_row_bytes(*self.key))), F.min(self.key[0]), F.max(self.key[0])
+        size, size_in_bytes, lowest, highest = batch.agg(*extent).first()
+        rows = broadcast_within_budget(batch.select(*self.key), size_in_bytes)
+        return _Keys(rows, size, size_in_bytes, F.col(self.key[0]).between(F.lit(lowest), F.lit(highest)))
+
+    def _refuse_undated(self, rows: DataFrame) -> None:
+        """On Parquet input, the files' statistics answer this without a scan."""
+        if rows.where(F.isnull(self.time_column)).count():
+            raise ValueError(f"rows for {self.path} lack a {_MONTH}, since their {self.time_column} is null")
 
     def _with_month(self, rows: DataFrame) -> DataFrame:
         is_instant = self.schema[self.time_column].dataType == TIME
