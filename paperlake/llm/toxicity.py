@@ -8,19 +8,20 @@ every text where the text lies, without a shuffle.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperlake.llm.batches import readable, with_text_function
 from paperlake.llm.string_kernel import SubsequenceKernel
 from paperlake.llm.toxicity_fit import ToxicityModel, fit
 from paperlake.operators.frames import stack
-from paperlake.runtime import cut_lineage
+from paperlake.runtime import cut_lineage, small_frame
+from paperlake.schemas import LONG, record
 
 DEFAULT_KERNEL = SubsequenceKernel()
 
 # Each distinct word of a slice is compared with the landmarks once, so large slices save work.
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 
 # The share of the sample's bounds that each label may use.
 _LABEL_SHARES = {True: 0.25, False: 0.75}
@@ -48,24 +49,15 @@ def train_toxicity(
     """
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("boolean").alias("toxic")).dropna()
     known = known.groupBy("id").agg(F.max("toxic").alias("toxic"))
-    by_lot = [F.xxhash64("id"), F.col("id")]
     drawn = stack(
-        known.where(F.col("toxic") == label).orderBy(*by_lot).limit(int(max_documents * share))
-        .withColumns({"row_bound": F.lit(max_documents * share), "byte_bound": F.lit(max_bytes * share)})
+        known.where(F.col("toxic") == label).orderBy(F.xxhash64("id"), "id").limit(int(max_documents * share))
         for label, share in _LABEL_SHARES.items()
     )
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    candidates = cut_lineage(texts.join(F.broadcast(drawn), "id").withColumn("text", readable("text")).distinct())
-
-    key = ["id", F.xxhash64("text").alias("content")]
-    so_far = Window.partitionBy("toxic").orderBy(*by_lot, "content")
-    fits = (F.row_number().over(so_far) <= F.col("row_bound")) & (F.sum("bytes").over(so_far) <= F.col("byte_bound"))
-    sizes = candidates.select(*key, "toxic", "row_bound", "byte_bound", F.octet_length("text").alias("bytes"))
-    chosen = sizes.where(F.col("bytes") <= F.col("byte_bound") / 2).withColumn("fits", fits).where("fits")
-    sample = candidates.select(*key, "toxic", "text").join(F.broadcast(chosen), ["id", "content"], "left_semi")
-
-    rows = sample.toArrow().sort_by([("id", "ascending"), ("content", "ascending")])
-    return fit(rows["text"].combine_chunks(), np.array(rows["toxic"], bool), kernel, landmarks)
+    lot = F.xxhash64("id", "text").alias("lot")
+    labelled = texts.join(F.broadcast(drawn), "id").select(lot, "toxic", readable("text").alias("text"))
+    sample = _within_bounds(cut_lineage(labelled.distinct()), max_documents, max_bytes).toArrow().sort_by("lot")
+    return fit(sample["text"].combine_chunks(), np.array(sample["toxic"], bool), kernel, landmarks)
 
 
 def score_toxicity(
@@ -77,8 +69,22 @@ def score_toxicity(
     wordless text scores like one without a suspect word. Equal texts score alike, repeated rows stay, and
     an empty table stays empty.
     """
+    # The model's size is fixed by its landmarks. As a broadcast it outlives a task, and so does its memory of words.
+    shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.score(texts))
+        return pa.array(shared.value.score(texts))
 
     return with_text_function(rows, text_column, output, score, pa.float64(), _SLICE_BYTES)
+
+
+def _within_bounds(candidates: DataFrame, max_documents: int, max_bytes: int) -> DataFrame:
+    """The candidates that, taken in the order of their ``lot``, still fit into their label's share of the bytes."""
+    room, chosen = {label: max_bytes * share for label, share in _LABEL_SHARES.items()}, []
+    sizes = candidates.select("lot", "toxic", F.octet_length("text")).orderBy("lot").limit(max_documents)
+    for lot, label, size in sizes.collect():
+        if size <= room[label]:
+            room[label] -= size
+            chosen.append((lot,))
+    lots = small_frame(candidates.sparkSession, chosen, record(lot=LONG))
+    return candidates.join(F.broadcast(lots), "lot", "left_semi")

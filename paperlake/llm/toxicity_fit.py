@@ -7,7 +7,6 @@ picked first, and the support vector machine is then trained on the labelled sen
 
 import math
 import random
-from dataclasses import dataclass
 from string import ascii_lowercase
 
 import numpy as np
@@ -41,23 +40,34 @@ _FOLDS = 3
 _PRIOR_CALIBRATION = np.array([6.0, -5.0])
 _PRIOR_STRENGTH = 0.05
 
+_REMEMBERED_WORDS = 500_000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-@dataclass(frozen=True)
 class ToxicityModel:
     """A sentence's margin is a bias plus the weighted kernel values of its words with the landmarks."""
 
-    landmarks: Landmarks
-    weights: np.ndarray
-    calibration: np.ndarray
+    def __init__(self, landmarks: Landmarks, weights: np.ndarray, calibration: np.ndarray) -> None:
+        self.landmarks, self.weights, self.calibration = landmarks, weights, calibration
+        self._known_words, self._known_values = pa.array([], pa.string()), np.zeros(0)
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """For each text, the probability that it is toxic."""
         sentences = Sentences.of(texts)
-        word_margins = self.landmarks.compare(sentences.words).times(self.weights, len(sentences.words))
+        margins = sentences.totals(self._word_values(sentences.words)) + _BIAS
         slope, intercept = self.calibration
-        return _sigmoid(slope * _evidence(sentences, sentences.totals(word_margins) + _BIAS, len(texts)) + intercept)
+        return _sigmoid(slope * _evidence(sentences, margins, len(texts)) + intercept)
+
+    def _word_values(self, words: pa.Array) -> np.ndarray:
+        """What each word adds to a margin. The first words seen, among them all common ones, are remembered."""
+        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy()
+        new_words, values = words.filter(places < 0), np.zeros(len(words))
+        values[places >= 0] = self._known_values[places[places >= 0]]
+        values[places < 0] = self.landmarks.compare(new_words).times(self.weights, len(new_words))
+        if len(self._known_words) < _REMEMBERED_WORDS:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_values = np.r_[self._known_values, values[places < 0]]
+        return values
 
 
 def fit(texts: pa.Array, toxic: np.ndarray, kernel: SubsequenceKernel, landmark_count: int) -> ToxicityModel:
@@ -202,21 +212,18 @@ def _solve_svm(features: np.ndarray, costs: np.ndarray, start: np.ndarray) -> np
     A cost's sign is the example's label.
     """
     labels, weights, solution = np.sign(costs), _PENALTY * np.abs(costs), start
-
-    def shortfall(at: np.ndarray) -> np.ndarray:
-        return (1 - labels * (features @ at.astype(np.float32) + _BIAS)).clip(0)
-
-    def loss(at: np.ndarray) -> float:
-        return at @ at + weights @ shortfall(at) ** 2
-
+    lengths = np.r_[0, 0.5 ** np.arange(6)][:, None]
     for _ in range(_NEWTON_STEPS):
-        support = shortfall(solution) > 0
+        shortfalls = 1 - labels * (features @ solution.astype(np.float32) + _BIAS)
+        support = shortfalls > 0
         scale = np.sqrt(weights[support], dtype=np.float32)
-        design = features[support] * scale[:, None]
-        wanted = (labels[support] - _BIAS).astype(np.float32) * scale
+        design, wanted = features[support] * scale[:, None], (labels[support] - _BIAS).astype(np.float32) * scale
         step = np.linalg.solve(design.T @ design + np.eye(len(solution)), wanted @ design) - solution
-        before, solution = loss(solution), min((solution + step / 2**halvings for halvings in range(6)), key=loss)
-        if loss(solution) > 0.995 * before:
+
+        trials, gains = solution + lengths * step, labels * (features @ step.astype(np.float32))
+        losses = np.square(trials).sum(axis=1) + np.square((shortfalls - lengths * gains).clip(0)) @ weights
+        solution = trials[losses.argmin()]
+        if losses.min() > 0.995 * losses[0]:
             break
     return solution
 

@@ -104,8 +104,8 @@ def test_odd_rows_are_scored_whole_without_a_shuffle(spark, model):
     documents = frame(spark, rows).selectExpr("*", "'x' score")
     scored = score_toxicity(documents, model)
     assert "Exchange" not in plan_of(scored)
-    verdicts = [(doc_id, score >= 0.7) for doc_id, score in values(scored, "doc_id", "score")]
-    assert verdicts == [(None, False)] * len(clean) + [(1, True)] * len(toxic)
+    predictions = [(doc_id, score >= 0.7) for doc_id, score in values(scored, "doc_id", "score")]
+    assert predictions == [(None, False)] * len(clean) + [(1, True)] * len(toxic)
     assert score_toxicity(documents.limit(0), model).collect() == []
 
 
