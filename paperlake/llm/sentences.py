@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from paperlake.llm.batches import run_starts
+from paperlake.llm.batches import SLICE_BYTES, bounded_slices, run_starts
 
 # Longer runs are cut into several words or sentences, so that unspaced or unpunctuated text counts in full.
 WORD_CHARACTERS = 48
@@ -40,17 +40,32 @@ class Sentences:
             spaced = pc.replace_substring_regex(passages.flatten(), rf"\S{{{WORD_CHARACTERS}}}", r"\0 ")
             tokens = pc.utf8_split_whitespace(spaced)
         passage_of_token = pc.list_parent_indices(tokens).to_numpy()
+        text_of_token = pc.list_parent_indices(passages).to_numpy()[passage_of_token]
         written = tokens.flatten().dictionary_encode()
         spellings, spelling_of_token = list(map(_letters, written.dictionary.to_pylist())), np.array(written.indices)
-        _join_spelt_out(spellings, spelling_of_token)
+        _join_spelt_out(spellings, spelling_of_token, text_of_token)
         words = pa.array(spellings, pa.string()).dictionary_encode()
 
         place_in_passage = np.arange(len(passage_of_token)) - tokens.offsets.to_numpy()[passage_of_token]
         opens_sentence = place_in_passage % SENTENCE_WORDS == 0
-        text_of_sentence = pc.list_parent_indices(passages).to_numpy()[passage_of_token[opens_sentence]]
         pairs = np.sort((np.cumsum(opens_sentence) - 1) << 32 | words.indices.to_numpy()[spelling_of_token])
         pairs = pairs[run_starts(pairs)]
-        return cls(words.dictionary, pairs.astype(np.int32), pairs >> 32, text_of_sentence)
+        word_of_token, sentence_of_token = pairs.astype(np.int32), (pairs >> 32).astype(np.int32)
+        return cls(words.dictionary, word_of_token, sentence_of_token, text_of_token[opens_sentence])
+
+    @classmethod
+    def of_many(cls, texts: pa.Array) -> Sentences:
+        """Like ``of``, but reading a slice at a time, which needs a fraction of the working memory."""
+        words, word_of_token, sentence_of_token, text_of_sentence = [], [], [], []
+        for part in bounded_slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
+            read = cls.of(texts[part])
+            word_of_token.append(read.word_of_token + sum(map(len, words)))
+            sentence_of_token.append(read.sentence_of_token + sum(map(len, text_of_sentence)))
+            text_of_sentence.append(read.text_of_sentence + part.start)
+            words.append(read.words)
+        merged = pa.concat_arrays(words).dictionary_encode()
+        renumbered = merged.indices.to_numpy()[np.concatenate(word_of_token)]
+        return cls(merged.dictionary, renumbered, np.concatenate(sentence_of_token), np.concatenate(text_of_sentence))
 
     def __len__(self) -> int:
         return len(self.text_of_sentence)
@@ -71,10 +86,11 @@ def _letters(token: str) -> str:
     return _NOT_LETTER.sub("", core) and _NOT_LETTER.sub("", core.translate(_LOOKALIKES))
 
 
-def _join_spelt_out(spellings: list[str], tokens: np.ndarray) -> None:
-    """Turn each run of single letters into one word followed by empty ones, in place."""
+def _join_spelt_out(spellings: list[str], tokens: np.ndarray, text_of_token: np.ndarray) -> None:
+    """Turn each run of single letters within a text into one word followed by empty ones, in place."""
     is_single = (np.fromiter(map(len, spellings), int, len(spellings)) == 1)[tokens]
-    runs = np.flatnonzero(np.diff(is_single, prepend=False, append=False)).reshape(-1, 2)
+    joins_next = is_single[:-1] & is_single[1:] & (text_of_token[:-1] == text_of_token[1:])
+    runs = np.flatnonzero(np.diff(joins_next, prepend=False, append=False)).reshape(-1, 2) + [0, 1]
     empty = len(spellings)
     spellings.append("")
     for start, stop in runs[runs[:, 1] - runs[:, 0] >= _SPELT_OUT_LETTERS].tolist():

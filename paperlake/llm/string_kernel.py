@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from paperlake.llm.batches import bounded_slices, code_points, expand_ranges, run_starts
 
 _CHARACTERS_PER_BLOCK = 8192
+_CELLS_PER_SLICE = 1 << 18
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # An occurrence of a subsequence is sorted as one number: its word, then its hash, then its gaps.
@@ -30,7 +31,11 @@ class Sparse(NamedTuple):
     values: np.ndarray
 
     def times(self, weights: np.ndarray, height: int) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.columns], height)
+        product = np.zeros(height)
+        for start in range(0, len(self.rows), _CELLS_PER_SLICE):
+            rows, columns, values = (array[start : start + _CELLS_PER_SLICE] for array in self)
+            np.add.at(product, rows, values * weights[columns])
+        return product
 
 
 @dataclass(frozen=True)

@@ -7,15 +7,18 @@ picked first, and the support vector machine is then trained on the labelled sen
 
 import math
 import random
+from collections.abc import Iterator
 from string import ascii_lowercase
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from paperlake.llm.batches import expand_ranges, run_starts
+from paperlake.llm.batches import bounded_slices, expand_ranges, run_starts
 from paperlake.llm.sentences import Sentences
 from paperlake.llm.string_kernel import Landmarks, Sparse, SubsequenceKernel
+from paperlake.operators.matrices import row_slices
 
 # A text is judged by this many of its worst sentences, so that length alone neither hides nor adds evidence.
 _POOLED_SENTENCES = 3
@@ -30,7 +33,7 @@ _RUNNER_UP_SHARE = 0.2
 # The bias is fixed at the clean margin, so that ordinary words need no weight and cannot outweigh an insult.
 _BIAS = -1.0
 _PENALTY = 2.0
-_DISGUISED_WEIGHT = 0.3
+_DISGUISED_PENALTY = 0.6
 _MINING_PASSES = 3
 _NEGATIVES_PER_PASS = 1500
 _NEWTON_STEPS = 12
@@ -40,6 +43,7 @@ _FOLDS = 3
 _PRIOR_CALIBRATION = np.array([6.0, -5.0])
 _PRIOR_STRENGTH = 0.05
 
+_TOKENS_PER_SLICE = 20_000
 _REMEMBERED_WORDS = 500_000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -92,20 +96,15 @@ class _Sample:
     """The labelled texts as sentences, and what their words say about the label."""
 
     def __init__(self, texts: pa.Array, toxic: np.ndarray) -> None:
-        self.toxic, self.sentences = toxic, Sentences.of(texts)
-        words = self.sentences.word_of_token
-        text_of_token = self.sentences.text_of_sentence[self.sentences.sentence_of_token]
-        pairs = np.sort(text_of_token * len(self.sentences.words) + words)
-        self._holders, self._held_words = np.divmod(pairs[run_starts(pairs)], len(self.sentences.words))
+        self.toxic, self.sentences = toxic, Sentences.of_many(texts)
+        words, vocabulary = self.sentences.word_of_token, len(self.sentences.words)
+        text_of_token = self.sentences.text_of_sentence.astype(np.int32)[self.sentences.sentence_of_token]
+        self.text_weights = _novelty(words, text_of_token, toxic) ** 2
+        pairs = np.sort(text_of_token * np.int64(vocabulary) + words)
+        pairs = pairs[run_starts(pairs)]
+        self._holders, self._held_words = (pairs // vocabulary).astype(np.int32), (pairs % vocabulary).astype(np.int32)
         self._is_word = pc.utf8_length(self.sentences.words).to_numpy() > 0
 
-        # A text counts by how many of its word triples are new in its class, so a crowd of copies counts about once.
-        triples = toxic[text_of_token].astype(np.uint64)
-        for shift in range(3):
-            triples = triples * _MULTIPLIER + np.roll(words, shift).astype(np.uint64)
-        new = np.bincount(text_of_token[np.unique(triples, return_index=True)[1]], minlength=len(texts))
-        self.text_weights = ((new + 1) / (np.bincount(text_of_token, minlength=len(texts)) + 1)) ** 2
-
     def keyness(self, chosen: np.ndarray) -> np.ndarray:
         """For each word, the log-likelihood ratio of its being typical of toxic texts, among the chosen texts."""
         weights = [self.text_weights * (chosen & is_label) for is_label in (self.toxic, ~self.toxic)]
@@ -125,12 +124,24 @@ class _Sample:
         return self.sentences.words.take(pa.array(chosen, pa.int64())).to_pylist()
 
 
+class _Examples(NamedTuple):
+    """A block of training rows that share a ``label``, 1 or -1, and the ``penalty`` for missing their margin."""
+
+    features: np.ndarray
+    label: int
+    penalty: float
+
+    def shortfalls(self, solutions: np.ndarray) -> np.ndarray:
+        return (1 - self.label * (self.features @ solutions.astype(np.float32) + _BIAS)).clip(0)
+
+
 class _Trainer:
     """Trains the machine on the sentences of any subset of a sample, with the kernel computed only once."""
 
     def __init__(self, sample: _Sample, landmarks: Landmarks) -> None:
         self._sample, self._landmarks, self._sentences = sample, landmarks, sample.sentences
         self._whitening = landmarks.whitening().astype(np.float32)
+        self._no_weights = np.zeros(self._whitening.shape[1])
         self._kernel = landmarks.compare(self._sentences.words)
         self._first_cell = np.searchsorted(self._kernel.rows, np.arange(len(self._sentences.words) + 1))
         self._first_token = np.r_[self._sentences.starts(), len(self._sentences.word_of_token)]
@@ -147,19 +158,17 @@ class _Trainer:
         are also shown with a letter inserted, which widens the margin around them where clean words allow.
         """
         witnesses, suspects = self._witnesses(chosen)
-        disguised = self._landmarks.compare(_with_inserted_letter(self._sentences.words.take(suspects)))
-        features = np.r_[self._sentence_features(witnesses), self._features(disguised, len(suspects))]
-        costs = np.r_[np.ones(len(witnesses)), np.full(len(suspects), _DISGUISED_WEIGHT)]
+        examples = [_Examples(features, 1, _PENALTY) for features in self._sentence_features(witnesses)]
+        examples += [_Examples(features, 1, _DISGUISED_PENALTY) for features in self._disguised_features(suspects)]
+        solution = sum((block.features.mean(axis=0) / len(examples) for block in examples), self._no_weights)
 
         waiting = self._distinct((chosen & ~self._sample.toxic)[self._sentences.text_of_sentence])
-        solution = costs @ features / max(costs.sum(), 1)
         for _ in range(_MINING_PASSES):
             worst_first = np.argsort(-self.margins(self._whitening @ solution)[waiting], kind="stable")
             spread_out = worst_first[:: max(len(waiting) // (_NEGATIVES_PER_PASS // 4), 1)]
             added = np.union1d(worst_first[:_NEGATIVES_PER_PASS], spread_out)
-            features = np.r_[features, self._sentence_features(waiting[added])]
-            costs, waiting = np.r_[costs, -np.ones(len(added))], np.delete(waiting, added)
-            solution = _solve_svm(features, costs, solution)
+            examples += [_Examples(features, -1, _PENALTY) for features in self._sentence_features(waiting[added])]
+            waiting, solution = np.delete(waiting, added), _solve_svm(examples, solution)
         return self._whitening @ solution
 
     def _witnesses(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -185,12 +194,19 @@ class _Trainer:
     def _tokens(self, sentences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return expand_ranges(self._first_token[sentences], np.diff(self._first_token)[sentences])
 
-    def _sentence_features(self, sentences: np.ndarray) -> np.ndarray:
-        rows, tokens = self._tokens(sentences)
-        words = self._sentences.word_of_token[tokens]
-        owners, cells = expand_ranges(self._first_cell[words], np.diff(self._first_cell)[words])
-        terms = Sparse(rows[owners], self._kernel.columns[cells], self._kernel.values[cells])
-        return self._features(terms, len(sentences))
+    def _sentence_features(self, sentences: np.ndarray) -> Iterator[np.ndarray]:
+        token_counts, cell_counts = np.diff(self._first_token), np.diff(self._first_cell)
+        for part in bounded_slices(token_counts[sentences], _TOKENS_PER_SLICE):
+            rows, tokens = self._tokens(sentences[part])
+            words = self._sentences.word_of_token[tokens]
+            owners, cells = expand_ranges(self._first_cell[words], cell_counts[words])
+            terms = Sparse(rows[owners], self._kernel.columns[cells], self._kernel.values[cells])
+            yield self._features(terms, len(sentences[part]))
+
+    def _disguised_features(self, words: np.ndarray) -> Iterator[np.ndarray]:
+        disguised = _with_inserted_letter(self._sentences.words.take(words))
+        for part in row_slices(len(disguised), len(self._landmarks)):
+            yield self._features(self._landmarks.compare(disguised[part]), len(disguised[part]))
 
     def _features(self, kernel: Sparse, height: int) -> np.ndarray:
         summed = np.zeros(height * len(self._landmarks), np.float32)
@@ -198,6 +214,19 @@ class _Trainer:
         return summed.reshape(height, len(self._landmarks)) @ self._whitening
 
 
+def _novelty(words: np.ndarray, text_of_token: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """The share of each text's word triples that are new in its class. By it a crowd of copies counts about once."""
+    triples = toxic[text_of_token].astype(np.uint64)
+    for shift in range(3):
+        triples *= _MULTIPLIER
+        triples += np.roll(words, shift).astype(np.uint32)
+    order = np.argsort(triples)
+    triples.sort()
+    first_holders = np.minimum.reduceat(text_of_token[order], run_starts(triples))
+    new, total = (np.bincount(texts, minlength=len(toxic)) for texts in (first_holders, text_of_token))
+    return (new + 1) / (total + 1)
+
+
 def _with_inserted_letter(words: pa.Array) -> pa.Array:
     chance, disguised = random.Random(0), []
     for word in words.to_pylist():
@@ -206,24 +235,20 @@ def _with_inserted_letter(words: pa.Array) -> pa.Array:
     return pa.array(disguised, pa.string())
 
 
-def _solve_svm(features: np.ndarray, costs: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Minimise the squared hinge loss by Newton steps over the support vectors (Keerthi and DeCoste, 2005).
-
-    A cost's sign is the example's label.
-    """
-    labels, weights, solution = np.sign(costs), _PENALTY * np.abs(costs), start
-    lengths = np.r_[0, 0.5 ** np.arange(6)][:, None]
+def _solve_svm(examples: list[_Examples], solution: np.ndarray) -> np.ndarray:
+    """Minimise the squared hinge loss by Newton steps over the support vectors (Keerthi and DeCoste, 2005)."""
+    step_lengths = np.r_[0, 0.5 ** np.arange(6)]
     for _ in range(_NEWTON_STEPS):
-        shortfalls = 1 - labels * (features @ solution.astype(np.float32) + _BIAS)
-        support = shortfalls > 0
-        scale = np.sqrt(weights[support], dtype=np.float32)
-        design, wanted = features[support] * scale[:, None], (labels[support] - _BIAS).astype(np.float32) * scale
-        step = np.linalg.solve(design.T @ design + np.eye(len(solution)), wanted @ design) - solution
-
-        trials, gains = solution + lengths * step, labels * (features @ step.astype(np.float32))
-        losses = np.square(trials).sum(axis=1) + np.square((shortfalls - lengths * gains).clip(0)) @ weights
-        solution = trials[losses.argmin()]
-        if losses.min() > 0.995 * losses[0]:
+        curvature, pull = np.eye(len(solution)), np.zeros(len(solution))
+        for block in examples:
+            support = block.features[block.shortfalls(solution) > 0]
+            curvature += block.penalty * (support.T @ support)
+            pull += block.penalty * (block.label - _BIAS) * support.sum(axis=0)
+        trials = solution[:, None] + np.outer(np.linalg.solve(curvature, pull) - solution, step_lengths)
+        errors = (block.penalty * np.square(block.shortfalls(trials)).sum(axis=0) for block in examples)
+        losses = sum(errors, np.square(trials).sum(axis=0))
+        solution = trials[:, losses.argmin()]
+        if losses.min() >= 0.995 * losses[0]:
             break
     return solution
 

@@ -96,6 +96,11 @@ def test_insults_are_caught_with_gaps_and_inserted_characters(model, insults):
     assert toxic >= 0.7 and clean < 0.3
 
 
+def test_a_score_does_not_depend_on_the_neighbouring_texts(model):
+    texts = ["ba i d i", "o t ba", "m o r o n", "a b c"]
+    assert model.score(pa.array(texts)).tolist() == [model.score(pa.array([text]))[0] for text in texts]
+
+
 def test_odd_rows_are_scored_whole_without_a_shuffle(spark, model):
     long_text = prose(random.Random(2), 200_000)
     clean = [None, "", "1 2 ?!", "x" * 100_000, "x " * 50_000, long_text, long_text.replace(".", "")]
