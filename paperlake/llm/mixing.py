@@ -4,6 +4,9 @@ Each source is a queue of its documents, shuffled anew for each epoch. A documen
 the words that its queue has served up to its end, divided by the source's target. Sorting all queues by
 that time interleaves them so that every stretch of the mix has the target proportions, and the mix ends
 where the budget is spent. Only ids and sizes are sorted, and no source has to fit in one task.
+
+A long document that straddles its source's target would hold up the queue until the mix has ended. It gives
+way to the documents behind it that still fit, so small sources meet their targets too.
 """
 
 from dataclasses import dataclass
@@ -13,10 +16,16 @@ from pyspark.sql import functions as F
 
 from paperlake.functions.text import or_empty
 from paperlake.llm.columns import WORD, document_key, packed, unpacked
+from paperlake.operators.frames import stack
 from paperlake.operators.ranking import numbered
 from paperlake.operators.skew import Salting
 from paperlake.runtime import cut_lineage
 
+_QUEUE_ORDER = ["gives_way", "epoch", "draw", "document"]
+
+# Each top-up leaves a fraction of the gap before it, so more would gain little.
+_TOP_UPS = 3
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -55,6 +64,7 @@ def mix_sources(
     budget_share: float = 1.0,
     max_epochs: int = 3,
     seed: int = 0,
+    tolerance: float = 0.02,
     id_column: str = "doc_id",
     text_column: str = "text",
     source_column: str = "source",
@@ -62,8 +72,10 @@ def mix_sources(
     """Take ``budget_share`` of the corpus's words, shared among the sources by their ``weight`` in ``weights``.
 
     A target stops at ``max_epochs`` times its source's size, and the excess is shared again by weight. Whole
-    documents are taken, each at most ``max_epochs`` times, so a source can fall short by one document, and
-    the others share that shortfall. The same seed gives the same mix on any partitioning; ties go by a hash.
+    documents are taken, each at most ``max_epochs`` times. A source that would fall short by more than the
+    share ``tolerance`` of its target is topped up with shorter documents, if need be from its next epoch. What
+    it then still lacks is less than one document, and the other sources share it. The same seed gives the same
+    mix on any partitioning; ties go by a hash.
 
     Words end at ASCII white space. Null is a source like any other. A document without words (null too) is
     never taken, nor is one whose source has no positive weight; a repeated source has its greatest weight.
@@ -80,14 +92,15 @@ def mix_sources(
     sources = cut_lineage(totals.join(positive, "queue", "left").fillna({"weight": 0.0}))
     budget = budget_share * (sources.agg(F.sum("source_size")).first()[0] or 0)
     targets = sources.select("queue", "source_size", _target(sources, budget, max_epochs).alias("target"))
-    sized = cut_lineage(Salting(sources, "queue", "documents").join(sizes, targets, by="document"))
+    by_queue = Salting(sources, "queue", "documents")
+    sized = cut_lineage(by_queue.join(sizes, targets, by="document"))
 
     queued = (
         sized.where((F.col("size") > 0) & (F.col("target") > 0))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
         .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "document"))
     )
-    served = _with_running_size(queued, "queue", ["epoch", "draw", "document"])
+    served = _served(queued, by_queue, tolerance)
     timed = served.select("document", "size", "epoch", "draw", (F.col("running") / F.col("target")).alias("finish"))
     merged = _with_running_size(timed.withColumn("mix", F.lit(0)), "mix", ["finish", "draw", "document"])
     mostly_within_budget = F.col("running") - F.col("size") / 2 <= budget
@@ -120,6 +133,26 @@ def _target(sources: DataFrame, budget: float, max_epochs: int) -> Column:
         level = raised
 
 
+def _served(queued: DataFrame, by_queue: Salting, tolerance: float) -> DataFrame:
+    """Add the ``running`` words of each queue. Only the queues that need a top-up are sorted again."""
+    size, gap, is_late = F.col("size"), F.col("gap"), F.col("running") > F.col("target")
+    unspent = (F.col("target") - F.sum(F.when(is_late, 0).otherwise(size))).alias("gap")
+    shortest = F.min(F.when(is_late, size)).alias("shortest")
+    needs_top_up = (gap > tolerance * F.col("target")) & (F.col("shortest") <= gap)
+
+    settled, served = [], _with_running_size(queued.withColumn("gives_way", F.lit(False)), "queue", _QUEUE_ORDER)
+    for _ in range(_TOP_UPS):
+        served = cut_lineage(served)
+        gaps = cut_lineage(served.groupBy("queue", "target").agg(unspent, shortest).where(needs_top_up))
+        if gaps.isEmpty():
+            break
+        marked = by_queue.join(served, gaps.select("queue", "gap"), by="document", how="left")
+        settled.append(marked.where(gap.isNull()).drop("gap"))
+        reordered = marked.where(gap.isNotNull()).withColumn("gives_way", is_late & (size > gap))
+        served = _with_running_size(reordered.drop("gap", "running"), "queue", _QUEUE_ORDER)
+    return stack([*settled, served])
+
+
 def _with_running_size(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
     """Add ``running``: the sum of ``size`` over a group's rows up to and including each row.
 

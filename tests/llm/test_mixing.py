@@ -45,6 +45,7 @@ def test_the_query_meets_every_target_with_whole_documents(spark, export_dir):
         taken[source] += row["taken"]
     for source, target in targets.items():
         assert -longest[source] <= taken[source] - target <= longest.total() * target / source_sizes.total()
+        assert taken[source] == pytest.approx(target, rel=0.05)
     assert abs(taken.total() - source_sizes.total()) <= max(sizes.values()) / 2
 
 
@@ -70,6 +71,19 @@ def test_every_stretch_has_the_target_shares_on_any_partitioning(spark):
         assert all(abs(served[name] - served.total() * target / sum(sizes)) <= 30 for name, target in targets.items())
 
 
+@pytest.mark.parametrize("seed", range(2))
+def test_a_document_that_straddles_the_target_gives_way_to_shorter_ones(spark, seed):
+    lengths = {"books": [5000] * 20 + [10] * 60, "web": [10] * 200}
+    texts = [("word " * length, source) for source in lengths for length in lengths[source]]
+    documents = frame(spark, [(doc_id, *text) for doc_id, text in enumerate(texts)], SCHEMA)
+    share = 2000 / sum(map(sum, lengths.values()))
+    mixed = mix_sources(documents, cycling_weights(documents, [1.0]), share, seed=seed).rows()
+    takes = values(mixed, "word_offset", "source", "doc_id")
+    assert [offset for offset, *_ in takes] == list(range(0, 2000, 10))
+    assert Counter(source for _, source, _ in takes) == {"books": 100, "web": 100}
+    assert max(Counter(doc_id for *_, doc_id in takes).values()) == 2
+
+
 def test_odd_rows_get_defined_results(spark):
     rows = [
         (1, "a b", "kept"),
