@@ -21,6 +21,9 @@ _NOT_LETTER = re.compile(r"[\W\d_]+")
 _LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
 _SPELT_OUT_LETTERS = 3
 
+# Pairs of neighbouring words that are read as one.
+Halves = frozenset[tuple[str, str]]
+
 
 @dataclass(frozen=True)
 class Sentences:
@@ -32,7 +35,7 @@ class Sentences:
     text_of_sentence: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> Sentences:
+    def of(cls, texts: pa.Array, halves: Halves = frozenset()) -> Sentences:
         """Words are lower-cased and reduced to letters, so "I.d.i.o.t", "1d10t" and "i d i o t" are one word."""
         passages = pc.split_pattern_regex(texts, _SENTENCE_END)
         tokens = pc.utf8_split_whitespace(passages.flatten())
@@ -44,6 +47,8 @@ class Sentences:
         written = tokens.flatten().dictionary_encode()
         spellings, spelling_of_token = list(map(_letters, written.dictionary.to_pylist())), np.array(written.indices)
         _join_spelt_out(spellings, spelling_of_token, text_of_token)
+        if halves:
+            _join_halves(spellings, spelling_of_token, passage_of_token, halves)
         words = pa.array(spellings, pa.string()).dictionary_encode()
 
         place_in_passage = np.arange(len(passage_of_token)) - tokens.offsets.to_numpy()[passage_of_token]
@@ -86,6 +91,16 @@ def _letters(token: str) -> str:
     return _NOT_LETTER.sub("", core) and _NOT_LETTER.sub("", core.translate(_LOOKALIKES))
 
 
+def _join_halves(spellings: list[str], tokens: np.ndarray, passage_of_token: np.ndarray, halves: Halves) -> None:
+    """Turn each of the pairs, where a passage has it, into one word followed by an empty one, in place."""
+    written = pa.array(spellings, pa.string())
+    is_head, is_tail = (np.array(pc.is_in(written, pa.array(side)))[tokens] for side in zip(*halves))
+    for at in np.flatnonzero(is_head[:-1] & is_tail[1:] & (passage_of_token[:-1] == passage_of_token[1:])):
+        if (pair := (spellings[tokens[at]], spellings[tokens[at + 1]])) in halves:
+            tokens[at : at + 2] = len(spellings), len(spellings) + 1
+            spellings += ["".join(pair), ""]
+
+
 def _join_spelt_out(spellings: list[str], tokens: np.ndarray, text_of_token: np.ndarray) -> None:
     """Turn each run of single letters within a text into one word followed by empty ones, in place."""
     is_single = (np.fromiter(map(len, spellings), int, len(spellings)) == 1)[tokens]

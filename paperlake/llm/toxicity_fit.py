@@ -8,6 +8,7 @@ picked first, and the support vector machine is then trained on the labelled sen
 import math
 import random
 from collections.abc import Iterator
+from itertools import chain, compress
 from string import ascii_lowercase
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from paperlake.llm.batches import bounded_slices, expand_ranges, run_starts
-from paperlake.llm.sentences import Sentences
+from paperlake.llm.sentences import Halves, Sentences
 from paperlake.llm.string_kernel import Landmarks, Sparse, SubsequenceKernel
 from paperlake.operators.matrices import row_slices
 
@@ -43,6 +44,9 @@ _FOLDS = 3
 _PRIOR_CALIBRATION = np.array([6.0, -5.0])
 _PRIOR_STRENGTH = 0.05
 
+# The halves of an insult are rejoined only if two neighbouring clean words are less likely than this to be them.
+_INNOCENT_HALVES = 1e-9
+
 _TOKENS_PER_SLICE = 20_000
 _REMEMBERED_WORDS = 500_000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -51,13 +55,15 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 class ToxicityModel:
     """A sentence's margin is a bias plus the weighted kernel values of its words with the landmarks."""
 
-    def __init__(self, landmarks: Landmarks, weights: np.ndarray, calibration: np.ndarray) -> None:
-        self.landmarks, self.weights, self.calibration = landmarks, weights, calibration
+    def __init__(
+        self, landmarks: Landmarks, weights: np.ndarray, calibration: np.ndarray, halves: Halves = frozenset()
+    ) -> None:
+        self.landmarks, self.weights, self.calibration, self.halves = landmarks, weights, calibration, halves
         self._known_words, self._known_values = pa.array([], pa.string()), np.zeros(0)
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """For each text, the probability that it is toxic."""
-        sentences = Sentences.of(texts)
+        sentences = Sentences.of(texts, self.halves)
         margins = sentences.totals(self._word_values(sentences.words)) + _BIAS
         slope, intercept = self.calibration
         return _sigmoid(slope * _evidence(sentences, margins, len(texts)) + intercept)
@@ -89,7 +95,8 @@ def fit(texts: pa.Array, toxic: np.ndarray, kernel: SubsequenceKernel, landmark_
     for fold in range(_FOLDS):
         margins = trainer.margins(trainer.train(folds != fold if can_hold_out else everything))
         evidence[folds == fold] = _evidence(sample.sentences, margins, len(texts))[folds == fold]
-    return ToxicityModel(landmarks, trainer.train(everything), _calibrate(evidence, toxic, sample.text_weights))
+    weights, calibration = trainer.train(everything), _calibrate(evidence, toxic, sample.text_weights)
+    return ToxicityModel(landmarks, weights, calibration, sample.telling_halves(_insults(landmarks, weights)))
 
 
 class _Sample:
@@ -123,6 +130,16 @@ class _Sample:
         chosen = list(dict.fromkeys([*typical, *common[self._is_word[common]][:count]]))[:count]
         return self.sentences.words.take(pa.array(chosen, pa.int64())).to_pylist()
 
+    def telling_halves(self, insults: list[str]) -> Halves:
+        """The ways to split the insults by a space that clean text is unlikely to produce by chance."""
+        sentences = self.sentences
+        is_clean = ~self.toxic[sentences.text_of_sentence][sentences.sentence_of_token]
+        unseen = len(sentences.words)
+        shares = (np.bincount(sentences.word_of_token[is_clean], minlength=unseen + 1) + 0.5) / (is_clean.sum() + 1)
+        splits = [(word[:at], word[at:]) for word in insults for at in range(1, len(word))]
+        places = pc.index_in(pa.array(chain(*splits), pa.string()), sentences.words).fill_null(unseen).to_numpy()
+        return frozenset(compress(splits, shares[places].reshape(-1, 2).prod(axis=1) < _INNOCENT_HALVES))
+
 
 class _Examples(NamedTuple):
     """A block of training rows that share a ``label``, 1 or -1, and the ``penalty`` for missing their margin."""
@@ -214,6 +231,12 @@ class _Trainer:
         return summed.reshape(height, len(self._landmarks)) @ self._whitening
 
 
+def _insults(landmarks: Landmarks, weights: np.ndarray) -> list[str]:
+    """The landmarks that by themselves put a sentence on the toxic side."""
+    margins = landmarks.compare(pa.array(landmarks.words, pa.string())).times(weights, len(landmarks.words)) + _BIAS
+    return list(compress(landmarks.words, margins > 0))
+
+
 def _novelty(words: np.ndarray, text_of_token: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """The share of each text's word triples that are new in its class. By it a crowd of copies counts about once."""
     triples = toxic[text_of_token].astype(np.uint64)

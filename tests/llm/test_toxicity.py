@@ -13,6 +13,7 @@ import pytest
 from paperlake.llm import queries, toxicity
 from paperlake.llm.string_kernel import Landmarks, SubsequenceKernel
 from paperlake.llm.toxicity import score_toxicity, train_toxicity
+from paperlake.llm.toxicity_fit import fit
 from tests.comparison import rows_of, values
 from tests.llm.helpers import frame, plan_of, prose, stored_rows
 
@@ -88,6 +89,8 @@ def test_the_kernel_equals_a_count_of_all_subsequences_and_nystrom_reproduces_it
         ["i.d.i.o.t", "stu-pid"],
         ["m o r o n", "i d i o t"],
         ["m0r0n", "worthles"],
+        ["id iot", "mor on"],
+        ["STU PID", "m0 r0n"],
     ],
 )
 def test_insults_are_caught_with_gaps_and_inserted_characters(model, insults):
@@ -96,8 +99,16 @@ def test_insults_are_caught_with_gaps_and_inserted_characters(model, insults):
     assert toxic >= 0.7 and clean < 0.3
 
 
+def test_ordinary_words_are_not_joined_into_an_insult():
+    chance, toxic = random.Random(3), np.arange(600) % 4 == 0
+    texts = [with_words(chance, chance.sample(INSULTS, 2) if label else ["mor", "on"]) for label in toxic]
+    model = fit(pa.array(texts), toxic, SubsequenceKernel(), 64)
+    split, innocent = model.score(pa.array(["id iot stu pid", "mor on. mor on"]))
+    assert split >= 0.7 and innocent < 0.3
+
+
 def test_a_score_does_not_depend_on_the_neighbouring_texts(model):
-    texts = ["ba i d i", "o t ba", "m o r o n", "a b c"]
+    texts = ["ba i d i", "o t ba", "m o r o n", "a b c", "ba id", "iot ba"]
     assert model.score(pa.array(texts)).tolist() == [model.score(pa.array([text]))[0] for text in texts]
 
 
