@@ -38,7 +38,7 @@ def replace_personal_data(
 ) -> DataFrame:
     """Every row, with the personal data in its whole text replaced, and in ``output`` where the surrogates stand.
 
-    It finds names, email and IP addresses, phone, card, bank account and social security numbers, and
+    It finds names, street, email and IP addresses, phone, card, bank account and social security numbers, and
     credentials. A surrogate has the type, format, script and gender of what it replaces, and check digits
     stay valid. Throughout the corpus all mentions of an entity get the same one, however they are written;
     different entities get different ones; and none but a common given name equals a real value. A contested

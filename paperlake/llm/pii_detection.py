@@ -14,6 +14,20 @@ from paperlake.llm.person_names import GENDER_OF_NAME, GENDER_OF_TITLE, family_s
 GIVEN_NAME, FAMILY_NAME = "given_name", "family_name"
 TOKEN_PREFIX = r"AKIA|ASIA|AIza|gh[pousr]_|xox[abprs]-|sk_(?:live|test)_|sk-"
 
+# What English, French, Spanish and German call a street, and the particles in street names.
+_ENGLISH_STREETS = "Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Blvd|Court|Square|Terrace"
+_FRENCH_STREETS = "rue|avenue|boulevard|chemin|impasse|allée|quai"
+_SPANISH_STREETS = "Calle|Avenida|Plaza|Paseo|Camino"
+_GERMAN_STREETS = "straße|strasse|gasse|allee|platz|weg"
+_STREET_PARTICLES = "des|del|de|du|las|los|la|le"
+STREET_WORDS = re.compile(
+    rf"(?i)(\b(?:{_ENGLISH_STREETS}|{_FRENCH_STREETS}|{_SPANISH_STREETS}|{_STREET_PARTICLES})\b"
+    rf"|(?:{_GERMAN_STREETS})\b)"
+)
+
+_CAPITAL = "A-ZÀ-ÖØ-ÞĄĆČĐİŁŃŘŚŞŠŹŻŽΆ-ΩЀ-Я"
+_NAME_PART = rf"[{_CAPITAL}](?:'[{_CAPITAL}])?[^\W\d_]{{1,40}}(?:-[{_CAPITAL}][^\W\d_]{{1,40}})?\b"
+
 
 class Mention(NamedTuple):
     """A span of a text. Mentions of one entity have the same ``kind`` and ``value``, however they are written."""
@@ -75,6 +89,8 @@ class _Detector(NamedTuple):
 
 
 _SECRET_NAME = r"(?i:password|passwd|pwd|secret|token|(?:api|access|private)[_-]?key)"
+_HOUSE = r"[1-9][0-9]{0,4}[a-zA-Z]?"
+_STREET_NAME = rf"(?: (?:{_STREET_PARTICLES})){{0,2}}(?: {_NAME_PART}){{1,3}}"
 
 # Of two that start together, the earlier detector wins. The group ``value``, if any, is the part replaced.
 _DETECTORS = [
@@ -123,10 +139,19 @@ _DETECTORS = [
         ),
         _national_number,
     ),
+    _Detector(
+        "street",
+        rf" (?:{_ENGLISH_STREETS}|{_FRENCH_STREETS})\b|(?:{_SPANISH_STREETS}) |(?:{_GERMAN_STREETS}) \d",
+        re.compile(
+            rf"(?<![\w.,-])(?:{_HOUSE}(?: {_NAME_PART}){{1,3}} (?:{_ENGLISH_STREETS})"
+            rf"|{_HOUSE},? (?:{_FRENCH_STREETS}){_STREET_NAME}"
+            rf"|(?:{_SPANISH_STREETS}){_STREET_NAME},? {_HOUSE}"
+            rf"|[{_CAPITAL}][^\W\d_]{{2,40}}(?:{_GERMAN_STREETS}) {_HOUSE})(?!\w|[.,]\d)"
+        ),
+        str.lower,
+    ),
 ]
 
-_CAPITAL = "A-ZÀ-ÖØ-ÞĄĆČĐİŁŃŘŚŞŠŹŻŽΆ-ΩЀ-Я"
-_NAME_PART = rf"[{_CAPITAL}](?:'[{_CAPITAL}])?[^\W\d_]{{1,40}}(?:-[{_CAPITAL}][^\W\d_]{{1,40}})?\b"
 _TITLES = "|".join(map(re.escape, GENDER_OF_TITLE))
 _GIVEN_NAMES = "|".join(name.capitalize() for name in GENDER_OF_NAME)
 _PERSON_HINT = rf"(?:{_TITLES}|{_GIVEN_NAMES}) [{_CAPITAL}]"

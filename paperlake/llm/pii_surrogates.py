@@ -6,9 +6,17 @@ from dataclasses import dataclass, field
 from functools import cache
 from random import Random
 from string import ascii_lowercase, digits
+from unicodedata import normalize
 
 from paperlake.llm import person_names
-from paperlake.llm.pii_detection import FAMILY_NAME, GIVEN_NAME, TOKEN_PREFIX, iban_remainder, luhn_remainder
+from paperlake.llm.pii_detection import (
+    FAMILY_NAME,
+    GIVEN_NAME,
+    STREET_WORDS,
+    TOKEN_PREFIX,
+    iban_remainder,
+    luhn_remainder,
+)
 
 # An entity whose first attempts all collide has a crowded format, so later attempts grow ever longer.
 _ATTEMPTS_IN_FORMAT = 12
@@ -43,6 +51,9 @@ class Surrogates:
         if kind == "email":
             rest, _, top_level = value.rpartition(".")
             return f"{_scrambled('a' * extra + rest, chance)}.{top_level}"
+        if kind == "street":
+            parts = STREET_WORDS.split(re.sub("[0-9]+", lambda house: house[0] + "0" * extra, value))
+            return "".join(part if place % 2 else _sounding_like(part, chance) for place, part in enumerate(parts))
         if kind == "phone":
             return chance.choice(digits[2:]) + _scrambled(longer[1:], chance)
         if kind == "ssn":
@@ -101,6 +112,19 @@ def _scrambled(text: str, chance: Random, ascii_letters: str = ascii_lowercase)
     return "".join(map(redraw, text))
 
 
+def _sounding_like(text: str, chance: Random) -> str:
+    """Draw a lower-case text anew, with vowels where it has vowels and with no zero to lead a number."""
+
+    def redraw(symbol: str) -> str:
+        if symbol.isdigit():
+            return chance.choice(digits[1:])
+        if not symbol.isalpha() or not (script := person_names.SCRIPTS.get(person_names.script_of(symbol))):
+            return _scrambled(symbol, chance)
+        return chance.choice(script.vowels if normalize("NFD", symbol)[0] in script.vowels else script.consonants)
+
+    return "".join(map(redraw, text))
+
+
 @cache
 def _alphabet_of(letter: str) -> str:
     """Letters of the same script: the usual ones where they are known, or else its neighbours in Unicode."""

@@ -27,6 +27,10 @@ ENTITIES = {
     "4111111111111112": "card",
     "DE89 3704 0044 0532 0130 00": "iban",
     "000-12-3456": "ssn",
+    "221b Old Vexler Road": "street",
+    "12, rue de la Vexlère": "street",
+    "Calle del Okono 7": "street",
+    "Vexlerstraße 48": "street",
     "192.0.2.17": "ipv4",
     "2001:db8::8a2e:370": "ipv6",
     "AKIA" + "MADEUP00" * 2: "secret",
@@ -77,7 +81,8 @@ def test_only_the_value_of_an_assigned_credential_is_a_mention(text):
 def test_ordinary_text_has_no_mentions():
     assert not mentions_in(
         "On 2024-01-15 at 12:30:45, version 1.2.3.4.5 and 999.1.1.1 cost 1,234,567.89 in New York. The secret: "
-        "patience. Meet @noon about std::vector, ISBN 9781234567897, pi 3.1415926535897932 and Anna alone."
+        "patience. Meet @noon about std::vector, ISBN 9781234567897, pi 3.1415926535897932 and Anna alone. "
+        "Wall Street fell 3 points, and 12 Students took the road to Plaza hotels."
     )
 
 
@@ -109,6 +114,13 @@ def test_one_entity_has_one_surrogate_in_any_spelling_and_another_under_another_
     assert first_mail not in replaced(spark, texts, b"another key")[0]
 
 
+def test_a_street_address_keeps_its_kind_of_street_in_every_document(spark):
+    first, second = replaced(spark, ["Send it to 48 Vexler Lane today", "48 Vexler Lane or 49 Vexler Lane"])
+    same, neighbour = second.split(" or ")
+    assert first == f"Send it to {same} today" and same != neighbour
+    assert same.endswith(" Lane") and "Vexler" not in second
+
+
 def test_a_crowded_format_still_gives_distinct_surrogates_that_are_not_real(spark):
     addresses = [".".join(digits) for digits in map(str, range(1111, 7000)) if "0" not in digits]
     assert 2 * len(addresses) > 9**4
