@@ -6,7 +6,7 @@ structure costs more probes rather than wrong answers.
 
 An update adds a segment of its own and notes which earlier entries it retires. Nothing stored is changed,
 so searches can go on meanwhile, and a segment counts only once it is complete. Searches visit every
-segment: when there are many, build a new index from all vectors.
+segment: when there are many, ``compacted`` merges them into a new index.
 """
 
 from __future__ import annotations
@@ -67,13 +67,27 @@ class VectorIndex:
             return 0
 
         segment = _Segment(self.spark, self.path, uuid.uuid4().hex)
-        segment.entries.create(newer.withColumn("segment", F.lit(segment.name)).sortWithinPartitions("direction"))
         if superseding:
             segment.retired.create(_superseded(indexed, newer))
-        segment.tree.build(distinct_directions(newer), cell_size)
-        segment.complete(segment.tree.probes_needed(HIT_COUNT, recall))
+        segment.fill(newer, newer, recall, cell_size)
         return count
 
+    def compacted(self, path: str, recall: float = 0.98, cell_size: int = CELL_SIZE) -> VectorIndex:
+        """A new index at ``path`` with the same papers in one segment, and nothing that was retired.
+
+        It is built from the stored vectors alone. This index stays as it is, so searches can go on until
+        they are pointed at the new one. After a stop, run it again with the same path.
+        """
+        target = VectorIndex(self.spark, path)
+        if target._segments():
+            raise ValueError(f"{path} already holds an index")
+        if segments := self._segments():
+            entries = cut_lineage(self.entries())
+            stored = stack(segment.tree.levels[0] for segment in segments).withColumnRenamed("id", "direction")
+            held = stored.join(entries.select("direction").distinct(), "direction")
+            _Segment(self.spark, path, uuid.uuid4().hex).fill(entries, held, recall, cell_size)
+        return target
+
     def search(self, queries: DataFrame, count: int = HIT_COUNT) -> DataFrame:
         """The ``count`` best papers, or all if fewer, for each of any number of ``id`` and ``vector`` rows.
 
@@ -114,6 +128,12 @@ class _Segment:
         notes = (name for name in files.names_in(self._spark, self._path) if name.startswith(_PROBES_NOTE))
         return next((int(name.removeprefix(_PROBES_NOTE)) for name in notes), None)
 
+    def fill(self, entries: DataFrame, vectors: DataFrame, recall: float, cell_size: int) -> None:
+        """Store the entries and a ``vector`` for each ``direction`` among them, and complete the segment."""
+        self.entries.create(entries.withColumn("segment", F.lit(self.name)).sortWithinPartitions("direction"))
+        self.tree.build(distinct_directions(vectors), cell_size)
+        self.complete(self.tree.probes_needed(HIT_COUNT, recall))
+
     def complete(self, probes: int) -> None:
         files.write_bytes(self._spark, f"{self._path}/{_PROBES_NOTE}{probes}")
 

@@ -62,15 +62,29 @@ def ann_search(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ann_index_update(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ten near papers for each request, from an index built before 2025 and updated for 2025 and for later."""
-    export, index = Export(spark, sf_dir), VectorIndex(spark, scratch_folder(spark, "index"))
-    year = F.year(utc_date("embedded_at"))
-    for delivery in (year < 2025, year == 2025, year > 2025):
-        index.update(export.table_on_all_cores("paper_embeddings").where(delivery), STORED_DIMENSION)
-    hits = index.search(request_vectors(export.table("search_requests"), STORED_DIMENSION))
-    return as_hits(hits, "embedded_at").withColumn("indexed_papers", F.lit(index.entries().count()).cast("long"))
+    export = Export(spark, sf_dir)
+    return _dated_hits(export, _updated_index(export))
+
+
+def ann_index_compact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ten near papers for each request, after merging the segments of that updated index into one."""
+    export = Export(spark, sf_dir)
+    return _dated_hits(export, _updated_index(export).compacted(scratch_folder(spark, "index")))
 
 
 def related_papers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ten similar other papers for every embedded paper."""
     neighbours = as_hits(nearest_neighbours(stored_vectors(Export(spark, sf_dir))))
     return neighbours.toDF("paper_id", "neighbour_rank", "related_id", "similarity")
+
+
+def _updated_index(export: Export) -> VectorIndex:
+    index, year = VectorIndex(export.spark, scratch_folder(export.spark, "index")), F.year(utc_date("embedded_at"))
+    for delivery in (year < 2025, year == 2025, year > 2025):
+        index.update(export.table_on_all_cores("paper_embeddings").where(delivery), STORED_DIMENSION)
+    return index
+
+
+def _dated_hits(export: Export, index: VectorIndex) -> DataFrame:
+    hits = index.search(request_vectors(export.table("search_requests"), STORED_DIMENSION))
+    return as_hits(hits, "embedded_at").withColumn("indexed_papers", F.lit(index.entries().count()).cast("long"))

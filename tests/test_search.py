@@ -131,7 +131,9 @@ def scores_between_others(points: np.ndarray) -> np.ndarray:
     return scores
 
 
-@pytest.mark.parametrize("query", [queries.ann_search, queries.ann_index_update], ids=lambda query: query.__name__)
+@pytest.mark.parametrize(
+    "query", [queries.ann_search, queries.ann_index_update, queries.ann_index_compact], ids=lambda query: query.__name__
+)
 def test_indexed_search_finds_nearly_all_true_hits(spark, export_dir, query):
     ids, points = stored_unit_vectors(export_dir)
     asked = request_vectors(Export(spark, export_dir).table("search_requests"), STORED_DIMENSION)
@@ -183,6 +185,21 @@ def test_an_update_adds_and_supersedes_without_touching_what_is_stored(spark, tm
     assert recall_of(hits, ids[: len(asked)], ids, unit(asked) @ unit(points).T) >= 0.9
 
 
+def test_compacting_keeps_every_paper_and_only_the_vectors_still_in_use(spark, tmp_path):
+    old, path, points = VectorIndex(spark, str(tmp_path / "old")), str(tmp_path / "new"), clustered_points(20, 4)
+    assert old.compacted(path).entries().isEmpty()
+    old.update(embedded(vectors(points), "2024-01-01"), 16)
+    old.update(embedded(vectors(points[15:]), "2025-01-01"), 16)
+
+    new = old.compacted(path)
+    [segment] = new._segments()
+    entry = ("paper_id", "direction", "embedded_at")
+    assert values(new.entries(), *entry) == values(old.entries(), *entry)
+    assert (segment.entries.read().count(), segment.tree.size, len(old._segments())) == (20, 15, 2)
+    with pytest.raises(ValueError, match="already holds an index"):
+        old.compacted(path)
+
+
 def test_comparisons_per_vector_grow_far_slower_than_the_square_root(monkeypatch):
     in_cells, in_set, comparisons = cells.match_within_cells, cells.with_matches, []
 
