@@ -10,7 +10,7 @@ from paperlake.functions.dates import month_key, utc_date
 from paperlake.operators.normalize import per_listed_category
 from paperlake.plans.landing import land_feed, land_snapshot
 from paperlake.plans.loading import load_lake, load_month
-from paperlake.plans.marts import build_marts
+from paperlake.plans.marts import build_marts, update_facts
 from paperlake.plans.progress import Attempt
 from paperlake.plans.warehouse import Warehouse
 from paperlake.scope import TRACKED_CATEGORIES, Period, SubmissionWindow
@@ -53,6 +53,23 @@ def refresh(
     build_marts(warehouse, taxonomy)
 
 
+def refresh_facts(
+    warehouse: Warehouse,
+    results: DataFrame,
+    run_date: date,
+    categories: Sequence[str] = TRACKED_CATEGORIES,
+    *,
+    limit: int = 0,
+    as_of: date | None = None,
+) -> None:
+    """Like ``refresh``, on marts that are already built, but writing only the fact months that the load changes.
+
+    The taxonomy and the encoder's mart stay as the last full build left them.
+    """
+    _refresh_month(warehouse, results, run_date, categories, limit, as_of)
+    update_facts(warehouse, warehouse.lake.read(categories, Period.month_of(run_date)))
+
+
 def catch_up(
     warehouse: Warehouse,
     results: DataFrame,

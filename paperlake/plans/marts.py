@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from paperlake.operators.models import categorised_papers, encoder_input, paper_facts, staged_papers
 from paperlake.plans.warehouse import Warehouse
 from paperlake.quality.rules import require_passing
+from paperlake.runtime import materialised
 
 
 def load_taxonomy(warehouse: Warehouse, taxonomy: DataFrame) -> None:
@@ -37,6 +38,18 @@ def build_marts(warehouse: Warehouse, taxonomy: DataFrame, papers: DataFrame | N
     warehouse.encoder_input.overwrite(encoder_input(*inputs))
 
 
+def update_facts(warehouse: Warehouse, loaded: DataFrame) -> None:
+    """Derive again the fact rows of each ``paper_id`` in ``loaded``, rewriting only the months in which one differs.
+
+    If those are all the papers loaded since the last build or update, the fact table ends as ``build_marts``
+    would leave it with the stored taxonomy. Null, repeated and unknown ids do no harm.
+    """
+    warehouse.papers.open_for_writing()
+    papers = warehouse.papers.read_keys(loaded.select("paper_id").distinct())
+    with materialised(paper_facts(papers, warehouse.taxonomy.read())) as facts:
+        warehouse.facts.merge(facts)
+
+
 def built_models(warehouse: Warehouse, papers: DataFrame | None = None) -> dict[str, DataFrame]:
     """The taxonomy and the marts as stored, and the two views, by model name."""
     taxonomy = warehouse.taxonomy.read()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paperlake.operators.models import encoder_input
 from paperlake.operators.versions import latest_papers
-from paperlake.plans.flows import backfill, bootstrap, catch_up, refresh
+from paperlake.plans.flows import backfill, bootstrap, catch_up, refresh, refresh_facts
 from paperlake.plans.landing import land_feed, land_snapshot
 from paperlake.plans.loading import load_lake, load_month, upsert_papers
 from paperlake.plans.marts import build_marts, load_taxonomy, register_views
@@ -117,6 +117,15 @@ def daily_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.facts.read()
 
 
+def mart_refresh_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same fact table, from built marts of which that run writes only the changed fact months."""
+    export = Export(spark, sf_dir)
+    warehouse = Warehouse.restored(export, lake=True, papers=True)
+    build_marts(warehouse, export.table("category_taxonomy"))
+    refresh_facts(warehouse, export.table("feed_results"), REFRESH_DATE, as_of=AS_OF)
+    return warehouse.facts.read()
+
+
 def daily_refresh_catchup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fact table after catching up on the runs from 26 February to 3 March 2026."""
     export = Export(spark, sf_dir)

@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 from paperlake.enrichment.encoders import HashEncoder
 from paperlake.enrichment.jobs import enrich
 from paperlake.enrichment.vocabulary import EncodedVocabulary
+from paperlake.operators.models import paper_facts
 from paperlake.plans import flows, queries, sql
+from paperlake.plans.marts import build_marts
 from paperlake.plans.warehouse import Warehouse
 from paperlake.scope import Period
 from paperlake.sources.exports import TABLE_SCHEMAS, Export
@@ -56,6 +58,24 @@ def test_flows_that_are_stopped_after_each_write_end_like_uninterrupted_ones(spa
         assert_same_rows(getattr(troubled, name).read(), getattr(calm, name).read())
 
 
+def test_refreshing_the_facts_equals_a_full_build_and_leaves_other_months_alone(warehouse, tmp_path):
+    def fact_files(month="*"):
+        return set(tmp_path.glob(f"warehouse/fct_papers/yyyymm={month}/*.parquet"))
+
+    warehouse.papers.overwrite(papers({"paper_id": "moved"}, {"paper_id": "calm", "date_published": date(2020, 5, 1)}))
+    build_marts(warehouse, taxonomy())
+    calm, fetched = fact_files(202005), results(result("movedv2", "2026-03-01"), result("new", "2026-03-02"))
+    flows.refresh_facts(warehouse, fetched, date(2026, 3, 15))
+    assert values(warehouse.facts.read(), "paper_id", "year") == [("calm", 2020), ("moved", 2026), ("new", 2026)]
+    assert_same_rows(warehouse.facts.read(), paper_facts(warehouse.papers.read(), taxonomy()))
+    assert calm and calm == fact_files(202005)
+
+    written = fact_files()
+    for run_date in (date(2026, 3, 15), date(2026, 4, 1)):
+        flows.refresh_facts(warehouse, fetched, run_date)
+    assert fact_files() == written
+
+
 def test_a_new_installation_holds_the_papers_of_both_raw_sources(spark, small_export_dir, tmp_path):
     export = Export(spark, small_export_dir)
     pq.write_table(parse_feed_pages(export.table("feed_pages")).toArrow(), tmp_path / "feed_results.parquet")
