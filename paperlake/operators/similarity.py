@@ -54,13 +54,15 @@ class Matching:
     """Which candidates a query keeps: its best ``count``, or else all that reach ``threshold``.
 
     ``epsilon`` is added to the length of each vector. ``admits`` takes a table of queries and one of
-    candidates and marks, in a matrix, the pairs that may match at all.
+    candidates and marks, in a matrix, the pairs that may match at all. ``bar`` names a column of the
+    queries: a similarity below which that query has no use for a match, or null.
     """
 
     count: int | None = None
     threshold: float = -1.0
     epsilon: float = 0.0
     admits: Callable[[pa.Table, pa.Table], np.ndarray] | None = None
+    bar: str | None = None
 
     def __post_init__(self) -> None:
         if self.count is not None and self.count < 1:
@@ -83,20 +85,22 @@ class Matching:
         found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
         if len(candidates):
             left, right = (unit_rows(side["vector"], self.epsilon) for side in (queries, candidates))
+            floors = np.full(len(queries), self.threshold)
+            if self.bar is not None:
+                floors = np.fmax(floors, queries[self.bar].to_numpy())
             for part in row_slices(len(left), len(right)):
                 scores = left[part] @ right.T
                 if self.admits is not None:
                     scores[~self.admits(queries[part], candidates)] = -np.inf
-                row, column = self._select(scores)
+                row, column = self._select(scores, floors[part, None])
                 found.append((row + part.start, column, scores[row, column]))
         return tuple(map(np.concatenate, zip(*found)))
 
-    def _select(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _select(self, scores: np.ndarray, floor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         width = scores.shape[1]
         count = min(self.count or width, width)
-        floor = self.threshold
         if count < width:
-            floor = np.maximum(np.partition(scores, width - count, axis=1)[:, [width - count]], floor)
+            floor = np.maximum(_reached_by(count, scores), floor)
         row, column = np.divmod(np.flatnonzero(scores >= floor - 2 / SCORE_STEPS), width)
         steps = np.rint(scores[row, column] * SCORE_STEPS)
         order = np.lexsort((column, -steps, row))
@@ -186,6 +190,14 @@ def ranked_matches(pairs: DataFrame, count: int) -> DataFrame:
     return top_per_group(pairs, ["query"], [rank_score(F.col("similarity")).desc(), "candidate"], count, "rank")
 
 
+def _reached_by(count: int, scores: np.ndarray) -> np.ndarray:
+    """For each row a high value that at least ``count`` of its scores reach, found among the maxima of groups."""
+    groups = max(8 * count, 128)
+    if (depth := scores.shape[1] // groups) > 1:
+        scores = scores[:, : depth * groups].reshape(len(scores), depth, groups).max(axis=1)
+    return np.partition(scores, -count, axis=1)[:, [-count]]
+
+
 def _best(pairs: DataFrame, matching: Matching) -> DataFrame:
     return pairs if matching.count is None else ranked_matches(pairs, matching.count)
 

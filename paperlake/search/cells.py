@@ -66,8 +66,8 @@ class CellTree:
         self._level(top).create(vectors.where(reaches(top)).withColumn("cell", F.lit("")))
         leaders, between = VectorSet(self._level(top).read().drop("cell")), []
         for level in reversed(range(top)):
-            placed = _route(vectors.where(reaches(level)), leaders, between, LEAST_PROBES).where(F.col("place") == 0)
-            entries = placed.withColumn("cell", F.when(reaches(level + 1), F.col("id")).otherwise(F.col("cell")))
+            placed = _route(vectors.where(reaches(level)), leaders, between, LEAST_PROBES)
+            entries = placed.withColumn("cell", F.when(reaches(level + 1), F.col("id")).otherwise(F.col("cells")[0]))
             self._level(level).create(entries.hint("rebalance", "cell").sortWithinPartitions("cell"))
             between.append(self._level(level).read())
         return self
@@ -77,12 +77,21 @@ class CellTree:
     ) -> DataFrame:
         """The matches of checkpointed ``id`` and ``vector`` rows in their nearest cells, but for ``skipped`` ids."""
         members = self.levels[0] if skipped is None else self.levels[0].join(skipped, "id", "left_anti")
-        probing = cut_lineage(self._probing(queries, probes).drop("place"))
+        probing = self.visits(queries.select("id", "vector"), probes).drop("place")
         cells = probing.select("cell").distinct().limit(_CELLS_WORTH_LISTING + 1).toArrow()["cell"].to_pylist()
         if 0 < len(cells) <= _CELLS_WORTH_LISTING:
             members = members.where(f"cell IN ({', '.join(map(repr, cells))})")
         return match_within_cells(probing, members, matching)
 
+    def visits(self, queries: DataFrame, probes: int) -> DataFrame:
+        """Each query row once for each of its nearest cells, with that ``cell`` and its ``place`` from 0.
+
+        The result is cheap to read twice, yet a vector is stored only once, however many cells it visits.
+        """
+        if len(self.levels) == 1:
+            return queries.select(F.lit(0).alias("place"), F.lit("").alias("cell"), *queries.columns)
+        return _visits(_route(queries, self._top, self.levels[-2:0:-1], probes))
+
     def trial_searches(self, count: int) -> tuple[DataFrame, DataFrame]:
         """A fixed number of the stored vectors, and their ``count`` true nearest others, to measure recall with."""
         members = self.levels[0].drop("cell")
@@ -95,7 +104,7 @@ class CellTree:
         located = self.levels[0].join(F.broadcast(hits), F.col("id") == F.col("candidate"))
         wanted, width = cut_lineage(located.select(F.col("query").alias("id"), "cell")), 16 * LEAST_PROBES
         while True:
-            found = wanted.join(self._probing(trials, width), ["id", "cell"], "left").select("place")
+            found = wanted.join(self.visits(trials, width), ["id", "cell"], "left").select("place")
             places = found.fillna(width).toArrow()["place"].to_pylist()
             if (needed := int(np.quantile(places or [0], recall, method="higher")) + 1) <= width:
                 return max(needed, LEAST_PROBES)
@@ -104,21 +113,21 @@ class CellTree:
     def _level(self, number: int) -> Table:
         return Table(self.spark, f"{self.path}/level-{number}", _ENTRY)
 
-    def _probing(self, queries: DataFrame, probes: int) -> DataFrame:
-        if len(self.levels) == 1:
-            return queries.select(F.lit(0).alias("place"), F.lit("").alias("cell"), "id", "vector")
-        return _route(queries, self._top, self.levels[-2:0:-1], probes)
-
 
 def _route(queries: DataFrame, top: VectorSet, between: list[DataFrame], probes: int) -> DataFrame:
-    """Each query once for each of its nearest leaders on the last level given: its ``cell`` and ``place`` from 0."""
+    """Give each query its ``cells``: its nearest leaders on the last level given, best first."""
     matched = with_matches(queries, "id", F.col("vector"), top, Matching(probes))
-    probing = matched.select(F.posexplode("matches.candidate").alias("place", "cell"), "id", "vector")
+    routed = matched.select(*queries.columns, F.col("matches.candidate").alias("cells"))
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "candidate")))["candidate"].alias("cells")
     for level in between:
-        nearest = match_within_cells(cut_lineage(probing.drop("place")), level, Matching(probes))
-        cells = nearest.select(F.col("rank") - 1, "candidate", "query").toDF("place", "cell", "id")
-        probing = cells.join(queries.select("id", "vector"), "id")
-    return probing
+        probing = _visits(routed.select("id", "vector", "cells")).drop("place")
+        nearest = match_within_cells(probing, level, Matching(probes))
+        routed = queries.join(nearest.groupBy(F.col("query").alias("id")).agg(in_order), "id")
+    return routed
+
+
+def _visits(routed: DataFrame) -> DataFrame:
+    return cut_lineage(routed).select(F.posexplode("cells").alias("place", "cell"), "*").drop("cells")
 
 
 def is_another_id(queries: pa.Table, candidates: pa.Table) -> np.ndarray:

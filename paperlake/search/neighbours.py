@@ -1,85 +1,88 @@
 """Every vector's nearest others, at a cost per vector that hardly grows with the collection.
 
-Each vector first looks into a fixed number of near cells. The lists are then improved by introducing each
-vector's neighbours to one another (Dong, Charikar and Li, 2011) until trial searches show the wanted recall.
-Only where that stops helping, as on vectors without structure, are more cells probed.
+Each vector is first matched within its own cell. It then visits as many near cells as trial searches show
+the wanted recall to need, and brings back only what beats the neighbours that it has. A visit moves the
+vector through a shuffle, which costs far more than a comparison, so cells are large and visits few.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperlake.functions.vectors import SCORE_STEPS
 from paperlake.operators.ranking import top_per_group
 from paperlake.operators.similarity import Matching, match_within_cells, ranked_matches
 from paperlake.operators.skew import Salting
 from paperlake.runtime import cut_lineage, scratch_folder
-from paperlake.search.cells import CELL_SIZE, CellTree, is_another_id
+from paperlake.search.cells import CellTree, is_another_id
 from paperlake.search.exact import HIT_COUNT
-from paperlake.search.index import direction_of, distinct_directions
+from paperlake.search.index import direction_of
 
 FIRST_PROBES = 8
-
-# Introductions go on while each time they find at least this share of the neighbours that were still missing.
-_WORTHWHILE_GAIN = 0.2
+NEIGHBOURHOOD_SIZE = 1024
 
 
 def nearest_neighbours(
-    vectors: DataFrame, count: int = HIT_COUNT, recall: float = 0.97, cell_size: int = CELL_SIZE
+    vectors: DataFrame, count: int = HIT_COUNT, recall: float = 0.97, cell_size: int = NEIGHBOURHOOD_SIZE
 ) -> DataFrame:
     """For each ``id`` and ``vector`` row its ``count`` most similar others, or all if fewer.
 
     Gives ``query``, ``candidate``, their true cosine ``similarity`` and a ``rank``. Vectors that point the
-    same way are searched for once, and are each other's best neighbours.
+    same way are searched for once, under their lowest id, and are each other's best neighbours.
     """
-    placed = cut_lineage(vectors.withColumn("direction", direction_of("vector")))
-    spark, directions = vectors.sparkSession, distinct_directions(placed)
-    tree = CellTree(spark, scratch_folder(spark, "cells")).build(directions, cell_size)
-    graph = _neighbour_graph(tree, count, recall)
-
-    holders = placed.select("direction", "id")
-    first_holders = top_per_group(holders, ["direction"], ["id"], count + 1, "copy").select("direction", "id")
-    with_own = graph.drop("rank").union(directions.select("id", "id", F.lit(1.0)))
-    offers = with_own.join(first_holders.toDF("candidate", "holder"), "candidate")
-    shortlists = ranked_matches(offers.select("query", F.col("holder").alias("candidate"), "similarity"), count + 1)
-    salting = Salting(holders.groupBy("direction").count(), "direction", "count")
-    offered = salting.join(holders, shortlists.withColumnRenamed("query", "direction"), by="id")
-    others = offered.where(F.col("id") != F.col("candidate"))
-    return ranked_matches(others.select(F.col("id").alias("query"), "candidate", "similarity"), count)
+    spark, placed = vectors.sparkSession, _stored(vectors.withColumn("direction", direction_of("vector")))
+    summary = F.min("id").alias("first"), F.min_by("vector", "id").alias("vector"), F.count("*").alias("holders")
+    directions = _stored(placed.groupBy("direction").agg(*summary))
+    distinct = directions.select(F.col("first").cast("string").alias("id"), "vector")
+    tree = CellTree(spark, scratch_folder(spark, "cells")).build(distinct, cell_size)
+    ends = (F.col(end).cast(vectors.schema["id"].dataType) for end in ("query", "candidate"))
+    graph = _neighbour_graph(tree, count, recall).select(*ends, "similarity")
+
+    repeated = directions.where(F.col("holders") > 1).drop("vector")
+    copies = Salting(repeated, "direction", "holders").join(placed.select("direction", "id"), repeated, by="id")
+    return _with_copies(graph, repeated, _stored(copies.select("first", "id")), count)
 
 
 def _neighbour_graph(tree: CellTree, count: int, recall: float) -> DataFrame:
-    members, matching = tree.levels[0].drop("cell"), Matching(count, admits=is_another_id)
-    _, true_hits = tree.trial_searches(count)
-    bars = true_hits.groupBy("query").agg((F.min("similarity") - 1 / SCORE_STEPS).alias("bar"))
-    trial_hits, all_hits = true_hits.count(), tree.size * min(count, tree.size - 1)
-
-    probes, missed_before = FIRST_PROBES, float("inf")
-    graph = _stored(tree.nearest(members, matching, probes))
-    while True:
-        reaching = F.count_if(F.col("similarity") >= F.col("bar"))
-        hits, right = graph.join(F.broadcast(bars), "query", "left").agg(F.count("*"), reaching).first()
-        if right >= recall * trial_hits and hits == all_hits:
-            return graph
-        if (missed := trial_hits - right + all_hits - hits) < (1 - _WORTHWHILE_GAIN) * missed_before:
-            found, missed_before = _introductions(graph, members, matching), missed
-        else:
-            probes, missed_before = 2 * probes, float("inf")
-            found = tree.nearest(members, matching, probes)
-        pairs = graph.unionByName(found).groupBy("query", "candidate").agg(F.max("similarity").alias("similarity"))
-        graph = _stored(ranked_matches(pairs, count))
-
-
-def _introductions(graph: DataFrame, members: DataFrame, matching: Matching) -> DataFrame:
-    """Match, around each vector, its neighbours and the nearest of those whose neighbour it is."""
-    links = graph.select("query", "candidate", "similarity")
-    admirers = ranked_matches(links.toDF("candidate", "query", "similarity"), matching.count).drop("rank")
-    circles = links.unionByName(admirers).select("query", "candidate").toDF("cell", "id").distinct()
-    gathered = cut_lineage(circles.join(members, "id"))
-    return match_within_cells(gathered, gathered, matching)
-
-
-def _stored(graph: DataFrame) -> DataFrame:
-    """A written table has a true size, where the estimate of a checkpoint would grow with every step's joins."""
-    path = scratch_folder(graph.sparkSession, "neighbours")
-    graph.write.parquet(path)
-    return graph.sparkSession.read.schema(graph.schema).parquet(path)
+    members, matching = tree.levels[0], Matching(count, admits=is_another_id)
+    at_home = _stored(match_within_cells(members, members, matching))
+    if len(tree.levels) == 1:
+        return at_home
+    bars = at_home.where(F.col("rank") == count).select("query", "similarity").toDF("id", "bar")
+    seekers = members.withColumnRenamed("cell", "home").join(bars, "id", "left")
+
+    def found_elsewhere(visitors: DataFrame, probes: int) -> DataFrame:
+        visits = tree.visits(visitors, probes).where(F.col("cell") != F.col("home")).drop("home", "place")
+        return match_within_cells(visits, members, replace(matching, bar="bar"))
+
+    found = found_elsewhere(seekers, max(tree.probes_needed(count, recall), FIRST_PROBES))
+    graph, full = _stored(ranked_matches(at_home.unionByName(found), count)), min(count, tree.size - 1)
+    if graph.count() == tree.size * full:
+        return graph
+    # No cell is empty, so one cell more than there are places fills any list.
+    filled = graph.where(F.col("rank") == full).select(F.col("query").alias("id"))
+    found = found_elsewhere(cut_lineage(seekers.join(filled, "id", "left_anti")), count + 1)
+    pairs = graph.unionByName(found).groupBy("query", "candidate").agg(F.max("similarity").alias("similarity"))
+    return _stored(ranked_matches(pairs, count))
+
+
+def _with_copies(graph: DataFrame, repeated: DataFrame, copies: DataFrame, count: int) -> DataFrame:
+    """Extend a graph between the ``first`` ids of all directions to the ``copies`` of the ``repeated`` ones."""
+    first_copies = top_per_group(copies, ["first"], ["id"], count + 1, "copy").select("first", "id")
+    with_own = graph.union(repeated.select("first", "first", F.lit(1.0)))
+    offers = with_own.join(first_copies.toDF("candidate", "holder"), "candidate", "left")
+    holder = F.coalesce("holder", "candidate").alias("candidate")
+    shortlists = ranked_matches(offers.select("query", holder, "similarity"), count + 1)
+
+    single = shortlists.join(repeated.select(F.col("first").alias("query")), "query", "left_anti")
+    offered = Salting(repeated, "first", "holders").join(copies, shortlists.withColumnRenamed("query", "first"), "id")
+    others = offered.where(F.col("id") != F.col("candidate"))
+    shared = ranked_matches(others.select(F.col("id").alias("query"), "candidate", "similarity"), count)
+    return single.where(F.col("rank") <= count).unionByName(shared)
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """A written table is smaller than a checkpoint, can be read column by column, and has a true size."""
+    path = scratch_folder(rows.sparkSession, "neighbours")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

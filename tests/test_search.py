@@ -223,3 +223,24 @@ def test_comparisons_per_vector_grow_far_slower_than_the_square_root(monkeypatch
         assert recall_of(values(found, *MATCH), ids[:300], ids, scores) >= 0.95
         comparisons[-1] /= size
     assert comparisons[1] < 2 * comparisons[0]
+
+
+def test_no_checkpoint_holds_a_vector_once_per_visited_cell(spark, monkeypatch):
+    frame_type, sizes = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+
+    def note_size(rows):
+        kept = checkpoint(rows)
+        sizes.append(kept.count() * ("vector" in kept.columns))
+        return kept
+
+    monkeypatch.setattr(frame_type, "checkpoint", note_size)
+    assert nearest_neighbours(vectors(clustered_points(1500, 30)), cell_size=8).count() == 15_000
+    assert max(sizes) <= 1500
+
+
+def test_neighbour_lists_are_full_even_if_the_visited_cells_hold_too_few():
+    rows = vectors(clustered_points(200, 4)).withColumn("id", F.substring("id", 2, 5).cast("long"))
+    found = values(nearest_neighbours(rows, count=60, recall=0.1, cell_size=6), "query", "rank", "candidate")
+    assert [hit[:2] for hit in found] == [(query, rank) for query in range(200) for rank in range(1, 61)]
+    assert len({(query, candidate) for query, _, candidate in found if query != candidate}) == len(found)
