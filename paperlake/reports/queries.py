@@ -117,7 +117,7 @@ def frequent_title_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def tfidf_keywords(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each paper's eight most distinctive words."""
-    return wording.distinctive_words(Export(spark, sf_dir).table_on_all_cores("papers"))
+    return wording.distinctive_words(Export(spark, sf_dir).table("papers"))
 
 
 def author_name_variants(spark: SparkSession, sf_dir: str) -> DataFrame:

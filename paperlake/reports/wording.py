@@ -7,7 +7,7 @@ from paperlake.functions.text import adjacent_pairs, tokens
 from paperlake.functions.vectors import rank_score
 from paperlake.operators.ranking import top_per_group
 from paperlake.operators.skew import Salting
-from paperlake.runtime import BROADCAST_BYTES, cut_lineage, join_row_bytes
+from paperlake.runtime import BROADCAST_BYTES, cut_lineage, join_row_bytes, spread_by_text
 
 
 def title_phrases(papers: DataFrame, terms: DataFrame, one_in: int = 500) -> DataFrame:
@@ -33,7 +33,8 @@ def distinctive_words(papers: DataFrame, count: int = 8) -> DataFrame:
     The tokens' rarities are broadcast if they are few enough. Otherwise the join is salted, because stop
     words occur in nearly every paper.
     """
-    words = papers.select("paper_id", F.explode(tokens(F.concat_ws(" ", "title", "abstract"))).alias("token"))
+    texts = papers.select("paper_id", F.concat_ws(" ", "title", "abstract").alias("text"))
+    words = spread_by_text(texts, "paper_id", "text").select("paper_id", F.explode(tokens("text")).alias("token"))
     postings = cut_lineage(words.groupBy("paper_id", "token").agg(F.count("*").alias("occurrences")))
     holders = cut_lineage(postings.groupBy("token").agg(F.count("*").alias("holders")))
     rarity = holders.select("token", F.log(papers.count() / F.col("holders")).alias("rarity"))

@@ -25,6 +25,7 @@ from paperlake.sources import files
 BROADCAST_BYTES = 64 << 20
 
 _VECTOR_BATCH_BYTES = 4 << 20
+_TEXT_BYTES_PER_TASK = 8 << 20
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -147,6 +148,12 @@ def spread(rows: DataFrame, *keys: str | Column, tasks: float = 0) -> DataFrame:
     return rows.repartition(max(math.ceil(tasks), rows.sparkSession.sparkContext.defaultParallelism), *keys)
 
 
+def spread_by_text(rows: DataFrame, key: str, text: str) -> DataFrame:
+    """Deal rows out by key so that each task has a bounded amount of text, and so of words to count per key."""
+    size = rows.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    return spread(rows, key, tasks=size / _TEXT_BYTES_PER_TASK)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """How many tasks the user allows a shuffle, for work whose size cannot be measured beforehand."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

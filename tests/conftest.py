@@ -42,3 +42,17 @@ def small_export_dir():
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def checkpoints(spark, monkeypatch):
+    """The frames that are checkpointed during a test."""
+    frame_type, kept = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+
+    def keep(rows):
+        kept.append(checkpoint(rows))
+        return kept[-1]
+
+    monkeypatch.setattr(frame_type, "checkpoint", keep)
+    return kept

@@ -123,3 +123,12 @@ def test_score_quantiles_lie_within_a_hundredth_in_rank(spark, export_dir):
         for share, estimate in {0.1: row.p10, 0.5: row.p50, 0.9: row.p90}.items():
             lowest = max(math.floor((share - 0.01) * len(scores)), 1)
             assert estimate in scores[lowest - 1 : math.ceil((share + 0.01) * len(scores))]
+
+
+def test_more_text_makes_more_tasks_count_words_rather_than_larger_ones(spark, checkpoints, monkeypatch):
+    monkeypatch.setattr("paperlake.runtime._TEXT_BYTES_PER_TASK", 1400, raising=False)
+    count = 800 * spark.sparkContext.defaultParallelism
+    rows = spark.range(count).selectExpr("id AS paper_id", "'a b' AS title", "'c d' AS abstract")
+    assert wording.distinctive_words(rows).count() == 4 * count
+    per_task = checkpoints[0].selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(values(per_task, "count")) < 1200
