@@ -48,11 +48,16 @@ def keywords_of_runs(keywords: DataFrame, embeddings: DataFrame) -> DataFrame:
 
 
 def with_scores(embeddings: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Each embedding row with the ``scores`` that its run stored for its keywords, in their order."""
+    """Each embedding row with the ``scores`` that its run stored for its keywords, in their order.
+
+    The join is by paper alone, so vectors that were just joined by paper are not shuffled again.
+    """
     scores = F.map_from_entries(F.collect_set(F.struct("keyword", "score"))).alias("score_of")
-    runs = keywords.groupBy("paper_id", F.col("extracted_at").alias("embedded_at")).agg(scores)
-    in_order = F.transform("keywords", lambda keyword: F.col("score_of")[keyword]).alias("scores")
-    joined = embeddings.join(runs, ["paper_id", "embedded_at"], "left")
+    by_paper = keywords.where(F.isnotnull("extracted_at")).repartition("paper_id")
+    runs = by_paper.groupBy("paper_id", "extracted_at").agg(scores)
+    by_time = F.map_from_entries(F.collect_list(F.struct("extracted_at", "score_of"))).alias("runs")
+    in_order = F.transform("keywords", lambda keyword: F.col("runs")[F.col("embedded_at")][keyword]).alias("scores")
+    joined = embeddings.join(runs.groupBy("paper_id").agg(by_time), "paper_id", "left")
     return joined.select("paper_id", "keywords", in_order, "embedding", "model_version", "embedded_at")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paperlake.functions.dates import month_key, utc_date
-from paperlake.runtime import broadcast_within_budget, cut_lineage, join_row_bytes, small_frame
+from paperlake.runtime import BROADCAST_BYTES, broadcast_within_budget, cut_lineage, join_row_bytes, small_frame
 from paperlake.schemas import INT, TIME, record
 from paperlake.scope import Period
 from paperlake.sources import files
@@ -145,24 +145,37 @@ class MonthlyTable:
             self.fold()
 
     def put(self, batch: DataFrame) -> int:
-        """Append the rows of new keys and ``amend`` the others, rewriting no month. Return the batch's size."""
+        """Append the rows of new keys and ``amend`` the others, rewriting no month. Return the batch's size.
+
+        If the known keys are too many to broadcast, the whole batch is an amendment, as a split would shuffle it twice.
+        """
         self._refuse_undated(batch)
         self.open_for_writing()
         keys = self._keys_of(batch)
-        known = cut_lineage(keys.held_in(self.read()).select(*self.key).distinct())
-        if not known.isEmpty():
-            known = broadcast_within_budget(known, keys.size_in_bytes)
-            self.amend(batch.join(known, list(self.key), "left_semi"))
-            batch = batch.join(known, list(self.key), "left_anti")
+        known = self._keys_of(cut_lineage(keys.held_in(self.read()).select(*self.key).distinct()))
+        if known.size_in_bytes > BROADCAST_BYTES:
+            self.amend(batch)
+            return keys.size
+        if known.size:
+            self.amend(batch.join(known.rows, list(self.key), "left_semi"))
+            batch = batch.join(known.rows, list(self.key), "left_anti")
         self._folder.append(self._with_month(batch))
         return keys.size
 
     def fold(self) -> None:
         """Merge the pending amendments into the months, which leaves a plain Parquet table."""
         self.open_for_writing()
-        if (changes := self.amendments.read()) is not None:
+        if (changes := self.amendments.read()) is None:
+            return
+        if self.combine or self._amends_a_key_twice(changes):
             self._merge_into_months(cut_lineage(self._amended(changes, self._folder.read())))
-            self.amendments.mark_folded()
+        else:
+            self._merge_into_months(changes.drop("batch"))
+        self.amendments.mark_folded()
+
+    def _amends_a_key_twice(self, changes: DataFrame) -> bool:
+        twice = (F.min("batch") < F.max("batch")).alias("twice")
+        return not changes.groupBy(*self.key).agg(twice).where("twice").isEmpty()
 
     def _amended(self, changes: DataFrame, stored: DataFrame) -> DataFrame:
         """The current rows of the keys that have amendments."""
@@ -190,7 +203,7 @@ class MonthlyTable:
         months = counted.agg(*(F.collect_set(F.when(question, F.col(_MONTH))) for question in questions)).first()
         outdated, extended, holding, receiving = ({f"{_MONTH}={month}" for month in found} for found in months)
 
-        kept = stored.join(keys.rows, list(self.key), "left_anti")
+        kept = self._without(stored.where(folder.lies_in(outdated)), keys)
         if appended := extended - outdated:
             missing = incoming.join(held, identity, "left_anti") if appended & holding else incoming
             folder.append(missing.where(folder.lies_in(appended)).select(*batch.columns))
@@ -206,6 +219,17 @@ class MonthlyTable:
         rows = broadcast_within_budget(batch.select(*self.key), size_in_bytes)
         return _Keys(rows, size, size_in_bytes, F.col(self.key[0]).between(F.lit(lowest), F.lit(highest)))
 
+    def _without(self, stored: DataFrame, keys: _Keys) -> DataFrame:
+        """The rows of all other keys. They are shuffled only if the keys that go and those that stay are both many."""
+        kept = stored.join(keys.rows, list(self.key), "left_anti")
+        if keys.size_in_bytes <= BROADCAST_BYTES:
+            return kept
+        staying = self._keys_of(cut_lineage(kept.select(*self.key).distinct()))
+        if staying.size_in_bytes > BROADCAST_BYTES:
+            return kept
+        same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"staying.{name}")) for name in self.key]
+        return stored.alias("stored").join(staying.rows.alias("staying"), same_key, "left_semi")
+
     def _refuse_undated(self, rows: DataFrame) -> None:
         """On Parquet input, the files' statistics answer this without a scan."""
         if rows.where(F.isnull(self.time_column)).count():

@@ -165,3 +165,25 @@ def test_the_finished_tasks_of_a_killed_append_are_not_published_by_the_next(war
     batch.write.parquet(f"{table.path}/_temporary/0/task_202201100800_0001_m_000000/yyyymm=202201")
     table.merge(batch)
     assert_same_rows(table.read(), batch)
+
+
+def test_amendments_of_different_keys_are_folded_without_a_copy(warehouse, checkpoints):
+    table, batches = warehouse.papers, [{"paper_id": name, "version": 2} for name in "ab"]
+    table.overwrite(papers({"paper_id": "a"}, {"paper_id": "b"}))
+    for batch in batches:
+        table.amend(papers(batch))
+    table.fold()
+    assert not checkpoints and not hidden_data_files(table.path)
+    assert_same_rows(table.read(), papers(*batches))
+
+
+def test_a_batch_with_too_many_known_keys_to_broadcast_is_not_split(warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "BROADCAST_BYTES", 0, raising=False)
+    table, batch = warehouse.papers, [{"paper_id": "a", "version": 2}, {"paper_id": "new"}]
+    table.overwrite(papers({"paper_id": "a"}, {"paper_id": "bystander"}, {"paper_id": None}))
+    assert table.put(papers(*batch)) == 2
+    assert values(table.amendments.read(), "paper_id") == ["a", "new"]
+    batch.append({"paper_id": None})
+    assert_same_rows(table.read(), papers({"paper_id": "bystander"}, *batch))
+    table.fold()
+    assert_same_rows(table.read(), papers({"paper_id": "bystander"}, *batch))
