@@ -35,6 +35,7 @@ from paperlake.schemas import DOUBLE, record
 BLOCK_BYTES = 32 << 20
 
 _TILE = ("cell", "query_block", "candidate_block")
+_SPARSE_SHARE = 0.01
 
 
 class VectorSet:
@@ -52,14 +53,30 @@ class VectorSet:
 
 
 class _Candidates:
-    """A block of candidates, scaled once however many queries are scored against it."""
+    """A block of candidates, scaled once however many queries are scored against it.
+
+    If nearly all their components are zero, as with hashed keywords, only the others are multiplied.
+    """
 
     def __init__(self, rows: pa.Table, epsilon: float) -> None:
-        self.rows, self._units = rows, unit_rows(rows["vector"], epsilon)
-        self.dimension = self._units.shape[1]
+        units = unit_rows(rows["vector"], epsilon)
+        self.rows, self.dimension = rows, units.shape[1]
+        self._units, self._sparse = units, []
+        if np.count_nonzero(units) < _SPARSE_SHARE * units.size:
+            self._units, sizes = None, np.count_nonzero(units, axis=1)
+            for size in np.unique(sizes):
+                alike = np.flatnonzero(sizes == size)
+                components = np.nonzero(units[alike])[1].reshape(len(alike), size)
+                self._sparse.append((alike, components, units[alike[:, None], components]))
 
     def scores(self, units: np.ndarray) -> np.ndarray:
-        return units @ self._units.T
+        if self._units is not None:
+            return units @ self._units.T
+        by_component, scores = np.ascontiguousarray(units.T), np.empty((len(self.rows), len(units)))
+        for alike, components, weights in self._sparse:
+            for part in row_slices(len(alike), components.shape[1] * len(units)):
+                scores[alike[part]] = np.einsum("ck,ckq->cq", weights[part], by_component[components[part]])
+        return scores.T
 
 
 @lru_cache(maxsize=1)

@@ -190,8 +190,7 @@ class MonthlyTable:
         if not keys.size:
             return 0
         stored = folder.read()
-        # The JSON form tells apart rows that differ only in where their nulls are.
-        content = F.xxhash64(*self.schema.names, F.to_json(F.struct(*self.schema.names)))
+        content = self._content(batch, keys.held_in(stored))
         identity = [*self.key, _MONTH, "content"]
         incoming, held = (rows.withColumn("content", content) for rows in (batch, keys.held_in(stored)))
 
@@ -213,6 +212,17 @@ class MonthlyTable:
             folder.replace(batch.unionByName(kept).where(folder.lies_in(outdated)), emptied)
         return keys.size
 
+    def _content(self, incoming: DataFrame, held: DataFrame) -> Column:
+        """What tells rows apart: a costly digest in the span of time that both sides share, elsewhere their time."""
+        is_instant = self.schema[self.time_column].dataType == TIME
+        moment = (F.unix_micros if is_instant else F.unix_date)(self.time_column)
+        firsts, lasts = zip(*(side.agg(F.min(moment), F.max(moment)).first() for side in (incoming, held)))
+        if None in firsts or max(firsts) > min(lasts):
+            return moment
+        # The JSON form tells apart rows that differ only in where their nulls are.
+        digest = F.xxhash64(*self.schema.names, F.to_json(F.struct(*self.schema.names)))
+        return F.when(moment.between(max(firsts), min(lasts)), digest).otherwise(moment)
+
     def _keys_of(self, batch: DataFrame) -> _Keys:
         extent = F.count("*"), F.zeroifnull(F.sum(join_row_bytes(*self.key))), F.min(self.key[0]), F.max(self.key[0])
         size, size_in_bytes, lowest, highest = batch.agg(*extent).first()

@@ -61,3 +61,15 @@ def test_an_empty_side_gives_no_matches():
     assert find_matches(nothing, vectors(CANDIDATES), Matching(5)).count() == 0
     matched = with_matches(vectors(QUERIES[:2]), "id", F.col("vector"), nothing, Matching(5))
     assert values(matched, "matches") == [[], []]
+
+
+def test_candidates_that_are_mostly_zeros_score_like_any_others():
+    random = np.random.default_rng(4)
+    asked, offered = random.normal(size=(3, 400)), np.zeros((12, 400))
+    for number, row in enumerate(offered):
+        row[random.choice(400, number % 4, replace=False)] = random.normal(size=number % 4)
+    scores = unit(asked) @ offered.T / np.maximum(np.linalg.norm(offered, axis=1), 1e-300)
+    matched = with_matches(vectors(asked), "id", F.col("vector"), VectorSet(vectors(offered)), Matching(9))
+    for row, expected, best in zip(sorted(matched.collect()), scores, best_columns(scores, 9), strict=True):
+        assert [match.candidate for match in row.matches] == [f"p{column:05d}" for column in best]
+        np.testing.assert_allclose([match.similarity for match in row.matches], expected[best], atol=1e-12)

@@ -187,3 +187,11 @@ def test_a_batch_with_too_many_known_keys_to_broadcast_is_not_split(warehouse, m
     assert_same_rows(table.read(), papers({"paper_id": "bystander"}, *batch))
     table.fold()
     assert_same_rows(table.read(), papers({"paper_id": "bystander"}, *batch))
+
+
+def test_rows_later_than_those_they_replace_are_not_compared_value_by_value(warehouse, monkeypatch):
+    table, moved = warehouse.papers, {"paper_id": "a", "date_published": JANUARY.replace(day=2)}
+    table.overwrite(papers({"paper_id": "a", "date_published": JANUARY}))
+    monkeypatch.setattr(F, "to_json", lambda row: F.raise_error(row["paper_id"]).cast("string"))
+    table.merge(papers(moved))
+    assert_same_rows(table.read(), papers(moved))
