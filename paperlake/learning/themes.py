@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from paperlake.functions.dates import year_of
 from paperlake.functions.text import tokens
-from paperlake.operators.matrices import sum_over_tasks, to_vectors
+from paperlake.operators.matrices import row_slices, sum_over_tasks, to_vectors
 from paperlake.runtime import cut_lineage, ship_package
 
 TOPIC_COUNT = 20
@@ -26,7 +26,6 @@ _STOP_WORD_SHARE = 0.25
 _LABEL_WORDS = 5
 _PASSES = 12
 _STEPS_PER_PAPER = 10
-_PAPERS_PER_SLICE = 512
 _SEEDS_PER_TOPIC = 20
 _WORD_PRIOR = 0.01
 
@@ -66,10 +65,11 @@ def fit_topic_model(documents: DataFrame, topic_count: int = TOPIC_COUNT) -> Top
     slots, context = telling["slot"].to_numpy(), documents.sparkSession.sparkContext
     seeds = documents.orderBy(F.xxhash64("paper_id"), "paper_id").limit(topic_count * _SEEDS_PER_TOPIC)
     probabilities = _starting_topics(seeds.select("slots").toArrow()["slots"], slots, topic_count)
+    slot_lists = cut_lineage(documents.select("slots"))
     for _ in range(_PASSES):
         shared = context.broadcast(probabilities)
         counts = sum_over_tasks(
-            documents.select("slots"), lambda batch: _infer(batch["slots"], slots, shared.value)[1], probabilities.shape
+            slot_lists, lambda batch: _infer(batch["slots"], slots, shared.value)[1], probabilities.shape
         )
         shared.unpersist()
         probabilities = _as_topics(counts)
@@ -115,9 +115,10 @@ def _as_topics(counts: np.ndarray) -> np.ndarray:
 
 def _telling_tokens(papers: pa.Array | pa.ChunkedArray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each telling token, its paper and its row of the model."""
-    values = pc.list_flatten(papers).to_numpy()
-    rows = np.searchsorted(slots[:-1], values)
-    return pc.list_parent_indices(papers).to_numpy()[slots[rows] == values], rows[slots[rows] == values]
+    row_of = np.full(WORD_SLOTS, -1)
+    row_of[slots] = np.arange(len(slots))
+    rows = row_of[pc.list_flatten(papers).to_numpy()]
+    return pc.list_parent_indices(papers).to_numpy()[rows >= 0], rows[rows >= 0]
 
 
 def _starting_topics(seeds: pa.ChunkedArray, slots: np.ndarray, count: int) -> np.ndarray:
@@ -132,18 +133,36 @@ def _starting_topics(seeds: pa.ChunkedArray, slots: np.ndarray, count: int) -> n
 
 
 def _infer(papers: pa.Array, slots: np.ndarray, probabilities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The papers' topic shares, and how often each word is expected to come from each topic in them."""
-    shares, counts = np.zeros((len(papers), probabilities.shape[1])), np.zeros_like(probabilities)
-    for first in range(0, len(papers), _PAPERS_PER_SLICE):
-        owners, rows = _telling_tokens(papers[first : first + _PAPERS_PER_SLICE], slots)
-        worded, starts, lengths = np.unique(owners, return_index=True, return_counts=True)
-        chances, weights = probabilities[rows], np.ones((len(worded), shares.shape[1]))
-        for _ in range(_STEPS_PER_PAPER):
-            origins = chances * weights.repeat(lengths, axis=0)
-            origins /= origins.sum(axis=1, keepdims=True)
-            totals = np.add.reduceat(origins, starts) + 1 / shares.shape[1]
-            # Close to the exponential of the digamma function, which the variational update calls for.
-            weights = totals**2 / (totals + 0.5)
-        shares[first + worded] = totals / totals.sum(axis=1, keepdims=True)
-        np.add.at(counts, rows, origins)
-    return shares, counts
+    """The papers' topic shares, and how often each word is expected to come from each topic in them.
+
+    Papers with equally many distinct words are stacked, so that a step is two matrix products for all of them.
+    """
+    owners, rows = _telling_tokens(papers, slots)
+    pairs, repeats = np.unique(owners * len(slots) + rows, return_counts=True)
+    owners, rows = np.divmod(pairs, len(slots))
+    worded, starts, lengths = np.unique(owners, return_index=True, return_counts=True)
+    topic_count, ratios = probabilities.shape[1], np.empty(len(rows))
+    shares, weights = np.zeros((2, len(papers), topic_count))
+    for length in np.unique(lengths):
+        alike = np.flatnonzero(lengths == length)
+        for part in row_slices(len(alike), length * topic_count):
+            chosen, words = worded[alike[part]], starts[alike[part], None] + np.arange(length)
+            shares[chosen], weights[chosen], ratios[words] = _settle(probabilities[rows[words]], repeats[words])
+    sums = [np.bincount(rows, ratios * topic.repeat(lengths), len(slots)) for topic in weights[worded].T]
+    return shares, probabilities * np.transpose(sums)
+
+
+def _settle(chances: np.ndarray, repeats: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From ``chances`` by paper, word and topic: the shares, a weight per topic and a ratio per word.
+
+    A word is expected to come from a topic as often as the product of chance, weight and ratio.
+    """
+    papers, _, topic_count = chances.shape
+    following = np.ones((papers, topic_count))
+    for _ in range(_STEPS_PER_PAPER):
+        weights = following
+        ratios = repeats / (chances @ weights[:, :, None])[:, :, 0]
+        totals = weights * (ratios[:, None, :] @ chances)[:, 0, :] + 1 / topic_count
+        # Close to the exponential of the digamma function, which the variational update calls for.
+        following = totals**2 / (totals + 0.5)
+    return totals / totals.sum(axis=1, keepdims=True), weights, ratios

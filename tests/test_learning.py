@@ -1,6 +1,8 @@
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from paperlake.learning.areas import assign_papers, describe_areas, load_areas,
 from paperlake.learning.categories import fit_category_model, suggest_categories
 from paperlake.learning.projection import map_papers
 from paperlake.learning.propensity import fit_propensity_model, is_held_out, publication_chances
-from paperlake.learning.themes import fit_topic_model, paper_words, topic_mixtures
+from paperlake.learning.themes import _infer, fit_topic_model, paper_words, topic_mixtures
 from paperlake.operators.kmeans import fit_clusters
 from tests.brute_force import stored_unit_vectors
 from tests.comparison import assert_same_rows, run_sql, values
@@ -170,3 +172,27 @@ def test_learned_topics_agree_with_the_stored_vectors(spark, export_dir):
     nearest = np.argsort(-points[:1000] @ points.T, axis=1)[:, 1]
     by_chance = sum((count / len(topics)) ** 2 for count in Counter(topics).values())
     assert np.mean(topics[: len(nearest)] == topics[nearest]) >= 5 * by_chance
+
+
+def test_topic_inference_equals_the_token_by_token_update_without_a_row_per_token():
+    random, slots = np.random.default_rng(2), np.arange(0, 60, 2)
+    probabilities = random.dirichlet(np.ones(len(slots)), 20).T
+    texts = [random.integers(60, size=size) for size in (8, 8, 30, 50_000)]
+    batch = pa.array([*texts, [], [1]], pa.list_(pa.int64()))
+    tracemalloc.start()
+    shares, counts = _infer(batch, slots, probabilities)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    expected = np.zeros_like(probabilities)
+    for text, found in zip(texts, shares):
+        rows, weights = text[text % 2 == 0] // 2, np.ones(20)
+        for _ in range(10):
+            origins = probabilities[rows] * weights / (probabilities[rows] @ weights)[:, None]
+            totals = origins.sum(axis=0) + 1 / 20
+            weights = totals**2 / (totals + 0.5)
+        np.add.at(expected, rows, origins)
+        np.testing.assert_allclose(found, totals / totals.sum(), rtol=1e-9)
+    np.testing.assert_allclose(counts, expected, rtol=1e-9)
+    assert not shares[len(texts) :].any()
+    assert peak < origins.nbytes
