@@ -35,6 +35,7 @@ from paperlake.schemas import DOUBLE, record
 BLOCK_BYTES = 32 << 20
 
 _TILE = ("cell", "query_block", "candidate_block")
+_SLICE_BYTES = 12 << 20
 _SPARSE_SHARE = 0.01
 
 
@@ -154,7 +155,9 @@ def find_matches(queries: VectorSet, candidates: DataFrame, matching: Matching)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from matching.pairs(shared.value, pa.table(batch)).to_batches()
+            height = max(len(batch) * _SLICE_BYTES // max(batch.nbytes, 1), 1)
+            for start in range(0, len(batch), height):
+                yield from matching.pairs(shared.value, pa.table(batch.slice(start, height))).to_batches()
 
     return _best(candidates.mapInArrow(match, _pair_schema(queries.rows, candidates)), matching)
 

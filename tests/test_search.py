@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paperlake import schemas
 from paperlake.enrichment.encoders import Encoded, HashEncoder
+from paperlake.operators.similarity import Matching, VectorSet, find_matches
 from paperlake.search import cells, index, neighbours, queries
 from paperlake.search.answers import cited_context, quoted_answers
 from paperlake.search.exact import request_vectors, search_text, search_vectors, search_with_filters
@@ -244,3 +245,15 @@ def test_neighbour_lists_are_full_even_if_the_visited_cells_hold_too_few():
     found = values(nearest_neighbours(rows, count=60, recall=0.1, cell_size=6), "query", "rank", "candidate")
     assert [hit[:2] for hit in found] == [(query, rank) for query in range(200) for rank in range(1, 61)]
     assert len({(query, candidate) for query, _, candidate in found if query != candidate}) == len(found)
+
+
+def test_a_search_copies_only_a_slice_of_a_large_batch_of_vectors(spark):
+    def admit_few(queries, candidates):
+        if candidates.nbytes > 16 << 20:
+            raise MemoryError(f"{len(candidates)} vectors at once")
+        return np.ones((len(queries), len(candidates)), bool)
+
+    vector = F.array_append(F.array_repeat(F.lit(1.0), 767), F.col("id").cast("double")).alias("vector")
+    stored = spark.range(4000, numPartitions=1).select("id", vector)
+    found = find_matches(VectorSet(vectors(np.eye(768)[[0, -1]])), stored, Matching(2, admits=admit_few))
+    assert [hit[2] for hit in values(found, *MATCH)] == [0, 1, 3999, 3998]
