@@ -9,13 +9,22 @@ from paperlake.functions.vectors import rank_score
 from paperlake.operators.ranking import top_per_group
 from paperlake.operators.similarity import Matching, VectorSet, find_matches
 from paperlake.operators.skew import Salting
-from paperlake.runtime import BROADCAST_BYTES, broadcast_within_budget, cut_lineage, join_row_bytes
+from paperlake.runtime import (
+    BROADCAST_BYTES,
+    broadcast_within_budget,
+    cut_lineage,
+    join_row_bytes,
+    spread,
+    spread_by_text,
+)
 from paperlake.search.exact import BYTES_PER_HIT, HIT_COUNT, request_vectors
 
 # The usual constants of BM25 (Robertson and Zaragoza, 2009) and of reciprocal rank fusion (Cormack et al., 2009).
 _SATURATION, _LENGTH_WEIGHT = 1.2, 0.75
 _RANK_OFFSET = 60
 
+_GAINS_PER_TASK = 1_000_000
+
 
 def search_words_and_vectors(
     requests: DataFrame,
@@ -45,13 +54,15 @@ def text_scores(requests: DataFrame, papers: DataFrame) -> DataFrame:
     """The BM25 ``score`` of each request for every paper whose title or abstract shares a token with it.
 
     Only occurrences of the requests' tokens are kept. Their weights are broadcast if they are few enough;
-    otherwise the join is salted, because stop words occur in nearly every paper.
+    otherwise the join is salted, because stop words occur in nearly every paper. Tasks are sized by the text
+    that they count and by the gains that they add up.
     """
     terms = cut_lineage(requests.select("query_id", F.explode(F.array_distinct(tokens("query_text"))).alias("token")))
     term_bytes = terms.agg(F.sum(join_row_bytes("token"))).first()[0] or 0
-    worded = papers.select("paper_id", tokens(F.concat_ws(" ", "title", "abstract")).alias("tokens"))
+    texts = papers.select("paper_id", F.concat_ws(" ", "title", "abstract").alias("text"))
+    worded = spread_by_text(texts, "paper_id", "text").select("paper_id", tokens("text").alias("tokens"))
     measured = worded.withColumn("length", F.size("tokens"))
-    total, mean_length = measured.agg(F.count("*"), F.avg("length")).first()
+    total, mean_length = texts.agg(F.count("*"), F.avg(F.size(tokens("text")))).first()
 
     occurrences = measured.select("paper_id", "length", F.explode_outer("tokens").alias("token"))
     asked_for = occurrences.join(broadcast_within_budget(terms, term_bytes), "token", "left_semi")
@@ -59,10 +70,12 @@ def text_scores(requests: DataFrame, papers: DataFrame) -> DataFrame:
     holders = cut_lineage(postings.groupBy("token").agg(F.count("*").alias("holders")))
     rarity = F.log1p((total - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
     weighted = terms.join(holders, "token").select("query_id", "token", rarity.alias("rarity"))
+    tasks = (terms.join(holders, "token").agg(F.sum("holders")).first()[0] or 0) / _GAINS_PER_TASK
     if term_bytes <= BROADCAST_BYTES:
-        shared = postings.join(F.broadcast(weighted), "token")
+        shared = spread(postings, "paper_id", tasks=tasks).join(F.broadcast(weighted), "token")
     else:
-        shared = Salting(holders, "token", "holders").join(postings, weighted, by="paper_id")
+        salted = Salting(holders, "token", "holders").join(postings, weighted, by="paper_id")
+        shared = spread(salted, "query_id", "paper_id", tasks=tasks)
 
     damping = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * F.col("length") / (mean_length or 1.0))
     gain = F.col("rarity") * F.col("occurrences") * (_SATURATION + 1) / (F.col("occurrences") + damping)

@@ -48,9 +48,7 @@ def rag_answers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def hybrid_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten best papers for each request, by its words and its vector together."""
-    export = Export(spark, sf_dir)
-    tables = (export.table("search_requests"), export.table("paper_embeddings"), export.table_on_all_cores("papers"))
-    return search_words_and_vectors(*tables, STORED_DIMENSION)
+    return search_words_and_vectors(*map(Export(spark, sf_dir).table, _SEARCH_TABLES), STORED_DIMENSION)
 
 
 def ann_search(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paperlake import schemas
 from paperlake.enrichment.encoders import Encoded, HashEncoder
 from paperlake.operators.similarity import Matching, VectorSet, find_matches
-from paperlake.search import cells, index, neighbours, queries
+from paperlake.search import cells, hybrid, index, neighbours, queries
 from paperlake.search.answers import cited_context, quoted_answers
 from paperlake.search.exact import request_vectors, search_text, search_vectors, search_with_filters
 from paperlake.search.index import VectorIndex
@@ -257,3 +257,12 @@ def test_a_search_copies_only_a_slice_of_a_large_batch_of_vectors(spark):
     stored = spark.range(4000, numPartitions=1).select("id", vector)
     found = find_matches(VectorSet(vectors(np.eye(768)[[0, -1]])), stored, Matching(2, admits=admit_few))
     assert [hit[2] for hit in values(found, *MATCH)] == [0, 1, 3999, 3998]
+
+
+def test_more_papers_make_more_tasks_add_up_text_scores_rather_than_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(hybrid, "_GAINS_PER_TASK", 400, raising=False)
+    count = 800 * spark.sparkContext.defaultParallelism
+    rows = spark.range(count).selectExpr("id AS paper_id", "'robot' AS title", "'zebra' AS abstract")
+    scores = hybrid.text_scores(requests({"query_text": "robot"}, {"query_text": "zebra"}), rows)
+    per_task = np.bincount(values(scores.withColumn("task", F.spark_partition_id()), "task"))
+    assert per_task.sum() == 2 * count and per_task.max() < 600
