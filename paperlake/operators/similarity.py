@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -47,11 +46,19 @@ class VectorSet:
         self.rows = cut_lineage(rows)
         size = F.coalesce(F.sum(_row_bytes(rows)), F.lit(0))
         self.count, self.size_in_bytes = self.rows.agg(F.count("*"), size).first()
-        self.shared = None
+        self.shared, self._scaled = None, {}
         if self.size_in_bytes <= BROADCAST_BYTES:
             table = self.rows.toArrow().sort_by("id").combine_chunks()
             self.shared = rows.sparkSession.sparkContext.broadcast(table)
 
+    def as_candidates(self, epsilon: float) -> Broadcast:
+        """The shared set ready for scoring, so that no worker has to hold or scale the raw vectors."""
+        if epsilon not in self._scaled:
+            candidates = _Candidates(self.shared.value, epsilon)
+            candidates.rows = candidates.rows.drop_columns("vector")
+            self._scaled[epsilon] = self.rows.sparkSession.sparkContext.broadcast(candidates)
+        return self._scaled[epsilon]
+
 
 class _Candidates:
     """A block of candidates, scaled once however many queries are scored against it.
@@ -80,11 +87,6 @@ class _Candidates:
         return scores.T
 
 
-@lru_cache(maxsize=1)
-def _shared_candidates(shared: Broadcast, epsilon: float) -> _Candidates:
-    return _Candidates(shared.value, epsilon)
-
-
 @dataclass(frozen=True)
 class Matching:
     """Which candidates a query keeps: its best ``count``, or else all that reach ``threshold``.
@@ -181,12 +183,12 @@ def with_matches(rows: DataFrame, key: str, vector: Column, candidates: VectorSe
 
 def matcher(candidates: VectorSet, matching: Matching) -> Callable[[pa.Array], pa.Array]:
     """A function for use in tasks that lists each vector's matches among candidates small enough to be shared."""
-    shared = candidates.shared
+    shared = candidates.as_candidates(matching.epsilon)
 
     def best_matches(vectors: pa.Array) -> pa.Array:
-        offered = _shared_candidates(shared, matching.epsilon)
+        offered = shared.value
         row, candidate, similarity = matching.positions(pa.table({"vector": vectors}), offered)
-        fields = [shared.value["id"].take(candidate).combine_chunks(), pa.array(similarity)]
+        fields = [offered.rows["id"].take(candidate).combine_chunks(), pa.array(similarity)]
         offsets = np.searchsorted(row, np.arange(len(vectors) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["candidate", "similarity"]))
 
